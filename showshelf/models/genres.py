@@ -31,7 +31,7 @@ def genre_inputs(descriptions: DataFrame) -> DataFrame:
 
 
 def _fit(train: DataFrame, genres: list[str]) -> PipelineModel:
-    """A title is an example of each of its genres. A word counts once, so long texts do not rule."""
+    """A title is an example of each of its genres. A word counts once, however long the text."""
     if not genres:
         nothing = "SELECT *, string(NULL) AS predicted_genre FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=nothing)])

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from showshelf.operators.vectors import to_lists, unit_rows
+from showshelf.operators.vectors import add_rows, to_lists, unit_rows
 
 
 def encode_sentences(
@@ -64,7 +64,7 @@ class _Encoder:
         starts = range(0, len(tokens), self._batch_size)
         sums = np.vstack([self._token_sums(tokens[at : at + self._batch_size]) for at in starts])
         totals = np.zeros((len(texts), sums.shape[1]))
-        np.add.at(totals, list(rows), sums)
+        add_rows(totals, np.array(rows), sums)
         return unit_rows(totals).astype(np.float32)
 
     def _token_sums(self, windows: tuple[list[int], ...]) -> np.ndarray:

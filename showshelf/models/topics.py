@@ -17,14 +17,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showshelf.functions.text import terms
-from showshelf.operators.vectors import to_lists, to_matrix, unit_rows
-from showshelf.plans.terms import term_rarity
+from showshelf.operators.vectors import (
+    MATRIX_PART,
+    matrix_part,
+    sum_matrix_parts,
+    to_lists,
+    to_matrix,
+    unit_rows,
+)
+from showshelf.plans.terms import term_lists, term_rarity
 from showshelf.runtime import cached
 from showshelf.sources.warehouse import Warehouse
 
 _SEED = 1
-_WEIGHTS_AT_ONCE = 1 << 21
+
+# So few texts use only a small part of the vocabulary, which keeps their dense matrix narrow.
+_TEXTS_AT_ONCE = 32
 
 
 class TopicModel(NamedTuple):
@@ -36,8 +44,9 @@ class TopicModel(NamedTuple):
 
     def save(self, warehouse: Warehouse) -> None:
         """Replace table ``topic_model`` with one row per term."""
-        rows = pa.table({"term": self.vocabulary, "idf": self.idf, "loadings": to_lists(self.loadings)})
-        warehouse.table("topic_model").replace(warehouse.spark.createDataFrame(rows).coalesce(1))
+        columns = {"term": self.vocabulary, "idf": self.idf, "loadings": to_lists(self.loadings)}
+        rows = warehouse.spark.createDataFrame(pa.table(columns))
+        warehouse.table("topic_model").replace(rows.coalesce(1))
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> TopicModel:
@@ -47,75 +56,79 @@ class TopicModel(NamedTuple):
         return cls(rows["term"].combine_chunks(), rows["idf"].to_numpy(), loadings)
 
 
-def _weights(texts: pa.Array, vocabulary: pa.Array, idf: np.ndarray) -> Iterator[np.ndarray]:
-    """The unit TF-IDF rows of lists of terms, a bounded number of rows at a time."""
-    width = len(vocabulary)
-    step = max(1, _WEIGHTS_AT_ONCE // width)
-    for start in range(0, len(texts), step):
-        part = texts.slice(start, step)
-        columns = pc.index_in(part.flatten(), vocabulary).fill_null(-1).to_numpy()
-        rows = np.repeat(np.arange(len(part)), part.value_lengths().fill_null(0).to_numpy())
-        cells = (rows * width + columns)[columns >= 0]
-        counts = np.bincount(cells, minlength=len(part) * width).reshape(len(part), width)
-        yield unit_rows(counts * idf)
-
-
-def _term_lists(texts: DataFrame) -> DataFrame:
-    return texts.select("anime_id", terms("feature_text").alias("terms"))
+def _weights(
+    lists: pa.Array, vocabulary: pa.Array, idf: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few texts at a time: the known terms they use, and their unit TF-IDF rows on those."""
+    terms = pc.index_in(lists.flatten(), vocabulary).fill_null(-1).to_numpy()
+    texts = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+    terms, texts = terms[terms >= 0], texts[terms >= 0]
+    for first in range(0, len(lists), _TEXTS_AT_ONCE):
+        size = min(_TEXTS_AT_ONCE, len(lists) - first)
+        part = slice(*np.searchsorted(texts, [first, first + size]))
+        used, columns = np.unique(terms[part], return_inverse=True)
+        cells = (texts[part] - first) * len(used) + columns
+        counts = np.bincount(cells, minlength=size * len(used)).reshape(size, len(used))
+        yield used, unit_rows(counts * idf[used])
 
 
 def fit_topics(
-    texts: DataFrame, dimensions: int = 64, vocabulary_size: int = 4096, passes: int = 3
+    lists: DataFrame, dimensions: int = 64, vocabulary_size: int = 4096, passes: int = 3
 ) -> TopicModel:
-    """Learn a model from every ``feature_text``, over the terms that most titles use."""
-    common = term_rarity(texts).orderBy(F.desc("titles"), "term").limit(vocabulary_size).toArrow()
+    """Learn a model from the ``terms`` of every title, over those that most titles use."""
+    common = term_rarity(lists).orderBy(F.desc("titles"), "term").limit(vocabulary_size).toArrow()
     if not common.num_rows:
         return TopicModel(pa.array([""]), np.zeros(1), np.zeros((1, 1)))
     shape = (common.num_rows, min(dimensions, common.num_rows))
     start = np.random.default_rng(_SEED).standard_normal(shape)
     model = TopicModel(common["term"].combine_chunks(), common["idf"].to_numpy(), start)
-    with cached(_term_lists(texts).select("terms")) as lists:
-        for _ in range(passes):
-            model = model._replace(loadings=np.linalg.qr(_gram_product(lists, model)).Q)
+    for _ in range(passes):
+        model = model._replace(loadings=_orthonormal(_gram_product(lists, model)))
     return model
 
 
+def _orthonormal(matrix: np.ndarray) -> np.ndarray:
+    """The nearest matrix with orthonormal columns; axes that are mere noise are dropped."""
+    strengths, axes = np.linalg.eigh(matrix.T @ matrix)
+    real = strengths > 1e-12 * strengths.max()
+    return matrix @ (axes[:, real] / np.sqrt(strengths[real])) @ axes[:, real].T
+
+
 def _gram_product(lists: DataFrame, model: TopicModel) -> np.ndarray:
     """``Wᵀ W L`` for the weight matrix ``W`` of all titles and the model's loadings ``L``."""
     shared = lists.sparkSession.sparkContext.broadcast(tuple(model))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, idf, loadings = shared.value
-        product = np.zeros_like(loadings)
+        product = np.zeros(loadings.shape)
         for batch in batches:
-            for weights in _weights(batch["terms"], vocabulary, idf):
-                product += weights.T @ (weights @ loadings)
-        yield pa.record_batch({"term": np.arange(len(product)), "part": to_lists(product)})
+            for used, weights in _weights(batch["terms"], vocabulary, idf):
+                product[used] += weights.T @ (weights @ loadings[used])
+        yield matrix_part(product)
 
-    sums = ", ".join(f"sum(part[{column}])" for column in range(model.loadings.shape[1]))
-    parts = lists.mapInArrow(multiply, "term bigint, part array<double>")
-    total = parts.groupBy("term").agg(F.expr(f"array({sums}) AS total")).toArrow()
-    shared.unpersist()
-    return to_matrix(total.sort_by("term")["total"])
+    parts = lists.select("terms").mapInArrow(multiply, MATRIX_PART)
+    return sum_matrix_parts(parts, model.loadings.shape)
 
 
-def embed(texts: DataFrame, model: TopicModel) -> DataFrame:
-    """``anime_id`` and a unit ``embedding`` per text; all zeros if it has no known term."""
-    shared = texts.sparkSession.sparkContext.broadcast(tuple(model))
+def embed(lists: DataFrame, model: TopicModel) -> DataFrame:
+    """``anime_id`` and a unit ``embedding`` per list of terms; all zeros without a known term."""
+    shared = lists.sparkSession.sparkContext.broadcast(tuple(model))
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, idf, loadings = shared.value
         for batch in batches:
-            parts = [weights @ loadings for weights in _weights(batch["terms"], vocabulary, idf)]
-            vectors = unit_rows(np.vstack(parts)).astype(np.float32)
-            yield pa.record_batch({"anime_id": batch["anime_id"], "embedding": to_lists(vectors)})
+            parts = _weights(batch["terms"], vocabulary, idf)
+            vectors = unit_rows(np.vstack([weights @ loadings[used] for used, weights in parts]))
+            embeddings = to_lists(vectors.astype(np.float32))
+            yield pa.record_batch({"anime_id": batch["anime_id"], "embedding": embeddings})
 
-    return _term_lists(texts).mapInArrow(project, "anime_id bigint, embedding array<float>")
+    return lists.mapInArrow(project, "anime_id bigint, embedding array<float>")
 
 
 def learn_text_vectors(warehouse: Warehouse, texts: DataFrame) -> DataFrame:
     """Fit and store the model, then replace and return table ``text_vectors``."""
-    model = fit_topics(texts)
-    model.save(warehouse)
     table = warehouse.table("text_vectors")
-    return table.rows_of(table.replace(embed(texts, model)))
+    with cached(term_lists(texts)) as lists:
+        model = fit_topics(lists)
+        model.save(warehouse)
+        return table.rows_of(table.replace(embed(lists, model)))

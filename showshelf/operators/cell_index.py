@@ -7,27 +7,38 @@ is the least that would have found the wanted share of their true neighbours.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showshelf.operators.joins import attach
+from showshelf.operators.joins import attach, stack
 from showshelf.operators.neighbours import exact_neighbours
 from showshelf.operators.ranking import top_k
-from showshelf.operators.vectors import fit_kmeans, to_lists, to_matrix, unit_rows, with_direction
+from showshelf.operators.vectors import (
+    MATRIX_PART,
+    add_rows,
+    matrix_part,
+    sum_matrix_parts,
+    to_lists,
+    to_matrix,
+    unit_rows,
+)
 from showshelf.runtime import materialize
 
-# Bounds the broadcast centres: 8 MB at 64 dimensions.
-MAX_CELLS = 16_384
+# Bounds the centres that go to every executor: 16 MB at 64 dimensions.
+MAX_CELLS = 65_536
+_MIN_CELLS = 24
 
-_TRAINING_ROWS_PER_CELL = 40
+# Sending a seeker to a cell costs about as much as comparing it with this many candidates, so
+# smaller cells would save nothing.
+_CELL_ROWS = 1024
+
+_CENTRING_PASSES = 2
 _TUNING_SEEKERS = 512
-_SCORES_AT_ONCE = 1 << 22
+_SCORES_AT_ONCE = 1 << 21
 
 
 def approximate_neighbours(
@@ -35,7 +46,7 @@ def approximate_neighbours(
     candidates: DataFrame,
     k: int,
     recall: float = 0.95,
-    exact_up_to: int = 20_000,
+    exact_up_to: int = 40_000,
 ) -> DataFrame:
     """Like ``exact_neighbours``, but finding about the share ``recall`` of the true neighbours.
 
@@ -43,92 +54,123 @@ def approximate_neighbours(
     ``k`` candidates is searched exactly. So is every pool with at most ``exact_up_to`` seekers
     or candidates, where the work is linear anyway.
     """
+    crowded = materialize(_crowded_pools(seekers, candidates, exact_up_to))
+    seeking, largest = crowded.selectExpr("sum(seekers)", "max(candidates)").first()
+    if not seeking:
+        return exact_neighbours(seekers, candidates, k)
 
-    def crowded(side: DataFrame) -> DataFrame:
-        return side.groupBy("pool").count().where(f"count > {exact_up_to}")
+    def marked(rows: DataFrame) -> DataFrame:
+        flags = crowded.selectExpr("pool", "true AS indexed")
+        return attach(rows, flags, ["pool"]).fillna({"indexed": False})
 
-    large = materialize(attach(crowded(candidates), crowded(seekers), ["pool"], "left_semi"))
-    indexed_rows = large.agg(F.sum("count")).first()[0]
-    if not indexed_rows:
-        return exact_neighbours(seekers, candidates, k)
+    wanting, offered = marked(seekers), materialize(marked(_without_spare_copies(candidates, k)))
+    centres = _fit_centres(offered, min(MAX_CELLS, max(_MIN_CELLS, largest // _CELL_ROWS)))
+    filed = _in_nearest_cells(offered, centres, 1)
+    sample = _sample(wanting.where("indexed"), _TUNING_SEEKERS, seeking)
+    probing = _in_nearest_cells(wanting, centres, _probes_needed(sample, filed, centres, k, recall))
 
-    probing = attach(seekers, large, ["pool"], "left_semi")
-    filed = materialize(_without_spare_copies(attach(candidates, large, ["pool"], "left_semi"), k))
-    centres = _fit_centres(filed, indexed_rows)
-    probes = _probes_needed(probing, filed, centres, k, recall)
-    shared_centres = seekers.sparkSession.sparkContext.broadcast(centres)
-    found = materialize(
-        exact_neighbours(
-            _in_nearest_cells(probing, shared_centres, probes),
-            _in_nearest_cells(filed, shared_centres, 1),
-            k,
-            pool=("pool", "cell"),
-        )
-    )
+    found = materialize(exact_neighbours(probing, filed, k, pool=("pool", "cell")))
     served = found.where(f"position = {k}").select("id")
-    rest = exact_neighbours(seekers.join(served, "id", "left_anti"), candidates, k)
-    return found.join(served, "id", "left_semi").unionByName(rest)
+    short = materialize(wanting.where("indexed").join(served, "id", "left_anti"))
+    if short.isEmpty():
+        return found
+    return stack([found.join(short, "id", "left_anti"), exact_neighbours(short, offered, k)])
+
+
+def _crowded_pools(seekers: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
+    """The pools with more than ``limit`` of both ``seekers`` and ``candidates``."""
+    sides = stack(
+        [seekers.selectExpr("pool", "1 AS seeks"), candidates.selectExpr("pool", "1 AS offers")]
+    )
+    sizes = sides.groupBy("pool").agg(
+        F.expr("count(seeks) AS seekers"), F.expr("count(offers) AS candidates")
+    )
+    return sizes.where(f"least(seekers, candidates) > {limit}")
 
 
 def _without_spare_copies(candidates: DataFrame, k: int) -> DataFrame:
     """Leave out copies of a vector that can be in nobody's top ``k``; they would swamp one cell.
 
     Copies tie and go by id. With ``k`` kept per family, the first ``2k`` hold ``k`` for any
-    seeker, whichever family it has to pass over.
+    seeker, whichever family it has to pass over. The hash only makes the copies cheap to sort.
     """
-    per_family = top_k(candidates, ["pool", "vector", "family"], ["id"], k).drop("position")
-    return top_k(per_family, ["pool", "vector"], ["id"], 2 * k).drop("position")
+    hashed, copies = candidates.withColumn("_hash", F.hash("vector")), ["_hash", "pool", "vector"]
+    per_family = top_k(hashed, [*copies, "family"], ["id"], k).drop("position")
+    return top_k(per_family, copies, ["id"], 2 * k).drop("position", "_hash")
+
+
+def _sample(rows: DataFrame, size: int, count: int) -> DataFrame:
+    """Up to ``size`` of the ``count`` rows, drawn by hash so that file layout plays no role."""
+    draw = F.hash("id") / 2**32 + 0.5
+    return rows.where(draw < 2 * size / count).orderBy(draw, "id", "pool").limit(size)
 
 
-def _fit_centres(candidates: DataFrame, count: int) -> np.ndarray:
-    """Unit centres of about 2√count cells, learned from a sample chosen by hash."""
-    cells = min(MAX_CELLS, max(2, round(2 * math.sqrt(count))))
-    points = with_direction(candidates, "vector")
-    available = points.count()
-    if not available:
-        return np.zeros((1, len(candidates.first().vector)))
-    stride = max(1, available // (cells * _TRAINING_ROWS_PER_CELL))
-    sample = points.where(f"pmod(xxhash64(id), {stride}) = 0")
-    model = fit_kmeans(sample, "id", available // stride, cells, initMode="random", maxIter=4)
-    return unit_rows(np.array(model.clusterCenters()))
+def _on_grid(matrix: np.ndarray) -> np.ndarray:
+    """Directions as small whole numbers, whose sums and products are exact in any order."""
+    return np.rint(unit_rows(matrix) * 1024).astype(np.float32)
+
+
+def _fit_centres(candidates: DataFrame, cells: int) -> np.ndarray:
+    """Up to ``cells`` centres: some of the candidates, moved to the middle of their cells."""
+    seeds = _sample(candidates, cells, candidates.count()).toArrow()
+    centres = np.unique(_on_grid(to_matrix(seeds["vector"])), axis=0)
+    for _ in range(_CENTRING_PASSES):
+        centres = _on_grid(centres + _cell_sums(candidates, centres))
+    return centres
+
+
+def _cell_sums(candidates: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """For each centre, the sum of the directions that are nearest to it."""
+    shared = candidates.sparkSession.sparkContext.broadcast(centres)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shared.value.shape)
+        for batch in batches:
+            points = _on_grid(to_matrix(batch["vector"]))
+            add_rows(sums, _nearest_cells(points, shared.value, 1).ravel(), points)
+        yield matrix_part(sums)
+
+    parts = candidates.select("vector").mapInArrow(add_up, MATRIX_PART)
+    return sum_matrix_parts(parts, centres.shape)
 
 
 def _probes_needed(
-    seekers: DataFrame, candidates: DataFrame, centres: np.ndarray, k: int, recall: float
+    sample: DataFrame, filed: DataFrame, centres: np.ndarray, k: int, recall: float
 ) -> int:
-    """The number of nearest cells that holds the share ``recall`` of a sample's neighbours."""
-    sample = materialize(seekers.orderBy(F.hash("id"), "id").limit(_TUNING_SEEKERS))
-    truth = exact_neighbours(sample, candidates, k).join(sample, "id")
-    pairs = (
-        candidates.selectExpr("pool", "id AS neighbour", "vector AS neighbour_vector")
-        .join(F.broadcast(truth), ["pool", "neighbour"])
-        .select("vector", "neighbour_vector")
-        .toArrow()
-    )
+    """The number of nearest cells that holds the share ``recall`` of the sample's neighbours."""
+    sample = materialize(sample)
+    truth = exact_neighbours(sample, filed, k).join(F.broadcast(sample), "id")
+    homes = filed.selectExpr("pool", "id AS neighbour", "cell")
+    pairs = homes.join(F.broadcast(truth), ["pool", "neighbour"]).select("vector", "cell").toArrow()
     if not pairs.num_rows:
         return 1
-    homes = _nearest_cells(to_matrix(pairs["neighbour_vector"]), centres, 1)
-    closeness = to_matrix(pairs["vector"]).astype(np.float32) @ centres.T.astype(np.float32)
-    nearer_cells = (closeness > np.take_along_axis(closeness, homes, axis=1)).sum(axis=1)
+    nearer_cells = [
+        np.count_nonzero(centres @ point > centres[home] @ point)
+        for point, home in zip(_on_grid(to_matrix(pairs["vector"])), pairs["cell"].to_numpy())
+    ]
     return int(np.quantile(nearer_cells, recall, method="higher")) + 1
 
 
-def _nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+def _nearest_cells(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     step = max(1, _SCORES_AT_ONCE // len(centres))
-    nearest = np.empty((len(vectors), count), dtype=np.int32)
-    for start in range(0, len(vectors), step):
-        distance = -vectors[start : start + step] @ centres.T
+    nearest = np.empty((len(points), count), dtype=np.int32)
+    for start in range(0, len(points), step):
+        distance = -points[start : start + step] @ centres.T
         nearest[start : start + step] = np.argpartition(distance, count - 1, axis=1)[:, :count]
     return nearest
 
 
-def _in_nearest_cells(rows: DataFrame, centres: Broadcast, count: int) -> DataFrame:
-    """One row per input row and ``cell`` among its ``count`` nearest."""
+def _in_nearest_cells(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+    """One row per input row and ``cell`` among its ``count`` nearest.
+
+    A pool that is not ``indexed`` is a single cell.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(centres)
 
     @F.arrow_udf("array<int>")
     def cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
-            yield to_lists(_nearest_cells(to_matrix(vectors), centres.value, count))
+            yield to_lists(_nearest_cells(_on_grid(to_matrix(vectors)), shared.value, count))
 
     routed = materialize(rows.withColumn("cell", cells("vector")))
-    return routed.withColumn("cell", F.explode("cell"))
+    return routed.withColumn("cell", F.expr("explode(if(indexed, cell, array(0)))")).drop("indexed")

@@ -1,19 +1,15 @@
-"""Dense vectors: moving them between Arrow and NumPy, and clustering them reproducibly."""
+"""Dense vectors: moving them between Arrow and NumPy, and adding them up across tasks."""
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-_SEED = 1
-_DISTANCES_PER_TASK = 4_000_000
+# The schema of ``matrix_part``.
+MATRIX_PART = "row bigint, part array<double>"
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -34,21 +30,24 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
-def with_direction(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose array ``column`` is not all zeros, with it as unit ML vector ``features``."""
-    pointing = rows.where(f"array_min({column}) != 0 OR array_max({column}) != 0")
-    scale = Normalizer(inputCol="_unscaled", outputCol="features")
-    return scale.transform(pointing.withColumn("_unscaled", array_to_vector(column))).drop(
-        "_unscaled"
-    )
+def add_rows(totals: np.ndarray, targets: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of ``rows`` to the row of ``totals`` that ``targets`` names for it."""
+    order = np.argsort(targets, kind="stable")
+    distinct, starts = np.unique(targets[order], return_index=True)
+    totals[distinct] += np.add.reduceat(rows[order], starts, dtype=totals.dtype)
+
 
+def matrix_part(matrix: np.ndarray) -> pa.RecordBatch:
+    """A task's contribution to ``sum_matrix_parts``: the rows that are not all zeros."""
+    rows = np.flatnonzero(matrix.any(axis=1))
+    return pa.record_batch({"row": rows, "part": to_lists(matrix[rows])})
 
-def fit_kmeans(points: DataFrame, key: str, count: int, k: int, **settings) -> KMeansModel:
-    """Cluster the ``features`` of about ``count`` points, the same way for any file layout.
 
-    Spark draws the first centres partition by partition, so the points are first laid out by
-    their ``key`` alone.
-    """
-    tasks = max(1, math.ceil(count * k / _DISTANCES_PER_TASK))
-    laid_out = points.select(key, "features").repartition(tasks, key).sortWithinPartitions(key)
-    return KMeans(k=k, seed=_SEED, **settings).fit(laid_out)
+def sum_matrix_parts(parts: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """The sum of all tasks' matrices. Spark adds them, so only one of ``shape`` is collected."""
+    sums = ", ".join(f"sum(part[{column}])" for column in range(shape[1]))
+    summed = parts.groupBy("row").agg(F.expr(f"array({sums}) AS total")).toArrow()
+    matrix = np.zeros(shape)
+    if summed.num_rows:
+        matrix[summed["row"].to_numpy()] = to_matrix(summed["total"])
+    return matrix

@@ -15,11 +15,16 @@ def feature_texts(descriptions: DataFrame) -> DataFrame:
     return descriptions.select("anime_id", feature_text().alias("feature_text"))
 
 
-def term_rarity(texts: DataFrame) -> DataFrame:
+def term_lists(texts: DataFrame) -> DataFrame:
+    """``anime_id`` and the ``terms`` of every feature text, in order and with repeats."""
+    return texts.select("anime_id", terms("feature_text").alias("terms"))
+
+
+def term_rarity(lists: DataFrame) -> DataFrame:
     """Per ``term``: the ``titles`` that use it and its smoothed inverse document frequency."""
-    all_titles = texts.selectExpr("count(*)").scalar()
+    all_titles = lists.selectExpr("count(*)").scalar()
     return (
-        texts.select(F.explode(F.array_distinct(terms("feature_text"))).alias("term"))
+        lists.selectExpr("explode(array_distinct(terms)) AS term")
         .groupBy("term")
         .agg(F.expr("count(*) AS titles"))
         .withColumn("idf", F.ln((all_titles + 1) / (F.col("titles") + 1)))
@@ -27,15 +32,20 @@ def term_rarity(texts: DataFrame) -> DataFrame:
 
 
 def term_weights(texts: DataFrame) -> DataFrame:
-    """Each title's TF-IDF vector of length 1, as one row per distinct term."""
+    """Each title's TF-IDF vector of length 1, as one row per distinct term.
+
+    The texts are shuffled by title before they are split, which moves far less than their terms
+    would, and both the counts and the vector lengths reuse that partitioning.
+    """
     counts = (
-        texts.select("anime_id", F.explode(terms("feature_text")).alias("term"))
+        texts.repartition("anime_id")
+        .select("anime_id", F.explode(terms("feature_text")).alias("term"))
         .groupBy("anime_id", "term")
         .agg(F.expr("count(*) AS term_count"))
     )
     length = "sqrt(sum(raw * raw) OVER (PARTITION BY anime_id))"
     return (
-        attach(counts, term_rarity(texts), ["term"])
+        attach(counts, term_rarity(term_lists(texts)), ["term"])
         .selectExpr("anime_id", "term", "term_count", "term_count * idf AS raw")
         .selectExpr("* EXCEPT (raw)", f"coalesce(try_divide(raw, {length}), 0) AS weight")
     )
