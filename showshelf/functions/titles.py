@@ -16,6 +16,9 @@ EPISODIC_TYPES = ("TV", "ONA")
 # The status of titles for which a completion rate makes sense.
 FINISHED = "Finished Airing"
 
+# The group of titles that name no genre or no demographic.
+UNTAGGED = "(none)"
+
 # How often genres and themes are repeated so that a long synopsis does not drown them.
 TAG_WEIGHT = 3
 
@@ -66,6 +69,11 @@ def by_popularity() -> list[Column]:
     return [F.asc_nulls_last("popularity_rank"), F.asc("anime_id")]
 
 
+def most_popular_id() -> Column:
+    """Aggregate: the ``anime_id`` that comes first ``by_popularity``."""
+    return F.expr("min(struct(popularity_rank IS NULL, popularity_rank, anime_id)).anime_id")
+
+
 def by_audience() -> list[Column]:
     """Sort order: largest ``total_users`` first, unknown last, ties by lower id."""
     return [F.desc_nulls_last("total_users"), F.asc("anime_id")]

@@ -53,6 +53,7 @@ class DailyRun:
     Every write carries the run's name, and an asset is finished once its write with that name is.
     So to resume after a stop, make a ``DailyRun`` with the same name; a new name, the default,
     rebuilds everything. With ``strict``, bad data ends the run before the next layer starts.
+    Files landed before ``valid_from`` are neither loaded nor a reason to skip their title.
     """
 
     def __init__(
@@ -63,10 +64,11 @@ class DailyRun:
         earlier_files: DataFrame | None = None,
         name: str | None = None,
         strict: bool = False,
+        valid_from: datetime | None = None,
     ):
         self.warehouse = warehouse
         self.name = name or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        self.ingest = Ingest(warehouse, earlier_files)
+        self.ingest = Ingest(warehouse, earlier_files, valid_from)
         self._tracked = tracked
         self._responses = responses
         self._strict = strict
@@ -112,7 +114,7 @@ class DailyRun:
         """Store a finished layer's counters and check report."""
         if layer == "landing":
             self.ingest.store_counters(ENTITIES, self.name)
-            reports = (check_documents(self.ingest.zone.files(each), each) for each in ENTITIES)
+            reports = [check_documents(self.ingest.zone.files(*ENTITIES))]
         elif layer == "raw":
             staging = Staging(self.warehouse.read)
             publish_staging(self.warehouse, staging, self._strict, self.name)

@@ -41,7 +41,9 @@ class EvolvedColumn(NamedTuple):
     change: str
 
 
-def evolve_columns(declared: Mapping[str, str], seen: Mapping[str, Set[str]]) -> list[EvolvedColumn]:
+def evolve_columns(
+    declared: Mapping[str, str], seen: Mapping[str, Set[str]]
+) -> list[EvolvedColumn]:
     """The declared columns, widened if values do not fit, then one for each new field.
 
     ``seen`` gives each field's JSON types. Declared columns never vanish or narrow, so readers

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,14 +47,20 @@ class Ingest:
 
     A tracked title is *skipped* if anything is landed for it, *uploaded* if it has a usable reply
     and otherwise *failed*. Table ``ingest/ENTITY`` lists the outcomes; a failure stops nothing.
+    Files landed before ``valid_from`` have expired and no longer count.
     """
 
-    def __init__(self, warehouse: Warehouse, earlier: DataFrame | None = None):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        earlier: DataFrame | None = None,
+        valid_from: datetime | None = None,
+    ):
         self.warehouse = warehouse
-        self.zone = LandingZone(warehouse.spark, warehouse.path("landing"), earlier)
+        self.zone = LandingZone(warehouse.spark, warehouse.path("landing"), earlier, valid_from)
 
     def outcomes(self, entity: str) -> Table:
-        """``anime_id``, ``outcome`` and ``answered`` of every title in the entity's last landing."""
+        """``anime_id``, ``outcome`` and ``answered`` of the titles in the entity's last landing."""
         return self.warehouse.table(f"ingest/{entity}")
 
     def failed_ids(self, entity: str) -> DataFrame:
@@ -86,11 +94,12 @@ class Ingest:
         _log.info("%s: %s", entity, ", ".join(f"{outcomes[name]} {name}" for name in COUNTERS))
         return Landing(entity, records, outcomes)
 
-    def land_all(self, tracked: DataFrame, responses: DataFrame, run: str | None = None) -> DataFrame:
+    def land_all(
+        self, tracked: DataFrame, responses: DataFrame, run: str | None = None
+    ) -> DataFrame:
         """Land the four entities side by side and return their stored counters."""
-        for_each(
-            self.warehouse.spark, ENTITIES, lambda entity: self.land(entity, tracked, responses, run)
-        )
+        land = partial(self.land, tracked=tracked, responses=responses, run=run)
+        for_each(self.warehouse.spark, ENTITIES, land)
         return self.store_counters(ENTITIES, run)
 
     def store_counters(self, entities: Iterable[str], run: str | None = None) -> DataFrame:
@@ -126,5 +135,5 @@ def _entries(records: DataFrame, entity: str) -> DataFrame:
         lists = sum_before(pages, ["anime_id"], "page", "size(episodes)", "earlier")
     else:
         lists = records.selectExpr("anime_id", f"document.{entity}", "0L AS earlier")
-    entries = lists.selectExpr("anime_id", "earlier", f"posexplode_outer({entity}) AS (place, entry)")
+    entries = lists.selectExpr("*", f"posexplode_outer({entity}) AS (place, entry)")
     return entries.selectExpr("anime_id", "earlier + place + 1 AS position", "entry.*")

@@ -61,7 +61,9 @@ def store_by_year(table: Table, titles: DataFrame, count: int, run: str | None =
     return table.replace(arranged, partition_by=["airing_year"], tag=run)
 
 
-def build_table(warehouse: Warehouse, name: str, staging: Staging, run: str | None = None) -> Commit:
+def build_table(
+    warehouse: Warehouse, name: str, staging: Staging, run: str | None = None
+) -> Commit:
     """Replace an intermediate table or mart in full."""
     rows, table = derive_table(name, staging, warehouse), warehouse.table(name)
     if name == "mart_anime":

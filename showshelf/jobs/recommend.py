@@ -1,15 +1,39 @@
-"""Storing recommendations for the dashboard to look up."""
+"""Turning titles into vectors, and storing recommendations for the dashboard to look up."""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from showshelf.models.sentences import encode_sentences
+from showshelf.models.topics import learn_text_vectors
+from showshelf.plans.terms import feature_texts
 from showshelf.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
+# The session setting that names a folder with a pretrained ``model.onnx`` and ``tokenizer.json``.
+SENTENCE_MODEL = "spark.showshelf.sentenceModel"
+
+
+def embed_titles(warehouse: Warehouse, descriptions: DataFrame) -> DataFrame:
+    """Replace table ``text_vectors`` with an ``embedding`` of every title's recommendation text.
+
+    The pretrained model under ``SENTENCE_MODEL`` encodes the texts. None ships with this package,
+    so without that setting a topic model is learned from the catalogue instead. The two kinds of
+    vector cannot be compared; the returned ``encoder`` says which these are.
+    """
+    texts = feature_texts(descriptions)
+    folder = warehouse.spark.conf.get(SENTENCE_MODEL, None)
+    if not folder:
+        _log.warning("%s is not set; learning text vectors from the catalogue", SENTENCE_MODEL)
+        return learn_text_vectors(warehouse, texts).withColumn("encoder", F.lit("catalogue_topics"))
+    table = warehouse.table("text_vectors")
+    vectors = encode_sentences(texts, f"{folder}/model.onnx", f"{folder}/tokenizer.json")
+    return table.rows_of(table.replace(vectors)).withColumn("encoder", F.lit("pretrained"))
+
 
 def publish_recommendations(
     warehouse: Warehouse, recommendations: DataFrame, name: str = "similar_titles"

@@ -31,12 +31,14 @@ def export_snapshot(read_mart: Callable[[str], DataFrame], snapshot: Warehouse)
 
 def describe_snapshot(snapshot: Warehouse) -> DataFrame:
     """Per table, as read back: rows, distinct titles, and rows without a title name."""
-    return stack(
-        snapshot.read(name).selectExpr(
+
+    def sizes(name: str) -> DataFrame:
+        title = "title" if name == "mart_anime" else "anime_title"
+        return snapshot.read(name).selectExpr(
             f"'{name}' AS table_name",
             "count(*) AS row_count",
             "count(DISTINCT anime_id) AS title_count",
-            f"count(*) - count({'title' if name == 'mart_anime' else 'anime_title'}) AS unnamed_rows",
+            f"count(*) - count({title}) AS unnamed_rows",
         )
-        for name in MARTS
-    )
+
+    return stack(map(sizes, MARTS))

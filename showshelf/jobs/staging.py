@@ -28,7 +28,7 @@ def publish_staging(
         measures={"first_id": "min(anime_id)"},
     )
     if invalid["rows"]:
-        message = f"{invalid['rows']} invalid airing times, the first in title {invalid['first_id']}"
+        message = f"{invalid['rows']} invalid airing times, as in title {invalid['first_id']}"
         if strict:
             raise DataQualityError(message)
         _log.warning(message)

@@ -25,7 +25,8 @@ def build_title_lists(
     """
     outcomes = materialize(listing.listing_outcomes(responses, max_pages))
     titles = listing.title_list(outcomes)
-    in_order = titles.repartition("crawl_id").sortWithinPartitions("crawl_id", "position")
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    in_order = titles.repartition(cores, "crawl_id").sortWithinPartitions("crawl_id", "position")
     warehouse.commits("title_lists").add(
         lambda folder: write_title_csv(in_order, folder, ["crawl_id"])
     )

@@ -32,6 +32,12 @@ def unique(*columns: str) -> list[Check]:
     ]
 
 
+def unique_together(*columns: str) -> list[Check]:
+    """Each repeat of a combination without nulls is a violation."""
+    listed = ", ".join(columns)
+    return [Check(listed, "unique", f"count({listed}) - count(DISTINCT {listed})")]
+
+
 def positive(*columns: str) -> list[Check]:
     """Each value of 0 or less is a violation."""
     return [Check(column, "positive", f"count_if({column} <= 0)") for column in columns]

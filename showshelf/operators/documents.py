@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A type that any JSON object fits, for callers that ask only whether a text is one.
@@ -15,8 +15,10 @@ _STRICT_JSON = {
 }
 
 
-def with_document(rows: DataFrame, text: str, data_type: str) -> DataFrame:
-    """Add ``document``: column ``text`` parsed as one JSON object of ``data_type``, else null.
+def with_document(
+    rows: DataFrame, text: Column | str, data_type: str, name: str = "document"
+) -> DataFrame:
+    """Add column ``name``: ``text`` parsed as one JSON object of ``data_type``, else null.
 
     It is all or nothing: text that is cut off, goes on after the object, or gives a declared
     field a value of another type yields null, never a half-filled struct. A field declared as
@@ -34,6 +36,6 @@ def with_document(rows: DataFrame, text: str, data_type: str) -> DataFrame:
     sound = "_envelope.rejected IS NULL AND _envelope.closed AND size(_envelope.items) = 1"
     return (
         rows.withColumn("_envelope", F.explode(F.array(envelope)))
-        .withColumn("document", F.expr(f"CASE WHEN {sound} THEN get(_envelope.items, 0) END"))
+        .withColumn(name, F.expr(f"CASE WHEN {sound} THEN get(_envelope.items, 0) END"))
         .drop("_envelope")
     )

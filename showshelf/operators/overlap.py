@@ -64,7 +64,8 @@ def top_overlaps(
             F.expr("sort_array(collect_list(struct(reach, item))).item AS hubs")
         )
     )
-    met = stack([_meetings(direct, linking), _meetings(listed, direct), _hub_partners(hub_lists, k)])
+    through_hubs = _hub_partners(hub_lists, k)
+    met = stack([_meetings(direct, linking), _meetings(listed, direct), through_hubs])
     counted = met.groupBy(*pair).agg(F.expr("count(item) AS shared"))
     for side in ("owner", "other"):
         lists = hub_lists.selectExpr(f"owner AS {side}", f"hubs AS {side}_hubs")

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from showshelf.functions.display import display_name
 from showshelf.functions.text import named
-from showshelf.functions.titles import by_audience, by_popularity, leading_genres, series_key
-from showshelf.operators.joins import attach, stack
+from showshelf.functions.titles import (
+    by_audience,
+    by_popularity,
+    leading_genres,
+    most_popular_id,
+    series_key,
+)
+from showshelf.operators.joins import attach
 from showshelf.operators.ranking import number_rows, top_k
 from showshelf.plans.marts import with_audience
 
@@ -49,38 +55,26 @@ def top_titles_by_genre_and_type(descriptions: DataFrame, count: int = 10) -> Da
 def series_groups(descriptions: DataFrame) -> DataFrame:
     """Each title's series key, with the size and the most popular title of that series."""
     titles = descriptions.select("anime_id", series_key().alias("series_key"), "popularity_rank")
-    standing = "struct(popularity_rank IS NULL, popularity_rank, anime_id)"
     series = titles.groupBy("series_key").agg(
-        F.expr("count(*) AS series_size"), F.expr(f"min({standing}).anime_id AS lead_id")
+        F.expr("count(*) AS series_size"), most_popular_id().alias("lead_id")
     )
     return attach(titles.drop("popularity_rank"), series, ["series_key"])
 
 
+def _section(rows: DataFrame, name: str, **columns: str) -> DataFrame:
+    """Rows of one section of a lookup; a column without a source is null."""
+    types = {"item_id": "bigint", "label": "string", "score": "double", "image_url": "string"}
+    values = (f"{types[column]}({columns.get(column, 'NULL')}) AS {column}" for column in types)
+    return rows.selectExpr("anime_id", f"'{name}' AS section", *values)
+
+
 def lookup_titles(
     requested: DataFrame, descriptions: DataFrame, characters: DataFrame, episodes: DataFrame
 ) -> DataFrame:
     """The detail row, characters and episodes of each described title in ``requested``."""
     titles = descriptions.join(requested.select("anime_id").distinct(), "anime_id", "left_semi")
-    children = stack(
-        [
-            characters.selectExpr(
-                "anime_id",
-                "'character' AS section",
-                "character_id AS item_id",
-                "name AS label",
-                "image_url",
-            ),
-            episodes.selectExpr(
-                "anime_id", "'episode' AS section", "episode_id AS item_id", "title AS label", "score"
-            ),
-        ]
-    )
-    details = titles.selectExpr(
-        "anime_id",
-        "'title' AS section",
-        "bigint(NULL) AS item_id",
-        "title AS label",
-        "score",
-        "image_url",
-    )
-    return stack([details, attach(children, titles.select("anime_id"), ["anime_id"], "left_semi")])
+    details = _section(titles, "title", label="title", score="score", image_url="image_url")
+    children = _section(
+        characters, "character", item_id="character_id", label="name", image_url="image_url"
+    ).union(_section(episodes, "episode", item_id="episode_id", label="title", score="score"))
+    return details.union(attach(children, titles.select("anime_id"), ["anime_id"], "left_semi"))

@@ -23,7 +23,8 @@ def top_episodes(episodes: DataFrame, descriptions: DataFrame, count: int = 3) -
         [F.desc("score"), F.asc_nulls_last("title")],
     )
     order = [F.desc("score"), F.asc_nulls_last("episode_id")]
-    return with_title_name(top_k(best_versions, ["anime_id"], order, count), descriptions).selectExpr(
+    best = top_k(best_versions, ["anime_id"], order, count)
+    return with_title_name(best, descriptions).selectExpr(
         "anime_id", "anime_title", "position", "episode_id", "title AS episode_title", "score"
     )
 
@@ -44,6 +45,26 @@ def filler_vs_canon(episodes: DataFrame) -> DataFrame:
     )
 
 
+def score_trend(episodes: DataFrame) -> DataFrame:
+    """Whether each title gets better as it runs: the least-squares line of score on episode id.
+
+    It needs two different scored episodes. ``fitted_change`` is the line's rise from the first of
+    them to the last.
+    """
+    return (
+        episodes.where("score > 0 AND episode_id >= 1")
+        .groupBy("anime_id")
+        .agg(
+            F.expr("count(*) AS scored_episodes"),
+            F.expr("min(episode_id) AS first_episode"),
+            F.expr("max(episode_id) AS last_episode"),
+            F.expr("regr_slope(score, episode_id) AS slope"),
+        )
+        .where("first_episode < last_episode")
+        .selectExpr("*", "slope * (last_episode - first_episode) AS fitted_change")
+    )
+
+
 def filler_runs(episodes: DataFrame) -> DataFrame:
     """The unbroken runs of episodes that are flagged as filler and never as canon.
 
@@ -81,7 +102,8 @@ def episode_standing(episodes: DataFrame, descriptions: DataFrame) -> DataFrame:
     """
     scored = episodes.where("score > 0").select("anime_id", "episode_id", "score")
     types = descriptions.where("anime_type IS NOT NULL").select("anime_id", "anime_type")
-    tally = scored.groupBy("anime_id", "score").agg(F.expr("count(*) AS rows")).join(types, "anime_id")
+    per_score = scored.groupBy("anime_id", "score").agg(F.expr("count(*) AS rows"))
+    tally = per_score.join(types, "anime_id")
     type_tally = tally.groupBy("anime_type", "score").agg(F.expr("sum(rows) AS rows"))
     in_type = standings(type_tally, ["anime_type"], "score").selectExpr(
         "anime_type",
@@ -93,8 +115,9 @@ def episode_standing(episodes: DataFrame, descriptions: DataFrame) -> DataFrame:
         "anime_id", "anime_type", "score", "higher + 1 AS title_rank"
     )
     ranks = attach(in_title, in_type, ["anime_type", "score"], "inner")
+    standing = ("type_rank", "type_percentile", "title_rank")
     return attach(scored, ranks, ["anime_id", "score"], "inner").select(
-        "anime_id", "episode_id", "anime_type", "score", "type_rank", "type_percentile", "title_rank"
+        "anime_id", "episode_id", "anime_type", "score", *standing
     )
 
 
@@ -120,7 +143,9 @@ def airing_duration(descriptions: DataFrame, episodes: DataFrame) -> DataFrame:
     )
 
 
-def score_quantiles(episodes: DataFrame, descriptions: DataFrame, accuracy: int = 1000) -> DataFrame:
+def score_quantiles(
+    episodes: DataFrame, descriptions: DataFrame, accuracy: int = 1000
+) -> DataFrame:
     """Score quantiles per media type and filler flag, from sketches with rank error 1/accuracy."""
     types = descriptions.select("anime_id", "anime_type")
     estimates = F.percentile_approx("score", list(_QUANTILES.values()), accuracy)

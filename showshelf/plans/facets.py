@@ -75,9 +75,9 @@ def _matches(titles: DataFrame, selections: DataFrame) -> DataFrame:
         f"(size(wants_{facet}) = 0 OR arrays_overlap(has_{facet}, wants_{facet}))"
         for facet in FACETS
     )
-    met_first_here = "anchor_value = array_min(array_intersect(anchor_values, chosen.anchor_values))"
+    first_meeting = "anchor_value = array_min(array_intersect(anchor_values, chosen.anchor_values))"
     met = attach(offered, asked, ["anchor", "anchor_value"], "inner")
-    return met.where(" AND ".join([*passes, met_first_here]))
+    return met.where(" AND ".join([*passes, first_meeting]))
 
 
 def facet_values(descriptions: DataFrame) -> DataFrame:

@@ -31,6 +31,24 @@ def parse_files(
     return with_document(own, "content", document_type(entity, fields))
 
 
+def parse_mixed_files(files: DataFrame) -> DataFrame:
+    """Parse the files of all entities in one scan, adding ``is_sound`` and a column per entity.
+
+    A sound file's document is in its entity's column; the other three are null.
+    """
+    for entity in ENTITIES:
+        own_content = F.expr(f"if(entity = '{entity}', content, NULL)")
+        files = with_document(files, own_content, document_type(entity), entity)
+    is_sound = " OR ".join(f"{entity} IS NOT NULL" for entity in ENTITIES)
+    return files.withColumn("is_sound", F.expr(is_sound))
+
+
+def of_entity(mixed: DataFrame, entity: str) -> DataFrame:
+    """One entity's share of ``parse_mixed_files``, in the form that ``parse_files`` gives."""
+    own = mixed.where(f"entity = '{entity}'").withColumnRenamed(entity, "document")
+    return own.drop("is_sound", *ENTITIES)
+
+
 def raw_rows(parsed: DataFrame, entity: str, carry: Sequence[str] = ()) -> DataFrame:
     """The raw table's rows: one per sound file, or one per entry of its list."""
     fields = f"inline(document.{entity})" if entity in LIST_ENTITIES else "document.*"
@@ -69,30 +87,32 @@ def refetch_backlog(
     )
 
 
+def _sightings(members: str, prefix: str, whole_numbers_as: str) -> str:
+    """SQL for the ``field`` name and ``json_type`` of each member of a map of variants."""
+    json_type = f"""CASE left(schema_of_variant(member.value), 4)
+        WHEN 'VOID' THEN 'null' WHEN 'BOOL' THEN 'boolean' WHEN 'STRI' THEN 'string'
+        WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object'
+        WHEN 'BIGI' THEN '{whole_numbers_as}' ELSE 'number' END"""
+    sighting = f"struct({prefix} || member.key AS field, {json_type} AS json_type)"
+    return f"coalesce(transform(map_entries({members}), member -> {sighting}), array())"
+
+
 def field_profile(files: DataFrame, whole_numbers_as: str = "number") -> DataFrame:
     """Per entity, field and JSON type: how many values and files the sound documents hold.
 
-    Fields are top-level keys and, as ``LIST.KEY``, the keys of objects in top-level lists. A file
-    is tallied within its own row, so only the small totals are shuffled.
+    Fields are top-level keys and, as ``LIST.KEY``, the keys of objects in top-level lists. Each
+    file lists its sightings twice, in full to count values and without repeats to count files,
+    so only the small totals are shuffled.
     """
-
-    def json_type(value: str) -> str:
-        return f"""CASE left(schema_of_variant({value}), 4)
-            WHEN 'VOID' THEN 'null' WHEN 'BOOL' THEN 'boolean' WHEN 'STRI' THEN 'string'
-            WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object'
-            WHEN 'BIGI' THEN '{whole_numbers_as}' ELSE 'number' END"""
-
-    def sightings(members: str, prefix: str) -> str:
-        return f"""coalesce(transform(map_entries({members}), member -> struct(
-            {prefix} || member.key AS field, {json_type("member.value")} AS json_type)), array())"""
-
-    in_lists = f"""flatten(transform(map_entries(document), list -> flatten(transform(
-        coalesce(try_cast(list.value AS array<map<string, variant>>), array()),
-        entry -> {sightings("entry", "list.key || '.'")}))))"""
+    at_top = _sightings("document", "''", whole_numbers_as)
+    in_entry = _sightings("entry", "list.key || '.'", whole_numbers_as)
+    entries = "coalesce(try_cast(list.value AS array<map<string, variant>>), array())"
+    in_list = f"flatten(transform({entries}, entry -> {in_entry}))"
+    in_lists = f"flatten(transform(map_entries(document), list -> {in_list}))"
     return (
         with_document(files, "content", "map<string, variant>")
         .where("document IS NOT NULL")
-        .selectExpr("entity", f"""explode(array({sightings("document", "''")} || {in_lists})) AS seen""")
+        .selectExpr("entity", f"explode(array({at_top} || {in_lists})) AS seen")
         .selectExpr("entity", "stack(2, false, seen, true, array_distinct(seen)) AS (once, seen)")
         .selectExpr("entity", "once", "inline(seen)")
         .groupBy("entity", "field", "json_type")

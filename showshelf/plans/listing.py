@@ -24,8 +24,9 @@ def listing_outcomes(responses: DataFrame, max_pages: int = MAX_PAGES) -> DataFr
         keep="document.data",
     )
     crawl = Window.partitionBy("crawl_id")
+    full_so_far = F.expr("count_if(state = 'full')").over(crawl.orderBy("page"))
     return (
-        pages.withColumn("full_so_far", F.expr("count_if(state = 'full')").over(crawl.orderBy("page")))
+        pages.withColumn("full_so_far", full_so_far)
         .withColumn("stop_page", F.expr("count_if(full_so_far = page)").over(crawl) + 1)
         .drop("full_so_far")
     )
@@ -61,3 +62,25 @@ def crawl_stops(responses: DataFrame, outcomes: DataFrame, max_pages: int = MAX_
         "int(coalesce(stop_page, 1)) AS stop_page",
         f"if(stop_page > {max_pages}, 'page_limit', nvl(state, 'not_requested')) AS stop_reason",
     )
+
+
+def list_changes(titles: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Where the crawled ``titles`` and the hand-kept list disagree.
+
+    An ``untracked`` title is listed but not fetched, and comes with the number of crawls that list
+    it and its best position in them. An ``unlisted`` one is fetched though no crawl lists it.
+    """
+    listed = titles.groupBy("anime_id").agg(
+        F.expr("count(*) AS crawls"), F.expr("min(position) AS best_position")
+    )
+    kept = tracked.selectExpr("anime_id", "true AS is_tracked").distinct()
+    return (
+        listed.join(kept, "anime_id", "full")
+        .where("crawls IS NULL OR is_tracked IS NULL")
+        .selectExpr(
+            "anime_id",
+            "if(is_tracked, 'unlisted', 'untracked') AS difference",
+            "coalesce(crawls, 0) AS crawls",
+            "best_position",
+        )
+    )

@@ -61,8 +61,15 @@ def with_title_name(rows: DataFrame, descriptions: DataFrame) -> DataFrame:
     return attach(rows, descriptions.selectExpr("anime_id", "title AS anime_title"), ["anime_id"])
 
 
-def anime_base(descriptions: DataFrame, statistics: DataFrame, summary: DataFrame) -> DataFrame:
-    """One wide row per described title, with its leading tags, audience and episode summary."""
+def anime_base(
+    descriptions: DataFrame, statistics: DataFrame, summary: DataFrame, empty_as_null: bool = False
+) -> DataFrame:
+    """One wide row per described title, with its leading tags, audience and episode summary.
+
+    A title without genres or themes has ``''`` as the first one, or null with ``empty_as_null``.
+    """
+    if empty_as_null:
+        descriptions = descriptions.replace("", None, ["genres", "themes"])
     tags = [
         f"get(split({tag}s, ', '), {place}) AS {tag}_{place + 1}"
         for tag, count in (("genre", LEADING_GENRES), ("theme", LEADING_THEMES))

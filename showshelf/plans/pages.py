@@ -83,7 +83,7 @@ def engagement_bars(descriptions: DataFrame, statistics: DataFrame) -> DataFrame
 
 
 def episode_timeline(descriptions: DataFrame, episodes: DataFrame) -> DataFrame:
-    """The scored episodes of each series as a canon and a filler line; unflagged ones in neither."""
+    """Each series' scored episodes as a canon and a filler line; unflagged ones are in neither."""
     points = episodes.where("score > 0 AND is_filler IS NOT NULL").selectExpr(
         "anime_id", "is_filler", "episode_id", "title AS episode_title", "score"
     )

@@ -25,6 +25,7 @@ _DESCRIPTION = """struct<
     studios variant, genres variant, themes variant, demographics variant>"""
 
 _STATISTICS = f"struct<{ddl(dict.fromkeys(AUDIENCE_COUNTS, 'bigint'))}, scores variant>"
+_TIER = {"score": "bigint", "votes": "bigint", "percentage": "double"}
 
 _CAST = """array<struct<
     role variant,
@@ -80,8 +81,8 @@ def _description_records(replies: DataFrame) -> DataFrame:
 
 def _statistics_records(replies: DataFrame) -> DataFrame:
     """Turn the list of rating tiers into columns; of two entries for a tier the last counts."""
-    keys = "try_cast(data.scores AS array<struct<score variant, votes variant, percentage variant>>)"
-    values = "try_cast(data.scores AS array<struct<score bigint, votes bigint, percentage double>>)"
+    keys = f"try_cast(data.scores AS array<struct<{ddl(dict.fromkeys(_TIER, 'variant'))}>>)"
+    values = f"try_cast(data.scores AS array<struct<{ddl(_TIER)}>>)"
     has_keys = "tier.score IS NOT NULL AND tier.votes IS NOT NULL AND tier.percentage IS NOT NULL"
     tier_columns = (
         f"get(tiers, int(array_position(tiers.score, {rating})) - 1).{field} "

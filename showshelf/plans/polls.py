@@ -10,14 +10,45 @@ from pyspark.sql import functions as F
 
 from showshelf.functions.numbers import percentage
 from showshelf.functions.times import utc_date
+from showshelf.functions.titles import UNTAGGED
 from showshelf.operators.ranking import top_k
+from showshelf.schemas import AUDIENCE_COUNTS
 
 
-def in_poll_order(*columns: str) -> str:
+def _in_poll_order(*columns: str) -> str:
     """SQL for a struct of ``columns`` whose ``min`` is the first poll and ``max`` the last."""
     return f"struct(polled_at, poll_id, {', '.join(columns)})"
 
 
+def latest_polls(polls: DataFrame) -> DataFrame:
+    """Each title's newest poll, with its first poll time and its peak of viewers."""
+    latest = polls.groupBy("anime_id").agg(
+        F.expr(f"max({_in_poll_order(*AUDIENCE_COUNTS)}) AS poll"),
+        F.expr("min(polled_at) AS first_polled_at"),
+        F.expr("max(watching) AS peak_watching"),
+    )
+    of_poll = (f"poll.{column}" for column in ("poll_id", "polled_at", *AUDIENCE_COUNTS))
+    return latest.selectExpr("anime_id", *of_poll, "first_polled_at", "peak_watching")
+
+
+def daily_genre_totals(distinct_polls: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Per UTC day and first genre: polls, titles, and the sums of the titles' closing polls."""
+    closing = distinct_polls.groupBy("anime_id", utc_date("polled_at").alias("poll_date")).agg(
+        F.expr("count(*) AS polls"), F.expr(f"max({_in_poll_order('watching', 'total')}) AS poll")
+    )
+    genres = descriptions.selectExpr("anime_id", "nullif(split_part(genres, ', ', 1), '') AS genre")
+    return (
+        closing.join(genres, "anime_id", "left")
+        .groupBy("poll_date", F.expr(f"coalesce(genre, '{UNTAGGED}') AS genre"))
+        .agg(
+            F.expr("sum(polls) AS polls"),
+            F.expr("count(*) AS titles"),
+            F.expr("coalesce(sum(poll.watching), 0) AS watching"),
+            F.expr("coalesce(sum(poll.total), 0) AS total_users"),
+        )
+    )
+
+
 def daily_trends(polls: DataFrame) -> DataFrame:
     """Each title's closing poll per UTC day, its change, and a seven-day mean of viewers.
 
@@ -26,7 +57,7 @@ def daily_trends(polls: DataFrame) -> DataFrame:
     closing = (
         polls.where("total IS NOT NULL")
         .groupBy("anime_id", utc_date("polled_at").alias("poll_date"))
-        .agg(F.expr(f"max({in_poll_order('total', 'watching')}) AS poll"))
+        .agg(F.expr(f"max({_in_poll_order('total', 'watching')}) AS poll"))
         .selectExpr("anime_id", "poll_date", "unix_date(poll_date) AS day", "poll.*")
     )
     by_day = "PARTITION BY anime_id ORDER BY day"
@@ -43,7 +74,7 @@ def daily_trends(polls: DataFrame) -> DataFrame:
 
 def trending_titles(polls: DataFrame, descriptions: DataFrame, count: int = 10) -> DataFrame:
     """Per week and media type, the titles that gained most users from first to last poll."""
-    total = in_poll_order("total")
+    total = _in_poll_order("total")
     gains = (
         polls.where("total IS NOT NULL")
         .groupBy("anime_id", F.trunc(utc_date("polled_at"), "week").alias("week_start"))
@@ -55,6 +86,7 @@ def trending_titles(polls: DataFrame, descriptions: DataFrame, count: int = 10)
     )
     types = descriptions.where("anime_type IS NOT NULL").select("anime_id", "anime_type")
     chart = ["week_start", "anime_type"]
-    leaders = top_k(gains.join(types, "anime_id"), chart, [F.desc("users_gained"), "anime_id"], count)
+    by_gain = [F.desc("users_gained"), "anime_id"]
+    leaders = top_k(gains.join(types, "anime_id"), chart, by_gain, count)
     growth = percentage("users_gained", "opening").alias("growth_pct")
     return leaders.select(*chart, "position", "anime_id", "users_gained", growth)

@@ -1,4 +1,4 @@
-"""Profiles of the catalogue by genre, target audience, decade and source material."""
+"""Profiles of the catalogue by genre, target audience, decade, season and source material."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from showshelf.functions.numbers import percentage
 from showshelf.functions.text import named
-from showshelf.functions.times import utc_year
-from showshelf.functions.titles import leading_genres, listed
+from showshelf.functions.times import utc_date, utc_year
+from showshelf.functions.titles import UNTAGGED, leading_genres, listed, most_popular_id
 from showshelf.plans.marts import episode_counts, with_audience
 
-# The group of titles that name no genre or no demographic.
-UNTAGGED = "(none)"
+# The broadcast seasons, one per quarter of the year.
+SEASONS = ("winter", "spring", "summer", "fall")
 
 
 def genre_demographic_profile(descriptions: DataFrame, statistics: DataFrame) -> DataFrame:
@@ -70,6 +70,25 @@ def decade_trends(descriptions: DataFrame, statistics: DataFrame) -> DataFrame:
     )
 
 
+def seasonal_lineup(descriptions: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Per UTC year and season of first airing: titles, mean score, audience and the biggest hit."""
+    start = utc_date("airing_start")
+    return (
+        with_audience(descriptions, statistics)
+        .groupBy(
+            F.year(start).alias("airing_year"),
+            F.element_at(F.lit(list(SEASONS)), F.quarter(start)).alias("season"),
+        )
+        .agg(
+            F.expr("count(*) AS titles"),
+            F.expr("avg(score) AS mean_score"),
+            F.expr("coalesce(sum(total_users), 0) AS total_users"),
+            most_popular_id().alias("lead_id"),
+        )
+        .where("airing_year IS NOT NULL")
+    )
+
+
 def source_comparison(
     descriptions: DataFrame, statistics: DataFrame, episodes: DataFrame
 ) -> DataFrame:

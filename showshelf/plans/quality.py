@@ -15,7 +15,7 @@ from showshelf.operators.checks import (
     positive,
     unique,
 )
-from showshelf.plans.landed import parse_files
+from showshelf.plans.landed import parse_mixed_files
 from showshelf.plans.staging import RENAMED, Staging
 from showshelf.schemas import AUDIENCE_COUNTS, ENTITY_FIELDS
 
@@ -54,31 +54,30 @@ TABLE_CHECKS = {
 }
 
 
-def _filled(*fields: str) -> list[Check]:
-    """``not_null`` on fields of the sound documents only."""
-    return [
-        Check(field, "not_null", f"count_if(document IS NOT NULL AND document.{field} IS NULL)")
-        for field in fields
+def _document_checks(entity: str, *required: str, one_per_title: bool = False) -> list[Check]:
+    """Checks that an entity's files are JSON objects and that those have the required fields."""
+    checks = [Check("content", "valid_json", f"count_if(entity = '{entity}' AND NOT is_sound)")]
+    checks += [
+        Check(field, "not_null", f"count_if({entity} IS NOT NULL AND {entity}.{field} IS NULL)")
+        for field in required
     ]
+    if one_per_title:
+        checks += [check._replace(column="anime_id") for check in unique(f"{entity}.anime_id")]
+    return checks
 
 
-_VALID_JSON = [Check("content", "valid_json", "count_if(document IS NULL)")]
-_ONE_PER_TITLE = [check._replace(column="anime_id") for check in unique("document.anime_id")]
-_UNNUMBERED_EPISODES = "sum(array_size(filter(document.episodes.episode_id, id -> id IS NULL)))"
+_REQUIRED_DESCRIPTION = ("anime_id", "title", "status", "image_url", "anime_type")
+_REQUIRED_STATISTICS = ("anime_id", *ENTITY_FIELDS["statistics"])
+_UNNUMBERED_EPISODES = "sum(array_size(filter(episodes.episodes.episode_id, id -> id IS NULL)))"
 
 DOCUMENT_CHECKS = {
-    "descriptions": (
-        _VALID_JSON
-        + _ONE_PER_TITLE
-        + _filled("anime_id", "title", "status", "image_url", "anime_type")
-    ),
-    "statistics": _VALID_JSON + _ONE_PER_TITLE + _filled("anime_id", *ENTITY_FIELDS["statistics"]),
-    "characters": _VALID_JSON,
-    "episodes": (
-        _VALID_JSON
-        + _filled("anime_id", "episodes")
-        + [Check("episodes.episode_id", "not_null", _UNNUMBERED_EPISODES)]
-    ),
+    "descriptions": _document_checks("descriptions", *_REQUIRED_DESCRIPTION, one_per_title=True),
+    "statistics": _document_checks("statistics", *_REQUIRED_STATISTICS, one_per_title=True),
+    "characters": _document_checks("characters"),
+    "episodes": [
+        *_document_checks("episodes", "anime_id", "episodes"),
+        Check("episodes.episode_id", "not_null", _UNNUMBERED_EPISODES),
+    ],
 }
 
 
@@ -94,6 +93,6 @@ def check_raw_and_staged(staging: Staging, entity: str) -> DataFrame:
     return check_table(staged.selectExpr("*", *raw_names), f"raw_{entity}", f"stg_{entity}")
 
 
-def check_documents(files: DataFrame, entity: str) -> DataFrame:
-    """Check an entity's landed files; the report names the entity as its table."""
-    return evaluate(parse_files(files, entity), {entity: DOCUMENT_CHECKS[entity]})
+def check_documents(files: DataFrame) -> DataFrame:
+    """Check the landed files of all entities in one scan; the report's tables are the entities."""
+    return evaluate(parse_mixed_files(files), DOCUMENT_CHECKS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,37 +13,45 @@ from showshelf.plans.marts import with_audience
 from showshelf.schemas import RATINGS, VOTE_COLUMNS
 
 
-def _over_ratings(term: str, up_to: int = RATINGS[-1]) -> str:
-    """SQL for the sum of ``term``, with ``{n}`` standing for each rating from 1."""
-    return "(" + " + ".join(term.format(n=rating) for rating in RATINGS[:up_to]) + ")"
+def _total(terms: Iterable[str]) -> str:
+    return f"({' + '.join(terms)})"
 
 
 def votes_long(statistics: DataFrame) -> DataFrame:
     """Ten rows per title: each rating's votes, its given percentage and its share of the votes."""
+    all_votes = _total(f"coalesce({column}, 0)" for column in VOTE_COLUMNS)
     tiers = ", ".join(f"{n}, score_{n}_votes, score_{n}_pct" for n in RATINGS)
+    share = "if(all_votes > 0, votes / all_votes, NULL) AS vote_share"
     return (
-        statistics.selectExpr("*", f"{_over_ratings('coalesce(score_{n}_votes, 0)')} AS all_votes")
-        .selectExpr("anime_id", "all_votes", f"stack({len(RATINGS)}, {tiers}) AS (score, votes, pct)")
-        .selectExpr("* EXCEPT (all_votes)", "if(all_votes > 0, votes / all_votes, NULL) AS vote_share")
+        statistics.selectExpr("*", f"{all_votes} AS all_votes")
+        .selectExpr("*", f"stack({len(RATINGS)}, {tiers}) AS (score, votes, pct)")
+        .selectExpr("anime_id", "score", "votes", "pct", share)
     )
 
 
 def rating_shape(statistics: DataFrame) -> DataFrame:
-    """Centre, spread, skew and share of extremes of each title's ratings, from its vote counts."""
-    counts = [f"greatest({column}, 0) AS n{n}" for n, column in zip(RATINGS, VOTE_COLUMNS)]
-    most = f"greatest({', '.join(f'n{n}' for n in RATINGS)})"
-    median = " ".join(f"WHEN 2 * {_over_ratings('n{n}', n)} >= votes THEN {n}" for n in RATINGS)
-    mode = " ".join(f"WHEN n{n} THEN {n}" for n in reversed(RATINGS))
+    """Centre, spread, skew and share of extremes of each title's ratings, without a shuffle."""
+    counts = {n: f"votes_{n}" for n in RATINGS}
+
+    def mean_of(value: Callable[[int], str]) -> str:
+        return _total(f"{count} * {value(n)}" for n, count in counts.items()) + " / votes"
 
     def moment(power: int) -> str:
-        return f"{_over_ratings(f'n{{n}} * pow({{n}} - mean_rating, {power})')} / votes"
+        return mean_of(lambda n: f"pow({n} - mean_rating, {power})")
+
+    def up_to(rating: int) -> str:
+        return _total(count for n, count in counts.items() if n <= rating)
 
+    median = " ".join(f"WHEN 2 * {up_to(n)} >= votes THEN {n}" for n in RATINGS)
+    mode = " ".join(f"WHEN {counts[n]} THEN {n}" for n in reversed(RATINGS))
+    cleaned = (f"greatest(score_{n}_votes, 0) AS {count}" for n, count in counts.items())
     return (
-        statistics.selectExpr("anime_id", *counts)
-        .selectExpr("*", f"{_over_ratings('n{n}')} AS votes", f"{most} AS most")
+        statistics.selectExpr("anime_id", *cleaned)
+        .withColumn("votes", F.expr(_total(counts.values())))
         .where("votes > 0")
-        .selectExpr("*", f"{_over_ratings('{n}D * n{n}')} / votes AS mean_rating")
-        .selectExpr("*", f"sqrt({moment(2)}) AS stddev_rating")
+        .withColumn("most", F.greatest(*counts.values()))
+        .withColumn("mean_rating", F.expr(mean_of(lambda n: f"double({n})")))
+        .withColumn("stddev_rating", F.expr(f"sqrt({moment(2)})"))
         .selectExpr(
             "anime_id",
             "votes",
@@ -50,7 +60,7 @@ def rating_shape(statistics: DataFrame) -> DataFrame:
             f"if(most < votes, round({moment(3)} / pow(stddev_rating, 3), 6), NULL) AS skewness",
             f"CASE {median} END AS median_rating",
             f"CASE most {mode} END AS modal_rating",
-            "100D * (n1 + n10) / votes AS extreme_pct",
+            "100D * (votes_1 + votes_10) / votes AS extreme_pct",
         )
     )
 

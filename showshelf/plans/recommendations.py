@@ -1,4 +1,4 @@
-"""Recommending titles by the similarity of their vectors and by the characters they share."""
+"""Recommending titles by the similarity of their vectors."""
 
 from __future__ import annotations
 
@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showshelf.functions.display import display_name
+from showshelf.functions.text import null_if_empty
 from showshelf.functions.titles import series_key
-from showshelf.operators.components import connected_components
 from showshelf.operators.joins import attach
 from showshelf.operators.neighbours import exact_neighbours
-from showshelf.operators.overlap import top_overlaps
 from showshelf.runtime import materialize
 
 RECOMMENDATIONS = 6
@@ -29,17 +28,22 @@ def similar_titles(
     count: int = RECOMMENDATIONS,
     eligible: Column | None = None,
     search: Search = exact_neighbours,
+    keyless_apart: bool = False,
 ) -> DataFrame:
     """For each title with an ``embedding``, the closest titles of its type from other series.
 
     A title without a media type may be given titles of any type. ``eligible`` restricts what may
-    be recommended, before the best are chosen.
+    be recommended, before the best are chosen. Titles with an empty series key, such as those
+    wholly in kana, count as one series, or with ``keyless_apart`` as a series each.
     """
+    family = series_key()
+    if keyless_apart:
+        family = F.coalesce(null_if_empty(family), F.expr("':' || anime_id"))
     titles = materialize(
         descriptions.join(vectors, "anime_id").select(
             F.expr("anime_id AS id"),
             F.expr("coalesce(anime_type, '') AS pool"),
-            series_key().alias("family"),
+            family.alias("family"),
             F.expr("embedding AS vector"),
             (F.lit(True) if eligible is None else eligible).alias("eligible"),
         )
@@ -71,41 +75,3 @@ def recommendation_cards(similar: DataFrame, descriptions: DataFrame) -> DataFra
         F.expr("anime_id AS similar_id"), display_name().alias("display_name"), "image_url", "score"
     )
     return attach(similar, cards, ["similar_id"])
-
-
-def _casts(characters: DataFrame) -> DataFrame:
-    return characters.where("character_id IS NOT NULL").select("anime_id", "character_id")
-
-
-def titles_sharing_characters(characters: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
-    """For each title, those that share most of its main characters; smaller casts win ties."""
-    return top_overlaps(_casts(characters).toDF("owner", "item"), count).selectExpr(
-        "owner AS anime_id",
-        "position",
-        "other AS related_id",
-        "shared AS shared_characters",
-        "shared / (size + other_size - shared) AS overlap",
-    )
-
-
-def franchises(characters: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """Every title's franchise: all titles that chains of shared characters connect it to.
-
-    A title is linked only to the first title of each of its characters, which connects the same
-    titles as linking every pair would.
-    """
-    casts = _casts(characters)
-    debuts = casts.groupBy("character_id").agg(F.expr("min(anime_id) AS b"))
-    links = attach(casts, debuts, ["character_id"]).selectExpr("anime_id AS a", "b")
-    components = connected_components(links).withColumnRenamed("node", "anime_id")
-    titles = materialize(
-        characters.select("anime_id")
-        .union(descriptions.select("anime_id"))
-        .distinct()
-        .join(components, "anime_id", "left")
-        .selectExpr("anime_id", "coalesce(component, anime_id) AS component")
-    )
-    sizes = titles.groupBy("component").agg(
-        F.expr("min(anime_id) AS franchise_id"), F.expr("count(*) AS franchise_size")
-    )
-    return attach(titles, sizes, ["component"]).drop("component")

@@ -9,13 +9,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showshelf.functions.times import utc_hour_start
 from showshelf.operators.documents import with_document
 from showshelf.operators.joins import attach
 from showshelf.runtime import materialize
 
+REQUEST = ("entity", "anime_id", "page")
 SUCCEEDED = "http_status = 200"
 EPISODE_ENTRY = "struct<id bigint, title string, score double, filler boolean>"
 
+# The ways in which a response can end, each with the statuses that it covers.
+_ENDINGS = {
+    "succeeded": SUCCEEDED,
+    "rate_limited": "http_status = 429",
+    "not_found": "http_status IN (400, 404)",
+    "timeouts": "http_status IS NULL",
+    "other_errors": "http_status NOT IN (200, 429, 400, 404)",
+}
+
+
+def hourly_health(distinct_responses: DataFrame) -> DataFrame:
+    """Per UTC hour and entity: the responses, split by how they ended, and the retries."""
+    return distinct_responses.groupBy(
+        utc_hour_start("fetched_at").alias("hour_start"), "entity"
+    ).agg(
+        F.expr("count(*) AS responses"),
+        *(F.expr(f"count_if({statuses}) AS {name}") for name, statuses in _ENDINGS.items()),
+        F.expr("count_if(attempt > 1) AS retries"),
+    )
+
+
+def unanswered_requests(responses: DataFrame) -> DataFrame:
+    """The requests that never got status 200, with their tries and how the last one ended.
+
+    Asking again is worthwhile unless the API last said that it does not know the title.
+    """
+    last = "max(struct(response_id, http_status, fetched_at))"
+    return (
+        responses.select(*REQUEST, "response_id", "http_status", "fetched_at")
+        .distinct()
+        .groupBy(*REQUEST)
+        .agg(
+            F.expr(f"count_if({SUCCEEDED}) AS answers"),
+            F.expr("count(*) AS tries"),
+            F.expr(f"{last}.http_status AS http_status"),
+            F.expr(f"{last}.fetched_at AS last_tried_at"),
+        )
+        .where("answers = 0")
+        .selectExpr(
+            *REQUEST,
+            "tries",
+            "http_status AS last_status",
+            "last_tried_at",
+            f"({_ENDINGS['not_found']}) IS NOT TRUE AS worth_retrying",
+        )
+    )
+
 
 def page_outcomes(responses: DataFrame, owner: str, entry_type: str, keep: str) -> DataFrame:
     """One row per ``owner`` and requested page, with its ``state`` and its reply's ``entries``.
@@ -31,7 +80,7 @@ def page_outcomes(responses: DataFrame, owner: str, entry_type: str, keep: str)
                     WHEN size(document.data) = 0 THEN 'end' ELSE 'full' END"""
     return (
         with_document(tries, "body", f"struct<data array<{entry_type}>>")
-        .selectExpr(owner, "page", "reply_id", f"struct({state} AS state, {keep} AS entries) AS got")
+        .withColumn("got", F.expr(f"struct({state} AS state, {keep} AS entries)"))
         .groupBy(owner, "page")
         .agg(F.expr("min_by(got, reply_id) AS reply"))
         .selectExpr(owner, "page", "coalesce(reply.state, 'no_reply') AS state", "reply.entries")

@@ -26,7 +26,7 @@ def search_titles(descriptions: DataFrame, states: DataFrame) -> DataFrame:
     titles = descriptions.selectExpr(
         "anime_id", "popularity_rank", *(f"lower({field}) AS {field}" for field in _TITLE_FIELDS)
     )
-    first_field = " ".join(f"WHEN contains({field}, term) THEN '{field}'" for field in _TITLE_FIELDS)
+    first_field = " ".join(f"WHEN contains({name}, term) THEN '{name}'" for name in _TITLE_FIELDS)
     hits = find_terms(titles, _TITLE_FIELDS, searches).selectExpr(
         "term", "anime_id", "popularity_rank", f"CASE {first_field} END AS matched_field"
     )

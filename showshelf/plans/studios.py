@@ -28,7 +28,8 @@ def studios_among_most_popular(descriptions: DataFrame, count: int = 50) -> Data
         .groupBy("studio")
         .agg(F.expr("count(*) AS productions"))
     )
-    return productions.withColumn("studio_rank", F.rank().over(Window.orderBy(F.desc("productions"))))
+    busiest_first = Window.orderBy(F.desc("productions"))
+    return productions.withColumn("studio_rank", F.rank().over(busiest_first))
 
 
 def studio_performance(descriptions: DataFrame, statistics: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def co_productions(descriptions: DataFrame) -> DataFrame:
     )
     return (
         credits.selectExpr("*", "posexplode(names) AS (place, studio_a)")
-        .selectExpr("score", "studio_a", "explode(slice(names, place + 2, size(names))) AS studio_b")
+        .selectExpr("*", "explode(slice(names, place + 2, size(names))) AS studio_b")
         .groupBy("studio_a", "studio_b")
         .agg(F.expr("count(*) AS shared_titles"), F.expr("avg(score) AS mean_score"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showshelf.plans import catalogue, episodes, polls, profiles, ratings, studios
+from showshelf.plans import casts, catalogue, episodes, polls, profiles, ratings, studios
 from showshelf.queries.common import read, staged
 
 
@@ -14,7 +14,10 @@ def top_titles_by_genre_and_type(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def genre_demographic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the catalogue by genre and target audience, with subtotals."""
+    """Profile the catalogue by genre and target audience: titles, mean score and users.
+
+    A title with several genres counts once in each subtotal and in the grand total.
+    """
     staging = staged(spark, data_dir)
     return profiles.genre_demographic_profile(staging.descriptions, staging.statistics)
 
@@ -25,6 +28,12 @@ def decade_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.decade_trends(staging.descriptions, staging.statistics)
 
 
+def seasonal_lineup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size up each broadcast season by the titles that began in it, and name its biggest hit."""
+    staging = staged(spark, data_dir)
+    return profiles.seasonal_lineup(staging.descriptions, staging.statistics)
+
+
 def source_material_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare scores, perfect ratings and filler share by source material."""
     staging = staged(spark, data_dir)
@@ -42,19 +51,30 @@ def filler_vs_canon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.filler_vs_canon(staged(spark, data_dir).episodes)
 
 
+def episode_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the series that get better as they run from those that decline."""
+    return episodes.score_trend(staged(spark, data_dir).episodes)
+
+
 def filler_skip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the runs of filler episodes that a viewer can skip."""
+    """List each title's unbroken runs of filler, which a viewer can skip.
+
+    An episode that any row calls canon is never part of one.
+    """
     return episodes.filler_runs(staged(spark, data_dir).episodes)
 
 
 def episode_standing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every scored episode within its media type and its title."""
+    """Rank every scored episode, exactly, within its media type and within its own title."""
     staging = staged(spark, data_dir)
     return episodes.episode_standing(staging.episodes, staging.descriptions)
 
 
 def episode_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of episode scores per media type, for canon and filler apart."""
+    """Estimate the spread of episode scores per media type, for canon and filler apart.
+
+    Each of the four quantiles is an actual score within 0.1% of the wanted rank.
+    """
     staging = staged(spark, data_dir)
     return episodes.score_quantiles(staging.episodes, staging.descriptions)
 
@@ -82,38 +102,53 @@ def studio_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def studio_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank studios by their influence in the network of co-productions."""
+    """Rank studios by their influence in the network of co-productions.
+
+    Influence is PageRank with shared titles as weights; it adds up to 1 over all partnered studios.
+    """
     return studios.studio_influence(staged(spark, data_dir).descriptions)
 
 
 def distinct_characters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different main characters each studio, and the catalogue, has."""
+    """Estimate how many different main characters each studio has animated.
+
+    A character in several seasons counts once. The row without a studio is the whole catalogue.
+    """
     staging = staged(spark, data_dir)
     return studios.distinct_characters(staging.characters, staging.descriptions)
 
 
+def recurring_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the characters who lead several titles, with their debut and combined audience."""
+    staging = staged(spark, data_dir)
+    return casts.recurring_characters(staging.characters, staging.descriptions, staging.statistics)
+
+
 def score_votes_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reshape each title's rating columns into one row per rating."""
+    """Reshape each title's twenty rating columns into ten rows, as charts and joins want them."""
     return ratings.votes_long(staged(spark, data_dir).statistics)
 
 
 def rating_distribution_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the centre, spread and skew of each title's ratings."""
+    """Describe the centre, spread and skew of each title's ratings, to spot divisive titles."""
     return ratings.rating_shape(staged(spark, data_dir).statistics)
 
 
 def acclaim_vs_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each title's rank by score against its rank by audience."""
+    """Set each title's rank by score against its rank by audience, within its media type.
+
+    A large positive ``rank_gap`` marks an overlooked title, a negative one an overexposed title.
+    """
     staging = staged(spark, data_dir)
     return ratings.acclaim_vs_popularity(staging.descriptions, staging.statistics)
 
 
 def engagement_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the audience polls into a daily series per title."""
+    """Turn the audience polls into one row per title and day, with change and seven-day mean."""
     return polls.daily_trends(read(spark, data_dir, "statistics_feed"))
 
 
 def trending_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each week's ten fastest growing titles of every media type."""
+    """Find each week's ten titles that gained the most users, per media type."""
     feed = read(spark, data_dir, "statistics_feed")
     return polls.trending_titles(feed, staged(spark, data_dir).descriptions)

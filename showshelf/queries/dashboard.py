@@ -12,12 +12,15 @@ from showshelf.sources.warehouse import Warehouse
 
 
 def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every title's page for lookup, and count what was published for each."""
+    """Store the seven datasets of every title's page, laid out for reading one title.
+
+    One row per title counts what was published for it, as read back.
+    """
     return publish_dashboard(Warehouse.scratch(spark), staged(spark, data_dir)).summary()
 
 
 def catalogue_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the whole catalogue by popularity rank and by audience."""
+    """Number all titles by popularity rank and by audience, named as in the title selector."""
     staging = staged(spark, data_dir)
     return catalogue.catalogue_by_popularity(staging.descriptions, staging.statistics)
 
@@ -36,24 +39,33 @@ def title_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every genre, theme, studio and media type with its number of titles."""
+    """List every genre, theme, studio and media type that a filter can offer, with its titles."""
     return facets.facet_values(staged(spark, data_dir).descriptions)
 
 
 def facet_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the titles that match each saved filter state, by popularity."""
+    """List the titles that match each saved filter state, most popular first.
+
+    Picks within a facet are alternatives, and a title must pass every facet that has picks.
+    """
     states = read(spark, data_dir, "filter_states")
     return facets.filter_titles(staged(spark, data_dir).descriptions, states)
 
 
 def facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what each facet of each saved state still offers, given the other facets."""
+    """List what each facet of each saved state still offers, given the picks in the other three.
+
+    That keeps a user from choosing a dead end; a facet's own picks always stay on offer.
+    """
     states = read(spark, data_dir, "filter_states")
     return facets.facet_options(staged(spark, data_dir).descriptions, states)
 
 
 def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search the romanised, English and Japanese titles for every saved search text."""
+    """Search the romanised, English and Japanese titles for every saved search text.
+
+    One row per state and hit, most popular first, with the first field that holds the text.
+    """
     states = read(spark, data_dir, "filter_states")
     return search.search_titles(staged(spark, data_dir).descriptions, states)
 
@@ -67,7 +79,7 @@ def episode_and_character_search(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def title_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare every title's name, badges, chips and cleaned synopsis."""
+    """Prepare the top of every title's page: name, badges, tag chips and a cleaned synopsis."""
     return pages.headers(staged(spark, data_dir).descriptions)
 
 
@@ -82,24 +94,24 @@ def character_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagement_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each title's five viewer counts into labelled bars."""
+    """Turn each title's five viewer counts into the labelled bars of its engagement chart."""
     staging = staged(spark, data_dir)
     return pages.engagement_bars(staging.descriptions, staging.statistics)
 
 
 def episode_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order every series' scored episodes into a canon line and a filler line."""
+    """Order every series' scored episodes into the canon line and the filler line of its chart."""
     staging = staged(spark, data_dir)
     return pages.episode_timeline(staging.descriptions, staging.episodes)
 
 
 def filler_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every series' episodes into canon and filler shares."""
+    """Split every series' episodes into the canon and filler slices of its donut chart."""
     staging = staged(spark, data_dir)
     return pages.filler_breakdown(staging.descriptions, staging.episodes)
 
 
 def episode_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bin every series' episode scores and give their mean."""
+    """Sort every series' episode scores into 15 equal bins, with their mean for the chart."""
     staging = staged(spark, data_dir)
     return pages.score_histogram(staging.descriptions, staging.episodes)

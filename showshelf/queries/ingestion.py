@@ -19,19 +19,38 @@ from showshelf.sources.warehouse import Warehouse
 
 
 def title_list_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each crawl of the popularity listing into a deduplicated CSV title list."""
+    """Turn each crawl of the popularity listing into the CSV list of titles to fetch.
+
+    One row per crawl and title, in listing order. Pages overlap as the ranking shifts, so a title
+    keeps its first place; a crawl ends at page 20 or its first unusable page.
+    """
     pages = read(spark, data_dir, "listing_pages")
     return title_list.build_title_lists(Warehouse.scratch(spark), pages)
 
 
 def listing_crawl_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say at which page each crawl of the listing stopped and why, to expose short title lists."""
+    """Say at which page each crawl of the listing stopped, and why.
+
+    A crawl that dies on a rate limit looks like a short catalogue; this tells the two apart.
+    """
     pages = read(spark, data_dir, "listing_pages")
     return listing.crawl_stops(pages, listing.listing_outcomes(pages))
 
 
+def title_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the titles on which the crawled listings and the hand-kept list disagree.
+
+    It is the to-do list of whoever keeps that list: popular titles to add, faded ones to review.
+    """
+    crawled = listing.title_list(listing.listing_outcomes(read(spark, data_dir, "listing_pages")))
+    return listing.list_changes(crawled, read(spark, data_dir, "tracked_titles"))
+
+
 def title_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the tracked titles as CSV, load that into ``dim_anime`` and check it."""
+    """Write the tracked titles as CSV, load that file into ``dim_anime`` and check it.
+
+    Every row survives with its text intact, repeats included; only empty names become null.
+    """
     warehouse = Warehouse.scratch(spark)
     csv = title_list.export_title_list(warehouse, read(spark, data_dir, "tracked_titles"))
     title_list.load_title_list(warehouse, read_title_csv(spark, csv))
@@ -48,27 +67,46 @@ def _ingest(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
 
 
 def ingest_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land a flat description for each tracked title that has none yet."""
+    """Land a flat description for each tracked title that has none yet.
+
+    One row per tracked title with its outcome and, if uploaded, the landed fields. Name lists are
+    joined by commas; a payload without its poster or airing keys fails that title alone.
+    """
     return _ingest(spark, data_dir, "descriptions")
 
 
 def ingest_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the audience and rating tiers of each tracked title that has none yet."""
+    """Land the audience of each tracked title that has none yet.
+
+    One row per tracked title with its outcome and, if uploaded, its status counts and its list of
+    rating tiers spread over twenty columns.
+    """
     return _ingest(spark, data_dir, "statistics")
 
 
 def ingest_characters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the main characters of each tracked title that has no cast yet."""
+    """Land the main characters of each tracked title that has no cast yet.
+
+    One row per landed character in cast order. Supporting roles are left out; a skipped, failed or
+    leadless title gives one row with just its outcome.
+    """
     return _ingest(spark, data_dir, "characters")
 
 
 def ingest_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the paged episode list of each tracked title that has none yet."""
+    """Land the paged episode list of each tracked title that has none yet.
+
+    One row per landed episode, numbered through the pages up to the first unusable one. A skipped
+    or failed title gives one row with just its outcome.
+    """
     return _ingest(spark, data_dir, "episodes")
 
 
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all four entities and count their uploaded, skipped and failed titles."""
+    """Land all four entities and count the uploaded, skipped and failed titles of each.
+
+    ``unanswered`` separates failures of the API from payloads that could not be used.
+    """
     inputs = Inputs(spark, data_dir)
     ingest = Ingest(Warehouse.scratch(spark), inputs.read("landed_files"))
     return ingest.land_all(inputs.read("tracked_titles"), inputs.read("api_responses"))
@@ -81,38 +119,55 @@ def _load(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
 
 
 def load_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the raw descriptions from all landed documents."""
+    """Reload the raw descriptions from all landed documents, one row per title.
+
+    As in every load, malformed files are quarantined and the old table stays until the new one is
+    complete.
+    """
     return _load(spark, data_dir, "descriptions")
 
 
 def load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the raw audience statistics from all landed documents."""
+    """Reload the raw audience statistics from all landed documents, one row per title.
+
+    Columns are declared, so a rating tier that no document has still exists, as null.
+    """
     return _load(spark, data_dir, "statistics")
 
 
 def load_characters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the raw characters from all landed casts, one row per character."""
+    """Reload the raw characters from all landed casts, one row per title and list entry."""
     return _load(spark, data_dir, "characters")
 
 
 def load_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the raw episodes from all landed lists, one row per episode."""
+    """Reload the raw episodes from all landed lists, one row per title and list entry."""
     return _load(spark, data_dir, "episodes")
 
 
 def load_with_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload all raw tables with the fields found in the documents, and list their columns."""
+    """Reload all raw tables with the fields found in the documents, so new API fields show up.
+
+    One row per column of the reloaded tables: its type, whether it is declared, widened or added,
+    and how many rows fill it.
+    """
     return load_evolving(Warehouse.scratch(spark), read(spark, data_dir, "landed_files"))
 
 
 def refetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the files of tracked titles that are missing or past their retention."""
+    """Store the next fetch's work list: tracked titles' files that are missing or 90 days old.
+
+    Age is measured from the latest landing, so the same files always give the same list.
+    """
     inputs = Inputs(spark, data_dir)
     tracked, files = inputs.read("tracked_titles"), inputs.read("landed_files")
     return housekeeping.write_backlog(Warehouse.scratch(spark), tracked, files)
 
 
 def compact_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the landed files in few large ones, and size them up by entity and month."""
+    """Archive the one-file-per-title landing zone in few large files, which are cheap to reread.
+
+    Nothing is lost or changed. One row per entity and month sizes up the archive as read back.
+    """
     files = read(spark, data_dir, "landed_files")
     return monthly_volumes(housekeeping.compact_landing_zone(Warehouse.scratch(spark), files))

@@ -6,14 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showshelf.jobs.recommend import publish_recommendations
+from showshelf.jobs.recommend import embed_titles, publish_recommendations
 from showshelf.models import features
 from showshelf.models.clusters import cluster_titles
 from showshelf.models.genres import learn_genres
 from showshelf.models.scores import learn_scores
 from showshelf.models.topics import learn_text_vectors
 from showshelf.operators.cell_index import approximate_neighbours
-from showshelf.plans import recommendations, terms
+from showshelf.plans import casts, recommendations, terms
 from showshelf.plans.catalogue import series_groups
 from showshelf.queries.common import read, staged
 from showshelf.runtime import materialize
@@ -21,17 +21,23 @@ from showshelf.sources.warehouse import Warehouse
 
 
 def series_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group seasons, films and specials under the base name of their series."""
+    """Group seasons, films and specials under the base name of their series.
+
+    Recommendations use that key so as not to offer a title its own sequels.
+    """
     return series_groups(staged(spark, data_dir).descriptions)
 
 
 def feature_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compose the text that stands for each title in recommendations."""
+    """Compose the text that stands for each title in recommendations.
+
+    Genres and themes appear three times, so that a long synopsis does not drown them.
+    """
     return terms.feature_texts(staged(spark, data_dir).descriptions)
 
 
 def title_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh the terms of each title's text by TF-IDF."""
+    """Weigh the terms of each title's text by TF-IDF: a sparse unit vector, one row per term."""
     return terms.term_weights(feature_text(spark, data_dir))
 
 
@@ -40,8 +46,19 @@ def title_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_text_vectors(Warehouse.scratch(spark), feature_text(spark, data_dir))
 
 
+def title_sentence_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each title's text with the sentence model that the session is set up with.
+
+    Without one, vectors are learned from the catalogue; ``encoder`` says which were made.
+    """
+    return embed_titles(Warehouse.scratch(spark), staged(spark, data_dir).descriptions)
+
+
 def title_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each title's score, audience, length and genres as numbers."""
+    """Encode each title's score, audience, length and genres as numbers for models.
+
+    The scales and genre numbers are stored, so that later titles are encoded alike.
+    """
     warehouse = Warehouse.scratch(spark)
     measures = materialize(features.title_measures(staged(spark, data_dir)))
     features.fit_encoding(warehouse, measures)
@@ -53,25 +70,34 @@ def _titles_and_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every title's six most similar titles of its type from other series."""
+    """Store every title's six closest titles by cosine, of its media type and from other series.
+
+    The result is exact, so the arithmetic grows with the square of a media type's titles.
+    """
     similar = recommendations.similar_titles(*_titles_and_vectors(spark, data_dir))
     return publish_recommendations(Warehouse.scratch(spark), similar)
 
 
 def similar_titles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store six similar titles per title, found through an index instead of a full comparison."""
+    """Store six similar titles per title, found through an index instead of a full comparison.
+
+    About 95% of them are the exact ones, and every similarity is true.
+    """
     indexed = partial(approximate_neighbours, exact_up_to=512)
     similar = recommendations.similar_titles(*_titles_and_vectors(spark, data_dir), search=indexed)
     return publish_recommendations(Warehouse.scratch(spark), similar)
 
 
 def similar_titles_family_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend six similar titles per title from those rated G or PG."""
+    """Recommend six similar titles for every title, chosen among those rated G or PG only."""
     return recommendations.family_safe_titles(*_titles_and_vectors(spark, data_dir))
 
 
 def similar_titles_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store six similar titles per title, from text vectors learned on the catalogue."""
+    """Store six similar titles per title from descriptions alone, with no supplied vectors.
+
+    The text model is learned from the catalogue and stored with the vectors that it gives.
+    """
     warehouse, descriptions = Warehouse.scratch(spark), staged(spark, data_dir).descriptions
     vectors = learn_text_vectors(warehouse, terms.feature_texts(descriptions))
     similar = recommendations.similar_titles(descriptions, vectors, search=approximate_neighbours)
@@ -86,27 +112,36 @@ def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_character_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend for each title the six titles that share most of its cast."""
-    return recommendations.titles_sharing_characters(staged(spark, data_dir).characters)
+    """Recommend for each title the six that share most of its cast: its sequels and spin-offs."""
+    return casts.titles_sharing_characters(staged(spark, data_dir).characters)
 
 
 def franchise_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group titles into franchises by following shared characters."""
+    """Group titles into franchises by following shared characters through any number of titles.
+
+    A franchise is named after its lowest title id.
+    """
     staging = staged(spark, data_dir)
-    return recommendations.franchises(staging.characters, staging.descriptions)
+    return casts.franchises(staging.characters, staging.descriptions)
 
 
 def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the titles onto sixteen shelves of similar content."""
+    """Sort the titles onto sixteen shelves of similar content, and store the shelves' centres."""
     return cluster_titles(Warehouse.scratch(spark), read(spark, data_dir, "title_vectors"))
 
 
 def score_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every title's community score from its make-up and audience size."""
+    """Predict every title's community score, unscored titles' too, from make-up and audience.
+
+    Every fifth title is held out, and the error on those is stored with the predictions.
+    """
     staging = staged(spark, data_dir)
     return learn_scores(Warehouse.scratch(spark), staging.descriptions, staging.statistics)
 
 
 def genre_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a genre for every title from its synopsis."""
+    """Suggest a genre from each synopsis, so that the filters can find untagged titles.
+
+    Every fifth title is held out, and the accuracy on those is stored with the suggestions.
+    """
     return learn_genres(Warehouse.scratch(spark), staged(spark, data_dir).descriptions)

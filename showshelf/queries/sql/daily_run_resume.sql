@@ -18,7 +18,8 @@ WITH raw_descriptions AS (
     SELECT 'dim_anime', count(*) FROM tracked_titles
     UNION ALL
     SELECT 'landed_' || entity,
-           uploaded + (SELECT count(DISTINCT anime_id) FROM landed_files f WHERE f.entity = c.entity)
+           uploaded
+           + (SELECT count(DISTINCT anime_id) FROM landed_files f WHERE f.entity = c.entity)
     FROM ${ingest_counters} c
     UNION ALL
     SELECT unnest(['raw_descriptions', 'int_anime_base', 'mart_anime']), count(*)

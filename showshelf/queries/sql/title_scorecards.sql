@@ -7,6 +7,7 @@ SELECT anime_id,
             ELSE coalesce(watching::VARCHAR, '—') END AS watching_text,
        coalesce(total_episodes::VARCHAR, '—') AS episodes_text,
        CASE WHEN status = 'Finished Airing' AND list_sum([completed, dropped]) > 0
-            THEN 100 * coalesce(completed, 0) / list_sum([completed, dropped]) END AS completion_pct,
+            THEN 100 * coalesce(completed, 0) / list_sum([completed, dropped])
+       END AS completion_pct,
        if(best_episode_title != '', best_episode_title, '—') AS best_episode_text
 FROM ${mart_anime}

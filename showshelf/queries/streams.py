@@ -12,7 +12,10 @@ from showshelf.streaming.episodes import summarize_episodes
 
 
 def stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one usable API response per request as responses stream in."""
+    """Keep one usable API response per request as responses stream in.
+
+    The earliest wins even if it arrives last; titles that are landed already are ignored.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     arriving, landed = inputs.stream("api_responses"), inputs.read("landed_files")
     responses.keep_usable_responses(warehouse, arriving, landed).awaitTermination()
@@ -21,7 +24,7 @@ def stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count successes, rate limits, errors and timeouts per hour as responses stream in."""
+    """Watch the crawl: successes, rate limits, errors and timeouts per hour and entity."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     responses.monitor_fetches(warehouse, inputs.stream("api_responses")).awaitTermination()
     return warehouse.read("fetch_health")
@@ -35,7 +38,7 @@ def stream_episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each title's current audience as polls stream in, late ones too."""
+    """Keep each title's current audience as polls stream in; late ones never hide newer ones."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     audience.track_latest_statistics(warehouse, inputs.stream("statistics_feed")).awaitTermination()
     return warehouse.read("latest_statistics")

@@ -17,9 +17,13 @@ from showshelf.sources.warehouse import Warehouse
 
 
 def stage_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the four typed staging views and return that of the descriptions."""
-    publish_staging(Warehouse.scratch(spark), staged(spark, data_dir))
-    return spark.table("stg_descriptions")
+    """Register the four typed staging views and return that of the descriptions.
+
+    Airing times become instants; those that cannot be read become null and are reported.
+    """
+    staging = staged(spark, data_dir)
+    publish_staging(Warehouse.scratch(spark), staging)
+    return staging.descriptions
 
 
 def airing_time_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,27 +36,36 @@ def _build(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
 
 
 def episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each title's episode counts, mean score, filler share and best episode."""
+    """Build ``int_episode_agg``: each title's episode counts, mean, filler share and best episode.
+
+    Ties for the best episode go to the lowest id, so the result never depends on row order.
+    """
     return _build(spark, data_dir, "int_episode_agg")
 
 
 def mart_anime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the wide title mart, stored by airing year and first genre."""
+    """Build the wide title mart: description, audience and episode summary in one row per title.
+
+    It is stored by airing year and sorted by first genre, the two things that readers filter on.
+    """
     return _build(spark, data_dir, "int_anime_base", "mart_anime")
 
 
 def mart_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the mart of all episodes with the name of their title."""
+    """Build the mart of all episode rows, each with its title's name to save readers a join."""
     return _build(spark, data_dir, "mart_episodes")
 
 
 def mart_characters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the mart of all main characters with the name of their title."""
+    """Build the mart of all main characters, each with its title's name."""
     return _build(spark, data_dir, "mart_characters")
 
 
 def year_genre_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the titles by year and genre, then list the 2010s' action titles by audience."""
+    """Store the titles by year and genre, then list the 2010s' action titles by audience.
+
+    This is the title mart's typical read; it opens the folders of those ten years only.
+    """
     staging, table = staged(spark, data_dir), Warehouse.scratch(spark).table("titles_by_year")
     titles = marts.title_index(staging.descriptions, staging.statistics)
     store_by_year(table, titles, staging.descriptions.count())
@@ -66,14 +79,20 @@ def _daily_run(warehouse: Warehouse, data_dir: str, name: str | None = None) ->
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole daily job and return its title mart with each title's cast size."""
+    """Run the whole daily job: title list, landing, raw tables, marts and all their checks.
+
+    Returns the fresh title mart with each title's number of character rows.
+    """
     run = _daily_run(Warehouse.scratch(spark), data_dir)
     run.execute()
     return run.titles()
 
 
 def daily_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily job up to the raw tables, resume it, and say which attempt built each asset."""
+    """Run the daily job up to the raw tables, then resume it as a restarted application would.
+
+    One row per asset, with its stored size and the attempt that built it.
+    """
     warehouse = Warehouse.scratch(spark)
     first = _daily_run(warehouse, data_dir)
     built_first = first.execute(["title_list", "landing", "raw"])
@@ -85,21 +104,30 @@ def daily_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the three marts into a self-contained snapshot and size it up as read back."""
+    """Copy the three marts into a snapshot that can be read when the warehouse cannot.
+
+    One row per table sizes up the copy as read back.
+    """
     staging, snapshot = staged(spark, data_dir), Warehouse.scratch(spark)
     export_snapshot(lambda mart: derive_table(mart, staging), snapshot)
     return describe_snapshot(snapshot)
 
 
 def upsert_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landed descriptions into the stored raw table and say what changed."""
+    """Merge the landed descriptions into the stored raw table, writing only what differs.
+
+    Returns the merged table; each title is marked inserted, updated, unchanged or kept.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.table("raw_descriptions").replace(read(spark, data_dir, "raw_descriptions"))
     return incremental.merge_descriptions(warehouse, read(spark, data_dir, "landed_files"))
 
 
 def refresh_episode_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the episode mart, then swap in the episodes of titles with a landed file."""
+    """Build the episode mart, then swap in the episodes of the titles that have a landed file.
+
+    Returns the whole mart with the swapped rows marked; other titles are not rewritten.
+    """
     staging, warehouse = staged(spark, data_dir), Warehouse.scratch(spark)
     build_table(warehouse, "mart_episodes", staging)
     files = read(spark, data_dir, "landed_files")

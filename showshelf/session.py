@@ -18,7 +18,17 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Streaming state with one entry per title or request outgrows the heap.
+# Without its native library Hadoop starts a process for every local file, checksum and rename.
+# These settings spare a local session most of them.
+LOCAL_FILES = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+# Streaming state with one entry per title outgrows the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,7 +41,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("showshelf").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("showshelf").config(map=SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_FILES)
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from showshelf.operators.joins import stack
 from showshelf.runtime import small_frame
@@ -39,13 +41,23 @@ class LandingZone:
     """New records as JSON lines under ``root/ENTITY/``, beside the ``earlier`` landed files.
 
     Many titles share a file, so a run creates few objects. A title's episodes take one record per
-    page, so no record grows with the length of a series.
+    page, so no record grows with the length of a series. Documents landed before ``valid_from``
+    count as gone, so their titles are landed afresh; nothing is deleted.
     """
 
-    def __init__(self, spark: SparkSession, root: str, earlier: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        earlier: DataFrame | None = None,
+        valid_from: datetime | None = None,
+    ):
         self.spark = spark
         self._root = root
-        self._earlier = earlier
+        self._valid_from = valid_from
+        if earlier is None:
+            earlier = small_frame(spark, [], INPUT_SCHEMAS["landed_files"])
+        self._earlier = earlier.where(F.col("landed_at") >= valid_from) if valid_from else earlier
 
     def batches(self, entity: str) -> Commits:
         """The batches of records landed for an entity."""
@@ -57,27 +69,22 @@ class LandingZone:
         def write(folder: str) -> dict:
             observed, observation = measured(records)
             observed.write.json(folder, ignoreNullFields=False, encoding="UTF-8")
-            return observation.get
+            return {**observation.get, "landed_at": datetime.now(UTC).isoformat()}
 
         return self.batches(entity).add(write, tag)
 
-    def files(self, entity: str, without_tag: str | None = None) -> DataFrame:
-        """All documents of an entity, optionally leaving out those of one run."""
-        batches = [
-            batch
-            for batch in self.batches(entity).finished()
-            if without_tag is None or batch.tag != without_tag
-        ]
-        parts = [] if self._earlier is None else [self._earlier.where(f"entity = '{entity}'")]
-        if batches or not parts:
-            parts.append(self.files_of(entity, batches))
+    def files(self, *entities: str, without_tag: str | None = None) -> DataFrame:
+        """All valid documents of the entities, optionally leaving out those of one run."""
+        parts = [self._earlier.where(F.col("entity").isin(*entities))]
+        for entity in entities:
+            batches = filter(self._is_valid, self.batches(entity).finished())
+            if kept := [each for each in batches if without_tag is None or each.tag != without_tag]:
+                parts.append(self.files_of(entity, kept))
         return stack(parts)
 
     def files_of(self, entity: str, batches: Iterable[Commit]) -> DataFrame:
         """The records of the given batches as rows like those of ``landed_files``."""
         folders = [batch.folder for batch in batches]
-        if not folders:
-            return small_frame(self.spark, [], INPUT_SCHEMAS["landed_files"])
         return self.spark.read.text(folders, lineSep="\n").selectExpr(
             "_metadata.file_path AS path",
             f"'{entity}' AS entity",
@@ -85,3 +92,8 @@ class LandingZone:
             "_metadata.file_modification_time AS landed_at",
             "value AS content",
         )
+
+    def _is_valid(self, batch: Commit) -> bool:
+        """A batch expires as a whole, so a title never keeps just some of its pages."""
+        landed_at = datetime.fromisoformat(batch["landed_at"])
+        return self._valid_from is None or landed_at >= self._valid_from

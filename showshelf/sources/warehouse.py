@@ -19,7 +19,7 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the cluster's shared folder that lasts as long as the application."""
+        """An empty warehouse in the cluster's shared folder, kept until the application ends."""
         return cls(spark, scratch_folder(spark))
 
     def path(self, name: str) -> str:

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showshelf.functions.times import utc_date
-from showshelf.plans.polls import in_poll_order
-from showshelf.plans.profiles import UNTAGGED
-from showshelf.schemas import AUDIENCE_COUNTS
+from showshelf.plans.polls import daily_genre_totals, latest_polls
 from showshelf.sources.warehouse import Warehouse
-from showshelf.streaming.runner import maintain, start, upsert_changes
+from showshelf.streaming.runner import keep_aggregate, keep_daily_summary
 
 
 def track_latest_statistics(
@@ -21,14 +18,7 @@ def track_latest_statistics(
 
     Minima and maxima ignore repeats and arrival order, so one row of state per title is enough.
     """
-    latest = polls.groupBy("anime_id").agg(
-        F.expr(f"max({in_poll_order(*AUDIENCE_COUNTS)}) AS poll"),
-        F.expr("min(polled_at) AS first_polled_at"),
-        F.expr("max(watching) AS peak_watching"),
-    )
-    of_poll = (f"poll.{column}" for column in ("poll_id", "polled_at", *AUDIENCE_COUNTS))
-    current = latest.selectExpr("anime_id", *of_poll, "first_polled_at", "peak_watching")
-    return maintain(warehouse, "latest_statistics", current, ["anime_id"], every)
+    return keep_aggregate(warehouse, "latest_statistics", latest_polls(polls), ["anime_id"], every)
 
 
 def track_daily_engagement(
@@ -36,42 +26,15 @@ def track_daily_engagement(
 ) -> StreamingQuery:
     """Keep ``daily_engagement``: per UTC day and first genre, the sums of titles' closing polls.
 
-    A late poll can displace a closing poll, which a running sum could not take back. So the
-    stream keeps ``closing_polls`` per title and day, and each batch sums again just the days that
-    it touched; the files are sorted by day, so the scan skips the others.
+    A late poll can displace a closing poll, which a running sum could not take back, so its day
+    is summed again.
     """
-    closing = (
-        polls.dropDuplicates(["poll_id"])
-        .groupBy("anime_id", utc_date("polled_at").alias("poll_date"))
-        .agg(
-            F.expr("count(*) AS polls"), F.expr(f"max({in_poll_order('watching', 'total')}) AS poll")
-        )
-        .select("anime_id", "poll_date", "polls", "poll.watching", "poll.total")
+    events = polls.select("anime_id", "poll_id", "polled_at", "watching", "total")
+    return keep_daily_summary(
+        warehouse,
+        "daily_engagement",
+        events.withColumn("day", utc_date("polled_at")),
+        lambda distinct_polls: daily_genre_totals(distinct_polls, descriptions),
+        ["poll_date"],
+        every,
     )
-    genres = descriptions.selectExpr("anime_id", "nullif(split_part(genres, ', ', 1), '') AS genre")
-
-    def store(changes: DataFrame, tag: str) -> None:
-        touched = upsert_changes(
-            warehouse,
-            "closing_polls",
-            changes.sortWithinPartitions("poll_date"),
-            ["poll_date", "anime_id"],
-            tag,
-            measures={"days": "collect_set(string(poll_date))"},
-        )
-        days = F.col("poll_date").isin([F.lit(day).cast("date") for day in touched["days"]])
-        totals = (
-            warehouse.read("closing_polls")
-            .where(days)
-            .join(genres, "anime_id", "left")
-            .groupBy("poll_date", F.expr(f"coalesce(genre, '{UNTAGGED}') AS genre"))
-            .agg(
-                F.expr("sum(polls) AS polls"),
-                F.expr("count(*) AS titles"),
-                F.expr("coalesce(sum(watching), 0) AS watching"),
-                F.expr("coalesce(sum(total), 0) AS total_users"),
-            )
-        )
-        warehouse.table("daily_engagement").upsert(totals, ["poll_date"], tag=tag)
-
-    return start(warehouse, "daily_engagement", closing, store, every)

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from showshelf.plans.marts import episode_summary
 from showshelf.plans.staging import stage
 from showshelf.sources.warehouse import Warehouse
-from showshelf.streaming.runner import maintain
+from showshelf.streaming.runner import keep_aggregate
 
 
 def summarize_episodes(
     warehouse: Warehouse, raw_episodes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``episode_summary`` with the batch job's own aggregate; its state is one row per title."""
+    """Keep ``episode_summary`` with the batch job's own aggregate: one row of state per title."""
     summary = episode_summary(stage("episodes", raw_episodes))
-    return maintain(warehouse, "episode_summary", summary, ["anime_id"], every)
+    return keep_aggregate(warehouse, "episode_summary", summary, ["anime_id"], every)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showshelf.operators.joins import stack
-from showshelf.plans.landed import malformed_files, parse_files, raw_rows, without_sound_text
+from showshelf.plans.landed import of_entity, parse_mixed_files, raw_rows
 from showshelf.runtime import cached, for_each
 from showshelf.schemas import ENTITIES
 from showshelf.sources.warehouse import Warehouse
@@ -17,41 +17,43 @@ from showshelf.streaming.runner import start
 def load_arriving_files(
     warehouse: Warehouse, files: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append each file once: to ``arrived_files``, and to ``raw_ENTITY`` or ``quarantine/ENTITY``.
+    """Append each file once: to ``arrived_files``, and to ``raw_ENTITY`` or ``quarantine/files``.
 
-    Raw rows carry the ``path`` they came from.
+    Raw rows carry the ``path`` they came from. This takes the place of the daily job's full
+    reload, so the two must not write to the same warehouse.
     """
 
     def store(batch: DataFrame, tag: str) -> None:
-        def load(entity: str) -> None:
-            with cached(without_sound_text(parse_files(batch, entity))) as parsed:
-                warehouse.table(f"raw_{entity}").append(raw_rows(parsed, entity, ["path"]), tag=tag)
-                warehouse.table(f"quarantine/{entity}").append(malformed_files(parsed), tag=tag)
-
-        for_each(warehouse.spark, ENTITIES, load)
-        warehouse.table("arrived_files").append(batch.drop("content"), tag=tag)
+        parsed = parse_mixed_files(batch)
+        with cached(parsed.withColumn("content", F.expr("if(is_sound, NULL, content)"))) as lean:
+            additions = {
+                "arrived_files": lean.select("path", "entity", "anime_id", "landed_at", "is_sound"),
+                "quarantine/files": lean.where("NOT is_sound").select(batch.columns),
+                **{
+                    f"raw_{entity}": raw_rows(of_entity(lean, entity), entity, carry=["path"])
+                    for entity in ENTITIES
+                },
+            }
+            for_each(
+                warehouse.spark,
+                additions,
+                lambda name: warehouse.table(name).append(additions[name], tag=tag),
+            )
 
     return start(warehouse, "arrived_files", files, store, every)
 
 
 def file_outcomes(warehouse: Warehouse) -> DataFrame:
     """Per arrived file: whether it was loaded or quarantined, and the raw rows stored for it."""
-    traces = stack(
-        warehouse.read(f"{prefix}{entity}").selectExpr("path", f"{is_row} AS is_row")
-        for prefix, is_row in (("raw_", True), ("quarantine/", False))
-        for entity in ENTITIES
-    )
-    per_file = traces.groupBy("path").agg(
-        F.expr("count_if(is_row) AS stored_rows"), F.expr("bool_or(NOT is_row) AS quarantined")
-    )
+    stored = stack(warehouse.read(f"raw_{entity}").select("path") for entity in ENTITIES)
     return (
         warehouse.read("arrived_files")
-        .join(per_file, "path", "left")
+        .join(stored.groupBy("path").count(), "path", "left")
         .selectExpr(
             "path",
             "entity",
             "anime_id",
-            "if(quarantined, 'quarantined', 'loaded') AS outcome",
-            "coalesce(stored_rows, 0) AS rows_loaded",
+            "if(is_sound, 'loaded', 'quarantined') AS outcome",
+            "coalesce(count, 0) AS rows_loaded",
         )
     )

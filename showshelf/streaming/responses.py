@@ -3,29 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from showshelf.functions.times import utc_hour_start
+from showshelf.functions.times import utc_date
 from showshelf.operators.documents import with_document
 from showshelf.operators.joins import attach
 from showshelf.operators.ranking import first_rows
-from showshelf.plans.responses import SUCCEEDED
+from showshelf.plans.responses import REQUEST, SUCCEEDED, hourly_health
 from showshelf.runtime import cached
 from showshelf.sources.warehouse import Warehouse
-from showshelf.streaming.runner import maintain, start
-
-_REQUEST = ["entity", "anime_id", "page"]
-
-# The counters of the health table, each with the responses that it counts.
-_HEALTH = {
-    "succeeded": SUCCEEDED,
-    "rate_limited": "http_status = 429",
-    "not_found": "http_status IN (400, 404)",
-    "timeouts": "http_status IS NULL",
-    "other_errors": "http_status NOT IN (200, 429, 400, 404)",
-    "retries": "attempt > 1",
-}
+from showshelf.streaming.runner import keep_daily_summary, start
 
 
 def keep_usable_responses(
@@ -37,22 +24,27 @@ def keep_usable_responses(
     go to ``quarantine/responses``. Titles that are landed already are ignored. Each batch is
     compared with the stored ids, so no body is ever held as streaming state.
     """
-    chosen, quarantine = warehouse.table("chosen_responses"), warehouse.table("quarantine/responses")
+    chosen = warehouse.table("chosen_responses")
+    quarantine = warehouse.table("quarantine/responses")
     landed = landed_files.select("entity", "anime_id")
 
+    def improving(offered: DataFrame) -> DataFrame:
+        if not chosen.exists():
+            return offered
+        held = chosen.read().selectExpr(*REQUEST, "response_id AS held_id")
+        compared = attach(offered, held, REQUEST)
+        return compared.where("held_id IS NULL OR response_id < held_id").drop("held_id")
+
     def store(batch: DataFrame, tag: str) -> None:
         wanted = attach(batch, landed, ["entity", "anime_id"], "left_anti")
-        judged = with_document(wanted, "body", "struct<data string>").selectExpr(
-            *_REQUEST, "response_id", "fetched_at", "body", "document.data IS NOT NULL AS usable"
+        sorted_out = with_document(wanted, "body", "struct<data string>").selectExpr(
+            *REQUEST, "response_id", "fetched_at", "body", "document.data IS NOT NULL AS usable"
         )
-        with cached(judged):
-            unusable = first_rows(judged.where("NOT usable"), ["response_id"], ["fetched_at"])
+        with cached(sorted_out):
+            unusable = first_rows(sorted_out.where("NOT usable"), ["response_id"], ["fetched_at"])
             quarantine.upsert(unusable.drop("usable"), ["response_id"], tag=tag)
-            best = first_rows(judged.where("usable"), _REQUEST, ["response_id"]).drop("usable")
-            if chosen.exists():
-                held = chosen.read().selectExpr(*_REQUEST, "response_id AS held_id")
-                best = attach(best, held, _REQUEST).where("held_id IS NULL OR response_id < held_id")
-            chosen.upsert(best.drop("held_id"), _REQUEST, tag=tag)
+            best = first_rows(sorted_out.where("usable"), REQUEST, ["response_id"])
+            chosen.upsert(improving(best.drop("usable")), REQUEST, tag=tag)
 
     return start(warehouse, "chosen_responses", responses.where(SUCCEEDED), store, every)
 
@@ -62,16 +54,14 @@ def monitor_fetches(
 ) -> StreamingQuery:
     """Keep ``fetch_health``: responses per UTC hour and entity, split by how they ended.
 
-    A redelivered response counts once and a late one in its own hour, however late. The price is
-    one id of state per response.
+    A redelivered response counts once and a late one in its own hour, however late.
     """
-    hourly = (
-        responses.drop("body")
-        .dropDuplicates(["response_id"])
-        .groupBy(utc_hour_start("fetched_at").alias("hour_start"), "entity")
-        .agg(
-            F.expr("count(*) AS responses"),
-            *(F.expr(f"count_if({which}) AS {name}") for name, which in _HEALTH.items()),
-        )
+    events = responses.select("response_id", "entity", "attempt", "http_status", "fetched_at")
+    return keep_daily_summary(
+        warehouse,
+        "fetch_health",
+        events.withColumn("day", utc_date("fetched_at")),
+        hourly_health,
+        ["hour_start"],
+        every,
     )
-    return maintain(warehouse, "fetch_health", hourly, ["hour_start", "entity"], every)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from showshelf.sources.commits import Commit
+from showshelf.sources.commits import measured
 from showshelf.sources.warehouse import Warehouse
 
 
@@ -42,31 +42,52 @@ def start(
     )
 
 
-def upsert_changes(
-    warehouse: Warehouse, name: str, changes: DataFrame, key: Sequence[str], tag: str, **options
-) -> Commit:
-    """Upsert a batch of a stateful stream into table ``name`` and return the commit.
+def keep_aggregate(
+    warehouse: Warehouse,
+    name: str,
+    aggregate: DataFrame,
+    key: Sequence[str],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep table ``name`` equal to a streaming aggregate, writing only the groups that change.
 
     Spark saves a batch's state while its rows are read, so a replayed batch is read through even
     though its rows are stored already.
     """
     table = warehouse.table(name)
-    if done := table.commits.find(tag):
-        changes.write.format("noop").mode("append").save()
-        return done
-    return table.upsert(changes, key, tag=tag, **options)
 
+    def store(changes: DataFrame, tag: str) -> None:
+        if table.commits.find(tag):
+            changes.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changes, key, tag=tag)
 
-def maintain(
+    return start(warehouse, name, aggregate, store, every)
+
+
+def keep_daily_summary(
     warehouse: Warehouse,
     name: str,
-    aggregate: DataFrame,
+    events: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
     key: Sequence[str],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep table ``name`` equal to a streaming aggregate, writing only the groups that change."""
+    """Keep table ``name`` equal to ``summarize`` of the distinct ``events``, however late they are.
 
-    def store(changes: DataFrame, tag: str) -> None:
-        upsert_changes(warehouse, name, changes, key, tag)
+    Each event has a date ``day``, and no ``key`` of the summary may span two days. Removing
+    repeats in streaming state would either remember every event for ever or, with a watermark,
+    drop late ones. Instead events are appended to ``events/NAME``, a folder per day, and a batch
+    summarises again just the days that it touched. A replayed batch only appends more repeats.
+    """
+    log = warehouse.path(f"events/{name}")
 
-    return start(warehouse, name, aggregate, store, every)
+    def store(batch: DataFrame, tag: str) -> None:
+        days = {"days": "collect_set(string(day))"}
+        by_day, written = measured(batch.hint("rebalance", "day"), days)
+        by_day.write.parquet(log, mode="append", partitionBy="day")
+        folders = [f"{log}/day={day}" for day in written.get["days"]]
+        touched = warehouse.spark.read.schema(batch.drop("day").schema).parquet(*folders)
+        warehouse.table(name).upsert(summarize(touched.distinct()), key, tag=tag)
+
+    return start(warehouse, name, events, store, every)
