@@ -1,7 +1,9 @@
-"""Comparing a DataFrame with what DuckDB computes from the same folder."""
+"""Looking at results and plans, and comparing results with what DuckDB computes."""
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -22,6 +24,19 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as tuples in ascending order with nulls last."""
+    tuples = map(tuple, rows.select(*columns or ["*"]).collect())
+    return sorted(tuples, key=lambda row: [(value is None, value) for value in row])
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after ``rows.collect()``, the one that adaptive execution settled on."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def sorted_rows(table: pa.Table) -> list[tuple]:
     """The rows in an order that tiny differences in floats do not disturb."""
     columns = [
