@@ -14,13 +14,15 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Without its native library Hadoop starts a process for every local file, checksum and rename.
-# These settings spare a local session most of them.
-LOCAL_FILES = {
+# These spare a local session fixed costs: the process that Hadoop starts for every checksum file
+# and rename when it lacks its native library, and a class lookup over RPC for all generated code.
+LOCAL_SETTINGS = {
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
@@ -44,6 +46,6 @@ def build_session(
     builder = SparkSession.builder.appName("showshelf").config(map=SETTINGS)
     if master:
         builder = builder.master(master)
-        if master.startswith("local"):
-            builder = builder.config(map=LOCAL_FILES)
+        if master == "local" or master.startswith("local["):
+            builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()

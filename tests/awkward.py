@@ -151,7 +151,8 @@ class _Maker(random.Random):
 
     def poll(self, poll_id: int) -> Record:
         times = {"polled_at": self.time(16), "received_at": self.time(20)}
-        return {"poll_id": poll_id, "anime_id": self.busy_id(), **times, **self.fields("statistics")}
+        ids = {"poll_id": poll_id, "anime_id": self.busy_id()}
+        return {**ids, **times, **self.fields("statistics")}
 
     def state(self, state_id: int) -> Record:
         def picks(*values: str) -> list | None:

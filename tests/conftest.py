@@ -14,6 +14,15 @@ from showshelf.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Thousands of tiny jobs finish sooner with a small heap and without the optimising compiler.
+_SHORT_JOB_JVM = (
+    "-Xmn512m",
+    "-XX:+UseParallelGC",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:TieredStopAtLevel=1",
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -22,13 +31,13 @@ def spark() -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
+            "spark.driver.extraJavaOptions": " ".join(_SHORT_JOB_JVM),
             "spark.buffer.pageSize": "1m",
-            "spark.default.parallelism": "4",
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -17,9 +17,10 @@ from tests.faults import stopped_while_writing
 def daily(spark, warehouse):
     """Makes runs over one landed, one new and one title with a made-up, cut-off file."""
     tracked = [{"anime_id": each, "title": "listed"} for each in (1, 2, 3)]
-    earlier = [landed_file("descriptions", 1, {"title": "Old"}), landed_file("descriptions", 3, "{")]
+    old, new = {"title": "Old"}, description_body(title="New")
+    earlier = [landed_file("descriptions", 1, old), landed_file("descriptions", 3, "{")]
     responses = [
-        *(response(each, "descriptions", each, description_body(title="New")) for each in (1, 2, 3)),
+        *(response(each, "descriptions", each, new) for each in (1, 2, 3)),
         response(4, "statistics", 2, {"data": {"total": 50}}),
         response(5, "characters", 1, {"data": [cast_entry(7), cast_entry(8)]}),
         response(6, "episodes", 2, {"data": [{"id": 1}]}),

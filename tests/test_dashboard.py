@@ -55,7 +55,11 @@ def test_search_ignores_case_and_has_no_wildcards(spark):
     hits = search.search_titles(
         staging(spark, descriptions=titles).descriptions, states(spark, *texts)
     )
-    assert values(hits) == [(1, 1, "title_english", 1), (2, 1, "title", 1), (3, 1, "title_english", 1)]
+    assert values(hits) == [
+        (1, 1, "title_english", 1),
+        (2, 1, "title", 1),
+        (3, 1, "title_english", 1),
+    ]
 
 
 def test_a_title_without_a_poster_leaves_a_gap(spark):

@@ -110,7 +110,13 @@ def test_utc_date_ignores_the_session_zone(spark):
 
 @pytest.mark.parametrize(
     ("scores", "mean"),
-    [([7.0, 7.01], 7.01), ([1.0, 1.01], 1.01), ([-1.0, -1.01], -1.01), ([0.0, None], 0.0), ([], None)],
+    [
+        ([7.0, 7.01], 7.01),
+        ([1.0, 1.01], 1.01),
+        ([-1.0, -1.01], -1.01),
+        ([0.0, None], 0.0),
+        ([], None),
+    ],
 )
 def test_rounded_mean_is_exact_at_halves(spark, scores, mean):
     rows = small_frame(spark, [(score,) for score in scores], "score double")

@@ -48,7 +48,7 @@ def test_descriptions_need_their_keys_but_not_values(warehouse):
 
 
 def test_the_last_entry_of_a_rating_tier_counts(warehouse):
-    tiers = [{"score": 7, "votes": 1, "percentage": 5}, {"score": 7, "votes": None, "percentage": 6}]
+    tiers = [{"score": 7, "votes": votes, "percentage": pct} for votes, pct in ((1, 5), (None, 6))]
     payloads = [{"scores": tiers}, {"total": 3}, {"scores": None}, {"scores": [{"score": 7}]}]
     rows = landed(warehouse, "statistics", [{"data": payload} for payload in payloads])
     assert values(rows, "anime_id", "outcome", "total", "score_7_votes", "score_7_pct") == [

@@ -65,7 +65,8 @@ def test_genres_beat_the_commonest_one(sample, warehouse):
     report = warehouse.commits("genre_predictions").latest()
     assert report["test_accuracy"] == pytest.approx(accuracy)
 
-    reloaded = genres.load_genre_model(warehouse).transform(genres.genre_inputs(sample.descriptions))
+    model = genres.load_genre_model(warehouse)
+    reloaded = model.transform(genres.genre_inputs(sample.descriptions))
     assert_same_rows(reloaded.select(predicted.columns), predicted)
 
 
@@ -156,7 +157,7 @@ def test_studio_influence_solves_its_equation(spark, sample_dir):
         partners[a][b] = partners[b][a] = shared
     ranked = values(analytics.studio_network_rank(spark, sample_dir))
     assert {row[0]: row[1] for row in ranked} == {each: len(partners[each]) for each in partners}
-    outflow = {studio: influence / sum(partners[studio].values()) for studio, _, influence in ranked}
+    outflow = {studio: rank / sum(partners[studio].values()) for studio, _, rank in ranked}
     for studio, _, influence in ranked:
         inflow = sum(outflow[partner] * shared for partner, shared in partners[studio].items())
         assert influence == pytest.approx(0.15 / len(ranked) + 0.85 * inflow, abs=1e-8)

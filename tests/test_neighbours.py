@@ -81,7 +81,7 @@ def test_approximate_search_is_true_complete_and_repeatable(spark, points):
 
 
 def test_seekers_with_too_few_candidates_nearby_are_searched_exactly(spark, points):
-    cliques = [(each, "one", f"series {each % 2 or each}", points[each % 2][3]) for each in range(60)]
+    cliques = [(n, "one", f"series {n % 2 or n}", points[n % 2][3]) for n in range(60)]
     rows = frame(spark, cliques)
     found = approximate_neighbours(rows, rows, K, recall=0.1, exact_up_to=10)
     assert values(found, *RESULT) == best(all_similarities(cliques))

@@ -116,9 +116,8 @@ def test_find_terms_equals_brute_force(spark, inline_limit):
 
 
 def test_checks_count_violations(spark):
-    rows = small_frame(
-        spark, [(1, "a"), (1, "a"), (1, "it's"), (0, "b"), (-1, None), (None, "a")], "n int, s string"
-    )
+    pairs = [(1, "a"), (1, "a"), (1, "it's"), (0, "b"), (-1, None), (None, "a")]
+    rows = small_frame(spark, pairs, "n int, s string")
     suite = [
         *checks.not_null("n"),
         *checks.unique("n"),

@@ -122,7 +122,8 @@ def test_a_batch_stored_just_before_a_stop_counts_once(deliver, warehouse, monke
 
 def test_a_late_poll_rewrites_only_its_own_day(deliver, warehouse, whole):
     def poll(poll_id, day, total):
-        return {"poll_id": poll_id, "anime_id": 1, "polled_at": NOON.replace(day=day), "total": total}
+        polled_at = NOON.replace(day=day)
+        return {"poll_id": poll_id, "anime_id": 1, "polled_at": polled_at, "total": total}
 
     titles = Staging(whole.read).descriptions
     for polls in ([poll(1, 10, 5), poll(2, 11, 6)], [], [poll(3, 10, 4), poll(1, 10, 5)]):
