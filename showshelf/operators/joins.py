@@ -16,7 +16,8 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     adaptive execution splits the partitions of hot keys. It splits a join only if both sides come
     straight from a shuffle and no later step relies on the join's partitioning, which a plain
     join next to an aggregate on the same key does not meet. A null-safe join hashes its keys
-    differently from any aggregate or window, so it always qualifies.
+    differently from any aggregate or window, so it qualifies unless it directly follows another
+    ``attach`` on the very same keys.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())

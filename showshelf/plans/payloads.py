@@ -12,6 +12,7 @@ from showshelf.operators.documents import with_document
 from showshelf.operators.joins import attach
 from showshelf.operators.ranking import first_rows
 from showshelf.plans.responses import EPISODE_ENTRY, SUCCEEDED, stop_pages
+from showshelf.runtime import materialize
 from showshelf.schemas import AUDIENCE_COUNTS, ENTITY_FIELDS, RATINGS, ddl
 
 _NAME_LISTS = ("studios", "genres", "themes", "demographics")
@@ -33,18 +34,19 @@ _CAST = """array<struct<
 
 
 def landed_records(entity: str, responses: DataFrame, due: DataFrame) -> DataFrame:
-    """The records of the ``due`` titles whose reply for ``entity`` is usable."""
+    """The records of the distinct ``due`` titles whose reply for ``entity`` is usable.
+
+    Bodies are shuffled only to pick each request's reply, and are joined where they then lie.
+    """
     answered = responses.where(f"entity = '{entity}' AND {SUCCEEDED} AND page >= 1")
     if entity == "episodes":
-        replies = first_rows(answered, ["anime_id", "page"], ["response_id"])
-        return _episode_records(attach(replies, due, ["anime_id"], "left_semi"))
+        return _episode_records(first_rows(answered, ["anime_id", "page"], ["response_id"]), due)
     flatten = {
         "descriptions": _description_records,
         "statistics": _statistics_records,
         "characters": _character_records,
     }[entity]
-    replies = first_rows(answered, ["anime_id"], ["response_id"])
-    return flatten(replies.join(due, "anime_id", "left_semi"))
+    return flatten(first_rows(answered, ["anime_id"], ["response_id"]).join(due, "anime_id"))
 
 
 def _payloads(replies: DataFrame, data_type: str) -> DataFrame:
@@ -118,11 +120,13 @@ def _character_records(replies: DataFrame) -> DataFrame:
     )
 
 
-def _episode_records(replies: DataFrame) -> DataFrame:
+def _episode_records(replies: DataFrame, due: DataFrame) -> DataFrame:
     """One record per page, from page 1 up to the first page that is not full."""
-    full = _payloads(replies, f"array<{EPISODE_ENTRY}>").where("size(data) > 0")
-    unbroken = attach(full, stop_pages(full), ["anime_id"], "inner").where("page < stop_page")
-    return unbroken.selectExpr(
+    entries = f"array<{EPISODE_ENTRY}>"
+    full = materialize(_payloads(replies, entries).where("size(data) > 0").drop("data"))
+    stops = stop_pages(full).join(due, "anime_id")
+    unbroken = attach(full, stops, ["anime_id"], "inner").where("page < stop_page")
+    return _payloads(replies.join(unbroken, ["anime_id", "page"]), entries).selectExpr(
         "anime_id",
         "page",
         f"CAST(data AS array<struct<{ddl(ENTITY_FIELDS['episodes'])}>>) AS episodes",

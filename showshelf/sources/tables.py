@@ -73,8 +73,10 @@ class Table:
             self.keys_of(commit).withColumn("_age", F.lit(age)) for age, commit in upserts.items()
         )
         newest = replaced.groupBy(*key).agg(F.expr("min(_age) AS _newest"))
-        current = attach(rows, newest, key).where("_newest IS NULL OR _age <= _newest")
-        return current.drop("_age", "_newest")
+        # The extra key keeps this join splittable when a reader attaches on the same key.
+        rows, newest = (side.withColumn("_hash", F.hash(*key)) for side in (rows, newest))
+        current = attach(rows, newest, [*key, "_hash"]).where("_newest IS NULL OR _age <= _newest")
+        return current.drop("_age", "_newest", "_hash")
 
     def rows_of(self, *commits: Commit) -> DataFrame:
         """The rows that the given writes stored."""
