@@ -41,14 +41,22 @@ _log = logging.getLogger(__name__)
 _STREAMS = ("files", "responses", "health", "episodes", "statistics", "engagement")
 
 
-def _earlier_files(spark: SparkSession, args: Namespace) -> DataFrame:
+def _landed_files(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.documents:
         return read_document_files(spark, args.documents)
     return Inputs(spark, args.inputs).read("landed_files")
 
 
+def _earlier_files(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """The files landed before this warehouse existed; a new catalogue has none."""
+    if args.documents or Inputs(spark, args.inputs).has("landed_files"):
+        return _landed_files(spark, args)
+    _log.info("%s has no landed_files; using only what the warehouse has landed", args.inputs)
+    return None
+
+
 def _all_files(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """The earlier landed files together with those that the daily job has landed since."""
+    """The earlier files together with those that the daily job has landed since."""
     return Ingest(warehouse, _earlier_files(warehouse.spark, args)).zone.files(*ENTITIES)
 
 
@@ -76,7 +84,7 @@ def daily(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Apply a delivery of landed files to the raw descriptions and the episode mart."""
-    warehouse, delivery = Warehouse(spark, args.warehouse), _earlier_files(spark, args)
+    warehouse, delivery = Warehouse(spark, args.warehouse), _landed_files(spark, args)
     incremental.merge_descriptions(warehouse, delivery, args.strict)
     descriptions = Staging(warehouse.read).descriptions
     incremental.refresh_episode_mart(warehouse, delivery, descriptions, args.strict)
@@ -92,7 +100,8 @@ def housekeep(spark: SparkSession, args: Namespace) -> None:
     """Write the next fetch's work list, and archive the one-per-title files in few large ones."""
     warehouse = Warehouse(spark, args.warehouse)
     housekeeping.write_backlog(warehouse, warehouse.read("dim_anime"), _all_files(warehouse, args))
-    housekeeping.compact_landing_zone(warehouse, _earlier_files(spark, args))
+    if (earlier := _earlier_files(spark, args)) is not None:
+        housekeeping.compact_landing_zone(warehouse, earlier)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:

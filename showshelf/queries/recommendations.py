@@ -19,6 +19,9 @@ from showshelf.queries.common import read, staged
 from showshelf.runtime import materialize
 from showshelf.sources.warehouse import Warehouse
 
+# A media type with fewer titles would leave the cells of an index nearly empty.
+_SMALLEST_INDEXED_TYPE = 512
+
 
 def series_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group seasons, films and specials under the base name of their series.
@@ -83,7 +86,7 @@ def similar_titles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     About 95% of them are the exact ones, and every similarity is true.
     """
-    indexed = partial(approximate_neighbours, exact_up_to=512)
+    indexed = partial(approximate_neighbours, exact_up_to=_SMALLEST_INDEXED_TYPE)
     similar = recommendations.similar_titles(*_titles_and_vectors(spark, data_dir), search=indexed)
     return publish_recommendations(Warehouse.scratch(spark), similar)
 

@@ -19,19 +19,29 @@ from pyspark.sql import functions as F
 from showshelf.sources.folders import Folder
 
 _MANIFEST = "_manifest.json"
-_NAME = re.compile(r"(?P<number>\d{10})(-(?P<tag>[\w.-]+))?", re.ASCII)
+_DIGITS = 10
+_TAG = re.compile(r"[\w.-]+", re.ASCII)
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A finished write. ``commit[name]`` is a fact that its writer recorded."""
+    """A finished write. ``commit[fact]`` is something that its writer recorded."""
 
     folder: str
-    tag: str | None
     facts: Mapping[str, Any]
 
-    def __getitem__(self, name: str) -> Any:
-        return self.facts[name]
+    def __getitem__(self, fact: str) -> Any:
+        return self.facts[fact]
+
+    @property
+    def name(self) -> str:
+        """The name of its folder: its number and, if it has one, its tag."""
+        return self.folder.rpartition("/")[2]
+
+    @property
+    def tag(self) -> str | None:
+        """The run or batch that wrote it."""
+        return self.name.partition("-")[2] or None
 
 
 class Commits:
@@ -41,16 +51,20 @@ class Commits:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
-    def _attempts(self) -> list[re.Match]:
-        return [match for match in map(_NAME.fullmatch, self._folder.names()) if match]
+    def attempts(self, tag: str | None = None) -> Iterator[str]:
+        """The names of all writes, finished or not, newest first; with ``tag``, only its own."""
+        if tag is not None and not _TAG.fullmatch(tag):
+            raise ValueError(f"a tag holds only letters, digits, '_', '.' and '-': {tag!r}")
+        return self._folder.names("[0-9]" * _DIGITS + (f"-{tag}" if tag else "*"))
+
+    def named(self, name: str) -> Commit | None:
+        """The write called ``name``, if it has finished."""
+        manifest = self._folder.read_text(f"{name}/{_MANIFEST}")
+        return None if manifest is None else Commit(f"{self.path}/{name}", json.loads(manifest))
 
     def finished(self, tag: str | None = None) -> Iterator[Commit]:
         """The finished writes, newest first; with ``tag``, only the one that carries it."""
-        for attempt in reversed(self._attempts()):
-            if tag is None or attempt["tag"] == tag:
-                manifest = self._folder.read_text(f"{attempt[0]}/{_MANIFEST}")
-                if manifest is not None:
-                    yield Commit(f"{self.path}/{attempt[0]}", attempt["tag"], json.loads(manifest))
+        return filter(None, map(self.named, self.attempts(tag)))
 
     def find(self, tag: str | None = None) -> Commit | None:
         """The newest finished write, or that with ``tag``; ``None`` without one."""
@@ -72,18 +86,11 @@ class Commits:
         """
         if tag is not None and (done := self.find(tag)):
             return done
-        number = max((int(attempt["number"]) for attempt in self._attempts()), default=0) + 1
-        name = f"{number:010d}" if tag is None else f"{number:010d}-{tag}"
-        if not _NAME.fullmatch(name):
-            raise ValueError(f"a tag holds only letters, digits, '_', '.' and '-': {tag!r}")
+        number = int(next(self.attempts(), "0")[:_DIGITS]) + 1
+        name = str(number).zfill(_DIGITS) + (f"-{tag}" if tag else "")
         facts = write(f"{self.path}/{name}") or {}
         self._folder.write_text(f"{name}/{_MANIFEST}", json.dumps(facts))
-        return Commit(f"{self.path}/{name}", tag, facts)
-
-    def before(self, commit: Commit) -> list[str]:
-        """The folders of all attempts, finished or not, that precede ``commit``."""
-        folders = (f"{self.path}/{attempt[0]}" for attempt in self._attempts())
-        return [folder for folder in folders if folder < commit.folder]
+        return Commit(f"{self.path}/{name}", facts)
 
 
 def measured(

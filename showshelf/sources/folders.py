@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -10,19 +12,16 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._path_class(self.path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
-    def names(self) -> list[str]:
-        """The sorted names in the folder; none if it does not exist."""
-        if not self._files.exists(self._root):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+    def names(self, pattern: str) -> Iterator[str]:
+        """The names that match a glob, last first, each fetched from the JVM only when needed."""
+        entries = self._files.globStatus(self._child(pattern)) or []
+        return (entry.getPath().getName() for entry in reversed(entries))
 
     def read_text(self, name: str) -> str | None:
         """The text of a small file, or ``None`` if there is none."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from showshelf.schemas import INPUT_SCHEMAS
+from showshelf.sources.folders import Folder
 
 
 class Inputs:
@@ -14,6 +15,10 @@ class Inputs:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table."""
+        return any(Folder(self.spark, self.folder).names(f"{name}.parquet"))
+
     def read(self, name: str) -> DataFrame:
         """All rows of a table."""
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")

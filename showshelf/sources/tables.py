@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,14 @@ from pyspark.sql.types import StructType
 from showshelf.operators.joins import attach, stack
 from showshelf.sources.commits import Commit, Commits, measured
 
-# A reader merges at most this many upserts; the next one folds them into the table first.
-MAX_PENDING_UPSERTS = 16
+# A reader combines at most this many writes.
+MAX_PARTS = 16
 
 
 class Table:
     """The rows of the last ``replace``, changed by the appends and upserts made since.
 
+    Those writes are the table's *parts*, and each one's manifest names the parts beneath it.
     Every write takes the options ``tag`` (see ``Commits.add``), ``partition_by`` and ``measures``,
     SQL aggregates over the written rows that become facts of the returned commit beside ``rows``.
     """
@@ -30,13 +32,30 @@ class Table:
         """Whether any write has finished."""
         return self.commits.find() is not None
 
+    def read(self) -> DataFrame:
+        """The table as it is now; later writes do not change the returned DataFrame."""
+        return self._combined(self._parts())
+
+    def rows_of(self, commit: Commit) -> DataFrame:
+        """The rows that one write stored."""
+        schema = StructType.fromJson(commit["schema"])
+        rows = self.spark.read.schema(schema).parquet(f"{commit.folder}/rows")
+        return rows.select(*schema.names) if commit["partition_by"] else rows
+
+    def keys_of(self, upsert: Commit) -> DataFrame:
+        """The keys that an upsert replaced."""
+        written = self.rows_of(upsert).select(*upsert["key"])
+        if upsert["lists_keys"]:
+            return self.spark.read.schema(written.schema).parquet(f"{upsert.folder}/keys")
+        return written
+
     def replace(self, rows: DataFrame, **options) -> Commit:
         """Make ``rows`` the whole table."""
-        return self._write("replace", rows, **options)
+        return self._write(rows, [], **options)
 
     def append(self, rows: DataFrame, **options) -> Commit:
         """Add ``rows``."""
-        return self._write("append", rows, **options)
+        return self._write(rows, self._parts_with_room(), **options)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None, **options
@@ -45,71 +64,81 @@ class Table:
 
         ``cleared`` lists all replaced keys, and is needed only if some get no new row.
         """
-        live = self._live()
-        if any(commit["key"] != list(key) for commit in live if commit["kind"] == "upsert"):
+        parts = self._parts_with_room()
+        if _key_of(parts) not in ([], list(key)):
             raise ValueError(f"{self.commits.path} has upserts on another key than {key}")
-        if len(live) > MAX_PENDING_UPSERTS:
-            self.compact()
-        return self._write("upsert", rows, key=key, cleared=cleared, **options)
+        return self._write(rows, parts, key=key, cleared=cleared, **options)
 
     def compact(self) -> Commit:
-        """Rewrite the current rows as one set of evenly sized files."""
-        partition_by = self.commits.latest()["partition_by"]
-        return self.replace(self.read().hint("rebalance", *partition_by), partition_by=partition_by)
+        """Rewrite the table as a single part of evenly sized files."""
+        return self._fold(self._parts(), [])
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned DataFrame."""
-        live = self._live() or [self.commits.latest()]
-        upserts = {age: each for age, each in enumerate(live[:-1]) if each["kind"] == "upsert"}
-        if not upserts:
-            if live[0]["partition_by"]:
-                return stack(map(self.rows_of, live))
-            return self.rows_of(*live)
-        key = next(iter(upserts.values()))["key"]
-        rows = stack(
-            self.rows_of(commit).withColumn("_age", F.lit(age)) for age, commit in enumerate(live)
-        )
-        replaced = stack(
-            self.keys_of(commit).withColumn("_age", F.lit(age)) for age, commit in upserts.items()
-        )
-        newest = replaced.groupBy(*key).agg(F.expr("min(_age) AS _newest"))
-        # The extra key keeps this join splittable when a reader attaches on the same key.
-        rows, newest = (side.withColumn("_hash", F.hash(*key)) for side in (rows, newest))
-        current = attach(rows, newest, [*key, "_hash"]).where("_newest IS NULL OR _age <= _newest")
-        return current.drop("_age", "_newest", "_hash")
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs, for a retention job to expire.
 
-    def rows_of(self, *commits: Commit) -> DataFrame:
-        """The rows that the given writes stored."""
-        schema = StructType.fromJson(commits[0]["schema"])
-        rows = self.spark.read.schema(schema).parquet(*(f"{each.folder}/rows" for each in commits))
-        return rows.select(*schema.names) if commits[0]["partition_by"] else rows
+        The last tagged write is always needed, so that a replay of it is recognised.
+        """
+        parts = self._parts()
+        last_tagged = islice((commit for commit in self.commits.finished() if commit.tag), 1)
+        needed = {commit.name for commit in (*parts, *last_tagged)}
+        older = (name for name in sorted(self.commits.attempts()) if name < parts[0].name)
+        return [f"{self.commits.path}/{name}" for name in older if name not in needed]
 
-    def keys_of(self, upsert: Commit) -> DataFrame:
-        """The keys that an upsert replaced."""
-        if not upsert["lists_keys"]:
-            return self.rows_of(upsert).select(*upsert["key"])
-        schema = StructType.fromJson(upsert["schema"])
-        key = StructType([schema[name] for name in upsert["key"]])
-        return self.spark.read.schema(key).parquet(f"{upsert.folder}/keys")
+    def _parts(self) -> list[Commit]:
+        """The writes that make up the table, newest first."""
+        newest = self.commits.latest()
+        parts = [newest, *map(self.commits.named, newest["beneath"])]
+        if None in parts:
+            raise FileNotFoundError(f"{newest.folder} needs all of {newest['beneath']}")
+        return parts
 
-    def superseded(self) -> list[str]:
-        """The folders that the current table no longer needs, for a retention job to expire."""
-        live = self._live()
-        return self.commits.before(live[-1]) if live else []
+    def _parts_with_room(self) -> list[Commit]:
+        """The parts, after folding the newer ones into one if there are too many.
 
-    def _live(self) -> list[Commit]:
-        """The writes that make up the table, newest first."""
-        live = []
-        for commit in self.commits.finished():
-            live.append(commit)
-            if commit["kind"] == "replace":
-                break
-        return live
+        An older part joins the fold only once the newer ones rival it in size, so a stream of
+        small batches does not rewrite a large table over and over.
+        """
+        parts = self._parts() if self.exists() else []
+        if len(parts) < MAX_PARTS:
+            return parts
+        sizes = [part["rows"] for part in parts]
+        count = MAX_PARTS // 2
+        while count < len(parts) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        return [self._fold(parts[:count], parts[count:]), *parts[count:]]
+
+    def _fold(self, parts: list[Commit], beneath: list[Commit]) -> Commit:
+        """Write one part that has the effect of ``parts``."""
+        layout = parts[0]["partition_by"]
+        rows = self._combined(parts).hint("rebalance", *layout)
+        key = _key_of(parts) if beneath else []
+        cleared = self._replaced(parts, key) if key else None
+        return self._write(rows, beneath, partition_by=layout, key=key, cleared=cleared)
+
+    def _replaced(self, parts: list[Commit], key: list[str]) -> DataFrame:
+        """Every key that the upserts among ``parts`` replace, with the age of the newest to."""
+        keys = (
+            self.keys_of(part).withColumn("_age", F.lit(age))
+            for age, part in enumerate(parts)
+            if part["key"]
+        )
+        return stack(keys).groupBy(*key).agg(F.expr("min(_age) AS _newest"))
+
+    def _combined(self, parts: list[Commit]) -> DataFrame:
+        """The rows of ``parts`` that no newer one of them replaces."""
+        if not (key := _key_of(parts[:-1])):
+            return stack(map(self.rows_of, parts))
+        aged = (self.rows_of(part).withColumn("_age", F.lit(age)) for age, part in enumerate(parts))
+        sides = stack(aged), self._replaced(parts[:-1], key)
+        # The extra key keeps this join splittable when a reader attaches on the same key.
+        rows, replaced = (side.withColumn("_hash", F.hash(*key)) for side in sides)
+        matched = attach(rows, replaced, [*key, "_hash"])
+        return matched.where("_newest IS NULL OR _age <= _newest").drop("_age", "_newest", "_hash")
 
     def _write(
         self,
-        kind: str,
         rows: DataFrame,
+        beneath: list[Commit],
         *,
         tag: str | None = None,
         partition_by: Sequence[str] = (),
@@ -124,7 +153,7 @@ class Table:
                 cleared.select(*key).write.parquet(f"{folder}/keys")
             return {
                 **observation.get,
-                "kind": kind,
+                "beneath": [part.name for part in beneath],
                 "schema": rows.schema.jsonValue(),
                 "partition_by": list(partition_by),
                 "key": list(key),
@@ -132,3 +161,8 @@ class Table:
             }
 
         return self.commits.add(write, tag)
+
+
+def _key_of(parts: list[Commit]) -> list[str]:
+    """The key of the upserts among ``parts``; empty without any."""
+    return next((part["key"] for part in parts if part["key"]), [])

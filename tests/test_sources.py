@@ -65,13 +65,24 @@ def test_upserts_replace_all_rows_of_their_keys(warehouse, pairs):
         things.upsert(pairs(), ["name"])
 
 
-def test_pending_upserts_are_folded_in(warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+def test_small_writes_are_folded_without_rewriting_a_large_table(warehouse, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 4)
     things = warehouse.table("things")
-    for version in range(5):
-        things.upsert(pairs((version % 3, str(version))), ["id"])
-    assert values(things.read()) == [(0, "3"), (1, "4"), (2, "2")]
-    assert len(things.superseded()) == 3
+    base = things.replace(pairs(*((each, "old") for each in range(50))))
+    things.upsert(pairs(), ["id"], cleared=pairs((0, None)))
+    things.append(pairs((1, "also"), (2, "gone")))
+    for version in range(4):
+        things.upsert(pairs((2 + version % 2, str(version))), ["id"], tag=f"batch.{version}")
+
+    expected = [(1, "also"), (1, "old"), (2, "2"), (3, "3"), *((n, "old") for n in range(4, 50))]
+    assert values(things.read()) == expected
+    last_batch = things.commits.latest()
+    assert last_batch["beneath"][1:] == [base.name]
+
+    assert things.compact()["beneath"] == []
+    assert values(things.read()) == expected
+    assert base.folder in things.superseded()
+    assert last_batch.folder not in things.superseded()
 
 
 def test_a_lookup_opens_one_folder(spark, warehouse):
