@@ -83,7 +83,10 @@ def daily(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Apply a delivery of landed files to the raw descriptions and the episode mart."""
+    """Apply a delivery of landed files to the raw descriptions and the episode mart.
+
+    The tables that are derived from them follow with the next daily run.
+    """
     warehouse, delivery = Warehouse(spark, args.warehouse), _landed_files(spark, args)
     incremental.merge_descriptions(warehouse, delivery, args.strict)
     descriptions = Staging(warehouse.read).descriptions
@@ -162,8 +165,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def page(spark: SparkSession, args: Namespace) -> None:
-    """Show the published page of one title."""
-    for name, rows in Publication(Warehouse(spark, args.warehouse)).page(args.anime_id).items():
+    """Show the published page of one title, with its recommendations if there are any."""
+    warehouse = Warehouse(spark, args.warehouse)
+    sections = Publication(warehouse).page(args.anime_id)
+    if warehouse.table("similar_titles").exists():
+        sections["similar"] = warehouse.title_table("similar_titles").lookup(args.anime_id)
+    for name, rows in sections.items():
         print(name)
         rows.show(args.rows, truncate=60)
 
@@ -243,7 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             function.__name__.replace("_", "-"),
             help=_summary(function),
-            description=_summary(function),
+            description=inspect.getdoc(function),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(command=function)

@@ -18,12 +18,18 @@ from showshelf.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
+# What the top of a page shows without any formatting.
+_SHOWN_AS_IS = ("title_japanese", "status", "image_url")
+
+
+def _described(rows: DataFrame, staged: Staging) -> DataFrame:
+    return rows.join(staged.descriptions.select("anime_id"), "anime_id")
+
+
 DATASETS: dict[str, Callable[[Staging], DataFrame]] = {
-    "header": lambda staged: pages.headers(staged.descriptions),
+    "header": lambda staged: pages.headers(staged.descriptions, carry=_SHOWN_AS_IS),
     "scorecards": lambda staged: pages.scorecards(derive_table("int_anime_base", staged)),
-    "characters": lambda staged: pages.character_grid(staged.characters).join(
-        staged.descriptions, "anime_id", "left_semi"
-    ),
+    "characters": lambda staged: _described(pages.character_grid(staged.characters), staged),
     "engagement": lambda staged: pages.engagement_bars(staged.descriptions, staged.statistics),
     "timeline": lambda staged: pages.episode_timeline(staged.descriptions, staged.episodes),
     "filler": lambda staged: pages.filler_breakdown(staged.descriptions, staged.episodes),

@@ -22,11 +22,11 @@ def export_snapshot(read_mart: Callable[[str], DataFrame], snapshot: Warehouse)
     """
 
     def copy(name: str) -> int:
-        return snapshot.table(name).replace(read_mart(name))["rows"]
+        commit = snapshot.table(name).replace(read_mart(name))
+        _log.info("%s: %d rows copied to %s/rows", name, commit["rows"], commit.folder)
+        return commit["rows"]
 
-    written = for_each(snapshot.spark, MARTS, copy)
-    _log.info("snapshot rows written: %s", written)
-    return written
+    return for_each(snapshot.spark, MARTS, copy)
 
 
 def describe_snapshot(snapshot: Warehouse) -> DataFrame:

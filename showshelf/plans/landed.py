@@ -14,6 +14,18 @@ from showshelf.schemas import ENTITIES, ENTITY_FIELDS, LIST_ENTITIES, ddl
 # How long the landing bucket keeps a file.
 RETENTION_DAYS = 90
 
+# The JSON type behind each type that Spark parses a value into, by that type's first four letters.
+_JSON_TYPES = {
+    "VOID": "null",
+    "BOOL": "boolean",
+    "BIGI": "number",
+    "DECI": "number",
+    "DOUB": "number",
+    "STRI": "string",
+    "ARRA": "array",
+    "OBJE": "object",
+}
+
 
 def document_type(entity: str, fields: Mapping[str, str] | None = None) -> str:
     """The type of an entity's document with the given raw columns, by default the declared ones."""
@@ -87,36 +99,36 @@ def refetch_backlog(
     )
 
 
-def _sightings(members: str, prefix: str, whole_numbers_as: str) -> str:
-    """SQL for the ``field`` name and ``json_type`` of each member of a map of variants."""
-    json_type = f"""CASE left(schema_of_variant(member.value), 4)
-        WHEN 'VOID' THEN 'null' WHEN 'BOOL' THEN 'boolean' WHEN 'STRI' THEN 'string'
-        WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object'
-        WHEN 'BIGI' THEN '{whole_numbers_as}' ELSE 'number' END"""
-    sighting = f"struct({prefix} || member.key AS field, {json_type} AS json_type)"
-    return f"coalesce(transform(map_entries({members}), member -> {sighting}), array())"
+def _fields(files: DataFrame) -> DataFrame:
+    """One row per ``field`` and ``value``: top-level keys, and keys of objects in top-level lists.
+
+    A top-level value is wrapped in an object of its own, which goes ahead of its entries.
+    """
+    entries = "coalesce(try_cast(member AS array<map<string, variant>>), array())"
+    objects = f"posexplode(array(map(name, member)) || {entries}) AS (place, object)"
+    return (
+        with_document(files, "content", "map<string, variant>")
+        .selectExpr("entity", "path", "explode(document) AS (name, member)")
+        .selectExpr("entity", "path", "name", objects)
+        .selectExpr("entity", "path", "name", "place", "explode(object) AS (key, value)")
+        .selectExpr("entity", "path", "if(place = 0, name, name || '.' || key) AS field", "value")
+    )
 
 
 def field_profile(files: DataFrame, whole_numbers_as: str = "number") -> DataFrame:
     """Per entity, field and JSON type: how many values and files the sound documents hold.
 
-    Fields are top-level keys and, as ``LIST.KEY``, the keys of objects in top-level lists. Each
-    file lists its sightings twice, in full to count values and without repeats to count files,
-    so only the small totals are shuffled.
+    A key of a list's objects is named ``LIST.KEY``.
     """
-    at_top = _sightings("document", "''", whole_numbers_as)
-    in_entry = _sightings("entry", "list.key || '.'", whole_numbers_as)
-    entries = "coalesce(try_cast(list.value AS array<map<string, variant>>), array())"
-    in_list = f"flatten(transform({entries}, entry -> {in_entry}))"
-    in_lists = f"flatten(transform(map_entries(document), list -> {in_list}))"
+    json_types = {**_JSON_TYPES, "BIGI": whole_numbers_as}
+    lookup = ", ".join(f"'{spark_type}', '{name}'" for spark_type, name in json_types.items())
+    json_type = f"map({lookup})[left(schema_of_variant(value), 4)] AS json_type"
     return (
-        with_document(files, "content", "map<string, variant>")
-        .where("document IS NOT NULL")
-        .selectExpr("entity", f"explode(array({at_top} || {in_lists})) AS seen")
-        .selectExpr("entity", "stack(2, false, seen, true, array_distinct(seen)) AS (once, seen)")
-        .selectExpr("entity", "once", "inline(seen)")
+        _fields(files)
+        .groupBy("entity", "path", "field", F.expr(json_type))
+        .count()
         .groupBy("entity", "field", "json_type")
-        .agg(F.expr("count_if(NOT once) AS value_count"), F.expr("count_if(once) AS file_count"))
+        .agg(F.expr("sum(count) AS value_count"), F.expr("count(*) AS file_count"))
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ def _of_series(rows: DataFrame, descriptions: DataFrame) -> DataFrame:
     return attach(rows, series, ["anime_id"], "left_semi")
 
 
-def headers(descriptions: DataFrame) -> DataFrame:
-    """Name, badges, genre and theme chips and the cleaned synopsis."""
+def headers(descriptions: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Name, badges, tag chips and the cleaned synopsis, then the ``carry`` columns as they are."""
     return descriptions.select(
         "anime_id",
         display.display_name().alias("display_name"),
@@ -38,6 +40,7 @@ def headers(descriptions: DataFrame) -> DataFrame:
         F.expr("coalesce(is_airing, false) AS on_air"),
         F.array_remove(F.concat(leading_genres(), leading_themes()), "").alias("chips"),
         display.synopsis_html("synopsis").alias("synopsis_html"),
+        *carry,
     )
 
 

@@ -27,14 +27,16 @@ def similar_titles(
     vectors: DataFrame,
     count: int = RECOMMENDATIONS,
     eligible: Column | None = None,
+    requested: DataFrame | None = None,
     search: Search = exact_neighbours,
     keyless_apart: bool = False,
 ) -> DataFrame:
     """For each title with an ``embedding``, the closest titles of its type from other series.
 
     A title without a media type may be given titles of any type. ``eligible`` restricts what may
-    be recommended, before the best are chosen. Titles with an empty series key, such as those
-    wholly in kana, count as one series, or with ``keyless_apart`` as a series each.
+    be recommended, before the best are chosen. With ``requested``, only the titles with those
+    ``anime_id`` values are served, which for a few takes linear time. Titles with an empty series
+    key, such as those wholly in kana, count as one series, or with ``keyless_apart`` as one each.
     """
     family = series_key()
     if keyless_apart:
@@ -52,7 +54,10 @@ def similar_titles(
     candidates = titles.where("eligible").selectExpr(
         "id", "explode(array_distinct(array(pool, ''))) AS pool", "family", "vector"
     )
-    return search(titles.drop("eligible"), candidates, count).selectExpr(
+    seekers = titles.drop("eligible")
+    if requested is not None:
+        seekers = seekers.join(requested.selectExpr("anime_id AS id").distinct(), "id")
+    return search(seekers, candidates, count).selectExpr(
         "id AS anime_id", "position", "neighbour AS similar_id", "similarity"
     )
 

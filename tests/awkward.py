@@ -105,7 +105,8 @@ class _Maker(random.Random):
         return self.choice([*[text] * 50, *[json.dumps(document, indent=2)] * 5, *ruined])
 
     def document(self, entity: str, anime_id: int) -> Record:
-        extra = {"extra": self.choice([None, 1, 1.5, "1", True, [{"deep": [{}]}], {"a": 1}])}
+        surprises = [None, 1, 1.5, 1e300, 10**50, "1", True, [{"deep": [{}]}], {"a": 1}]
+        extra = {"extra": self.choice(surprises)}
         if entity in ("descriptions", "statistics"):
             return {"anime_id": self.choice([anime_id] * 5 + [1]), **self.fields(entity), **extra}
         entries = [{**self.fields(entity), **extra} for _ in range(self.randrange(4))]

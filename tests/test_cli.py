@@ -42,7 +42,8 @@ def test_a_day_in_the_warehouse(showshelf, inputs, warehouse, tmp_path, capsys):
 
     capsys.readouterr()
     assert showshelf("page", max(expected["anime_id"].to_pylist()), *stored) == 0
-    assert "score_text" in capsys.readouterr().out
+    page = capsys.readouterr().out
+    assert all(column in page for column in ("title_japanese", "score_text", "similar_id"))
     assert showshelf("compact", "mart_episodes", *stored) == 0
     assert len(capsys.readouterr().out.splitlines()) == 2
 

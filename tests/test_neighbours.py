@@ -103,10 +103,14 @@ def test_cards_describe_the_recommended_title(spark, sample_dir):
     assert_same_rows(cards, run_sql(sample_dir, expected))
 
 
-@pytest.mark.parametrize(("apart", "pairs"), [(False, []), (True, [(1, 2), (2, 1)])])
-def test_titles_without_a_series_key_can_be_told_apart(spark, apart, pairs):
-    titles = [{"anime_id": 1, "title": "ぜんぶ"}, {"anime_id": 2, "title": "ねこ"}]
-    vectors = table(spark, "title_vectors", [{**title, "embedding": [1.0]} for title in titles])
-    descriptions = staging(spark, descriptions=titles).descriptions
-    similar = similar_titles(descriptions, vectors, keyless_apart=apart)
-    assert values(similar, "anime_id", "similar_id") == pairs
+@pytest.mark.parametrize(("apart", "offered"), [(False, [3]), (True, [2, 3])])
+def test_one_title_without_a_series_key_is_served_on_request(spark, apart, offered):
+    names = {1: "ぜんぶ", 2: "ねこ", 3: "Lantern"}
+    titles = [{"anime_id": each, "title": name, "embedding": [1.0]} for each, name in names.items()]
+    similar = similar_titles(
+        staging(spark, descriptions=titles).descriptions,
+        table(spark, "title_vectors", titles),
+        requested=table(spark, "tracked_titles", titles[:1] * 2),
+        keyless_apart=apart,
+    )
+    assert values(similar, "anime_id", "similar_id") == [(1, other) for other in offered]
