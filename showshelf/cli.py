@@ -76,6 +76,7 @@ def daily(spark: SparkSession, args: Namespace) -> None:
         _earlier_files(spark, args),
         name=args.run,
         strict=args.strict,
+        keys_per_title=args.keys_per_title,
         valid_from=None if args.max_age is None else datetime.now(UTC) - timedelta(args.max_age),
     )
     _log.info("if this stops, resume it with --run %s", run.name)
@@ -140,11 +141,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current as files arrive in an input table's folder."""
     inputs, warehouse = Inputs(spark, args.inputs), Warehouse(spark, args.warehouse)
     match args.stream:
+        case "files" if args.documents:
+            job = files.load_arriving_files
+            sources = [read_document_files(spark, args.documents, stream=True)]
         case "files":
             job, sources = files.load_arriving_files, [inputs.stream("landed_files")]
         case "responses":
             job = responses.keep_usable_responses
-            sources = [inputs.stream("api_responses"), inputs.read("landed_files")]
+            sources = [inputs.stream("api_responses"), _all_files(warehouse, args)]
         case "health":
             job, sources = responses.monitor_fetches, [inputs.stream("api_responses")]
         case "episodes":
@@ -203,6 +207,7 @@ _ARGUMENTS = {
     "--run": dict(help="name of the run; that of a stopped run resumes it"),
     "--layers": dict(nargs="+", choices=LAYERS, default=list(LAYERS), help="build only these"),
     "--strict": dict(action="store_true", help="stop on bad data instead of reporting it"),
+    "--keys-per-title": dict(action="store_true", help="let child ids repeat across titles"),
     "--max-age": dict(type=int, metavar="DAYS", help="treat older landed files as gone"),
     "--vectors": dict(help="Parquet table of anime_id and embedding"),
     "--exact": dict(action="store_true", help="compare all titles of a type, however many"),
@@ -218,10 +223,11 @@ _ARGUMENTS = {
 }
 
 _LANDED = ("--inputs", "--warehouse", "--documents")
+_CHECKED = ("--strict", "--keys-per-title")
 
 _COMMANDS = {
     title_lists: ("--inputs", "--warehouse"),
-    daily: (*_LANDED, "--title-csv", "--run", "--layers", "--strict", "--max-age"),
+    daily: (*_LANDED, "--title-csv", "--run", "--layers", "--max-age", *_CHECKED),
     refresh: (*_LANDED, "--strict"),
     evolve: (*_LANDED, "--strict"),
     housekeep: _LANDED,
@@ -229,7 +235,7 @@ _COMMANDS = {
     recommend: ("--warehouse", "--vectors", "--exact"),
     train: ("--warehouse",),
     snapshot: ("folder", "--warehouse"),
-    stream: ("stream", "--inputs", "--warehouse", "--every"),
+    stream: ("stream", *_LANDED, "--every"),
     compact: ("table", "--warehouse"),
     page: ("anime_id", "--warehouse", "--rows"),
     sql: ("statement", "--warehouse", "--output", "--rows"),

@@ -26,8 +26,8 @@ TAG_WEIGHT = 3
 _ORDINAL = r"\d+(st|nd|rd|th)"
 _INSTALMENT_WORDS = "season|part|chapter|the|movie"
 _SUBTITLE = r"[:\-–].*"
-_CLOSING_MARKS = r"[^a-z0-9\s]+"
-_CLOSING_NUMBER = r"\s+\d+"
+_CLOSING_MARK = r"[^a-z0-9\s]"
+_CLOSING_NUMBER = r"\s\d+"
 
 
 def _pieces(text: Column | str, separator: str) -> Column:
@@ -82,12 +82,14 @@ def by_audience() -> list[Column]:
 def series_key(title: Column | str = "title") -> Column:
     """The base name of a title's series: ``The Foo 2nd Season`` and ``FOO 2!`` give ``foo``.
 
-    A missing title, or one word outside the Latin alphabet, gives the empty key.
+    A missing title, or one word outside the Latin alphabet, gives the empty key. A run of closing
+    marks is entered only at its start, which keeps matching linear.
     """
     markers = rf"(?Us)\b({_ORDINAL}|{_INSTALMENT_WORDS})\b|{_SUBTITLE}"
-    ending = rf"(?U)({_CLOSING_NUMBER}(?<=[0-9])({_CLOSING_MARKS})?|{_CLOSING_MARKS})\z"
     stem = strip(F.regexp_replace(F.lower(title), markers, ""))
-    return F.coalesce(strip(F.regexp_replace(stem, ending, "")), F.lit(""))
+    for ending in (f"(?<!{_CLOSING_MARK}){_CLOSING_MARK}++", _CLOSING_NUMBER):
+        stem = F.regexp_replace(stem, rf"(?U){ending}\z", "")
+    return F.coalesce(strip(stem), F.lit(""))
 
 
 def feature_text() -> Column:

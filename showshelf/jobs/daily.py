@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -47,31 +48,35 @@ class UnfinishedInputError(RuntimeError):
     """Raised when an asset is asked for before the run has finished its inputs."""
 
 
+def _new_run_name() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+@dataclass
 class DailyRun:
     """One run of the daily job, which may take several attempts.
 
-    Every write carries the run's name, and an asset is finished once its write with that name is.
-    So to resume after a stop, make a ``DailyRun`` with the same name; a new name, the default,
-    rebuilds everything. With ``strict``, bad data ends the run before the next layer starts.
-    Files landed before ``valid_from`` are neither loaded nor a reason to skip their title.
+    Every write carries the run's ``name``, and an asset is finished once its write with that name
+    is. So to resume after a stop, make a ``DailyRun`` with the same name; a new name, the default,
+    rebuilds everything.
+
+    With ``strict``, bad data ends the run before the next layer starts; see ``check_table`` for
+    ``keys_per_title``. Files landed before ``valid_from`` are neither loaded nor a reason to skip
+    their title.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        tracked: DataFrame,
-        responses: DataFrame,
-        earlier_files: DataFrame | None = None,
-        name: str | None = None,
-        strict: bool = False,
-        valid_from: datetime | None = None,
-    ):
-        self.warehouse = warehouse
-        self.name = name or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        self.ingest = Ingest(warehouse, earlier_files, valid_from)
-        self._tracked = tracked
-        self._responses = responses
-        self._strict = strict
+    warehouse: Warehouse
+    tracked: DataFrame
+    responses: DataFrame
+    earlier_files: DataFrame | None = None
+    name: str | None = None
+    strict: bool = False
+    keys_per_title: bool = False
+    valid_from: datetime | None = None
+
+    def __post_init__(self) -> None:
+        self.name = self.name or _new_run_name()
+        self.ingest = Ingest(self.warehouse, self.earlier_files, self.valid_from)
 
     def execute(self, layers: Collection[str] = tuple(LAYERS)) -> list[str]:
         """Build and check what is unfinished in the chosen layers; return the assets built."""
@@ -84,9 +89,9 @@ class DailyRun:
                 pending = [asset for asset in group if not self.is_finished(asset)]
                 for_each(self.warehouse.spark, pending, self._build)
                 built += pending
-            if self._strict:
+            if self.strict:
                 self._report(layer)
-        if not self._strict:
+        if not self.strict:
             for_each(self.warehouse.spark, chosen, self._report)
         return built
 
@@ -101,12 +106,12 @@ class DailyRun:
             raise UnfinishedInputError(f"{asset} needs {', '.join(missing)} from run {self.name}")
         kind, _, entity = asset.partition("_")
         if kind == "dim":
-            load_title_list(self.warehouse, self._tracked, self.name)
+            load_title_list(self.warehouse, self.tracked, self.name)
         elif kind == "landed":
-            self.ingest.land(entity, self.warehouse.read("dim_anime"), self._responses, self.name)
+            self.ingest.land(entity, self.warehouse.read("dim_anime"), self.responses, self.name)
         elif kind == "raw":
             files = self.ingest.zone.files(entity)
-            load_entity(self.warehouse, entity, files, self._strict, self.name)
+            load_entity(self.warehouse, entity, files, self.strict, self.name)
         else:
             build_table(self.warehouse, asset, Staging(self.warehouse.read), self.name)
 
@@ -117,12 +122,17 @@ class DailyRun:
             reports = [check_documents(self.ingest.zone.files(*ENTITIES))]
         elif layer == "raw":
             staging = Staging(self.warehouse.read)
-            publish_staging(self.warehouse, staging, self._strict, self.name)
-            reports = (check_raw_and_staged(staging, entity) for entity in ENTITIES)
+            publish_staging(self.warehouse, staging, self.strict, self.name)
+            reports = [
+                check_raw_and_staged(staging, entity, self.keys_per_title) for entity in ENTITIES
+            ]
         else:
-            tables = (asset for group in LAYERS[layer] for asset in group)
-            reports = (check_table(self.warehouse.read(table), table) for table in tables)
-        report_checks(self.warehouse, layer, stack(reports), self._strict, self.name)
+            reports = [
+                check_table(self.warehouse.read(table), table, keys_per_title=self.keys_per_title)
+                for group in LAYERS[layer]
+                for table in group
+            ]
+        report_checks(self.warehouse, layer, stack(reports), self.strict, self.name)
 
     def asset_sizes(self) -> DataFrame:
         """``asset`` and ``row_count`` as counted in storage; a landed asset counts titles."""

@@ -1,12 +1,15 @@
 """Multi-select filters over genre, theme, studio and media type.
 
-A title passes a facet if nothing is selected there or it has one of the selected values, and it
+A title passes a facet if nothing is picked there or it has one of the picked values, and it
 matches a filter state if it passes all four. Values compare exactly.
+
+A title's values, ``has``, and a state's picks, ``wants``, are both structs with one array of
+distinct values per facet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showshelf.functions.titles import by_popularity, leading_genres, leading_themes, studio_pieces
@@ -16,68 +19,63 @@ from showshelf.operators.ranking import number_rows
 # Each facet with its column in a filter state, the most selective facet first.
 FACETS = {"studio": "studios", "theme": "themes", "genre": "genres", "type": "anime_types"}
 
-
-def _by_facet(prefix: str) -> str:
-    """SQL for the map from each facet to its array column ``PREFIX_FACET``."""
-    return "map(" + ", ".join(f"'{facet}', {prefix}_{facet}" for facet in FACETS) + ")"
+# The anchor of a state without picks, which matches every title.
+_UNRESTRICTED = "struct('all' AS anchor, array('') AS values)"
 
 
 def _title_values(descriptions: DataFrame) -> DataFrame:
-    """Per title, its distinct values of each facet as ``has_FACET``."""
     values = {
         "studio": studio_pieces(),
         "theme": leading_themes(),
         "genre": leading_genres(),
         "type": F.expr("nvl2(anime_type, array(anime_type), array())"),
     }
-    columns = (F.array_distinct(values[facet]).alias(f"has_{facet}") for facet in FACETS)
-    return descriptions.select("anime_id", "popularity_rank", *columns)
+    has = F.struct(*(F.array_distinct(values[facet]).alias(facet) for facet in FACETS))
+    return descriptions.select("anime_id", "popularity_rank", has.alias("has"))
 
 
-def _selections(states: DataFrame) -> DataFrame:
-    """Per state, its distinct selected values of each facet as ``wants_FACET``."""
-    columns = (
-        f"array_distinct(array_compact(coalesce({column}, array()))) AS wants_{facet}"
+def _picks(states: DataFrame) -> DataFrame:
+    per_facet = (
+        F.expr(f"array_distinct(array_compact(coalesce({column}, array()))) AS {facet}")
         for facet, column in FACETS.items()
     )
-    return states.selectExpr("state_id", *columns)
+    return states.select("state_id", F.struct(*per_facet).alias("wants"))
 
 
-def _long(rows: DataFrame, prefix: str, *keep: str) -> DataFrame:
-    """One row per ``facet`` and ``value`` in the array columns with the given prefix."""
-    lists = rows.selectExpr(*keep, f"explode({_by_facet(prefix)}) AS (facet, values)")
-    return lists.selectExpr(*keep, "facet", "explode(values) AS value")
+def _by_facet(struct: str) -> Column:
+    """``has`` or ``wants`` as a map from facet to values."""
+    return F.expr("map(" + ", ".join(f"'{facet}', {struct}.{facet}" for facet in FACETS) + ")")
 
 
-def _matches(titles: DataFrame, selections: DataFrame) -> DataFrame:
-    """Each selection row once with each title that matches it.
+def _long(rows: DataFrame, struct: str, *keep: str) -> DataFrame:
+    """One row per ``facet`` and ``value`` of ``has`` or ``wants``."""
+    lists = rows.select(*keep, F.explode(_by_facet(struct)).alias("facet", "values"))
+    return lists.select(*keep, "facet", F.explode("values").alias("value"))
 
-    The two meet in an equi-join on the values of the selection's most selective facet, its
-    *anchor*, so a selection sees only titles that pass that facet. One that restricts nothing
-    joins on a value that all titles have, and keeps them all.
-    """
-    everything = "struct('all' AS anchor, array('') AS anchor_values)"
 
-    def anchor(prefix: str, facet: str) -> str:
-        return f"struct('{facet}' AS anchor, {prefix}_{facet} AS anchor_values)"
+def _anchor(struct: str, facet: str) -> Column:
+    return F.expr(f"struct('{facet}' AS anchor, {struct}.{facet} AS values)")
 
-    offered = titles.selectExpr(
-        "*", f"inline(array({', '.join(anchor('has', facet) for facet in FACETS)}, {everything}))"
-    ).selectExpr("*", "explode(anchor_values) AS anchor_value")
-    first_restricted = " ".join(
-        f"WHEN size(wants_{facet}) > 0 THEN {anchor('wants', facet)}" for facet in FACETS
-    )
-    asked = selections.selectExpr(
-        "*", f"CASE {first_restricted} ELSE {everything} END AS chosen"
-    ).selectExpr("*", "chosen.anchor", "explode(chosen.anchor_values) AS anchor_value")
 
-    passes = (
-        f"(size(wants_{facet}) = 0 OR arrays_overlap(has_{facet}, wants_{facet}))"
-        for facet in FACETS
+def _matches(titles: DataFrame, picks: DataFrame) -> DataFrame:
+    """Each row of ``picks`` once with each title that matches it.
+
+    The two meet in an equi-join on the values of the most selective facet with picks, the
+    *anchor*, so a state sees only titles that pass that facet. If they share several of its
+    values, only the meeting on the lowest counts.
+    """
+    every_anchor = F.array(*(_anchor("has", facet) for facet in FACETS), F.expr(_UNRESTRICTED))
+    offered = titles.withColumn("offered", F.explode(every_anchor)).selectExpr(
+        "*", "offered.anchor", "explode(offered.values) AS met_on"
+    )
+    restricted = (F.when(F.size(f"wants.{facet}") > 0, _anchor("wants", facet)) for facet in FACETS)
+    asked = picks.withColumn("asked", F.coalesce(*restricted, F.expr(_UNRESTRICTED))).selectExpr(
+        "*", "asked.anchor", "explode(asked.values) AS met_on"
     )
-    first_meeting = "anchor_value = array_min(array_intersect(anchor_values, chosen.anchor_values))"
-    met = attach(offered, asked, ["anchor", "anchor_value"], "inner")
-    return met.where(" AND ".join([*passes, first_meeting]))
+    met = attach(offered, asked, ["anchor", "met_on"], "inner")
+    for facet in FACETS:
+        met = met.where(f"size(wants.{facet}) = 0 OR arrays_overlap(has.{facet}, wants.{facet})")
+    return met.where("met_on = array_min(array_intersect(offered.values, asked.values))")
 
 
 def facet_values(descriptions: DataFrame) -> DataFrame:
@@ -89,26 +87,26 @@ def facet_values(descriptions: DataFrame) -> DataFrame:
 
 def filter_titles(descriptions: DataFrame, states: DataFrame) -> DataFrame:
     """The titles that match each filter state, numbered by popularity."""
-    matches = _matches(_title_values(descriptions), _selections(states))
+    matches = _matches(_title_values(descriptions), _picks(states))
     found = matches.select("state_id", "anime_id", "popularity_rank")
     return number_rows(found, ["state_id"], by_popularity()).drop("popularity_rank")
 
 
 def facet_options(descriptions: DataFrame, states: DataFrame) -> DataFrame:
     """What each facet of each state offers: its values under the other three, and its own picks."""
-    selections = _selections(states)
-    relaxed = selections.withColumn("facet", F.explode(F.lit(list(FACETS)))).selectExpr(
-        "state_id",
-        "facet",
-        *(f"if(facet = '{facet}', array(), wants_{facet}) AS wants_{facet}" for facet in FACETS),
+    picks = _picks(states)
+    in_other_facets = (
+        F.expr(f"if(facet = '{facet}', array(), wants.{facet}) AS {facet}") for facet in FACETS
     )
-    reachable = _matches(_title_values(descriptions), relaxed).selectExpr(
-        "state_id", "facet", f"explode({_by_facet('has')}[facet]) AS value", "false AS is_selected"
+    per_facet = picks.withColumn("facet", F.explode(F.lit(list(FACETS))))
+    relaxed = per_facet.withColumn("wants", F.struct(*in_other_facets))
+    reachable = _matches(_title_values(descriptions), relaxed).select(
+        "state_id", "facet", F.explode(_by_facet("has")[F.col("facet")]).alias("value")
     )
-    picked = _long(selections, "wants", "state_id").selectExpr("*", "true AS is_selected")
     options = (
-        reachable.union(picked)
+        reachable.withColumn("is_selected", F.lit(False))
+        .union(_long(picks, "wants", "state_id").withColumn("is_selected", F.lit(True)))
         .groupBy("state_id", "facet", "value")
-        .agg(F.expr("bool_or(is_selected) AS is_selected"))
+        .agg(F.bool_or("is_selected").alias("is_selected"))
     )
     return number_rows(options, ["state_id", "facet"], ["value"])

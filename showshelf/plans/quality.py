@@ -14,6 +14,7 @@ from showshelf.operators.checks import (
     not_null,
     positive,
     unique,
+    unique_together,
 )
 from showshelf.plans.landed import parse_mixed_files
 from showshelf.plans.staging import RENAMED, Staging
@@ -81,16 +82,29 @@ DOCUMENT_CHECKS = {
 }
 
 
-def check_table(rows: DataFrame, *names: str) -> DataFrame:
-    """Run the checks of the named tables, which all hold ``rows``, in one scan."""
-    return evaluate(rows, {name: TABLE_CHECKS[name] for name in names})
+def _within_title(check: Check) -> Check:
+    if check.name == "unique" and check.column != "anime_id":
+        return unique_together("anime_id", check.column)[0]
+    return check
 
 
-def check_raw_and_staged(staging: Staging, entity: str) -> DataFrame:
+def check_table(rows: DataFrame, *names: str, keys_per_title: bool = False) -> DataFrame:
+    """Run the checks of the named tables, which all hold ``rows``, in one scan.
+
+    As declared, episode and character ids must be unique across all titles, which fails as soon as
+    two titles have an episode 1. With ``keys_per_title`` they need only be unique within a title.
+    """
+    suites = {name: TABLE_CHECKS[name] for name in names}
+    if keys_per_title:
+        suites = {name: list(map(_within_title, checks)) for name, checks in suites.items()}
+    return evaluate(rows, suites)
+
+
+def check_raw_and_staged(staging: Staging, entity: str, keys_per_title: bool = False) -> DataFrame:
     """Check a raw table and its staged view in one scan; staging only renames checked columns."""
-    staged = staging.view(entity)
     raw_names = (f"{RENAMED[name]} AS {name}" for name in ENTITY_FIELDS[entity] if name in RENAMED)
-    return check_table(staged.selectExpr("*", *raw_names), f"raw_{entity}", f"stg_{entity}")
+    both = staging.view(entity).selectExpr("*", *raw_names)
+    return check_table(both, f"raw_{entity}", f"stg_{entity}", keys_per_title=keys_per_title)
 
 
 def check_documents(files: DataFrame) -> DataFrame:

@@ -74,6 +74,20 @@ def test_a_strict_run_stops_at_the_first_bad_layer_every_time(daily, warehouse):
     assert not warehouse.table("raw_descriptions").exists()
 
 
+def test_a_clean_new_catalogue_passes_a_strict_run_with_keys_per_title(spark, warehouse):
+    poster = {"jpg": {"large_image_url": "poster.jpg"}}
+    fields = {"title": "A", "status": "Not yet aired", "type": "TV", "popularity": 1}
+    bodies = {
+        "descriptions": description_body(images=poster, **fields),
+        "episodes": {"data": [{"id": 1, "filler": False}]},
+    }
+    replies = [response(0, entity, each, bodies[entity]) for entity in bodies for each in (1, 2)]
+    tracked = table(spark, "tracked_titles", [{"anime_id": each, "title": "A"} for each in (1, 2)])
+    responses = table(spark, "api_responses", replies)
+    DailyRun(warehouse, tracked, responses, strict=True, keys_per_title=True).execute()
+    assert values(warehouse.read("mart_episodes"), "anime_id", "episode_id") == [(1, 1), (2, 1)]
+
+
 def test_an_unknown_layer_is_refused(daily):
     with pytest.raises(ValueError, match="gold"):
         daily("monday").execute(["gold"])

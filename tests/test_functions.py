@@ -73,10 +73,12 @@ def test_synopsis_html(spark):
     assert applied(spark, display.synopsis_html("value"), cases) == cases
 
 
-def test_long_texts_are_processed_whole(spark):
-    gap = " " * 300_000
-    cases = {f"first{gap}last [Written by Staff Rewrite]": f"first{gap}last"}
-    assert applied(spark, display.synopsis_html("value"), cases) == cases
+def test_long_texts_are_processed_whole_and_in_linear_time(spark):
+    gap, kana = " " * 300_000, "あ🎐" * 150_000
+    synopses = {f"first{gap}last [Written by Staff Rewrite]": f"first{gap}last"}
+    assert applied(spark, display.synopsis_html("value"), synopses) == synopses
+    names = {f"a{gap}b 2{kana}": f"a{gap}b", f"{kana}a": f"{kana}a"}
+    assert applied(spark, titles.series_key("value"), names) == names
 
 
 def test_strip_and_terms_follow_unicode(spark):
