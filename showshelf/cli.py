@@ -69,6 +69,8 @@ def title_lists(spark: SparkSession, args: Namespace) -> None:
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Land new responses, reload the raw tables, rebuild the marts and check every layer."""
     inputs = Inputs(spark, args.inputs)
+    # Ages count from midnight, so that all of a day's attempts agree on what has expired.
+    midnight = datetime.now(UTC).replace(hour=0, minute=0, second=0, microsecond=0)
     run = DailyRun(
         Warehouse(spark, args.warehouse),
         read_title_csv(spark, args.title_csv) if args.title_csv else inputs.read("tracked_titles"),
@@ -77,7 +79,7 @@ def daily(spark: SparkSession, args: Namespace) -> None:
         name=args.run,
         strict=args.strict,
         keys_per_title=args.keys_per_title,
-        valid_from=None if args.max_age is None else datetime.now(UTC) - timedelta(args.max_age),
+        valid_from=None if args.max_age is None else midnight - timedelta(days=args.max_age),
     )
     _log.info("if this stops, resume it with --run %s", run.name)
     run.execute(args.layers)

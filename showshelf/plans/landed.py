@@ -99,36 +99,45 @@ def refetch_backlog(
     )
 
 
-def _fields(files: DataFrame) -> DataFrame:
-    """One row per ``field`` and ``value``: top-level keys, and keys of objects in top-level lists.
+def _sightings(members: Column, prefix: Column) -> Column:
+    """Each member of a JSON object as text: four letters for its type, then its prefixed key."""
 
-    A top-level value is wrapped in an object of its own, which goes ahead of its entries.
-    """
-    entries = "coalesce(try_cast(member AS array<map<string, variant>>), array())"
-    objects = f"posexplode(array(map(name, member)) || {entries}) AS (place, object)"
-    return (
-        with_document(files, "content", "map<string, variant>")
-        .selectExpr("entity", "path", "explode(document) AS (name, member)")
-        .selectExpr("entity", "path", "name", objects)
-        .selectExpr("entity", "path", "name", "place", "explode(object) AS (key, value)")
-        .selectExpr("entity", "path", "if(place = 0, name, name || '.' || key) AS field", "value")
-    )
+    def describe(member: Column) -> Column:
+        return F.concat(F.schema_of_variant(member["value"]).substr(1, 4), prefix, member["key"])
+
+    return F.coalesce(F.transform(F.map_entries(members), describe), F.array())
+
+
+def _sightings_in_list(member: Column) -> Column:
+    """The sightings of all objects in a member that is a list; none for any other member."""
+    objects = F.coalesce(member["value"].try_cast("array<map<string, variant>>"), F.array())
+    prefix = F.concat(member["key"], F.lit("."))
+    return F.flatten(F.transform(objects, lambda members: _sightings(members, prefix)))
 
 
 def field_profile(files: DataFrame, whole_numbers_as: str = "number") -> DataFrame:
     """Per entity, field and JSON type: how many values and files the sound documents hold.
 
-    A key of a list's objects is named ``LIST.KEY``.
+    Fields are top-level keys and, as ``LIST.KEY``, the keys of objects in top-level lists. Each
+    file gives its sightings twice, in full to count values and without repeats to count files,
+    so only the small totals are shuffled.
     """
+    at_top = _sightings(F.col("document"), F.lit(""))
+    in_lists = F.flatten(F.transform(F.map_entries("document"), _sightings_in_list))
     json_types = {**_JSON_TYPES, "BIGI": whole_numbers_as}
-    lookup = ", ".join(f"'{spark_type}', '{name}'" for spark_type, name in json_types.items())
-    json_type = f"map({lookup})[left(schema_of_variant(value), 4)] AS json_type"
+    lookup = ", ".join(f"'{letters}', '{name}'" for letters, name in json_types.items())
     return (
-        _fields(files)
-        .groupBy("entity", "path", "field", F.expr(json_type))
-        .count()
-        .groupBy("entity", "field", "json_type")
-        .agg(F.expr("sum(count) AS value_count"), F.expr("count(*) AS file_count"))
+        with_document(files, "content", "map<string, variant>")
+        .where("document IS NOT NULL")
+        .select("entity", F.explode(F.array(F.concat(at_top, in_lists))).alias("seen"))
+        .selectExpr("entity", "stack(2, false, seen, true, array_distinct(seen)) AS (once, seen)")
+        .selectExpr("entity", "once", "explode(seen) AS sighting")
+        .groupBy(
+            "entity",
+            F.expr("substr(sighting, 5) AS field"),
+            F.expr(f"map({lookup})[left(sighting, 4)] AS json_type"),
+        )
+        .agg(F.expr("count_if(NOT once) AS value_count"), F.expr("count_if(once) AS file_count"))
     )
 
 

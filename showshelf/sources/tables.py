@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,13 +75,15 @@ class Table:
     def superseded(self) -> list[str]:
         """The folders that the table no longer needs, for a retention job to expire.
 
-        The last tagged write is always needed, so that a replay of it is recognised.
+        Of the last tagged write only the rows are listed: its manifest is how a replay is known.
         """
-        parts = self._parts()
-        last_tagged = islice((commit for commit in self.commits.finished() if commit.tag), 1)
-        needed = {commit.name for commit in (*parts, *last_tagged)}
-        older = (name for name in sorted(self.commits.attempts()) if name < parts[0].name)
-        return [f"{self.commits.path}/{name}" for name in older if name not in needed]
+        parts = [part.name for part in self._parts()]
+        last_tagged = next((commit.name for commit in self.commits.finished() if commit.tag), None)
+        return [
+            f"{self.commits.path}/{name}" + ("/rows" if name == last_tagged else "")
+            for name in sorted(self.commits.attempts())
+            if name < parts[0] and name not in parts
+        ]
 
     def _parts(self) -> list[Commit]:
         """The writes that make up the table, newest first."""
@@ -116,7 +117,7 @@ class Table:
         return self._write(rows, beneath, partition_by=layout, key=key, cleared=cleared)
 
     def _replaced(self, parts: list[Commit], key: list[str]) -> DataFrame:
-        """Every key that the upserts among ``parts`` replace, with the age of the newest to."""
+        """Every key that the upserts among ``parts`` replace, and the newest one's age."""
         keys = (
             self.keys_of(part).withColumn("_age", F.lit(age))
             for age, part in enumerate(parts)
