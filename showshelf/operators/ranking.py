@@ -19,6 +19,10 @@ Order = Sequence[Column | str]
 # Up to this limit Spark trims each group before the shuffle (its window group limit).
 _TRIMMED_LIMIT = 1000
 
+# A join would hash several whole slices to one task, so their runs of rows take turns on salts.
+_RUN_ROWS = 1024
+_SALTS = 64
+
 
 def top_k(
     rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str = "position"
@@ -60,15 +64,27 @@ def number_rows(
         .sortWithinPartitions(*group, *order)
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row")
     )
+    salted = placed.withColumn("_salt", F.expr(f"_row div {_RUN_ROWS} % {_SALTS}"))
+    return (
+        attach(salted, _shifts(placed, group), [*group, "_slice", "_salt"])
+        .withColumn(name, F.expr("_row + _shift"))
+        .drop("_slice", "_salt", "_row", "_shift")
+    )
+
+
+def _shifts(placed: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group, slice and salt in use there: what turns a ``_row`` into its place in the group."""
     slices = placed.groupBy(*group, "_slice").agg(
-        F.expr("count(*) AS _rows"), F.expr("max(_row) AS _last_row")
+        F.expr("min(_row) AS _first"), F.expr("max(_row) AS _last")
     )
-    last_position = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_slice"))
-    shifts = slices.select(*group, "_slice", (last_position - F.col("_last_row")).alias("_shift"))
+    in_slice_order = Window.partitionBy(*group).orderBy("_slice")
+    last_position = F.expr("sum(_last - _first + 1)").over(in_slice_order)
+    first_run, last_run = f"_first div {_RUN_ROWS}", f"_last div {_RUN_ROWS}"
+    runs = f"sequence({first_run}, least({last_run}, {first_run} + {_SALTS - 1}))"
     return (
-        attach(placed, shifts, [*group, "_slice"])
-        .withColumn(name, F.expr("_row + _shift"))
-        .drop("_slice", "_row", "_shift")
+        slices.withColumn("_shift", last_position - F.col("_last"))
+        .withColumn("_run", F.expr(f"explode({runs})"))
+        .selectExpr(*group, "_slice", f"_run % {_SALTS} AS _salt", "_shift")
     )
 
 

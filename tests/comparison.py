@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from collections import Counter
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -37,6 +38,12 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def largest_partition(rows: DataFrame) -> int:
+    """The most rows that one task of the last stage produces."""
+    tasks = rows.selectExpr("*", "spark_partition_id() AS _task").toArrow()["_task"]
+    return max(Counter(tasks.to_pylist()).values())
+
+
 def sorted_rows(table: pa.Table) -> list[tuple]:
     """The rows in an order that tiny differences in floats do not disturb."""
     columns = [

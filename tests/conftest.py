@@ -84,3 +84,15 @@ def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def as_if_skewed(as_if_large: None, configure: Callable[[dict[str, str]], None]) -> None:
+    """Also let Spark split a join's tiny hot partitions, where it would split large ones."""
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )

@@ -11,7 +11,7 @@ from showshelf.operators.documents import with_document
 from showshelf.operators.joins import attach
 from showshelf.operators.substrings import find_terms
 from showshelf.runtime import small_frame
-from tests.comparison import assert_same_rows, plan_of, values
+from tests.comparison import assert_same_rows, largest_partition, plan_of, values
 
 
 @pytest.fixture
@@ -24,10 +24,6 @@ def skewed(spark, as_if_large):
     )
 
 
-def largest_partition(rows):
-    return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
-
-
 @pytest.mark.parametrize("group", [["team"], []])
 def test_number_rows_equals_a_window(skewed, group):
     order = [F.desc_nulls_last("value"), "id"]
@@ -43,6 +39,13 @@ def test_number_rows_spreads_a_group_of_identical_rows(spark, as_if_large):
     assert largest_partition(numbered) < 8000
 
 
+def test_number_rows_handles_slices_that_use_every_salt(spark):
+    rows = spark.range(400_000).selectExpr("id", "id >= 7 AS team")
+    numbered = ranking.number_rows(rows, ["team"], ["id"])
+    offsets = numbered.groupBy("team", F.expr("position - id AS offset")).count()
+    assert values(offsets) == [(False, 1, 7), (True, -6, 399_993)]
+
+
 def test_rank_descending_equals_a_window(skewed):
     rank = F.rank().over(Window.partitionBy("team").orderBy(F.desc("value")))
     expected = skewed.withColumn("rank", rank)
@@ -73,14 +76,7 @@ def test_attach_matches_null_keys(skewed):
     assert_same_rows(attach(skewed, sizes, ["team"]), expected)
 
 
-def test_attach_lets_spark_split_a_hot_key_beside_an_aggregate(spark, as_if_large, configure):
-    configure(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
+def test_attach_lets_spark_split_a_hot_key_beside_an_aggregate(spark, as_if_skewed):
     rows = spark.range(40_000, numPartitions=8).selectExpr("id", "if(id % 50 = 0, id, 0) AS team")
     joined = attach(rows, rows.groupBy("team").count(), ["team"])
     assert joined.toArrow().num_rows == 40_000
