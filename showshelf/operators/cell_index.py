@@ -32,9 +32,9 @@ from showshelf.runtime import materialize
 MAX_CELLS = 65_536
 _MIN_CELLS = 24
 
-# Sending a seeker to a cell costs about as much as comparing it with this many candidates, so
-# smaller cells would save nothing.
-_CELL_ROWS = 1024
+# Sending a seeker to a cell costs more than comparing it with this many candidates, so smaller
+# cells would save nothing.
+_CELL_ROWS = 768
 
 _CENTRING_PASSES = 2
 _TUNING_SEEKERS = 512
@@ -55,7 +55,7 @@ def approximate_neighbours(
     or candidates, where the work is linear anyway.
     """
     crowded = materialize(_crowded_pools(seekers, candidates, exact_up_to))
-    seeking, largest = crowded.selectExpr("sum(seekers)", "max(candidates)").first()
+    seeking, pairs = crowded.selectExpr("sum(seekers)", "sum(1D * seekers * candidates)").first()
     if not seeking:
         return exact_neighbours(seekers, candidates, k)
 
@@ -64,9 +64,10 @@ def approximate_neighbours(
         return attach(rows, flags, ["pool"]).fillna({"indexed": False})
 
     wanting, offered = marked(seekers), materialize(marked(_without_spare_copies(candidates, k)))
-    centres = _fit_centres(offered, min(MAX_CELLS, max(_MIN_CELLS, largest // _CELL_ROWS)))
+    cells = round(pairs / seeking / _CELL_ROWS)
+    centres = _fit_centres(offered, min(MAX_CELLS, max(_MIN_CELLS, cells)))
     filed = _in_nearest_cells(offered, centres, 1)
-    sample = _sample(wanting.where("indexed"), _TUNING_SEEKERS, seeking)
+    sample = _sample(wanting.where("indexed"), _TUNING_SEEKERS, seeking, "tuning")
     probing = _in_nearest_cells(wanting, centres, _probes_needed(sample, filed, centres, k, recall))
 
     found = materialize(exact_neighbours(probing, filed, k, pool=("pool", "cell")))
@@ -99,9 +100,13 @@ def _without_spare_copies(candidates: DataFrame, k: int) -> DataFrame:
     return top_k(per_family, copies, ["id"], 2 * k).drop("position", "_hash")
 
 
-def _sample(rows: DataFrame, size: int, count: int) -> DataFrame:
-    """Up to ``size`` of the ``count`` rows, drawn by hash so that file layout plays no role."""
-    draw = F.hash("id") / 2**32 + 0.5
+def _sample(rows: DataFrame, size: int, count: int, purpose: str) -> DataFrame:
+    """Up to ``size`` of the ``count`` rows, drawn by hash so that file layout plays no role.
+
+    Draws for different purposes are independent: seekers that were also the first centres would
+    make the index look better than it is.
+    """
+    draw = F.hash("id", "pool", F.lit(purpose)) / 2**32 + 0.5
     return rows.where(draw < 2 * size / count).orderBy(draw, "id", "pool").limit(size)
 
 
@@ -112,7 +117,7 @@ def _on_grid(matrix: np.ndarray) -> np.ndarray:
 
 def _fit_centres(candidates: DataFrame, cells: int) -> np.ndarray:
     """Up to ``cells`` centres: some of the candidates, moved to the middle of their cells."""
-    seeds = _sample(candidates, cells, candidates.count()).toArrow()
+    seeds = _sample(candidates, cells, candidates.count(), "centres").toArrow()
     centres = np.unique(_on_grid(to_matrix(seeds["vector"])), axis=0)
     for _ in range(_CENTRING_PASSES):
         centres = _on_grid(centres + _cell_sums(candidates, centres))
