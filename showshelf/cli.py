@@ -17,9 +17,9 @@ from showshelf.jobs.daily import LAYERS, DailyRun, UnfinishedInputError
 from showshelf.jobs.dashboard import Publication, publish_dashboard
 from showshelf.jobs.evolve import load_evolving
 from showshelf.jobs.ingest import Ingest
-from showshelf.jobs.marts import MARTS
 from showshelf.jobs.recommend import embed_titles, publish_recommendations
 from showshelf.jobs.snapshot import export_snapshot
+from showshelf.jobs.staging import register_views
 from showshelf.jobs.title_list import build_title_lists
 from showshelf.models.genres import learn_genres
 from showshelf.models.scores import learn_scores
@@ -189,10 +189,8 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Answer a question in Spark SQL over the three marts of a warehouse or snapshot."""
-    warehouse = Warehouse(spark, args.warehouse)
-    for name in MARTS:
-        warehouse.read(name).createOrReplaceTempView(name)
+    """Answer a question in Spark SQL over the tables of a warehouse or snapshot."""
+    register_views(Warehouse(spark, args.warehouse))
     _deliver(spark.sql(args.statement), args)
 
 
@@ -219,7 +217,7 @@ _ARGUMENTS = {
     "anime_id": dict(type=int),
     "folder": dict(help="where the snapshot goes"),
     "name": dict(choices=QUERIES, metavar="NAME"),
-    "statement": dict(help=f"SQL over {', '.join(MARTS)}"),
+    "statement": dict(help="SQL over dim_anime and the raw_, stg_, int_ and mart_ tables"),
     "stream": dict(choices=_STREAMS),
     "table": dict(help="name of a table in the warehouse"),
 }

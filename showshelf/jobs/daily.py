@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from showshelf.jobs.checks import report_checks
 from showshelf.jobs.ingest import Ingest
 from showshelf.jobs.load import load_entity
-from showshelf.jobs.marts import MARTS, build_table
+from showshelf.jobs.marts import INTERMEDIATE, MARTS, build_table
 from showshelf.jobs.staging import publish_staging
 from showshelf.jobs.title_list import load_title_list
 from showshelf.operators.joins import stack
@@ -28,7 +28,7 @@ LAYERS = {
     "title_list": [["dim_anime"]],
     "landing": [[f"landed_{entity}" for entity in ENTITIES]],
     "raw": [[f"raw_{entity}" for entity in ENTITIES]],
-    "intermediate": [["int_episode_agg"], ["int_anime_base"]],
+    "intermediate": [[table] for table in INTERMEDIATE],
     "marts": [list(MARTS)],
 }
 
@@ -116,13 +116,17 @@ class DailyRun:
             build_table(self.warehouse, asset, Staging(self.warehouse.read), self.name)
 
     def _report(self, layer: str) -> None:
-        """Store a finished layer's counters and check report."""
+        """Store a finished layer's counters and check report.
+
+        Checks that can stop the run are evaluated on every attempt, so that a repair is noticed.
+        """
+        once_per = None if self.strict else self.name
         if layer == "landing":
             self.ingest.store_counters(ENTITIES, self.name)
             reports = [check_documents(self.ingest.zone.files(*ENTITIES))]
         elif layer == "raw":
             staging = Staging(self.warehouse.read)
-            publish_staging(self.warehouse, staging, self.strict, self.name)
+            publish_staging(self.warehouse, staging, self.strict, once_per)
             reports = [
                 check_raw_and_staged(staging, entity, self.keys_per_title) for entity in ENTITIES
             ]
@@ -132,7 +136,7 @@ class DailyRun:
                 for group in LAYERS[layer]
                 for table in group
             ]
-        report_checks(self.warehouse, layer, stack(reports), self.strict, self.name)
+        report_checks(self.warehouse, layer, stack(reports), self.strict, once_per)
 
     def asset_sizes(self) -> DataFrame:
         """``asset`` and ``row_count`` as counted in storage; a landed asset counts titles."""

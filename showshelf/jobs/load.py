@@ -23,7 +23,6 @@ def screened(
     entity: str,
     files: DataFrame,
     strict: bool = False,
-    run: str | None = None,
     fields: Mapping[str, str] | None = None,
 ) -> Iterator[DataFrame]:
     """Parse an entity's files once, store the malformed ones, and yield the sound ones.
@@ -32,7 +31,7 @@ def screened(
     """
     with cached(without_sound_text(parse_files(files, entity, fields))) as parsed:
         quarantine = warehouse.table(f"quarantine/{entity}").replace(
-            malformed_files(parsed), tag=run, measures={"first_path": "min(path)"}
+            malformed_files(parsed), measures={"first_path": "min(path)"}
         )
         if count := quarantine["rows"]:
             message = f"{count} malformed {entity} files, such as {quarantine['first_path']}"
@@ -50,7 +49,7 @@ def load_entity(
     run: str | None = None,
 ) -> Commit:
     """Replace table ``raw_ENTITY`` with the content of all sound files; a failure keeps the old."""
-    with screened(warehouse, entity, files, strict, run) as sound:
+    with screened(warehouse, entity, files, strict) as sound:
         commit = warehouse.table(f"raw_{entity}").replace(raw_rows(sound, entity), tag=run)
     _log.info("raw_%s: %d rows loaded", entity, commit["rows"])
     return commit

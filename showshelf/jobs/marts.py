@@ -18,6 +18,7 @@ from showshelf.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
+INTERMEDIATE = ("int_episode_agg", "int_anime_base")
 MARTS = ("mart_anime", "mart_episodes", "mart_characters")
 _TITLES_PER_FILE = 500_000
 

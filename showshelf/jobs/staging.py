@@ -1,4 +1,4 @@
-"""Offering the staging layer to SQL users."""
+"""Offering the staging layer, and the tables around it, to SQL users."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame
 
 from showshelf.jobs.checks import DataQualityError
-from showshelf.plans.staging import Staging, invalid_airing_times
+from showshelf.jobs.marts import INTERMEDIATE, MARTS
+from showshelf.plans.staging import Staging, invalid_airing_times, stage
 from showshelf.schemas import ENTITIES
 from showshelf.sources.warehouse import Warehouse
 
@@ -35,3 +36,14 @@ def publish_staging(
     for entity in ENTITIES:
         staging.view(entity).createOrReplaceTempView(f"stg_{entity}")
     return table.rows_of(invalid)
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Make every layer that a warehouse or snapshot holds a view of the session."""
+    raw = {f"raw_{entity}": entity for entity in ENTITIES}
+    for name in ("dim_anime", *raw, *INTERMEDIATE, *MARTS):
+        if warehouse.table(name).exists():
+            rows = warehouse.read(name)
+            rows.createOrReplaceTempView(name)
+            if name in raw:
+                stage(raw[name], rows).createOrReplaceTempView(f"stg_{raw[name]}")

@@ -40,7 +40,8 @@ def test_a_day_in_the_warehouse(showshelf, inputs, warehouse, tmp_path, capsys):
     assert_same_rows(pq.read_table(answer), expected)
     assert "display_name" in warehouse.title_table("similar_titles").read().columns
 
-    capsys.readouterr()
+    assert showshelf("sql", "SELECT is_filler FROM stg_episodes", *stored) == 0
+    assert "true" in capsys.readouterr().out
     assert showshelf("page", max(expected["anime_id"].to_pylist()), *stored) == 0
     page = capsys.readouterr().out
     assert all(column in page for column in ("title_japanese", "score_text", "similar_id"))

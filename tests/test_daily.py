@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -67,12 +68,18 @@ def test_a_stopped_run_resumes_and_a_new_one_uploads_nothing(daily, warehouse):
     assert titles(again) == expected
 
 
-def test_a_strict_run_stops_at_the_first_bad_layer_every_time(daily, warehouse):
+def test_a_strict_run_stops_at_the_first_bad_layer_and_notices_repairs(daily, warehouse):
     for _ in range(2):
         with pytest.raises(DataQualityError, match="descriptions.content valid_json: 1"):
             daily("monday", strict=True).execute()
     assert not warehouse.table("raw_descriptions").exists()
 
+    stopped = daily("monday", strict=True)
+    repaired = replace(stopped, earlier_files=stopped.earlier_files.where("anime_id != 3"))
+    with pytest.raises(DataQualityError) as remaining:
+        repaired.execute()
+    assert "valid_json" not in str(remaining.value)
+
 
 def test_a_clean_new_catalogue_passes_a_strict_run_with_keys_per_title(spark, warehouse):
     poster = {"jpg": {"large_image_url": "poster.jpg"}}

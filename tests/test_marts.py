@@ -12,6 +12,7 @@ from showshelf.jobs.marts import build_and_check, build_table, derive_table
 from showshelf.jobs.snapshot import describe_snapshot, export_snapshot
 from showshelf.jobs.staging import publish_staging
 from showshelf.plans import marts
+from showshelf.queries.registry import QUERIES
 from tests.builders import staging
 from tests.comparison import assert_same_rows, plan_of, values
 
@@ -91,6 +92,12 @@ def test_failed_checks_are_stored_and_remove_no_row(spark, warehouse):
     assert build_and_check(warehouse, staged, "mart_episodes").count() == 1
 
 
+@pytest.mark.parametrize("name", ["checks_landed_files", "checks_raw_and_staging", "checks_marts"])
+def test_a_strict_check_query_raises(spark, sample_dir, name):
+    with pytest.raises(DataQualityError, match="checks failed"):
+        QUERIES[name](spark, sample_dir, strict=True)
+
+
 def test_a_snapshot_replaces_the_last_and_is_plain_parquet(spark, warehouse):
     older = staging(spark, descriptions=[aired(1, 1980)], characters=[{"anime_id": 1}])
     newer = staging(spark, descriptions=[aired(2, 2010)], episodes=[episode(3, 1, 7.5)] * 2)
