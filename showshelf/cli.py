@@ -42,6 +42,8 @@ _STREAMS = ("files", "responses", "health", "episodes", "statistics", "engagemen
 
 
 def _landed_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.archived:
+        return housekeeping.archived_files(Warehouse(spark, args.warehouse))
     if args.documents:
         return read_document_files(spark, args.documents)
     return Inputs(spark, args.inputs).read("landed_files")
@@ -49,7 +51,7 @@ def _landed_files(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _earlier_files(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """The files landed before this warehouse existed; a new catalogue has none."""
-    if args.documents or Inputs(spark, args.inputs).has("landed_files"):
+    if args.archived or args.documents or Inputs(spark, args.inputs).has("landed_files"):
         return _landed_files(spark, args)
     _log.info("%s has no landed_files; using only what the warehouse has landed", args.inputs)
     return None
@@ -68,13 +70,13 @@ def title_lists(spark: SparkSession, args: Namespace) -> None:
 
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Land new responses, reload the raw tables, rebuild the marts and check every layer."""
-    inputs = Inputs(spark, args.inputs)
+    inputs, warehouse = Inputs(spark, args.inputs), Warehouse(spark, args.warehouse)
     # Ages count from midnight, so that all of a day's attempts agree on what has expired.
     midnight = datetime.now(UTC).replace(hour=0, minute=0, second=0, microsecond=0)
     run = DailyRun(
-        Warehouse(spark, args.warehouse),
+        warehouse,
         read_title_csv(spark, args.title_csv) if args.title_csv else inputs.read("tracked_titles"),
-        inputs.read("api_responses"),
+        responses.chosen_responses(warehouse) if args.streamed else inputs.read("api_responses"),
         _earlier_files(spark, args),
         name=args.run,
         strict=args.strict,
@@ -203,7 +205,9 @@ _ARGUMENTS = {
     "--inputs": dict(required=True, help="folder of the input tables"),
     "--warehouse": dict(required=True, help="folder of everything that the jobs store"),
     "--documents": dict(help="folder of ENTITY/anime_ID.json files, instead of landed_files"),
-    "--title-csv": dict(help="CSV title list, instead of tracked_titles"),
+    "--archived": dict(action="store_true", help="read housekeep's archive, not landed_files"),
+    "--title-csv": dict(help="CSV title list or folder of them, instead of tracked_titles"),
+    "--streamed": dict(action="store_true", help="land what the responses stream has kept"),
     "--run": dict(help="name of the run; that of a stopped run resumes it"),
     "--layers": dict(nargs="+", choices=LAYERS, default=list(LAYERS), help="build only these"),
     "--strict": dict(action="store_true", help="stop on bad data instead of reporting it"),
@@ -222,12 +226,12 @@ _ARGUMENTS = {
     "table": dict(help="name of a table in the warehouse"),
 }
 
-_LANDED = ("--inputs", "--warehouse", "--documents")
+_LANDED = ("--inputs", "--warehouse", "--documents", "--archived")
 _CHECKED = ("--strict", "--keys-per-title")
 
 _COMMANDS = {
     title_lists: ("--inputs", "--warehouse"),
-    daily: (*_LANDED, "--title-csv", "--run", "--layers", "--max-age", *_CHECKED),
+    daily: (*_LANDED, "--title-csv", "--streamed", "--run", "--layers", "--max-age", *_CHECKED),
     refresh: (*_LANDED, "--strict"),
     evolve: (*_LANDED, "--strict"),
     housekeep: _LANDED,

@@ -28,12 +28,20 @@ def compact_landing_zone(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Carry landed files into table ``landed_archive``, in few large files, and return it.
 
     Only files that the archive lacks, or has in an older version, are written, so each path is
-    there exactly once. The source files are not touched.
+    there exactly once. Only the latter count as replacements, which keeps the archive cheap to
+    read. The source files are not touched.
     """
-    archive = warehouse.table("landed_archive")
+    archive, replaced = warehouse.table("landed_archive"), None
     if archive.exists():
-        files = files.join(archive.read(), ["path", "landed_at"], "left_anti").select(files.columns)
+        held = archive.read().select("path", "landed_at")
+        files = files.join(held, ["path", "landed_at"], "left_anti").select(files.columns)
+        replaced = files.select("path").join(held, "path", "left_semi")
     arranged = with_landed_month(files).hint("rebalance", *_ARCHIVE_PARTITIONS)
-    commit = archive.upsert(arranged, ["path"], partition_by=_ARCHIVE_PARTITIONS)
+    commit = archive.upsert(arranged, ["path"], replaced, partition_by=_ARCHIVE_PARTITIONS)
     _log.info("%d files added to the archive", commit["rows"])
     return archive.read()
+
+
+def archived_files(warehouse: Warehouse) -> DataFrame:
+    """The archive as landed files. A job that reads one entity opens only that entity's folder."""
+    return warehouse.read("landed_archive").drop("landed_month")

@@ -61,7 +61,7 @@ class Table:
     ) -> Commit:
         """Put ``rows`` in place of all stored rows with the same ``key``, writing only them.
 
-        ``cleared`` lists all replaced keys, and is needed only if some get no new row.
+        ``cleared`` lists the keys whose stored rows go, by default those of ``rows``.
         """
         parts = self._parts_with_room()
         if _key_of(parts) not in ([], list(key)):

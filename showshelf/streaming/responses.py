@@ -49,6 +49,11 @@ def keep_usable_responses(
     return start(warehouse, "chosen_responses", responses.where(SUCCEEDED), store, every)
 
 
+def chosen_responses(warehouse: Warehouse) -> DataFrame:
+    """What ``keep_usable_responses`` has kept, as a response log that the daily job can land."""
+    return warehouse.read("chosen_responses").selectExpr("*", "200 AS http_status")
+
+
 def monitor_fetches(
     warehouse: Warehouse, responses: DataFrame, every: str | None = None
 ) -> StreamingQuery:

@@ -9,8 +9,8 @@ from showshelf import cli
 from showshelf.queries.registry import QUERIES
 from showshelf.queries.statements import statement
 from tests.awkward import awkward_tables
-from tests.builders import write_inputs
-from tests.comparison import assert_same_rows, run_sql
+from tests.builders import landed_file, response, write_inputs
+from tests.comparison import assert_same_rows, run_sql, values
 
 
 @pytest.fixture
@@ -49,6 +49,24 @@ def test_a_day_in_the_warehouse(showshelf, inputs, warehouse, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == 2
 
 
+def test_the_daily_job_can_live_on_what_other_commands_stored(showshelf, warehouse, tmp_path):
+    listing = response(1, "", 0, {"data": [{"id": 1}, {"id": 2}]}, crawl_id=7)
+    tables = {
+        "listing_pages": [listing],
+        "landed_files": [landed_file("statistics", 1, {"total": 10})],
+        "api_responses": [response(2, "statistics", 2, {"data": {"total": 20}})],
+    }
+    options = ("--inputs", write_inputs(tmp_path / "inputs", tables), "--warehouse", warehouse.root)
+    for command in ("title-lists", "daily --layers title_list", "housekeep", "stream responses"):
+        assert showshelf(*command.split(), *options) == 0
+
+    lists = warehouse.commits("title_lists").latest().folder
+    options = ("--inputs", tmp_path / "none", "--warehouse", warehouse.root, "--title-csv", lists)
+    layers = ("--layers", "title_list", "landing", "raw")
+    assert showshelf("daily", *options, "--archived", "--streamed", *layers) == 0
+    assert values(warehouse.read("raw_statistics"), "anime_id", "total") == [(1, 10), (2, 20)]
+
+
 def test_a_stream_runs_until_it_has_caught_up(showshelf, inputs, warehouse):
     assert showshelf("stream", "health", "--inputs", inputs, "--warehouse", warehouse.root) == 0
     expected = run_sql(inputs, statement("stream_fetch_health"))
