@@ -42,7 +42,7 @@ def top_overlaps(
     methods and never change it: an owner with more than ``max_listed_hubs`` hubs is too large to
     list in one row and is paired directly.
     """
-    members = members.select("owner", "item").distinct()
+    members = members.selectExpr("bigint(owner) AS owner", "bigint(item) AS item").distinct()
     reach = members.groupBy("item").agg(F.expr("count(*) AS reach"))
     reaching = attach(members, reach, ["item"])
     owners = reaching.groupBy("owner").agg(
@@ -117,9 +117,10 @@ def _best_in_tile(wanted: pa.Table, offered: pa.Table, k: int) -> pa.Table:
         counts = np.bincount(sharing, minlength=offered.num_rows)
         picks[row] = np.argsort(-counts, kind="stable")[:k]
         shared[row] = counts[picks[row]]
+    tails = wanted["tail"].cast(pa.list_(pa.int64()))
     return pa.table(
         {
-            "tail": wanted["tail"].take(np.repeat(np.arange(wanted.num_rows), k)),
+            "tail": tails.take(np.repeat(np.arange(wanted.num_rows), k)),
             "other": offered["owner"].take(picks.ravel()),
             "other_size": offered["size"].take(picks.ravel()),
             "shared": shared.ravel(),

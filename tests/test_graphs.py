@@ -67,3 +67,9 @@ def test_top_overlaps_equal_brute_force(spark, thresholds):
 
     found = top_overlaps(small_frame(spark, members, "owner bigint, item bigint"), 3, **thresholds)
     assert values(found, "owner", "position", "other", "shared") == expected
+
+
+def test_top_overlaps_of_narrow_ids_that_are_never_null(spark):
+    members = spark.range(100).selectExpr("int(id) AS owner", "7 AS item")
+    partners = values(top_overlaps(members, 1), "owner", "other")
+    assert partners == [(0, 1), *((owner, 0) for owner in range(1, 100))]
