@@ -8,6 +8,7 @@ neighbours to all it is connected to within a task's edges, so the last steps co
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from showshelf.operators.joins import attach
 from showshelf.runtime import materialize
 
+# A task contracts only what it sees, so partitions with fewer edges than this are combined.
+_EDGES_PER_TASK = 50_000
+
 
 def connected_components(edges: DataFrame, edges_at_once: int = 2_000_000) -> DataFrame:
     """``node`` and ``component`` for every node that an edge ``(a, b)`` links to another.
@@ -31,10 +35,11 @@ def connected_components(edges: DataFrame, edges_at_once: int = 2_000_000) -> Da
 
     steps: list[DataFrame] = []
     edges = _simple(edges)
-    while not edges.isEmpty():
+    while remaining := edges.count():
         priorities = (f"xxhash64({end}, {len(steps)}) AS {end}_priority" for end in "ab")
         leaders = materialize(
-            edges.selectExpr("a", "b", *priorities)
+            edges.coalesce(math.ceil(remaining / _EDGES_PER_TASK))
+            .selectExpr("a", "b", *priorities)
             .mapInArrow(merge_locally, "node bigint, leader bigint, priority bigint")
             .groupBy("node")
             .agg(F.expr("min_by(leader, priority) AS component"))

@@ -46,6 +46,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as compressed Parquet, for wide rows of which readers need parts."""
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a block; lost parts are computed again."""

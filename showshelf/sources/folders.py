@@ -23,6 +23,10 @@ class Folder:
         entries = self._files.globStatus(self._child(pattern)) or []
         return (entry.getPath().getName() for entry in reversed(entries))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str | None:
         """The text of a small file, or ``None`` if there is none."""
         file = self._child(name)
