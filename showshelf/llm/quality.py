@@ -2,7 +2,7 @@
 
 One dictionary is built from good texts and one from bad ones. A text shrinks more under the
 dictionary of its own kind. The difference of the two compressed sizes, per byte of text, is turned
-into a probability by Platt scaling, fitted on texts that the dictionaries have not seen.
+into a probability by isotonic regression, fitted on texts that the dictionaries have not seen.
 """
 
 from __future__ import annotations
@@ -25,14 +25,19 @@ BAD, GOOD = 0, 1
 _LEVEL = 3
 _CALIBRATION_FOLDS = 4
 
+# Every text counts as if so many bytes of typical text were added, so that a few words, which say
+# nothing either way, score like the corpus at large.
+_TYPICAL_BYTES = 64
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The bad and the good dictionary, and the line from size difference to log odds."""
+    """The bad and the good dictionary, the typical saving per byte, and the calibration's knots."""
 
-    dictionaries: tuple[bytes, bytes]
-    slope: float
-    intercept: float
+    dictionaries: tuple[bytes, ...]
+    typical: float
+    savings: Sequence[float]
+    probabilities: Sequence[float]
 
 
 def fit_quality(
@@ -57,10 +62,13 @@ def fit_quality(
         for label in (BAD, GOOD)
     ]
     if not all(texts):
-        return QualityModel((b"", b""), 0.0, float(np.log(good_share / (1 - good_share))))
-    dictionaries = tuple(_dictionary(of_class, dictionary_bytes) for of_class in texts)
-    differences = _held_out_differences(texts, dictionary_bytes)
-    return QualityModel(dictionaries, *_platt_line(differences, good_share))
+        return QualityModel((b"", b""), 0.0, [0.0], [good_share])
+
+    saved, sizes, good = _held_out_savings(texts, dictionary_bytes)
+    weights = np.where(good, good_share / good.mean(), (1 - good_share) / (1 - good.mean()))
+    typical = float(weights @ saved / (weights @ sizes))
+    knots = _isotonic_knots(_per_byte(saved, sizes, typical), good, weights)
+    return QualityModel(_dictionaries(texts, dictionary_bytes), typical, *knots)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
@@ -71,12 +79,12 @@ def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") ->
 
     @F.arrow_udf("double")
     def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        measure = _size_difference(model.dictionaries)
+        measure = _saving_under(model.dictionaries)
 
         def score(texts: pa.Array) -> np.ndarray:
-            encoded = texts.fill_null("").cast(pa.binary()).to_pylist()
-            scores = _sigmoid(model.slope * measure(encoded) + model.intercept)
-            return np.where([bool(text) for text in encoded], scores, 0.0)
+            saved, sizes = measure(texts.fill_null("").cast(pa.binary()).to_pylist())
+            savings = _per_byte(saved, sizes, model.typical)
+            return np.where(sizes, np.interp(savings, model.savings, model.probabilities), 0.0)
 
         for texts in batches:
             yield pa.array(np.concatenate([score(texts[part]) for part in portions(texts)]))
@@ -85,16 +93,24 @@ def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") ->
     return docs.withColumn(name, probability.asNondeterministic()("text"))
 
 
-def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
-    """The most useful segments of the texts, or the texts themselves if they are few or short."""
-    joined = b"".join(texts)
-    if len(texts) < 10 or len(joined) < 4096:
-        return joined[-size:]
-    return zstandard.train_dictionary(size, list(texts), k=256, d=8, level=_LEVEL).as_bytes()
+def _dictionaries(texts: Sequence[list[bytes]], size: int) -> tuple[bytes, ...]:
+    """A dictionary per class, all of one size, as a larger one would win on any text.
+
+    Texts that are too few to pick segments from serve as they are.
+    """
+    joined = [b"".join(of_class) for of_class in texts]
+    least = min(map(len, joined))
+    if min(map(len, texts)) < 10 or least < 8192:
+        return tuple(content[: min(size, least)] for content in joined)
+    size = min(size, least // 2)
+    return tuple(
+        zstandard.train_dictionary(size, of_class, k=256, d=8, level=_LEVEL).as_bytes()
+        for of_class in texts
+    )
 
 
-def _size_difference(dictionaries: Sequence[bytes]) -> Callable[[Sequence[bytes]], np.ndarray]:
-    """A function for the bytes that the good dictionary saves over the bad one, per byte."""
+def _saving_under(dictionaries: Sequence[bytes]) -> Callable[[Sequence[bytes]], np.ndarray]:
+    """A function for the bytes that the good dictionary saves over the bad one, and texts' sizes."""
     bad, good = (
         zstandard.ZstdCompressor(
             _LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False
@@ -102,36 +118,44 @@ def _size_difference(dictionaries: Sequence[bytes]) -> Callable[[Sequence[bytes]
         for content in dictionaries
     )
     return lambda texts: np.array(
-        [(len(bad(text)) - len(good(text))) / max(len(text), 1) for text in texts]
+        [[len(bad(text)) - len(good(text)) for text in texts], list(map(len, texts))], float
     )
 
 
-def _held_out_differences(texts: Sequence[list[bytes]], size: int) -> list[np.ndarray]:
-    """For each class, the differences of its texts under dictionaries built without them."""
-    folds = []
+def _per_byte(saved: np.ndarray, sizes: np.ndarray, typical: float) -> np.ndarray:
+    return (saved + typical * _TYPICAL_BYTES) / (sizes + _TYPICAL_BYTES)
+
+
+def _held_out_savings(texts: Sequence[list[bytes]], size: int) -> np.ndarray:
+    """Each text's saving under dictionaries that were built without it, its size and its label."""
+    measured = []
     for fold in range(_CALIBRATION_FOLDS):
         others = [
             [text for at, text in enumerate(of_class) if at % _CALIBRATION_FOLDS != fold]
             for of_class in texts
         ]
-        measure = _size_difference([_dictionary(of_class, size) for of_class in others])
-        folds.append([measure(of_class[fold::_CALIBRATION_FOLDS]) for of_class in texts])
-    return [np.concatenate(of_class) for of_class in zip(*folds)]
-
-
-def _platt_line(differences: Sequence[np.ndarray], good_share: float) -> tuple[float, float]:
-    """Slope and intercept of a logistic fit; Platt's soft targets keep them finite."""
-    bad, good = sizes = [len(of_class) for of_class in differences]
-    inputs = np.column_stack([np.concatenate(differences), np.ones(bad + good)])
-    targets = np.repeat([1 / (bad + 2), (good + 1) / (good + 2)], sizes)
-    weights = np.repeat([(1 - good_share) / bad, good_share / good], sizes)
-    line = np.zeros(2)
-    for _ in range(50):
-        fitted = _sigmoid(inputs @ line)
-        curvature = inputs.T * (weights * fitted * (1 - fitted)) @ inputs + 1e-9 * np.eye(2)
-        line += np.linalg.solve(curvature, inputs.T @ (weights * (targets - fitted)))
-    return float(line[0]), float(line[1])
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+        measure = _saving_under(_dictionaries(others, size))
+        for label, of_class in enumerate(texts):
+            saved, sizes = measure(of_class[fold::_CALIBRATION_FOLDS])
+            measured.append([saved, sizes, np.full(len(sizes), label)])
+    return np.hstack(measured)
+
+
+def _isotonic_knots(
+    savings: np.ndarray, good: np.ndarray, weights: np.ndarray
+) -> tuple[list[float], list[float]]:
+    """The centres of the blocks that pooling adjacent violators leaves, and their shares of good.
+
+    The shares are kept off 0 and 1, which the curve reaches only at the largest possible savings,
+    so that scores keep the order of the savings.
+    """
+    blocks: list[np.ndarray] = []
+    for at in np.lexsort((-good, savings)):
+        block = weights[at] * np.array([1, savings[at], good[at]])
+        while blocks and blocks[-1][2] / blocks[-1][0] > block[2] / block[0]:
+            block += blocks.pop()
+        blocks.append(block)
+    totals, centres, shares = np.array(blocks).T
+    doubt = 1 / (len(savings) + 1)
+    shares = (1 - doubt) * shares / totals + doubt * np.cumsum(totals) / (totals.sum() + 1)
+    return [-1.0, *centres / totals, 1.0], [0.0, *shares, 1.0]
