@@ -9,7 +9,10 @@ from showshelf.llm import curation
 from showshelf.llm.corpus import in_fold, read_documents, read_table
 from showshelf.llm.language_id import fit_languages, identify_languages
 from showshelf.llm.language_model import score_documents
+from showshelf.llm.near_duplicates import near_duplicate_groups
+from showshelf.llm.nearest import build_index, search_index
 from showshelf.llm.packing import pack_pieces
+from showshelf.llm.personal_data.detection import find_personal_data, fit_field, weak_examples
 from showshelf.llm.quality import fit_quality, score_quality
 from showshelf.llm.sharding import assign_shards, read_shards, write_shards
 from showshelf.runtime import scratch_folder
@@ -49,6 +52,11 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of copies whose five-word shingles overlap by 85% or more."""
+    return near_duplicate_groups(read_documents(spark, data_dir), threshold=0.85)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     pieces = curation.pieces_of(read_documents(spark, data_dir))
@@ -56,6 +64,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(digests, curation.SEQUENCE_TOKENS)
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings to each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search_index(build_index(vectors), vectors.where("vec_id % 100 = 0"))
+
+
 def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance in a mix of half the tokens that evens out its three dimensions."""
     drawn = curation.with_mixture(read_documents(spark, data_dir))
@@ -69,6 +83,22 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", in_fold(1, 3).alias("held_out"), "lang_pred", "score")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data, with counts and a digest of what the patterns found."""
+    field = fit_field(weak_examples(read_table(spark, data_dir, "documents")))
+    found = find_personal_data(read_documents(spark, data_dir), field)
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    return found.withColumn("matches", F.expr("filter(spans, s -> s.by_pattern)")).selectExpr(
+        "doc_id",
+        *(
+            f"bigint(size(filter(matches, s -> s.kind = '{kind}'))) AS n_{kind}"
+            for kind in ("email", "ip", "card", "phone")
+        ),
+        f"sha2({listed('matches')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being good, as learned from four fifths of the labels."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(0, 5))
