@@ -121,7 +121,8 @@ def _features(runs: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the runs' features of one size, and the run that each belongs to."""
     if size == _WHOLE_WORD:
         return arrays.hash_strings(runs), np.arange(len(runs))
-    data, byte_bounds = arrays.raw_bytes(pc.binary_join_element_wise(" ", runs, " ", ""))
+    edge = " " if size > 1 else ""
+    data, byte_bounds = arrays.raw_bytes(pc.binary_join_element_wise(edge, runs, edge, ""))
     characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
     bounds = np.searchsorted(characters, byte_bounds)
     grams = np.maximum(np.diff(bounds) - size + 1, 0)
