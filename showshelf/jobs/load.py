@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -17,39 +17,63 @@ from showshelf.sources.warehouse import Warehouse
 _log = logging.getLogger(__name__)
 
 
+def parsed_once(
+    files: DataFrame, entity: str, data_type: str | None = None
+) -> AbstractContextManager[DataFrame]:
+    """An entity's parsed files, kept on the executors for all readers within a block."""
+    return cached(without_sound_text(parse_files(files, entity, data_type)))
+
+
+def screen(warehouse: Warehouse, entity: str, parsed: DataFrame, strict: bool) -> DataFrame:
+    """Store the malformed files as table ``quarantine/ENTITY`` and return the sound ones.
+
+    With ``strict``, any malformed file is an error.
+    """
+    quarantine = warehouse.table(f"quarantine/{entity}").replace(
+        malformed_files(parsed),
+        measures={"first_path": "min(path)", "mistyped": "count_if(fault = 'type')"},
+    )
+    if count := quarantine["rows"]:
+        message = (
+            f"{count} malformed {entity} files, such as {quarantine['first_path']};"
+            f" {quarantine['mistyped']} are valid JSON with a value of the wrong type"
+        )
+        if strict:
+            raise DataQualityError(message)
+        _log.warning("quarantined %s", message)
+    return parsed.where("document IS NOT NULL")
+
+
 @contextmanager
 def screened(
     warehouse: Warehouse,
     entity: str,
     files: DataFrame,
     strict: bool = False,
-    fields: Mapping[str, str] | None = None,
+    data_type: str | None = None,
 ) -> Iterator[DataFrame]:
-    """Parse an entity's files once, store the malformed ones, and yield the sound ones.
-
-    Malformed files replace table ``quarantine/ENTITY``. With ``strict``, any of them is an error.
-    """
-    with cached(without_sound_text(parse_files(files, entity, fields))) as parsed:
-        quarantine = warehouse.table(f"quarantine/{entity}").replace(
-            malformed_files(parsed), measures={"first_path": "min(path)"}
-        )
-        if count := quarantine["rows"]:
-            message = f"{count} malformed {entity} files, such as {quarantine['first_path']}"
-            if strict:
-                raise DataQualityError(message)
-            _log.warning("quarantined %s", message)
-        yield parsed.where("document IS NOT NULL")
+    """Parse an entity's files once, ``screen`` them, and yield the sound ones."""
+    with parsed_once(files, entity, data_type) as parsed:
+        yield screen(warehouse, entity, parsed, strict)
 
 
-def load_entity(
+def load_parsed(
     warehouse: Warehouse,
     entity: str,
-    files: DataFrame,
+    parsed: DataFrame,
     strict: bool = False,
     run: str | None = None,
 ) -> Commit:
     """Replace table ``raw_ENTITY`` with the content of all sound files; a failure keeps the old."""
-    with screened(warehouse, entity, files, strict) as sound:
-        commit = warehouse.table(f"raw_{entity}").replace(raw_rows(sound, entity), tag=run)
+    rows = raw_rows(screen(warehouse, entity, parsed, strict), entity)
+    commit = warehouse.table(f"raw_{entity}").replace(rows, tag=run)
     _log.info("raw_%s: %d rows loaded", entity, commit["rows"])
     return commit
+
+
+def load_entity(
+    warehouse: Warehouse, entity: str, files: DataFrame, strict: bool = False
+) -> Commit:
+    """``load_parsed`` for files that have not been parsed yet."""
+    with parsed_once(files, entity) as parsed:
+        return load_parsed(warehouse, entity, parsed, strict)

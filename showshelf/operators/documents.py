@@ -24,18 +24,23 @@ def with_document(
     field a value of another type yields null, never a half-filled struct. A field declared as
     ``variant`` is SQL null only if its key is absent, which tells that apart from a JSON null.
 
-    ``from_json`` alone ignores whatever follows the first value, so the text is parsed inside an
-    envelope whose end must be reached. Passing the result through a generator keeps the optimizer
-    from copying the parse into every filter on it.
+    ``from_json`` alone ignores whatever follows the first value, so the text is parsed as the only
+    entry of a list in an object that must have exactly two given keys. Those are made from the
+    text's hash, so the text cannot close the list and forge them. Passing the result through a
+    generator keeps the optimizer from copying the parse into every filter on it.
     """
+    opening, closing = (F.concat(F.lit(sign), F.hex(F.xxhash64(text))) for sign in "<>")
+    parts = (F.lit('{"lists":{"'), opening, F.lit('":['), text, F.lit('],"'), closing)
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<{data_type}>, closed boolean, rejected string",
+        F.concat(*parts, F.lit('":[]}}')),
+        f"lists map<string, array<{data_type}>>, rejected string",
         _STRICT_JSON,
     )
-    sound = "_envelope.rejected IS NULL AND _envelope.closed AND size(_envelope.items) = 1"
+    lists = F.col("_envelope.lists")
+    items = F.get(F.map_values(lists), 0)
+    intact = F.col("_envelope.rejected").isNull() & (F.map_keys(lists) == F.array(opening, closing))
     return (
         rows.withColumn("_envelope", F.explode(F.array(envelope)))
-        .withColumn(name, F.expr(f"CASE WHEN {sound} THEN get(_envelope.items, 0) END"))
+        .withColumn(name, F.when(intact & (F.size(items) == 1), F.get(items, 0)))
         .drop("_envelope")
     )

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showshelf.functions.times import SECONDS_PER_DAY, utc_date
@@ -27,20 +25,18 @@ _JSON_TYPES = {
 }
 
 
-def document_type(entity: str, fields: Mapping[str, str] | None = None) -> str:
-    """The type of an entity's document with the given raw columns, by default the declared ones."""
-    body = ddl(fields or ENTITY_FIELDS[entity])
+def document_type(entity: str) -> str:
+    """The type of an entity's document. Its id is only checked, never loaded, so any value fits."""
+    body = ddl(ENTITY_FIELDS[entity])
     if entity in LIST_ENTITIES:
         body = f"{entity} array<struct<{body}>>"
-    return f"struct<anime_id bigint, {body}>"
+    return f"struct<anime_id string, {body}>"
 
 
-def parse_files(
-    files: DataFrame, entity: str, fields: Mapping[str, str] | None = None
-) -> DataFrame:
+def parse_files(files: DataFrame, entity: str, data_type: str | None = None) -> DataFrame:
     """The entity's files with their parsed ``document``, which is null for a malformed file."""
     own = files.where(f"entity = '{entity}'")
-    return with_document(own, "content", document_type(entity, fields))
+    return with_document(own, "content", data_type or document_type(entity))
 
 
 def parse_mixed_files(files: DataFrame) -> DataFrame:
@@ -61,17 +57,23 @@ def of_entity(mixed: DataFrame, entity: str) -> DataFrame:
     return own.drop("is_sound", *ENTITIES)
 
 
-def raw_rows(parsed: DataFrame, entity: str, carry: Sequence[str] = ()) -> DataFrame:
+def raw_rows(parsed: DataFrame, entity: str) -> DataFrame:
     """The raw table's rows: one per sound file, or one per entry of its list."""
     fields = f"inline(document.{entity})" if entity in LIST_ENTITIES else "document.*"
     sound = parsed.where("document IS NOT NULL")
-    rows = sound.selectExpr("anime_id AS _filed_under", fields, *carry).drop("anime_id")
+    rows = sound.selectExpr("anime_id AS _filed_under", fields).drop("anime_id")
     return rows.withColumnRenamed("_filed_under", "anime_id")
 
 
+def with_fault(malformed: DataFrame) -> DataFrame:
+    """Add why each file gave no document: bad ``syntax``, or a value of the wrong ``type``."""
+    reread = with_document(malformed, "content", ANY_OBJECT, "fault")
+    return reread.withColumn("fault", F.expr("nvl2(fault, 'type', 'syntax')"))
+
+
 def malformed_files(parsed: DataFrame) -> DataFrame:
     """The files that gave no document, whole, so that they can be inspected and repaired."""
-    return parsed.where("document IS NULL").drop("document")
+    return with_fault(parsed.where("document IS NULL").drop("document"))
 
 
 def without_sound_text(parsed: DataFrame) -> DataFrame:
@@ -99,6 +101,13 @@ def refetch_backlog(
     )
 
 
+def json_type(value: Column | str) -> Column:
+    """The JSON type of a ``variant``, with ``integer`` for numbers that a ``bigint`` holds."""
+    names = {**_JSON_TYPES, "BIGI": "integer"}
+    lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    return lookup[F.schema_of_variant(value).substr(1, 4)]
+
+
 def _sightings(members: Column, prefix: Column) -> Column:
     """Each member of a JSON object as text: four letters for its type, then its prefixed key."""
 
@@ -115,7 +124,7 @@ def _sightings_in_list(member: Column) -> Column:
     return F.flatten(F.transform(objects, lambda members: _sightings(members, prefix)))
 
 
-def field_profile(files: DataFrame, whole_numbers_as: str = "number") -> DataFrame:
+def field_profile(files: DataFrame) -> DataFrame:
     """Per entity, field and JSON type: how many values and files the sound documents hold.
 
     Fields are top-level keys and, as ``LIST.KEY``, the keys of objects in top-level lists. Each
@@ -124,8 +133,7 @@ def field_profile(files: DataFrame, whole_numbers_as: str = "number") -> DataFra
     """
     at_top = _sightings(F.col("document"), F.lit(""))
     in_lists = F.flatten(F.transform(F.map_entries("document"), _sightings_in_list))
-    json_types = {**_JSON_TYPES, "BIGI": whole_numbers_as}
-    lookup = ", ".join(f"'{letters}', '{name}'" for letters, name in json_types.items())
+    lookup = ", ".join(f"'{letters}', '{name}'" for letters, name in _JSON_TYPES.items())
     return (
         with_document(files, "content", "map<string, variant>")
         .where("document IS NOT NULL")

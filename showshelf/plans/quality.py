@@ -110,3 +110,9 @@ def check_raw_and_staged(staging: Staging, entity: str, keys_per_title: bool = F
 def check_documents(files: DataFrame) -> DataFrame:
     """Check the landed files of all entities in one scan; the report's tables are the entities."""
     return evaluate(parse_mixed_files(files), DOCUMENT_CHECKS)
+
+
+def check_parsed(parsed: DataFrame, entity: str) -> DataFrame:
+    """One entity's share of ``check_documents``, from files that ``parse_files`` has read."""
+    named = parsed.selectExpr("entity", "document IS NOT NULL AS is_sound", f"document AS {entity}")
+    return evaluate(named, {entity: DOCUMENT_CHECKS[entity]})
