@@ -4,31 +4,33 @@ from __future__ import annotations
 
 import logging
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Set
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showshelf.jobs.checks import DataQualityError
 from showshelf.jobs.load import screened
-from showshelf.plans.landed import document_type, field_profile, raw_rows
+from showshelf.operators.joins import stack
+from showshelf.plans.landed import json_type
 from showshelf.runtime import for_each, small_frame
 from showshelf.schemas import ENTITIES, ENTITY_FIELDS, LIST_ENTITIES, quoted
 from showshelf.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
-# More fields than this mean that keys carry data, which no table should turn into columns.
-MAX_FIELD_TYPES = 2000
+# Holds, as JSON text by field, the new fields beyond those that get a column of their own.
+SURPLUS = "other_fields"
+
+# Marks the fields that stand beside a document's list rather than in its entries.
+_BESIDE_LIST = "$."
 
 # Column types from narrow to wide, with the JSON types they hold. A string column holds anything.
 _HOLDS = {"boolean": {"boolean"}, "bigint": {"integer"}, "double": {"integer", "number"}}
 
 _REPORT = (
     "table_name string, column_name string, source_field string, data_type string, "
-    "change_type string, filled_rows bigint, row_count bigint"
+    "change_type string, filled_rows bigint, unreadable_rows bigint, row_count bigint"
 )
 
 
@@ -46,20 +48,25 @@ def evolve_columns(
 ) -> list[EvolvedColumn]:
     """The declared columns, widened if values do not fit, then one for each new field.
 
-    ``seen`` gives each field's JSON types. Declared columns never vanish or narrow, so readers
-    keep working. New names are made plain and distinct regardless of case.
+    ``seen`` gives each field's JSON types. Declared columns never vanish or narrow, and staging
+    reads what no longer fits them as null. New names are made plain and distinct regardless of
+    case.
     """
     columns = []
     for field, data_type in declared.items():
         fitting = _fitting_type(seen.get(field, set()), data_type)
         change = "declared" if fitting == data_type else "widened"
         columns.append(EvolvedColumn(field, field, fitting, change))
-    for field in sorted(seen.keys() - declared.keys() - {"anime_id"}):
-        name = _free_name(field, ["anime_id", *(column.name for column in columns)])
+    for field in sorted(seen.keys() - declared.keys(), key=_entries_first):
+        name = _free_name(field, ["anime_id", SURPLUS, *(column.name for column in columns)])
         columns.append(EvolvedColumn(name, field, _fitting_type(seen[field]), "added"))
     return columns
 
 
+def _entries_first(field: str) -> tuple[bool, str]:
+    return field.startswith(_BESIDE_LIST), field
+
+
 def _fitting_type(json_types: Set[str], at_least: str | None = None) -> str:
     needed = (json_types - {"null"}) | _HOLDS.get(at_least, set())
     if at_least == "string" or not needed:
@@ -74,44 +81,108 @@ def _free_name(field: str, taken: Iterable[str]) -> str:
     return name
 
 
-def _seen_fields(files: DataFrame) -> dict[str, dict[str, set[str]]]:
-    """Per entity, the JSON types of each field that would become a column."""
-    profile = field_profile(files, whole_numbers_as="integer").limit(MAX_FIELD_TYPES + 1).collect()
-    if len(profile) > MAX_FIELD_TYPES:
-        raise DataQualityError(f"the documents hold over {MAX_FIELD_TYPES} different fields")
-    seen: dict[str, dict[str, set[str]]] = defaultdict(lambda: defaultdict(set))
-    for row in profile:
-        prefix = f"{row.entity}." if row.entity in LIST_ENTITIES else ""
-        if row.field.startswith(prefix):
-            seen[row.entity][row.field.removeprefix(prefix)].add(row.json_type)
-    return seen
-
+def _field_maps(sound: DataFrame, entity: str) -> DataFrame:
+    """``anime_id`` and a map of all other ``fields`` for each row of the raw table.
 
-def load_evolving(warehouse: Warehouse, files: DataFrame, strict: bool = False) -> DataFrame:
-    """Replace the four raw tables, with every field of every document as a column.
-
-    Returns table ``raw_columns``: each column's type, how it differs from the declared schema and
-    how many rows fill it. A field of mixed or nested types is kept as its JSON text.
+    The row of a list's entry also gets the fields that stand beside the list.
+    """
+    if entity not in LIST_ENTITIES:
+        rows = sound.selectExpr("anime_id", "document AS fields")
+    else:
+        beside = f"map_filter(document, (key, _) -> key NOT IN ('anime_id', '{entity}'))"
+        unshadowed = "map_filter(beside, (key, _) -> NOT map_contains_key(entry, key))"
+        rows = sound.selectExpr(
+            "anime_id",
+            f"transform_keys({beside}, (key, _) -> '{_BESIDE_LIST}' || key) AS beside",
+            f"try_cast(document['{entity}'] AS array<map<string, variant>>) AS entries",
+        ).selectExpr("anime_id", "beside", "explode(entries) AS entry")
+        rows = rows.selectExpr("anime_id", f"map_concat(entry, {unshadowed}) AS fields")
+    return rows.withColumn("fields", F.map_filter("fields", lambda key, _: key != "anime_id"))
+
+
+def _seen_fields(rows: DataFrame, declared: Iterable[str], count: int) -> dict[str, set[str]]:
+    """The JSON types of the declared fields, and of the ``count`` commonest other ones."""
+    fields = (
+        rows.select(F.explode("fields").alias("field", "value"))
+        .groupBy("field")
+        .agg(F.collect_set(json_type("value")).alias("types"), F.count("*").alias("rows"))
+        .withColumn("is_new", ~F.col("field").isin(*declared))
+    )
+    first = fields.orderBy("is_new", F.desc("rows"), "field").take(len([*declared]) + count)
+    old = sum(not row.is_new for row in first)
+    return {row.field: set(row.types) for row in first[: old + count]}
+
+
+def _surplus(columns: Iterable[EvolvedColumn]) -> Column:
+    taken = [column.field for column in columns]
+    others = F.map_filter("fields", lambda key, _: ~key.isin(taken))
+    return F.transform_values(others, lambda _, value: F.to_json(value)).alias(SURPLUS)
+
+
+def load_evolving(
+    warehouse: Warehouse, files: DataFrame, strict: bool = False, new_columns: int = 200
+) -> DataFrame:
+    """Replace the four raw tables with every field of every document.
+
+    The commonest ``new_columns`` new fields of an entity become columns. Where keys carry data
+    there are more, and those go into the map ``other_fields``. A field of mixed or nested types is
+    kept as its JSON text.
+
+    Returns table ``raw_columns``: each column's type, how it differs from the declared schema, how
+    many rows fill it, and how many of those the declared type cannot read. Table
+    ``unreadable_values`` lists the latter.
     """
-    seen = _seen_fields(files)
 
     def reload(entity: str) -> list[tuple]:
-        columns = evolve_columns(ENTITY_FIELDS[entity], seen[entity])
-        fields = {column.field: column.data_type for column in columns}
-        renamed = document_type(entity, {column.name: column.data_type for column in columns})
-        filled = ", ".join(f"count({quoted(column.name)})" for column in columns)
-        with screened(warehouse, entity, files, strict, fields=fields) as sound:
-            rows = raw_rows(sound.withColumn("document", F.col("document").cast(renamed)), entity)
-            table = warehouse.table(f"raw_{entity}")
-            commit = table.replace(rows, measures={"filled": f"array({filled})"})
+        declared = ENTITY_FIELDS[entity]
+        with screened(warehouse, entity, files, strict, "map<string, variant>") as sound:
+            rows = _field_maps(sound, entity)
+            seen = _seen_fields(rows, declared, new_columns + 1)
+            if overflows := len(seen.keys() - declared.keys()) > new_columns:
+                seen.popitem()
+            columns = evolve_columns(declared, seen)
+            values = [
+                F.col("fields")[field].cast(data_type).alias(name)
+                for name, field, data_type, _ in columns
+            ]
+            counts = ", ".join(
+                f"array(count({quoted(name)}), count_if({_is_unreadable(name, declared)}))"
+                for name, *_ in columns
+            )
+            commit = warehouse.table(f"raw_{entity}").replace(
+                rows.select("anime_id", *values, *[_surplus(columns)] * overflows),
+                measures={"counts": f"array({counts})"},
+            )
         drift = [f"{each.name} {each.change}" for each in columns if each.change != "declared"]
         _log.info("raw_%s: %d rows loaded; drift: %s", entity, commit["rows"], drift or "none")
         return [
-            (f"raw_{entity}", *column, count, commit["rows"])
-            for column, count in zip(columns, commit["filled"])
+            (f"raw_{entity}", *column, *counts, commit["rows"])
+            for column, counts in zip(columns, commit["counts"])
         ]
 
     reports = for_each(warehouse.spark, ENTITIES, reload).values()
+    unreadable = (_unreadable_values(warehouse, entity) for entity in ENTITIES)
+    warehouse.table("unreadable_values").replace(stack(unreadable))
     report = small_frame(warehouse.spark, [row for rows in reports for row in rows], _REPORT)
     table = warehouse.table("raw_columns")
     return table.rows_of(table.replace(report.coalesce(1)))
+
+
+def _is_unreadable(name: str, declared: Mapping[str, str]) -> str:
+    """SQL for whether a column holds a value that its declared type cannot."""
+    if name not in declared:
+        return "false"
+    return f"{name} IS NOT NULL AND try_cast({name} AS {declared[name]}) IS NULL"
+
+
+def _unreadable_values(warehouse: Warehouse, entity: str) -> DataFrame:
+    declared = ENTITY_FIELDS[entity]
+    cells = ", ".join(
+        f"'{name}', if({_is_unreadable(name, declared)}, string({name}), NULL)" for name in declared
+    )
+    values = warehouse.read(f"raw_{entity}").selectExpr(
+        f"'raw_{entity}' AS table_name",
+        "anime_id",
+        f"stack({len(declared)}, {cells}) AS (column_name, value)",
+    )
+    return values.where("value IS NOT NULL")

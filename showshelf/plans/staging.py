@@ -15,10 +15,14 @@ _AIRING_TIMES = ("airing_start", "airing_end")
 
 
 def stage(entity: str, raw: DataFrame) -> DataFrame:
-    """Every row of an entity's raw table, cast and renamed. Invalid airing times become null."""
+    """Every row of an entity's raw table, cast and renamed.
+
+    Invalid airing times become null, as do values of a widened column that its declared type
+    cannot hold.
+    """
     staged = raw.selectExpr(
         *(
-            f"CAST({name} AS {data_type}) AS {RENAMED.get(name, name)}"
+            f"try_cast({name} AS {data_type}) AS {RENAMED.get(name, name)}"
             for name, data_type in {"anime_id": "bigint", **ENTITY_FIELDS[entity]}.items()
         )
     )

@@ -11,6 +11,7 @@ from showshelf.jobs.checks import DataQualityError
 from showshelf.jobs.evolve import evolve_columns, load_evolving
 from showshelf.jobs.load import load_entity
 from showshelf.jobs.marts import build_table
+from showshelf.plans.staging import Staging
 from tests.builders import NOON, landed_file, staging, table
 from tests.comparison import assert_same_rows, values
 from tests.faults import stopped_while_writing
@@ -61,16 +62,56 @@ def test_new_fields_become_columns(spark, warehouse):
     landed = files(spark, "descriptions", descriptions).union(files(spark, "episodes", episodes))
     drift = load_evolving(warehouse, landed).where("change_type != 'declared'")
     assert values(drift) == [
-        ("raw_descriptions", "rank", "rank", "double", "widened", 2, 2),
-        ("raw_descriptions", "run_time", "Run time", "bigint", "added", 1, 2),
-        ("raw_descriptions", "x", "x", "string", "added", 2, 2),
-        ("raw_episodes", "recap", "recap", "boolean", "added", 1, 2),
+        ("raw_descriptions", "rank", "rank", "double", "widened", 2, 0, 2),
+        ("raw_descriptions", "run_time", "Run time", "bigint", "added", 1, 0, 2),
+        ("raw_descriptions", "x", "x", "string", "added", 2, 0, 2),
+        ("raw_episodes", "recap", "recap", "boolean", "added", 1, 0, 2),
     ]
     stored = values(warehouse.read("raw_descriptions"), "anime_id", "rank", "run_time", "x")
     assert stored == [(1, 1.5, 24, "[1]"), (2, 2.0, None, "a")]
     assert values(warehouse.read("raw_episodes"), "episode_id", "recap") == [(1, True), (2, None)]
 
 
+def test_fields_beside_a_list_reach_its_rows_and_no_column_is_invented(spark, warehouse):
+    descriptions = {1: {"licensors": [{"name": "x"}]}}
+    episodes = {1: {"revision": 3, "title": "Series", **episode_list(1, 2)}, 2: episode_list(1)}
+    landed = files(spark, "descriptions", descriptions).union(files(spark, "episodes", episodes))
+    added = load_evolving(warehouse, landed).where("change_type != 'declared'")
+    assert values(added, "column_name") == [("licensors",), ("revision",), ("title_",)]
+    assert values(warehouse.read("raw_episodes"), "anime_id", "title", "title_", "revision") == [
+        *[(1, None, "Series", 3)] * 2,
+        (2, None, None, None),
+    ]
+
+
+def test_a_mart_builds_after_a_widening_and_the_odd_values_are_listed(spark, warehouse):
+    load_evolving(warehouse, files(spark, "descriptions", {1: {"rank": "n/a"}, 2: {"rank": 7}}))
+    build_table(warehouse, "mart_anime", Staging(warehouse.read))
+    assert values(warehouse.read("mart_anime"), "anime_id", "rank") == [(1, None), (2, 7)]
+    assert values(warehouse.read("unreadable_values")) == [("raw_descriptions", 1, "rank", "n/a")]
+
+
+def test_thousands_of_keys_go_into_one_map(spark, warehouse):
+    keyed = {f"user{n}": n for n in range(3000)}
+    documents = {1: {"total": 1, "zone": "a", **keyed}, 2: {"zone": "b"}}
+    load_evolving(warehouse, files(spark, "statistics", documents), new_columns=1)
+    stored = warehouse.read("raw_statistics")
+    assert values(stored, "anime_id", "total", "zone", "other_fields") == [
+        (1, 1, "a", {key: str(value) for key, value in keyed.items()}),
+        (2, None, "b", {}),
+    ]
+
+
+def test_type_errors_are_told_from_syntax_errors(spark, warehouse):
+    escapes = ['{"title":"a"}],"x":[1', '{"title":"b"}],"closed":true} junk']
+    escapes += ['{}]},"lists":{"":[{}']
+    documents = {1: {"anime_id": "1"}, 2: {"rank": 3.5}, **dict(enumerate(escapes, 3))}
+    load_entity(warehouse, "descriptions", files(spark, "descriptions", documents))
+    assert values(warehouse.read("raw_descriptions"), "anime_id") == [(1,)]
+    faults = values(warehouse.read("quarantine/descriptions"), "anime_id", "fault")
+    assert faults == [(2, "type"), (3, "syntax"), (4, "syntax"), (5, "syntax")]
+
+
 def test_a_merge_is_atomic_and_writes_only_changes(spark, warehouse):
     old = [{"anime_id": each, "title": "A", "rank": 1} for each in (1, 2, 3)]
     target = warehouse.table("raw_descriptions")
