@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Collection
+from contextlib import ExitStack
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showshelf.jobs.checks import report_checks
 from showshelf.jobs.ingest import Ingest
-from showshelf.jobs.load import load_entity
-from showshelf.jobs.marts import INTERMEDIATE, MARTS, build_table
+from showshelf.jobs.load import load_parsed, parsed_once
+from showshelf.jobs.marts import INTERMEDIATE, MARTS, build_table, check_built
 from showshelf.jobs.staging import publish_staging
 from showshelf.jobs.title_list import load_title_list
 from showshelf.operators.joins import stack
-from showshelf.plans.quality import check_documents, check_raw_and_staged, check_table
+from showshelf.plans.quality import check_parsed, check_raw_and_staged
 from showshelf.plans.staging import Staging
 from showshelf.runtime import for_each
 from showshelf.schemas import ENTITIES
+from showshelf.sources.commits import new_tag
 from showshelf.sources.warehouse import Warehouse
 
 # The layers in order. Each lists groups of assets; those of one group are built side by side.
@@ -48,21 +49,17 @@ class UnfinishedInputError(RuntimeError):
     """Raised when an asset is asked for before the run has finished its inputs."""
 
 
-def _new_run_name() -> str:
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-
-
 @dataclass
 class DailyRun:
     """One run of the daily job, which may take several attempts.
 
     Every write carries the run's ``name``, and an asset is finished once its write with that name
     is. So to resume after a stop, make a ``DailyRun`` with the same name; a new name, the default,
-    rebuilds everything.
+    rebuilds everything. A run reads only its own writes, whatever other runs have done since.
 
     With ``strict``, bad data ends the run before the next layer starts; see ``check_table`` for
-    ``keys_per_title``. Files landed before ``valid_from`` are neither loaded nor a reason to skip
-    their title.
+    ``keys_per_title``. Files that are ``retention_days`` old or more at the time ``now``, by
+    default that of the clock, are neither loaded nor a reason to skip their title.
     """
 
     warehouse: Warehouse
@@ -72,11 +69,18 @@ class DailyRun:
     name: str | None = None
     strict: bool = False
     keys_per_title: bool = False
-    valid_from: datetime | None = None
+    retention_days: int | None = None
+    now: datetime | None = None
 
     def __post_init__(self) -> None:
-        self.name = self.name or _new_run_name()
-        self.ingest = Ingest(self.warehouse, self.earlier_files, self.valid_from)
+        self.name = self.name or new_tag()
+        valid_from = None
+        if self.retention_days is not None:
+            expiry = (self.now or datetime.now(UTC)) - timedelta(days=self.retention_days)
+            valid_from = expiry + timedelta.resolution
+        self.ingest = Ingest(self.warehouse, self.earlier_files, valid_from, self.now)
+        self._parsed: dict[str, DataFrame] = {}
+        self._attempt = ExitStack()
 
     def execute(self, layers: Collection[str] = tuple(LAYERS)) -> list[str]:
         """Build and check what is unfinished in the chosen layers; return the assets built."""
@@ -84,17 +88,30 @@ class DailyRun:
             raise ValueError(f"unknown layers {sorted(unknown)}; choose from {list(LAYERS)}")
         chosen = [layer for layer in LAYERS if layer in layers]
         built = []
-        for layer in chosen:
-            for group in LAYERS[layer]:
-                pending = [asset for asset in group if not self.is_finished(asset)]
-                for_each(self.warehouse.spark, pending, self._build)
-                built += pending
-            if self.strict:
-                self._report(layer)
-        if not self.strict:
-            for_each(self.warehouse.spark, chosen, self._report)
+        with self._attempt:
+            for layer in chosen:
+                for group in LAYERS[layer]:
+                    pending = [asset for asset in group if not self.is_finished(asset)]
+                    for_each(self.warehouse.spark, pending, self._build)
+                    built += pending
+                if self.strict:
+                    self._report(layer)
+            if not self.strict:
+                for_each(self.warehouse.spark, chosen, self._report)
         return built
 
+    def read(self, table: str) -> DataFrame:
+        """A table as this run wrote it."""
+        return self.warehouse.read(table, self.name)
+
+    def _documents(self, entity: str) -> DataFrame:
+        """The entity's landed files, parsed once per attempt for their checks and their load."""
+        if entity not in self._parsed:
+            files = self.ingest.zone.files(entity, up_to_tag=self.name)
+            self._parsed[entity] = self._attempt.enter_context(parsed_once(files, entity))
+            self._attempt.callback(self._parsed.pop, entity)
+        return self._parsed[entity]
+
     def is_finished(self, asset: str) -> bool:
         """Whether this run has written the asset in full."""
         kind, _, entity = asset.partition("_")
@@ -108,12 +125,11 @@ class DailyRun:
         if kind == "dim":
             load_title_list(self.warehouse, self.tracked, self.name)
         elif kind == "landed":
-            self.ingest.land(entity, self.warehouse.read("dim_anime"), self.responses, self.name)
+            self.ingest.land(entity, self.read("dim_anime"), self.responses, self.name)
         elif kind == "raw":
-            files = self.ingest.zone.files(entity)
-            load_entity(self.warehouse, entity, files, self.strict, self.name)
+            load_parsed(self.warehouse, entity, self._documents(entity), self.strict, self.name)
         else:
-            build_table(self.warehouse, asset, Staging(self.warehouse.read), self.name)
+            build_table(self.warehouse, asset, Staging(self.read), self.name)
 
     def _report(self, layer: str) -> None:
         """Store a finished layer's counters and check report.
@@ -123,19 +139,16 @@ class DailyRun:
         once_per = None if self.strict else self.name
         if layer == "landing":
             self.ingest.store_counters(ENTITIES, self.name)
-            reports = [check_documents(self.ingest.zone.files(*ENTITIES))]
+            reports = [check_parsed(self._documents(entity), entity) for entity in ENTITIES]
         elif layer == "raw":
-            staging = Staging(self.warehouse.read)
+            staging = Staging(self.read)
             publish_staging(self.warehouse, staging, self.strict, once_per)
             reports = [
                 check_raw_and_staged(staging, entity, self.keys_per_title) for entity in ENTITIES
             ]
         else:
-            reports = [
-                check_table(self.warehouse.read(table), table, keys_per_title=self.keys_per_title)
-                for group in LAYERS[layer]
-                for table in group
-            ]
+            tables = [table for group in LAYERS[layer] for table in group]
+            reports = [check_built(self.read, tables, self.keys_per_title)]
         report_checks(self.warehouse, layer, stack(reports), self.strict, once_per)
 
     def asset_sizes(self) -> DataFrame:
@@ -144,8 +157,8 @@ class DailyRun:
         def members(asset: str) -> DataFrame:
             kind, _, entity = asset.partition("_")
             if kind == "landed":
-                return self.ingest.zone.files(entity).select("anime_id").distinct()
-            return self.warehouse.read(asset)
+                return self.ingest.zone.ids(entity).where("NOT expired").distinct()
+            return self.read(asset)
 
         assets = self.warehouse.spark.range(1).select(F.explode(F.lit(list(INPUTS))).alias("asset"))
         rows = (members(asset).selectExpr(f"'{asset}' AS asset", "1 AS one") for asset in INPUTS)
@@ -153,6 +166,18 @@ class DailyRun:
 
     def titles(self) -> DataFrame:
         """The stored title mart, with each title's number of ``character_rows``."""
-        casts = self.warehouse.read("mart_characters").groupBy("anime_id").count()
-        titles = self.warehouse.read("mart_anime").join(casts, "anime_id", "left")
+        casts = self.read("mart_characters").groupBy("anime_id").count()
+        titles = self.read("mart_anime").join(casts, "anime_id", "left")
         return titles.selectExpr("* EXCEPT (count)", "coalesce(count, 0) AS character_rows")
+
+    def expiries(self) -> DataFrame:
+        """Per title with any: its ``expired_files``, and the ``renewed_files`` among them."""
+        ids = self.ingest.zone.ids
+        held = stack(ids(entity).withColumn("entity", F.lit(entity)) for entity in ENTITIES)
+        return (
+            held.groupBy("anime_id", "entity")
+            .agg(F.expr("bool_or(expired) AS expired"), F.expr("bool_or(NOT expired) AS renewed"))
+            .where("expired")
+            .groupBy("anime_id")
+            .agg(F.expr("count(*) AS expired_files"), F.expr("count_if(renewed) AS renewed_files"))
+        )

@@ -47,7 +47,7 @@ class Ingest:
 
     A tracked title is *skipped* if anything is landed for it, *uploaded* if it has a usable reply
     and otherwise *failed*. Table ``ingest/ENTITY`` lists the outcomes; a failure stops nothing.
-    Files landed before ``valid_from`` have expired and no longer count.
+    Files landed before ``valid_from`` have expired and no longer count; new ones are dated ``now``.
     """
 
     def __init__(
@@ -55,31 +55,36 @@ class Ingest:
         warehouse: Warehouse,
         earlier: DataFrame | None = None,
         valid_from: datetime | None = None,
+        now: datetime | None = None,
     ):
         self.warehouse = warehouse
-        self.zone = LandingZone(warehouse.spark, warehouse.path("landing"), earlier, valid_from)
+        root = warehouse.path("landing")
+        self.zone = LandingZone(warehouse.spark, root, earlier, valid_from, now)
+        self._counters = COUNTERS | ({"expired": "count_if(expired)"} if valid_from else {})
 
     def outcomes(self, entity: str) -> Table:
-        """``anime_id``, ``outcome`` and ``answered`` of the titles in the entity's last landing."""
+        """The entity's last landing: ``anime_id``, ``outcome``, ``answered`` and ``expired``."""
         return self.warehouse.table(f"ingest/{entity}")
 
     def failed_ids(self, entity: str) -> DataFrame:
         """The titles that failed in the entity's last landing, and whether the API answered."""
-        return self.outcomes(entity).read().where("outcome = 'failed'").drop("outcome")
+        return self.outcomes(entity).read().where("outcome = 'failed'").drop("outcome", "expired")
 
     def land(
         self, entity: str, tracked: DataFrame, responses: DataFrame, run: str | None = None
     ) -> Landing:
         """Land one entity. Repeating a ``run`` after a stop does only what is left of it."""
         wanted = tracked.select("anime_id")
-        landed = self.zone.files(entity, without_tag=run).select("anime_id")
+        held = self.zone.ids(entity, without_tag=run)
+        landed = held.where("NOT expired").select("anime_id")
         due = wanted.distinct().join(landed.distinct(), "anime_id", "left_anti")
         records = self.zone.land(entity, landed_records(entity, responses, due), run)
 
         sightings = {
             "tracked": wanted,
             "skipped": landed,
-            "uploaded": self.zone.files_of(entity, [records]),
+            "expired": held.where("expired"),
+            "uploaded": self.zone.ids_of([records]),
             "answered": responses.where(f"entity = '{entity}' AND page = 1 AND {SUCCEEDED}"),
         }
         outcome = "if(skipped, 'skipped', if(uploaded, 'uploaded', 'failed')) AS outcome"
@@ -88,10 +93,10 @@ class Ingest:
             .groupBy("anime_id")
             .agg(*(F.expr(f"bool_or(seen = '{how}') AS {how}") for how in sightings))
             .where("tracked")
-            .selectExpr("anime_id", outcome, "answered")
+            .selectExpr("anime_id", outcome, "answered", "expired")
         )
-        outcomes = self.outcomes(entity).replace(per_title, tag=run, measures=COUNTERS)
-        _log.info("%s: %s", entity, ", ".join(f"{outcomes[name]} {name}" for name in COUNTERS))
+        outcomes = self.outcomes(entity).replace(per_title, tag=run, measures=self._counters)
+        _log.info("%s: %s", entity, {name: outcomes[name] for name in self._counters})
         return Landing(entity, records, outcomes)
 
     def land_all(
@@ -103,12 +108,12 @@ class Ingest:
         return self.store_counters(ENTITIES, run)
 
     def store_counters(self, entities: Iterable[str], run: str | None = None) -> DataFrame:
-        """Store the counters of the entities' last landings as table ``ingest/counters``."""
-        landings = {entity: self.outcomes(entity).commits.latest() for entity in entities}
+        """Store the counters of a run's landings, or of the last, as table ``ingest/counters``."""
+        landings = {entity: self.outcomes(entity).commits.latest(run) for entity in entities}
         counters = small_frame(
             self.warehouse.spark,
-            [(entity, *(facts[name] for name in COUNTERS)) for entity, facts in landings.items()],
-            "entity string, " + ", ".join(f"{name} bigint" for name in COUNTERS),
+            [(entity, *map(each.facts.get, self._counters)) for entity, each in landings.items()],
+            "entity string, " + ", ".join(f"{name} bigint" for name in self._counters),
         )
         table = self.warehouse.table("ingest/counters")
         return table.rows_of(table.replace(counters.coalesce(1), tag=run))
@@ -122,8 +127,8 @@ class Ingest:
         records = parse_files(self.zone.files_of(entity, [landing.records]), entity)
         values = _entries(records, entity) if entity in LIST_ENTITIES else raw_rows(records, entity)
         uploaded = values.selectExpr("anime_id", "'uploaded' AS outcome", "* EXCEPT (anime_id)")
-        outcomes = self.outcomes(entity).rows_of(landing.outcomes)
-        return stack([uploaded, outcomes.where("outcome != 'uploaded'").drop("answered")])
+        outcomes = self.outcomes(entity).rows_of(landing.outcomes).select("anime_id", "outcome")
+        return stack([uploaded, outcomes.where("outcome != 'uploaded'")])
 
 
 def _entries(records: DataFrame, entity: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,7 @@ from showshelf.operators.joins import stack
 from showshelf.plans import marts
 from showshelf.plans.quality import check_table
 from showshelf.plans.staging import Staging
-from showshelf.sources.commits import Commit
+from showshelf.sources.commits import Commit, new_tag
 from showshelf.sources.tables import Table
 from showshelf.sources.warehouse import Warehouse
 
@@ -23,16 +24,16 @@ MARTS = ("mart_anime", "mart_episodes", "mart_characters")
 _TITLES_PER_FILE = 500_000
 
 
-def derive_table(name: str, staging: Staging, stored: Warehouse | None = None) -> DataFrame:
+def derive_table(
+    name: str, staging: Staging, built: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """The rows of an intermediate table or mart.
 
-    An intermediate table that it builds on is read from ``stored``, or else derived as well.
+    An intermediate table that it builds on is taken from ``built``, or else derived as well.
     """
 
     def upstream(other: str) -> DataFrame:
-        if stored is not None and stored.table(other).exists():
-            return stored.read(other)
-        return derive_table(other, staging, stored)
+        return built[other] if built and other in built else derive_table(other, staging, built)
 
     match name:
         case "int_episode_agg":
@@ -65,10 +66,12 @@ def store_by_year(table: Table, titles: DataFrame, count: int, run: str | None =
 def build_table(
     warehouse: Warehouse, name: str, staging: Staging, run: str | None = None
 ) -> Commit:
-    """Replace an intermediate table or mart in full."""
-    rows, table = derive_table(name, staging, warehouse), warehouse.table(name)
+    """Replace an intermediate table or mart in full, reusing only what the same ``run`` stored."""
+    own = {other: warehouse.commits(other).find(run) for other in INTERMEDIATE if run}
+    built = {other: warehouse.read(other, run) for other, commit in own.items() if commit}
+    rows, table = derive_table(name, staging, built), warehouse.table(name)
     if name == "mart_anime":
-        base = warehouse.commits("int_anime_base").find()
+        base = own.get("int_anime_base")
         count = base["rows"] if base else staging.descriptions.count()
         commit = store_by_year(table, rows, count, run)
     else:
@@ -81,8 +84,23 @@ def build_and_check(
     warehouse: Warehouse, staging: Staging, *names: str, strict: bool = False
 ) -> DataFrame:
     """Build the tables in turn, report their checks, and return the last one as stored."""
+    run = new_tag()
+    for name in names:
+        build_table(warehouse, name, staging, run)
+    reports = check_built(lambda name: warehouse.read(name, run), names)
+    report_checks(warehouse, names[-1], reports, strict)
+    return warehouse.read(names[-1], run)
+
+
+def check_built(
+    read: Callable[[str], DataFrame], names: Collection[str], keys_per_title: bool = False
+) -> DataFrame:
+    """The check report of some tables. The title mart has its base's rows, so they share a scan."""
+    scans: dict[str, list[str]] = {}
     for name in names:
-        build_table(warehouse, name, staging)
-    report = stack(check_table(warehouse.read(name), name) for name in names)
-    report_checks(warehouse, names[-1], report, strict)
-    return warehouse.read(names[-1])
+        shares_scan = name == "int_anime_base" and "mart_anime" in names
+        scans.setdefault("mart_anime" if shares_scan else name, []).append(name)
+    return stack(
+        check_table(read(scanned), *checked, keys_per_title=keys_per_title)
+        for scanned, checked in scans.items()
+    )

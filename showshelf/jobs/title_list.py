@@ -10,6 +10,7 @@ from showshelf.functions.text import null_if_empty
 from showshelf.plans import listing
 from showshelf.runtime import materialize
 from showshelf.sources.commits import Commit
+from showshelf.sources.folders import Folder
 from showshelf.sources.title_csv import write_title_csv
 from showshelf.sources.warehouse import Warehouse
 
@@ -27,14 +28,14 @@ def build_title_lists(
     titles = listing.title_list(outcomes)
     cores = warehouse.spark.sparkContext.defaultParallelism
     in_order = titles.repartition(cores, "crawl_id").sortWithinPartitions("crawl_id", "position")
-    lists = warehouse.commits("title_lists").add(
-        lambda folder: write_title_csv(in_order, folder, ["crawl_id"])
+    Folder(warehouse.spark, warehouse.root).swap_in(
+        "title_lists", lambda folder: write_title_csv(in_order, folder, ["crawl_id"])
     )
     stops = warehouse.table("crawl_stops").replace(
         listing.crawl_stops(responses, outcomes, max_pages),
         measures={"cut_short": "count_if(stop_reason NOT IN ('end', 'page_limit'))"},
     )
-    _log.info("title lists written to %s", lists.folder)
+    _log.info("title lists written to %s", warehouse.path("title_lists"))
     _log.info("%d of %d crawls were cut short", stops["cut_short"], stops["rows"])
     return titles
 

@@ -7,6 +7,7 @@ for which that difference matters are declared as ``variant`` and cast afterward
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from showshelf.operators.documents import with_document
 from showshelf.operators.joins import attach
@@ -36,17 +37,22 @@ _CAST = """array<struct<
 def landed_records(entity: str, responses: DataFrame, due: DataFrame) -> DataFrame:
     """The records of the distinct ``due`` titles whose reply for ``entity`` is usable.
 
-    Bodies are shuffled only to pick each request's reply, and are joined where they then lie.
+    Replies are picked from the narrow columns, so only their own bodies are parsed, and only once.
     """
     answered = responses.where(f"entity = '{entity}' AND {SUCCEEDED} AND page >= 1")
+    request = ["anime_id", "page"] if entity == "episodes" else ["anime_id"]
+    first_ids = answered.groupBy(request).agg(F.min("response_id").alias("response_id"))
+    reply = [*request, "response_id"]
+    replies = answered.join(attach(first_ids, due, ["anime_id"], "left_semi"), reply, "left_semi")
+    replies = first_rows(replies, reply, ["page"])
     if entity == "episodes":
-        return _episode_records(first_rows(answered, ["anime_id", "page"], ["response_id"]), due)
+        return _episode_records(replies)
     flatten = {
         "descriptions": _description_records,
         "statistics": _statistics_records,
         "characters": _character_records,
     }[entity]
-    return flatten(first_rows(answered, ["anime_id"], ["response_id"]).join(due, "anime_id"))
+    return flatten(replies)
 
 
 def _payloads(replies: DataFrame, data_type: str) -> DataFrame:
@@ -120,13 +126,11 @@ def _character_records(replies: DataFrame) -> DataFrame:
     )
 
 
-def _episode_records(replies: DataFrame, due: DataFrame) -> DataFrame:
+def _episode_records(replies: DataFrame) -> DataFrame:
     """One record per page, from page 1 up to the first page that is not full."""
-    entries = f"array<{EPISODE_ENTRY}>"
-    full = materialize(_payloads(replies, entries).where("size(data) > 0").drop("data"))
-    stops = stop_pages(full).join(due, "anime_id")
-    unbroken = attach(full, stops, ["anime_id"], "inner").where("page < stop_page")
-    return _payloads(replies.join(unbroken, ["anime_id", "page"]), entries).selectExpr(
+    full = materialize(_payloads(replies, f"array<{EPISODE_ENTRY}>").where("size(data) > 0"))
+    unbroken = attach(full, stop_pages(full), ["anime_id"], "inner").where("page < stop_page")
+    return unbroken.selectExpr(
         "anime_id",
         "page",
         f"CAST(data AS array<struct<{ddl(ENTITY_FIELDS['episodes'])}>>) AS episodes",

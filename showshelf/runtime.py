@@ -47,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as compressed Parquet, for wide rows of which readers need parts."""
+    """Like ``materialize``, but as compressed Parquet, for wide rows that are read in part."""
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(folder, compression="zstd")

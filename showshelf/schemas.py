@@ -64,9 +64,10 @@ INPUT_SCHEMAS = {
         "fetched_at timestamp, body string"
     ),
     "tracked_titles": "anime_id bigint, title string, title_english string",
-    "api_responses": (
+    **dict.fromkeys(
+        ("api_responses", "refetch_responses"),
         "response_id bigint, anime_id bigint, entity string, page int, attempt int, "
-        "http_status int, fetched_at timestamp, body string"
+        "http_status int, fetched_at timestamp, body string",
     ),
     "landed_files": (
         "path string, entity string, anime_id bigint, landed_at timestamp, content string"
@@ -76,6 +77,9 @@ INPUT_SCHEMAS = {
         for entity, fields in ENTITY_FIELDS.items()
     },
     "title_vectors": "anime_id bigint, embedding array<float>",
+    "vector_updates": (
+        "update_id bigint, anime_id bigint, encoded_at timestamp, embedding array<float>"
+    ),
     "statistics_feed": (
         "poll_id bigint, anime_id bigint, polled_at timestamp, received_at timestamp, "
         + ddl(dict.fromkeys(AUDIENCE_COUNTS, "bigint"))

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +25,11 @@ _DIGITS = 10
 _TAG = re.compile(r"[\w.-]+", re.ASCII)
 
 
+def new_tag() -> str:
+    """A name for a run that no other has."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 @dataclass(frozen=True)
 class Commit:
     """A finished write. ``commit[fact]`` is something that its writer recorded."""
@@ -70,9 +77,9 @@ class Commits:
         """The newest finished write, or that with ``tag``; ``None`` without one."""
         return next(self.finished(tag), None)
 
-    def latest(self) -> Commit:
-        """The newest finished write."""
-        if (commit := self.find()) is None:
+    def latest(self, tag: str | None = None) -> Commit:
+        """The newest finished write, or that with ``tag``."""
+        if (commit := self.find(tag)) is None:
             raise FileNotFoundError(f"nothing has been written in full to {self.path}")
         return commit
 

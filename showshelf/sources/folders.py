@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -23,6 +28,14 @@ class Folder:
         entries = self._files.globStatus(self._child(pattern)) or []
         return (entry.getPath().getName() for entry in reversed(entries))
 
+    def has(self, name: str) -> bool:
+        """Whether there is a file or subfolder of this name."""
+        return self._files.exists(self._child(name))
+
+    def modified_millis(self, uri: str) -> int:
+        """When a file of this file system was last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path_class(unquote(uri))).getModificationTime()
+
     def size(self, name: str) -> int:
         """The bytes of a file, or of all files in a subfolder."""
         return self._files.getContentSummary(self._child(name)).getLength()
@@ -40,14 +53,30 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._child(f"{name}.draft")
-        stream = self._files.create(draft, False)
+        stream = self._files.create(self._child(f"{name}.draft"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._child(name)):
-            raise OSError(f"could not create {self.path}/{name}")
+        self._move(f"{name}.draft", name)
+
+    def swap_in(self, name: str, write: Callable[[str], Result]) -> Result:
+        """Let ``write`` fill a new folder, then make that the subfolder ``name``.
+
+        A failed write leaves the old subfolder as it is. Otherwise that is kept under
+        ``_replaced``, and only between the two renames is there none.
+        """
+        version = f"{name}-{uuid.uuid4().hex}"
+        result = write(f"{self.path}/_drafts/{version}")
+        if self.has(name):
+            self._files.mkdirs(self._child("_replaced"))
+            self._move(name, f"_replaced/{version}")
+        self._move(f"_drafts/{version}", name)
+        return result
+
+    def _move(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not create {self.path}/{new_name}")
 
     def make_temporary(self, name: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""

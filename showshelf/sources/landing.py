@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from showshelf.operators.joins import stack
 from showshelf.runtime import small_frame
 from showshelf.schemas import ENTITIES, INPUT_SCHEMAS
 from showshelf.sources.commits import Commit, Commits, measured
+from showshelf.sources.folders import Folder
 
 _DOCUMENT_PATH = rf"/(({'|'.join(ENTITIES)})/anime_(-?\d+)\.json)$"
 
@@ -19,7 +21,7 @@ _DOCUMENT_PATH = rf"/(({'|'.join(ENTITIES)})/anime_(-?\d+)\.json)$"
 def read_document_files(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
     """A folder of ``ENTITY/anime_ID.json`` files as rows like those of ``landed_files``.
 
-    Spark passes over files of zero bytes, so their titles count as not landed.
+    A file of zero bytes has empty content, except in a stream, where Spark passes over it.
     """
     reader = spark.readStream if stream else spark.read
     files = (
@@ -28,13 +30,32 @@ def read_document_files(spark: SparkSession, folder: str, stream: bool = False)
         .options(recursiveFileLookup=True, pathGlobFilter="anime_*.json")
         .load(str(folder))
     )
+    read = _described(files, "modificationTime AS landed_at", "string(content) AS content")
+    return read if stream else read.union(_empty_files(files, Folder(spark, folder)))
+
+
+def _described(files: DataFrame, *columns: str) -> DataFrame:
+    """The files that are named like documents, with what their ``path`` says of them."""
     return files.where(f"path RLIKE r'{_DOCUMENT_PATH}'").selectExpr(
         f"regexp_extract(path, r'{_DOCUMENT_PATH}', 1) AS path",
         f"regexp_extract(path, r'{_DOCUMENT_PATH}', 2) AS entity",
         f"try_cast(regexp_extract(path, r'{_DOCUMENT_PATH}', 3) AS bigint) AS anime_id",
-        "modificationTime AS landed_at",
-        "string(content) AS content",
+        *columns,
+    )
+
+
+def _empty_files(files: DataFrame, folder: Folder) -> DataFrame:
+    """The files that Spark has listed but gives no row for; its listing never leaves the JVM."""
+    spark = files.sparkSession
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark)
+    unread = _described(listed.toDF("path"), "path AS location").join(
+        _described(files), "path", "left_anti"
     )
+    rows = ((*row[:3], folder.modified_millis(row.location)) for row in unread.toLocalIterator())
+    empty = small_frame(spark, rows, "path string, entity string, anime_id bigint, millis bigint")
+    return empty.selectExpr("* EXCEPT (millis)", "timestamp_millis(millis)", "''")
 
 
 class LandingZone:
@@ -42,7 +63,8 @@ class LandingZone:
 
     Many titles share a file, so a run creates few objects. A title's episodes take one record per
     page, so no record grows with the length of a series. Documents landed before ``valid_from``
-    count as gone, so their titles are landed afresh; nothing is deleted.
+    count as gone, so their titles are landed afresh; nothing is deleted. New batches are dated
+    ``now``, by default by the clock, and list their titles in a small Parquet table of their own.
     """
 
     def __init__(
@@ -51,13 +73,16 @@ class LandingZone:
         root: str,
         earlier: DataFrame | None = None,
         valid_from: datetime | None = None,
+        now: datetime | None = None,
     ):
         self.spark = spark
         self._root = root
         self._valid_from = valid_from
+        self._now = now
         if earlier is None:
             earlier = small_frame(spark, [], INPUT_SCHEMAS["landed_files"])
-        self._earlier = earlier.where(F.col("landed_at") >= valid_from) if valid_from else earlier
+        expired = F.col("landed_at") < valid_from if valid_from else F.lit(False)
+        self._earlier = earlier.withColumn("expired", expired)
 
     def batches(self, entity: str) -> Commits:
         """The batches of records landed for an entity."""
@@ -68,23 +93,49 @@ class LandingZone:
 
         def write(folder: str) -> dict:
             observed, observation = measured(records)
-            observed.write.json(folder, ignoreNullFields=False, encoding="UTF-8")
-            return {**observation.get, "landed_at": datetime.now(UTC).isoformat()}
+            observed.write.json(f"{folder}/records", ignoreNullFields=False, encoding="UTF-8")
+            written = self._records(entity, [folder])
+            written.select("anime_id").write.parquet(f"{folder}/ids")
+            return {**observation.get, "landed_at": (self._now or datetime.now(UTC)).isoformat()}
 
         return self.batches(entity).add(write, tag)
 
-    def files(self, *entities: str, without_tag: str | None = None) -> DataFrame:
-        """All valid documents of the entities, optionally leaving out those of one run."""
-        parts = [self._earlier.where(F.col("entity").isin(*entities))]
+    def ids(self, entity: str, without_tag: str | None = None) -> DataFrame:
+        """``anime_id`` and ``expired`` of all documents but those of one run; none is opened."""
+        parts = [self._earlier.where(F.col("entity") == entity).select("anime_id", "expired")]
+        batches = [
+            batch
+            for batch in self.batches(entity).finished()
+            if without_tag is None or batch.tag != without_tag
+        ]
+        for expired in {not self._is_valid(batch) for batch in batches}:
+            ids = self.ids_of(batch for batch in batches if self._is_valid(batch) != expired)
+            parts.append(ids.withColumn("expired", F.lit(expired)))
+        return stack(parts)
+
+    def ids_of(self, batches: Iterable[Commit]) -> DataFrame:
+        """The ``anime_id`` of each record in the given batches."""
+        folders = (f"{batch.folder}/ids" for batch in batches)
+        return self.spark.read.schema("anime_id bigint").parquet(*folders)
+
+    def files(self, *entities: str, up_to_tag: str | None = None) -> DataFrame:
+        """All valid documents of the entities, optionally as they were after one run's landing."""
+        wanted = F.col("entity").isin(*entities) & ~F.col("expired")
+        parts = [self._earlier.where(wanted).drop("expired")]
         for entity in entities:
-            batches = filter(self._is_valid, self.batches(entity).finished())
-            if kept := [each for each in batches if without_tag is None or each.tag != without_tag]:
+            batches = self.batches(entity).finished()
+            if up_to_tag:
+                batches = dropwhile(lambda batch: batch.tag != up_to_tag, batches)
+            if kept := list(filter(self._is_valid, batches)):
                 parts.append(self.files_of(entity, kept))
         return stack(parts)
 
     def files_of(self, entity: str, batches: Iterable[Commit]) -> DataFrame:
         """The records of the given batches as rows like those of ``landed_files``."""
-        folders = [batch.folder for batch in batches]
+        return self._records(entity, [batch.folder for batch in batches])
+
+    def _records(self, entity: str, batch_folders: Iterable[str]) -> DataFrame:
+        folders = [f"{folder}/records" for folder in batch_folders]
         return self.spark.read.text(folders, lineSep="\n").selectExpr(
             "_metadata.file_path AS path",
             f"'{entity}' AS entity",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,9 +31,13 @@ class Table:
         """Whether any write has finished."""
         return self.commits.find() is not None
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned DataFrame."""
-        return self._combined(self._parts())
+    def read(self, tag: str | None = None, keys: Column | None = None) -> DataFrame:
+        """The table as it is now, or as the write with ``tag`` left it.
+
+        Later writes do not change the result. ``keys``, a condition on the columns of the upserts'
+        key, is pushed into every scan.
+        """
+        return self._combined(self._parts(tag), F.lit(True) if keys is None else keys)
 
     def rows_of(self, commit: Commit) -> DataFrame:
         """The rows that one write stored."""
@@ -85,9 +89,9 @@ class Table:
             if name < parts[0] and name not in parts
         ]
 
-    def _parts(self) -> list[Commit]:
+    def _parts(self, tag: str | None = None) -> list[Commit]:
         """The writes that make up the table, newest first."""
-        newest = self.commits.latest()
+        newest = self.commits.latest(tag)
         parts = [newest, *map(self.commits.named, newest["beneath"])]
         if None in parts:
             raise FileNotFoundError(f"{newest.folder} needs all of {newest['beneath']}")
@@ -111,7 +115,9 @@ class Table:
     def _fold(self, parts: list[Commit], beneath: list[Commit]) -> Commit:
         """Write one part that has the effect of ``parts``."""
         layout = parts[0]["partition_by"]
-        rows = self._combined(parts).hint("rebalance", *layout)
+        rows = self._combined(parts, F.lit(True)).hint("rebalance", *layout)
+        if order := _key_of(parts):
+            rows = rows.sortWithinPartitions(*layout, *order)
         key = _key_of(parts) if beneath else []
         cleared = self._replaced(parts, key) if key else None
         return self._write(rows, beneath, partition_by=layout, key=key, cleared=cleared)
@@ -125,14 +131,14 @@ class Table:
         )
         return stack(keys).groupBy(*key).agg(F.expr("min(_age) AS _newest"))
 
-    def _combined(self, parts: list[Commit]) -> DataFrame:
-        """The rows of ``parts`` that no newer one of them replaces."""
+    def _combined(self, parts: list[Commit], wanted: Column) -> DataFrame:
+        """The ``wanted`` rows of ``parts`` that no newer one of them replaces."""
         if not (key := _key_of(parts[:-1])):
-            return stack(map(self.rows_of, parts))
+            return stack(map(self.rows_of, parts)).where(wanted)
         aged = (self.rows_of(part).withColumn("_age", F.lit(age)) for age, part in enumerate(parts))
         sides = stack(aged), self._replaced(parts[:-1], key)
         # The extra key keeps this join splittable when a reader attaches on the same key.
-        rows, replaced = (side.withColumn("_hash", F.hash(*key)) for side in sides)
+        rows, replaced = (side.where(wanted).withColumn("_hash", F.hash(*key)) for side in sides)
         matched = attach(rows, replaced, [*key, "_hash"])
         return matched.where("_newest IS NULL OR _age <= _newest").drop("_age", "_newest", "_hash")
 

@@ -30,9 +30,9 @@ class Warehouse:
         """The Parquet table ``name``, which need not exist yet."""
         return Table(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of table ``name``."""
-        return self.table(name).read()
+    def read(self, name: str, tag: str | None = None) -> DataFrame:
+        """The current rows of table ``name``, or those that the run called ``tag`` left there."""
+        return self.table(name).read(tag)
 
     def title_table(self, name: str) -> TitleTable:
         """The table ``name`` that serves lookups by title."""

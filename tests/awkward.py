@@ -202,4 +202,14 @@ def awkward_tables(seed: int = 1) -> dict[str, list[Record]]:
         ],
         "statistics_feed": make.with_repeats([make.poll(poll_id) for poll_id in range(400)]),
         "filter_states": [make.state(state_id) for state_id in range(30)],
+        "refetch_responses": [
+            {**record, "response_id": 10_000 + record["response_id"]}
+            for record in make.tries(requests, [0, 0, 1, 2])
+        ],
+        "vector_updates": make.with_repeats(
+            [
+                {"update_id": n, "anime_id": make.busy_id(), "embedding": make.choice(sent)}
+                for n, sent in enumerate([directions, directions, [None]] * 6)
+            ]
+        ),
     }

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
+from showshelf.jobs import load
 from showshelf.jobs.checks import DataQualityError
 from showshelf.jobs.daily import LAYERS, DailyRun, UnfinishedInputError
-from tests.builders import cast_entry, description_body, landed_file, response, table
+from tests.builders import NOON, cast_entry, description_body, landed_file, response, table
 from tests.comparison import values
 from tests.faults import stopped_while_writing
 
@@ -68,6 +70,35 @@ def test_a_stopped_run_resumes_and_a_new_one_uploads_nothing(daily, warehouse):
     assert titles(again) == expected
 
 
+def test_a_resumed_run_reads_only_its_own_tables(spark, daily, warehouse):
+    up_to_raw = ["title_list", "landing", "raw"]
+    with stopped_while_writing("ingest/counters"):
+        daily("monday").execute(up_to_raw)
+    other_files = table(spark, "landed_files", [landed_file("descriptions", 8, {"title": "Other"})])
+    replace(daily("tuesday"), earlier_files=other_files).execute(up_to_raw)
+
+    resumed = daily("monday")
+    resumed.execute()
+    assert titles(resumed) == [(1, "Old", None, None, 2), (2, "New", 50, 2, 0)]
+    assert values(resumed.read("ingest/counters"), "uploaded") == [(1,)] * 4
+
+
+def test_expired_files_are_renewed_once_and_each_document_is_parsed_once(daily, monkeypatch):
+    parses, parse_files = [], load.parse_files
+    monkeypatch.setattr(load, "parse_files", lambda *args: parses.append(1) or parse_files(*args))
+    retention = {"retention_days": 90, "now": NOON + timedelta(days=90)}
+    first = daily("monday", **retention)
+    first.execute()
+    assert len(parses) == 4
+    assert values(first.titles(), "anime_id", "title") == [(1, "New"), (2, "New"), (3, "New")]
+    assert values(first.expiries()) == [(1, 1, 1), (3, 1, 1)]
+
+    second = daily("tuesday", **retention)
+    second.execute(["title_list", "landing"])
+    counters = values(second.read("ingest/counters"), "uploaded", "expired")
+    assert counters == [(0, 0), (0, 0), (0, 0), (0, 2)]
+
+
 def test_a_strict_run_stops_at_the_first_bad_layer_and_notices_repairs(daily, warehouse):
     for _ in range(2):
         with pytest.raises(DataQualityError, match="descriptions.content valid_json: 1"):

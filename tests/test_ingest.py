@@ -9,9 +9,10 @@ from pathlib import Path
 
 from showshelf.jobs.ingest import COUNTERS, Ingest
 from showshelf.jobs.title_list import build_title_lists
+from showshelf.plans import payloads
 from showshelf.plans.responses import episode_paging_audit
 from tests.builders import NOON, cast_entry, description_body, landed_file, response, table
-from tests.comparison import values
+from tests.comparison import plan_of, values
 from tests.faults import stopped_while_writing
 
 
@@ -120,10 +121,28 @@ def test_nothing_is_landed_twice_across_stops_and_reruns(spark, warehouse):
     assert counters(monday) == [1, 1, 1, 1]
     assert counters(land("tuesday")) == [0, 2, 1, 1]
     assert values(ingest.zone.files("descriptions"), "anime_id") == [(1,), (2,)]
-    stored = b"".join(file.read_bytes() for file in Path(monday.records.folder).glob("part-*"))
+    stored = b"".join(map(Path.read_bytes, Path(monday.records.folder).glob("records/part-*")))
     assert stored.startswith('{"anime_id":2,"title":"Ō","title_english":null'.encode())
 
 
+def test_skipping_opens_no_document_and_parses_only_due_replies(spark, warehouse, monkeypatch):
+    parsed, with_document = [], payloads.with_document
+
+    def watched(rows, *args):
+        parsed.extend(values(rows, "response_id"))
+        return with_document(rows, *args)
+
+    log = [response(n, "episodes", n // 10, {"data": [{"id": 1}]}) for n in (10, 20, 20, 21, 30)]
+    ingest, responses = Ingest(warehouse), table(spark, "api_responses", log)
+    ingest.land("episodes", tracked(spark, 1), responses)
+    monkeypatch.setattr(payloads, "with_document", watched)
+    ingest.land("episodes", tracked(spark, 1, 2), responses)
+    assert parsed == [(20,)]
+    plan = plan_of(ingest.zone.ids("episodes"))
+    assert "ReadSchema: struct<anime_id:bigint>" in plan
+    assert "Scan text" not in plan
+
+
 def test_expired_titles_are_landed_afresh(spark, warehouse):
     earlier = table(spark, "landed_files", [landed_file("statistics", 1, {"total": 1})])
     responses = table(spark, "api_responses", [response(1, "statistics", 1, {"data": {}})])
@@ -146,9 +165,11 @@ def test_each_crawl_gets_an_ordered_csv_and_a_stop_reason(spark, warehouse):
 
     pages = [page(1, 2, [5, 3]), page(1, 1, [9, 0, None, 5]), page(1, 3, [7])]
     pages += [page(2, 1, [5]), page(2, 2, []), page(3, 2, [5])]
+    build_title_lists(warehouse, table(spark, "listing_pages", [page(1, 1, [4]), page(8, 1, [4])]))
     build_title_lists(warehouse, table(spark, "listing_pages", pages), max_pages=2)
 
-    (file,) = Path(warehouse.commits("title_lists").latest().folder).glob("crawl_id=1/*.csv")
+    file, other = sorted(Path(warehouse.path("title_lists")).rglob("*.csv"))
+    assert [file.parent.name, other.parent.name] == ["crawl_id=1", "crawl_id=2"]
     assert list(csv.reader(file.read_text().splitlines())) == [
         ["anime_id", "title", "title_english"],
         ["9", "p1, #9", ""],

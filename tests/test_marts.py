@@ -8,13 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from showshelf.jobs.checks import DataQualityError
-from showshelf.jobs.marts import build_and_check, build_table, derive_table
-from showshelf.jobs.snapshot import describe_snapshot, export_snapshot
+from showshelf.jobs.marts import build_and_check, build_table
 from showshelf.jobs.staging import publish_staging
 from showshelf.plans import marts
 from showshelf.queries.registry import QUERIES
 from tests.builders import staging
-from tests.comparison import assert_same_rows, plan_of, values
+from tests.comparison import plan_of, values
 
 
 def episode(anime_id, episode_id, score, title=None, filler=None):
@@ -98,17 +97,10 @@ def test_a_strict_check_query_raises(spark, sample_dir, name):
         QUERIES[name](spark, sample_dir, strict=True)
 
 
-def test_a_snapshot_replaces_the_last_and_is_plain_parquet(spark, warehouse):
-    older = staging(spark, descriptions=[aired(1, 1980)], characters=[{"anime_id": 1}])
-    newer = staging(spark, descriptions=[aired(2, 2010)], episodes=[episode(3, 1, 7.5)] * 2)
-    export_snapshot(lambda name: derive_table(name, older), warehouse)
-    written = export_snapshot(lambda name: derive_table(name, newer), warehouse)
+def test_a_summary_left_by_an_earlier_build_is_not_reused(spark, warehouse):
+    def staged(count):
+        return staging(spark, descriptions=[aired(1, 1980)], episodes=[episode(1, 1, 7.0)] * count)
 
-    assert written == {"mart_anime": 1, "mart_episodes": 2, "mart_characters": 0}
-    assert values(describe_snapshot(warehouse)) == [
-        ("mart_anime", 1, 1, 1),
-        ("mart_characters", 0, 0, 0),
-        ("mart_episodes", 2, 1, 2),
-    ]
-    copy = pq.read_table(f"{warehouse.commits('mart_anime').latest().folder}/rows")
-    assert_same_rows(copy, derive_table("mart_anime", newer))
+    build_and_check(warehouse, staged(1), "int_episode_agg")
+    mart = build_and_check(warehouse, staged(3), "int_anime_base", "mart_anime")
+    assert values(mart, "total_episodes") == [(3,)]

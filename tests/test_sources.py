@@ -121,12 +121,14 @@ def test_a_wrong_csv_is_refused(spark, tmp_path, text):
 def test_a_folder_of_documents_is_read_file_by_file(spark, tmp_path):
     # The cut-off document is made up for this test.
     wanted = {"descriptions/anime_7.json": '{\n "title": "Ō"\n}', "episodes/anime_8.json": '{"ep'}
+    wanted["statistics/anime_6.json"], tmp_path = "", tmp_path / "a zone"
     for path, text in {**wanted, "episodes/notes.json": "{}", "other/anime_9.json": "{}"}.items():
-        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_text(text, encoding="utf-8")
     files = read_document_files(spark, tmp_path)
     assert dict(values(files, "path", "content")) == wanted
-    assert values(files, "entity", "anime_id") == [("descriptions", 7), ("episodes", 8)]
+    dated = values(files.where("landed_at > '2020-01-01'"), "entity", "anime_id")
+    assert dated == [("descriptions", 7), ("episodes", 8), ("statistics", 6)]
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
