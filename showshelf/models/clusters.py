@@ -16,6 +16,7 @@ from showshelf.sources.warehouse import Warehouse
 
 _SEED = 1
 _TITLES_PER_TASK = 20_000
+_LEAST_TASKS = 8
 
 
 def _directions(vectors: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def _directions(vectors: DataFrame) -> DataFrame:
     alone makes the clusters the same for any file layout and any cluster size.
     """
     pointing = vectors.where("array_min(embedding) != 0 OR array_max(embedding) != 0")
-    tasks = max(1, math.ceil(vectors.count() / _TITLES_PER_TASK))
+    tasks = max(_LEAST_TASKS, math.ceil(vectors.count() / _TITLES_PER_TASK))
     laid_out = pointing.repartition(tasks, "anime_id").sortWithinPartitions("anime_id")
     unscaled = laid_out.select("anime_id", array_to_vector("embedding").alias("unscaled"))
     scale = Normalizer(inputCol="unscaled", outputCol="features")

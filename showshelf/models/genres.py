@@ -1,57 +1,83 @@
-"""Suggesting a genre from a synopsis, by naive Bayes on its words."""
+"""Suggesting a genre from a synopsis, by naive Bayes on its words.
+
+The model is a table with a row per word and genre, so it holds all of both however many there are.
+"""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showshelf.functions.text import named, terms
 from showshelf.functions.titles import listed
-from showshelf.models.training import commonest, split
+from showshelf.models.training import split
+from showshelf.operators.joins import attach
 from showshelf.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
-# Together these bound the model, which goes to every executor, at 32 MB.
-_MAX_GENRES = 128
-_WORD_BUCKETS = 1 << 15
+_SMOOTHING = 0.1
+
+# Logarithms are added as whole millionths, so that the order of a sum cannot tip a decision.
+_MILLION = 1_000_000
 
 
 def genre_inputs(descriptions: DataFrame) -> DataFrame:
-    """Per title with a synopsis: its ``words``, all its ``genres`` and its ``split``."""
+    """Per title with a synopsis: its distinct ``words``, all its ``genres`` and its ``split``."""
     titles = descriptions.where("synopsis != ''").select(
-        "anime_id", terms("synopsis").alias("words"), named(listed("genres")).alias("genres")
+        "anime_id",
+        F.array_distinct(terms("synopsis")).alias("words"),
+        named(listed("genres")).alias("genres"),
     )
     return titles.withColumn("split", split("size(genres) > 0", "untagged"))
 
 
-def _fit(train: DataFrame, genres: list[str]) -> PipelineModel:
-    """A title is an example of each of its genres. A word counts once, however long the text."""
-    if not genres:
-        nothing = "SELECT *, string(NULL) AS predicted_genre FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=nothing)])
-    hashing = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True
+def fit_genres(warehouse: Warehouse, train: DataFrame) -> None:
+    """Store ``genre_model``. A title is an example of each of its genres."""
+    examples = train.withColumn("genre", F.explode("genres"))
+    uses = examples.withColumn("word", F.explode("words")).groupBy("genre", "word").count()
+    genres = examples.groupBy("genre").agg(
+        F.expr("count(*) AS titles"), F.expr("sum(size(words)) AS words")
     )
-    examples = (
-        hashing.transform(train)
-        .select("features", F.explode("genres").alias("genre"))
-        .withColumn("label", F.array_position(F.lit(genres), F.col("genre")) - 1)
-        .where("label >= 0")
-    )
-    bayes = NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol="").fit(examples)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=genres)
-    return PipelineModel([hashing, bayes, naming])
+
+    def write(folder: str) -> dict:
+        model = Warehouse(warehouse.spark, folder)
+        model.table("uses").replace(uses)
+        commonest = {"commonest": "min(struct(-titles, genre)).genre"}
+        return {
+            "commonest": model.table("genres").replace(genres, measures=commonest)["commonest"],
+            "vocabulary": model.read("uses").select("word").distinct().count(),
+        }
+
+    warehouse.commits("genre_model").add(write)
 
 
-def load_genre_model(warehouse: Warehouse) -> PipelineModel:
-    """The model that ``learn_genres`` stored last; it transforms rows of ``genre_inputs``."""
-    return PipelineModel.load(warehouse.commits("genre_model").latest().folder)
+def predict_genres(warehouse: Warehouse, inputs: DataFrame) -> DataFrame:
+    """Add the stored model's ``predicted_genre`` to rows of ``genre_inputs``.
+
+    It is the likeliest of the genres that share a word with the title, or else the commonest.
+    """
+    facts = warehouse.commits("genre_model").latest()
+    model = Warehouse(warehouse.spark, facts.folder)
+    gains = model.read("uses").selectExpr(
+        "word", "genre", f"bigint(log1p(count / {_SMOOTHING}D) * {_MILLION}) AS gain"
+    )
+    words = inputs.selectExpr("anime_id", "size(words) AS length", "explode(words) AS word")
+    evidence = (
+        attach(words, gains, ["word"], "inner")
+        .groupBy("anime_id", "length", "genre")
+        .agg(F.expr(f"sum(gain) / {_MILLION} AS gain"))
+    )
+    merit = f"ln(titles) + gain - length * ln(words + {_SMOOTHING * facts['vocabulary']}D)"
+    best = (
+        attach(evidence, model.read("genres"), ["genre"])
+        .groupBy("anime_id")
+        .agg(F.expr(f"min(struct(-({merit}), genre)).genre AS predicted_genre"))
+    )
+    guess = F.coalesce("predicted_genre", F.lit(facts["commonest"]))
+    return inputs.join(best, "anime_id", "left").withColumn("predicted_genre", guess)
 
 
 def learn_genres(warehouse: Warehouse, descriptions: DataFrame) -> DataFrame:
@@ -61,17 +87,14 @@ def learn_genres(warehouse: Warehouse, descriptions: DataFrame) -> DataFrame:
     ``constant_accuracy`` of always naming the commonest training genre.
     """
     inputs = genre_inputs(descriptions)
-    train = inputs.where("split = 'train'")
-    genres = commonest(train, "genres", _MAX_GENRES)
-    model = _fit(train, genres)
-    warehouse.commits("genre_model").add(model.save)
-
-    predictions = model.transform(inputs).select(
+    fit_genres(warehouse, inputs.where("split = 'train'"))
+    commonest = F.lit(warehouse.commits("genre_model").latest()["commonest"]).cast("string")
+    predictions = predict_genres(warehouse, inputs).select(
         "anime_id",
         "split",
         "predicted_genre",
         F.expr("array_contains(genres, predicted_genre) AS is_right"),
-        F.arrays_overlap("genres", F.lit(genres[:1]).cast("array<string>")).alias("is_commonest"),
+        F.array_contains("genres", commonest).alias("is_commonest"),
     )
     accuracies = {
         name: f"avg(if(split = 'test', int({right}), NULL))"

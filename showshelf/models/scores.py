@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showshelf.functions.text import named
 from showshelf.functions.titles import listed, studio_names
-from showshelf.models.training import commonest, split
+from showshelf.models.training import split
 from showshelf.plans.marts import with_audience
 from showshelf.runtime import cached
 from showshelf.sources.warehouse import Warehouse
@@ -21,10 +21,11 @@ _log = logging.getLogger(__name__)
 
 LOWEST_SCORE, HIGHEST_SCORE = 1, 10
 
-# The model weighs the commonest traits only: more as it has more titles, up to a bound.
-_MAX_TRAITS = 1024
-_MIN_TRAITS = 64
-_TITLES_PER_TRAIT = 25
+# Every trait is hashed to one of so many weights, which keeps the model small for any catalogue.
+_TRAIT_WEIGHTS = 1024
+
+# A weight is drawn towards zero as if so many further titles had shown it to make no difference.
+_DOUBTING_TITLES = 4
 
 _AUDIENCE = {
     "log_users": "log1p(greatest(total_users, 0))",
@@ -55,15 +56,18 @@ def score_inputs(descriptions: DataFrame, statistics: DataFrame) -> DataFrame:
 
 
 def _fit(train: DataFrame, count: int, mean: float) -> PipelineModel:
-    limit = min(_MAX_TRAITS, max(_MIN_TRAITS, count // _TITLES_PER_TRAIT))
-    traits = commonest(train, "traits", limit)
-    if not traits:
+    if not count:
         constant = f"SELECT *, double({mean}) AS prediction FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=constant)])
     stages = [
-        CountVectorizerModel.from_vocabulary(traits, "traits", "trait_flags"),
+        HashingTF(inputCol="traits", outputCol="trait_flags", numFeatures=_TRAIT_WEIGHTS),
         VectorAssembler(inputCols=["trait_flags", *_AUDIENCE], outputCol="features"),
-        LinearRegression(labelCol="actual_score", solver="normal", regParam=0.01),
+        LinearRegression(
+            labelCol="actual_score",
+            solver="normal",
+            regParam=_DOUBTING_TITLES / count,
+            standardization=False,
+        ),
     ]
     return Pipeline(stages=stages).fit(train)
 

@@ -3,7 +3,8 @@
 A text's TF-IDF weights are projected onto the leading singular directions of the catalogue's
 title-by-term matrix. Those are found by randomised subspace iteration (Halko, Martinsson and
 Tropp, "Finding structure with randomness", 2011): each pass is one scan in which every task
-multiplies its own titles, and only a sum of fixed size is shuffled.
+multiplies its own titles, and only a sum of fixed size is shuffled. Terms are hashed into a fixed
+number of buckets, so every term counts while the model stays bounded.
 """
 
 from __future__ import annotations
@@ -31,19 +32,22 @@ from showshelf.sources.warehouse import Warehouse
 
 _SEED = 1
 
+# Bounds the model that goes to every executor: 32 MB at 64 dimensions.
+_TERM_BUCKETS = 1 << 16
+
 # So few texts use only a small part of the vocabulary, which keeps their dense matrix narrow.
 _TEXTS_AT_ONCE = 32
 
 
 class TopicModel(NamedTuple):
-    """A vocabulary with each term's ``idf`` and its row of ``loadings``; a few megabytes."""
+    """The term buckets in use, each with its ``idf`` and its row of ``loadings``."""
 
     vocabulary: pa.Array
     idf: np.ndarray
     loadings: np.ndarray
 
     def save(self, warehouse: Warehouse) -> None:
-        """Replace table ``topic_model`` with one row per term."""
+        """Replace table ``topic_model`` with one row per term bucket."""
         columns = {"term": self.vocabulary, "idf": self.idf, "loadings": to_lists(self.loadings)}
         rows = warehouse.spark.createDataFrame(pa.table(columns))
         warehouse.table("topic_model").replace(rows.coalesce(1))
@@ -56,6 +60,11 @@ class TopicModel(NamedTuple):
         return cls(rows["term"].combine_chunks(), rows["idf"].to_numpy(), loadings)
 
 
+def _bucketed(lists: DataFrame) -> DataFrame:
+    buckets = F.transform("terms", lambda term: F.pmod(F.xxhash64(term), _TERM_BUCKETS))
+    return lists.withColumn("terms", buckets)
+
+
 def _weights(
     lists: pa.Array, vocabulary: pa.Array, idf: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -72,16 +81,15 @@ def _weights(
         yield used, unit_rows(counts * idf[used])
 
 
-def fit_topics(
-    lists: DataFrame, dimensions: int = 64, vocabulary_size: int = 4096, passes: int = 3
-) -> TopicModel:
-    """Learn a model from the ``terms`` of every title, over those that most titles use."""
-    common = term_rarity(lists).orderBy(F.desc("titles"), "term").limit(vocabulary_size).toArrow()
-    if not common.num_rows:
-        return TopicModel(pa.array([""]), np.zeros(1), np.zeros((1, 1)))
-    shape = (common.num_rows, min(dimensions, common.num_rows))
+def fit_topics(lists: DataFrame, dimensions: int = 64, passes: int = 3) -> TopicModel:
+    """Learn a model from all ``terms`` of every title."""
+    lists = _bucketed(lists)
+    used = term_rarity(lists).toArrow().sort_by("term")
+    if not used.num_rows:
+        return TopicModel(pa.array([0]), np.zeros(1), np.zeros((1, 1)))
+    shape = (used.num_rows, min(dimensions, used.num_rows))
     start = np.random.default_rng(_SEED).standard_normal(shape)
-    model = TopicModel(common["term"].combine_chunks(), common["idf"].to_numpy(), start)
+    model = TopicModel(used["term"].combine_chunks(), used["idf"].to_numpy(), start)
     for _ in range(passes):
         model = model._replace(loadings=_orthonormal(_gram_product(lists, model)))
     return model
@@ -122,7 +130,7 @@ def embed(lists: DataFrame, model: TopicModel) -> DataFrame:
             embeddings = to_lists(vectors.astype(np.float32))
             yield pa.record_batch({"anime_id": batch["anime_id"], "embedding": embeddings})
 
-    return lists.mapInArrow(project, "anime_id bigint, embedding array<float>")
+    return _bucketed(lists).mapInArrow(project, "anime_id bigint, embedding array<float>")
 
 
 def learn_text_vectors(warehouse: Warehouse, texts: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
-"""What the supervised models share: a stable hold-out split and bounded vocabularies."""
+"""What the supervised models share: a stable hold-out split."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every fifth id is held out, so a title stays on its side as the catalogue grows.
@@ -13,9 +13,3 @@ def split(is_labelled: str, otherwise: str) -> Column:
     """``train`` or ``test`` for titles that meet the SQL condition, ``otherwise`` for the rest."""
     side = f"if(anime_id % {_HOLD_OUT_EVERY} = 0, 'test', 'train')"
     return F.expr(f"if({is_labelled}, {side}, '{otherwise}') AS split")
-
-
-def commonest(rows: DataFrame, values: str, limit: int) -> list[str]:
-    """The most frequent entries of an array column, in an order that ties do not disturb."""
-    counts = rows.selectExpr(f"explode({values}) AS value").groupBy("value").count()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").limit(limit).collect()]

@@ -65,11 +65,39 @@ def test_genres_beat_the_commonest_one(sample, warehouse):
     report = warehouse.commits("genre_predictions").latest()
     assert report["test_accuracy"] == pytest.approx(accuracy)
 
-    model = genres.load_genre_model(warehouse)
-    reloaded = model.transform(genres.genre_inputs(sample.descriptions))
+    reloaded = genres.predict_genres(warehouse, genres.genre_inputs(sample.descriptions))
     assert_same_rows(reloaded.select(predicted.columns), predicted)
 
 
+def test_every_one_of_hundreds_of_genres_can_be_predicted(spark, warehouse):
+    titles = [
+        {"anime_id": 5 * n + side, "synopsis": f"a tale of word{n}", "genres": f"Genre {n}"}
+        for n in range(300)
+        for side in (0, 1)
+    ]
+    genres.learn_genres(warehouse, staging(spark, descriptions=titles).descriptions)
+    assert warehouse.commits("genre_predictions").latest()["test_accuracy"] == 1
+
+
+def test_even_the_rarest_trait_moves_a_score(spark, warehouse):
+    titles = [{"anime_id": n, "studios": f"S{n % 97}", "score": 5.0} for n in range(1000)]
+    titles += [{"anime_id": n, "studios": "Tiny", "score": 9.0} for n in (1000, 1001, 1002)]
+    staged = staging(spark, descriptions=titles)
+    predicted = scores.learn_scores(warehouse, staged.descriptions, staged.statistics)
+    assert predicted.where("anime_id = 1000").first().predicted_score > 5.2
+
+
+def test_titles_linked_only_by_one_of_the_rarest_terms_are_neighbours(spark, warehouse):
+    common = [" ".join(f"w{(20 * n + k) % 5000}" for k in range(60)) for n in range(250)]
+    synopses = ["zzrare", "zzrare zzother", *common]
+    titles = [{"anime_id": n, "synopsis": text} for n, text in enumerate(synopses)]
+    texts = feature_texts(staging(spark, descriptions=titles).descriptions)
+    first, *others = (vector for _, vector in values(topics.learn_text_vectors(warehouse, texts)))
+    similarities = np.array(others) @ first
+    assert similarities.argmax() == 0
+    assert similarities[0] > 0.5
+
+
 def test_clusters_are_tight_settled_and_repeatable(spark, sample_dir, warehouse):
     vectors = Inputs(spark, sample_dir).read("title_vectors")
     clustered = cluster_titles(warehouse, vectors)
