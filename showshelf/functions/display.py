@@ -38,6 +38,11 @@ def two_decimals(number: Column) -> Column:
     return number.try_cast("decimal(38, 2)").cast("string")
 
 
+def one_decimal(number: str) -> Column:
+    """A SQL number as text with one decimal: the nearest to its binary value, halves to even."""
+    return F.expr(f"format_number(double({number}), '0.0')")
+
+
 def month_and_year(day: Column | str) -> Column:
     """A date as ``Apr 2013``."""
     return F.date_format(day, "MMM yyyy")

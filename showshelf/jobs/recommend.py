@@ -1,44 +1,109 @@
-"""Turning titles into vectors, and storing recommendations for the dashboard to look up."""
+"""Turning titles into vectors, storing recommendations, and refreshing them as vectors change."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showshelf.models.sentences import encode_sentences
-from showshelf.models.topics import learn_text_vectors
+from showshelf.plans import recommendations
 from showshelf.plans.terms import feature_texts
+from showshelf.runtime import for_each, materialize
+from showshelf.sources.commits import Commit
 from showshelf.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
-# The session setting that names a folder with a pretrained ``model.onnx`` and ``tokenizer.json``.
-SENTENCE_MODEL = "spark.showshelf.sentenceModel"
 
+def embed_titles(warehouse: Warehouse, descriptions: DataFrame, model_folder: str) -> DataFrame:
+    """Replace table ``text_vectors`` with a pretrained model's ``embedding`` of every title's text.
 
-def embed_titles(warehouse: Warehouse, descriptions: DataFrame) -> DataFrame:
-    """Replace table ``text_vectors`` with an ``embedding`` of every title's recommendation text.
-
-    The pretrained model under ``SENTENCE_MODEL`` encodes the texts. None ships with this package,
-    so without that setting a topic model is learned from the catalogue instead. The two kinds of
-    vector cannot be compared; the returned ``encoder`` says which these are.
+    ``model_folder`` holds ``model.onnx`` and ``tokenizer.json``; no model ships with this package.
     """
-    texts = feature_texts(descriptions)
-    folder = warehouse.spark.conf.get(SENTENCE_MODEL, None)
-    if not folder:
-        _log.warning("%s is not set; learning text vectors from the catalogue", SENTENCE_MODEL)
-        return learn_text_vectors(warehouse, texts).withColumn("encoder", F.lit("catalogue_topics"))
-    table = warehouse.table("text_vectors")
-    vectors = encode_sentences(texts, f"{folder}/model.onnx", f"{folder}/tokenizer.json")
-    return table.rows_of(table.replace(vectors)).withColumn("encoder", F.lit("pretrained"))
+    table, texts = warehouse.table("text_vectors"), feature_texts(descriptions)
+    files = (f"{model_folder}/{name}" for name in ("model.onnx", "tokenizer.json"))
+    return table.rows_of(table.replace(encode_sentences(texts, *files)))
 
 
 def publish_recommendations(
-    warehouse: Warehouse, recommendations: DataFrame, name: str = "similar_titles"
+    warehouse: Warehouse, similar: DataFrame, name: str = "similar_titles"
 ) -> DataFrame:
     """Replace the title table ``name`` and return it as stored."""
     table = warehouse.title_table(name)
-    _log.info("%s: %d recommendations", name, table.replace(recommendations)["rows"])
+    _log.info("%s: %d recommendations", name, table.replace(similar)["rows"])
     return table.read()
+
+
+class RecommendationStore:
+    """One version of the exact recommendations, together with the vectors that they come from.
+
+    Both change in one commit, so a stop leaves either the old pair or the new one.
+    """
+
+    def __init__(self, warehouse: Warehouse, commit: Commit | None = None):
+        self._warehouse = warehouse
+        self.commit = commit or warehouse.commits("recommendations").latest()
+        version = Warehouse(warehouse.spark, self.commit.folder)
+        self.vectors = version.read("vectors")
+        self.similar = version.title_table("similar_titles")
+
+    @classmethod
+    def build(
+        cls, warehouse: Warehouse, descriptions: DataFrame, vectors: DataFrame
+    ) -> RecommendationStore:
+        """Search for every title, and store the result as the newest version."""
+        similar = recommendations.similar_titles(descriptions, vectors)
+        return cls._store(warehouse, vectors, similar, {})
+
+    def refresh(self, descriptions: DataFrame, updates: DataFrame) -> RecommendationStore:
+        """Apply a log of new, changed and withdrawn vectors; the descriptions must be as before.
+
+        The result equals a full search on the updated vectors. Its commit counts the ``new``,
+        ``changed`` and ``withdrawn`` vectors and the titles ``searched`` again. Updates that change
+        nothing write nothing.
+        """
+        changes = materialize(recommendations.vector_changes(self.vectors, updates))
+        counts = dict(changes.groupBy("change").count().collect())
+        if not counts:
+            return self
+        vectors, stored = recommendations.apply_changes(self.vectors, changes), self.similar.read()
+        stale = materialize(recommendations.stale_titles(stored, changes))
+        similar = recommendations.refreshed_titles(descriptions, vectors, stored, stale)
+        report = {change: counts.get(change, 0) for change in recommendations.VECTOR_CHANGES}
+        report["searched"] = stale.join(descriptions, "anime_id", "left_semi").count()
+        _log.info("vectors and titles of the refresh: %s", report)
+        return self._store(self._warehouse, vectors, similar, report)
+
+    def compared_with(self, earlier: RecommendationStore) -> DataFrame:
+        """The recommendations with each pick's ``previous_position`` and the ``vector_change``."""
+        places = earlier.similar.read().selectExpr(
+            "anime_id", "similar_id", "position AS previous_position"
+        )
+        as_updates = self.vectors.withColumn("update_id", F.lit(0))
+        changes = recommendations.vector_changes(earlier.vectors, as_updates)
+        similar = self.similar.read()
+        return (
+            similar.join(places, ["anime_id", "similar_id"], "left")
+            .join(changes, "anime_id", "left")
+            .selectExpr(
+                *similar.columns, "previous_position", "nvl(change, 'unchanged') AS vector_change"
+            )
+        )
+
+    @classmethod
+    def _store(
+        cls, warehouse: Warehouse, vectors: DataFrame, similar: DataFrame, facts: Mapping[str, int]
+    ) -> RecommendationStore:
+        def write(folder: str) -> Mapping[str, int]:
+            version = Warehouse(warehouse.spark, folder)
+            contents = {
+                version.table("vectors"): vectors.select("anime_id", "embedding"),
+                version.title_table("similar_titles"): similar,
+            }
+            for_each(warehouse.spark, contents, lambda table: table.replace(contents[table]))
+            return facts
+
+        return cls(warehouse, warehouse.commits("recommendations").add(write))

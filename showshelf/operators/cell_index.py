@@ -3,155 +3,127 @@
 Every candidate is filed under its nearest cell centre, and a seeker searches only its nearest few
 cells. How many is measured, not guessed: a sample of seekers is searched exactly, and the number
 is the least that would have found the wanted share of their true neighbours.
+
+The number of cells and their size both grow with the square root of the candidates. So does the
+work per row, for routing and for searching alike, and so do the centres that go to every executor:
+a trillion vectors of 64 dimensions need 64 MB of them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showshelf.operators.joins import attach, stack
-from showshelf.operators.neighbours import exact_neighbours
+from showshelf.operators.joins import stack
+from showshelf.operators.neighbours import best_in_tile, search_pools, without_spare_copies
 from showshelf.operators.ranking import top_k
-from showshelf.operators.vectors import (
-    MATRIX_PART,
-    add_rows,
-    matrix_part,
-    sum_matrix_parts,
-    to_lists,
-    to_matrix,
-    unit_rows,
-)
+from showshelf.operators.vectors import add_rows, to_lists, to_matrix, unit_rows
 from showshelf.runtime import materialize
 
-# Bounds the centres that go to every executor: 16 MB at 64 dimensions.
-MAX_CELLS = 65_536
-_MIN_CELLS = 24
+_MIN_CELLS = 16
+_CELLS_PER_ROOT = 0.25
 
-# Sending a seeker to a cell costs more than comparing it with this many candidates, so smaller
-# cells would save nothing.
-_CELL_ROWS = 768
+# The centres are fitted on a sample of so many candidates per cell.
+_SAMPLE_PER_CELL = 64
+_LARGEST_SAMPLE = 1 << 18
+_CENTRING_PASSES = 6
 
-_CENTRING_PASSES = 2
 _TUNING_SEEKERS = 512
 _SCORES_AT_ONCE = 1 << 21
 
 
 def approximate_neighbours(
-    seekers: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    recall: float = 0.95,
-    exact_up_to: int = 40_000,
+    seekers: DataFrame, candidates: DataFrame, k: int, recall: float = 0.95
 ) -> DataFrame:
     """Like ``exact_neighbours``, but finding about the share ``recall`` of the true neighbours.
 
-    Similarities are true ones and no list comes up short: a seeker whose cells hold fewer than
-    ``k`` candidates is searched exactly. So is every pool with at most ``exact_up_to`` seekers
-    or candidates, where the work is linear anyway.
+    The index is used at every size. Similarities are true ones and no list comes up short: a
+    seeker whose cells hold fewer than ``k`` candidates tries more cells.
     """
-    crowded = materialize(_crowded_pools(seekers, candidates, exact_up_to))
-    seeking, pairs = crowded.selectExpr("sum(seekers)", "sum(1D * seekers * candidates)").first()
-    if not seeking:
-        return exact_neighbours(seekers, candidates, k)
-
-    def marked(rows: DataFrame) -> DataFrame:
-        flags = crowded.selectExpr("pool", "true AS indexed")
-        return attach(rows, flags, ["pool"]).fillna({"indexed": False})
-
-    wanting, offered = marked(seekers), materialize(marked(_without_spare_copies(candidates, k)))
-    cells = round(pairs / seeking / _CELL_ROWS)
-    centres = _fit_centres(offered, min(MAX_CELLS, max(_MIN_CELLS, cells)))
+    offered = materialize(without_spare_copies(candidates, k))
+    seeking, offering = seekers.count(), offered.count()
+    if not seeking or not offering:
+        return search_pools(seekers, offered, k)
+    centres = _fit_centres(offered, offering)
     filed = _in_nearest_cells(offered, centres, 1)
-    sample = _sample(wanting.where("indexed"), _TUNING_SEEKERS, seeking, "tuning")
-    probing = _in_nearest_cells(wanting, centres, _probes_needed(sample, filed, centres, k, recall))
-
-    found = materialize(exact_neighbours(probing, filed, k, pool=("pool", "cell")))
-    served = found.where(f"position = {k}").select("id")
-    short = materialize(wanting.where("indexed").join(served, "id", "left_anti"))
-    if short.isEmpty():
-        return found
-    return stack([found.join(short, "id", "left_anti"), exact_neighbours(short, offered, k)])
-
-
-def _crowded_pools(seekers: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
-    """The pools with more than ``limit`` of both ``seekers`` and ``candidates``."""
-    sides = stack(
-        [seekers.selectExpr("pool", "1 AS seeks"), candidates.selectExpr("pool", "1 AS offers")]
-    )
-    sizes = sides.groupBy("pool").agg(
-        F.expr("count(seeks) AS seekers"), F.expr("count(offers) AS candidates")
-    )
-    return sizes.where(f"least(seekers, candidates) > {limit}")
-
-
-def _without_spare_copies(candidates: DataFrame, k: int) -> DataFrame:
-    """Leave out copies of a vector that can be in nobody's top ``k``; they would swamp one cell.
-
-    Copies tie and go by id. With ``k`` kept per family, the first ``2k`` hold ``k`` for any
-    seeker, whichever family it has to pass over. The hash only makes the copies cheap to sort.
-    """
-    hashed, copies = candidates.withColumn("_hash", F.hash("vector")), ["_hash", "pool", "vector"]
-    per_family = top_k(hashed, [*copies, "family"], ["id"], k).drop("position")
-    return top_k(per_family, copies, ["id"], 2 * k).drop("position", "_hash")
-
-
-def _sample(rows: DataFrame, size: int, count: int, purpose: str) -> DataFrame:
+    sample = _sample(seekers, _TUNING_SEEKERS, seeking, "tuning")
+    probes = _probes_needed(sample, offered, centres, k, recall)
+
+    finished, budget = [], seeking * probes
+    while True:
+        probing = _in_nearest_cells(seekers, centres, probes)
+        found = search_pools(probing, filed, k, pool=("pool", "cell"))
+        if probes == len(centres):
+            return stack([*finished, found])
+        found = materialize(found)
+        seekers = seekers.join(found.where(f"position = {k}"), "id", "left_anti")
+        if not (short := seekers.count()):
+            return stack([*finished, found])
+        finished.append(found.join(seekers, "id", "left_anti"))
+        # The fewer seekers are left, the more cells each can afford.
+        probes = min(len(centres), max(4 * probes, budget // short))
+
+
+def _sample(rows: DataFrame, size: int, count: int, purpose: str) -> pa.Table:
     """Up to ``size`` of the ``count`` rows, drawn by hash so that file layout plays no role.
 
     Draws for different purposes are independent: seekers that were also the first centres would
     make the index look better than it is.
     """
     draw = F.hash("id", "pool", F.lit(purpose)) / 2**32 + 0.5
-    return rows.where(draw < 2 * size / count).orderBy(draw, "id", "pool").limit(size)
+    return rows.where(draw < 2 * size / count).orderBy(draw, "id", "pool").limit(size).toArrow()
 
 
 def _on_grid(matrix: np.ndarray) -> np.ndarray:
-    """Directions as small whole numbers, whose sums and products are exact in any order."""
+    """Directions as small whole numbers, whose products are exact in any order."""
     return np.rint(unit_rows(matrix) * 1024).astype(np.float32)
 
 
-def _fit_centres(candidates: DataFrame, cells: int) -> np.ndarray:
-    """Up to ``cells`` centres: some of the candidates, moved to the middle of their cells."""
-    seeds = _sample(candidates, cells, candidates.count(), "centres").toArrow()
-    centres = np.unique(_on_grid(to_matrix(seeds["vector"])), axis=0)
+def _fit_centres(candidates: DataFrame, count: int) -> np.ndarray:
+    """Some of the candidates, moved to the middle of their cells within a sample."""
+    cells = max(_MIN_CELLS, round(_CELLS_PER_ROOT * math.sqrt(count)))
+    size = max(min(_SAMPLE_PER_CELL * cells, _LARGEST_SAMPLE), cells)
+    points = _on_grid(to_matrix(_sample(candidates, size, count, "centres")["vector"]))
+    centres = np.unique(points[:cells], axis=0)
     for _ in range(_CENTRING_PASSES):
-        centres = _on_grid(centres + _cell_sums(candidates, centres))
+        sums = centres.astype(np.float64)
+        add_rows(sums, _nearest_cells(points, centres, 1).ravel(), points)
+        centres = _on_grid(sums)
     return centres
 
 
-def _cell_sums(candidates: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """For each centre, the sum of the directions that are nearest to it."""
-    shared = candidates.sparkSession.sparkContext.broadcast(centres)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shared.value.shape)
-        for batch in batches:
-            points = _on_grid(to_matrix(batch["vector"]))
-            add_rows(sums, _nearest_cells(points, shared.value, 1).ravel(), points)
-        yield matrix_part(sums)
-
-    parts = candidates.select("vector").mapInArrow(add_up, MATRIX_PART)
-    return sum_matrix_parts(parts, centres.shape)
-
-
 def _probes_needed(
-    sample: DataFrame, filed: DataFrame, centres: np.ndarray, k: int, recall: float
+    sample: pa.Table, candidates: DataFrame, centres: np.ndarray, k: int, recall: float
 ) -> int:
     """The number of nearest cells that holds the share ``recall`` of the sample's neighbours."""
-    sample = materialize(sample)
-    truth = exact_neighbours(sample, filed, k).join(F.broadcast(sample), "id")
-    homes = filed.selectExpr("pool", "id AS neighbour", "cell")
-    pairs = homes.join(F.broadcast(truth), ["pool", "neighbour"]).select("vector", "cell").toArrow()
-    if not pairs.num_rows:
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pool in sample["pool"].unique():
+                wanted, offered = (
+                    side.filter(pc.field("pool") == pool) for side in (sample, pa.table(batch))
+                )
+                hits = best_in_tile(wanted, offered, k)
+                vectors = offered["vector"].take(pc.index_in(hits["neighbour"], offered["id"]))
+                yield from hits.append_column("vector", vectors).to_batches()
+
+    vector_type = candidates.schema["vector"].dataType.simpleString()
+    schema = f"id bigint, neighbour bigint, similarity double, vector {vector_type}"
+    hits = candidates.mapInArrow(scan, schema)
+    truth = top_k(hits, ["id"], [F.desc("similarity"), "neighbour"], k).toArrow()
+    if not truth.num_rows:
         return 1
+    seeking = sample["vector"].take(pc.index_in(truth["id"], sample["id"]))
+    homes = _nearest_cells(_on_grid(to_matrix(truth["vector"])), centres, 1).ravel()
     nearer_cells = [
         np.count_nonzero(centres @ point > centres[home] @ point)
-        for point, home in zip(_on_grid(to_matrix(pairs["vector"])), pairs["cell"].to_numpy())
+        for point, home in zip(_on_grid(to_matrix(seeking)), homes)
     ]
     return int(np.quantile(nearer_cells, recall, method="higher")) + 1
 
@@ -166,16 +138,12 @@ def _nearest_cells(points: np.ndarray, centres: np.ndarray, count: int) -> np.nd
 
 
 def _in_nearest_cells(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """One row per input row and ``cell`` among its ``count`` nearest.
-
-    A pool that is not ``indexed`` is a single cell.
-    """
-    shared = rows.sparkSession.sparkContext.broadcast(centres)
+    """One row per input row and ``cell`` among its ``count`` nearest."""
 
     @F.arrow_udf("array<int>")
-    def cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
-            yield to_lists(_nearest_cells(_on_grid(to_matrix(vectors)), shared.value, count))
+    def cells(vectors: pa.Array) -> pa.Array:
+        return to_lists(_nearest_cells(_on_grid(to_matrix(vectors)), centres, count))
 
+    # The search reads its sides twice, to size its tiles and to fill them.
     routed = materialize(rows.withColumn("cell", cells("vector")))
-    return routed.withColumn("cell", F.expr("explode(if(indexed, cell, array(0)))")).drop("indexed")
+    return routed.withColumn("cell", F.explode("cell"))

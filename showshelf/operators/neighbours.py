@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from showshelf.operators.ranking import top_k
 from showshelf.operators.tiles import MAX_TILE_ROWS, search_tiles
 from showshelf.operators.vectors import to_matrix, unit_rows
+from showshelf.runtime import materialize
 
 _MILLION = 1e6
 _SCORES_AT_ONCE = 1 << 20
+_STRETCH = 64
 _HITS = pa.schema({"id": pa.int64(), "neighbour": pa.int64(), "similarity": pa.float64()})
 
 
-def _best_in_tile(seekers: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+def best_in_tile(seekers: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """Each seeker's best ``k``. Candidates are sorted by id, so the first maximum wins a tie."""
     if not seekers.num_rows or not candidates.num_rows:
         return _HITS.empty_table()
@@ -43,13 +45,8 @@ def _best_in_tile(seekers: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     for start in range(0, len(wanted), step):
         part = slice(start, start + step)
         scores = wanted[part] @ offered
-        np.rint(scores, out=scores)
         scores[own_family[part, None] == candidate_family] = -np.inf
-        each = np.arange(len(scores))
-        for place in range(k):
-            best = scores.argmax(axis=1)
-            picks[part, place], millionths[part, place] = best, scores[each, best]
-            scores[each, best] = -np.inf
+        picks[part], millionths[part] = _largest(scores, k)
 
     found = np.isfinite(millionths)
     ids = seekers["id"].take(found.nonzero()[0])
@@ -57,23 +54,62 @@ def _best_in_tile(seekers: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     return pa.table([ids, candidates["id"].take(picks[found]), similarity], schema=_HITS)
 
 
+def _largest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of each row's ``k`` largest rounded scores, earliest first on ties.
+
+    They lie in the ``k`` stretches with the largest maxima, so one sweep over the scores is enough.
+    """
+    width = scores.shape[1]
+    maxima = np.rint(np.maximum.reduceat(scores, np.arange(0, width, _STRETCH), axis=1))
+    stretches = np.sort(np.argsort(-maxima, axis=1, kind="stable")[:, :k])
+    places = (stretches[:, :, None] * _STRETCH + np.arange(_STRETCH)).reshape(len(scores), -1)
+    near = np.take_along_axis(scores, np.minimum(places, width - 1), axis=1)
+    near = np.where(places < width, np.rint(near), -np.inf)
+    each, picks, values = np.arange(len(scores)), [], []
+    for _ in range(k):
+        best = near.argmax(axis=1)
+        picks.append(places[each, best])
+        values.append(near[each, best])
+        near[each, best] = -np.inf
+    return np.column_stack(picks), np.column_stack(values)
+
+
+def without_spare_copies(candidates: DataFrame, k: int) -> DataFrame:
+    """Leave out the copies of a vector that can be in nobody's top ``k``.
+
+    Copies tie and go by id. With ``k`` kept per family, the first ``2k`` hold ``k`` for any
+    seeker, whichever family it has to pass over. The hash only makes the copies cheap to sort.
+    """
+    hashed, copies = candidates.withColumn("_hash", F.hash("vector")), ["_hash", "pool", "vector"]
+    per_family = top_k(hashed, [*copies, "family"], ["id"], k).drop("position")
+    return top_k(per_family, copies, ["id"], 2 * k).drop("position", "_hash")
+
+
 def exact_neighbours(
+    seekers: DataFrame, candidates: DataFrame, k: int, tile_rows: int = MAX_TILE_ROWS
+) -> DataFrame:
+    """The ``k`` most similar candidates of every seeker, ties going to the lower id.
+
+    Memory per task is bounded and only ``k`` rows per seeker leave a tile, but the arithmetic
+    grows with seekers × distinct candidates. ``approximate_neighbours`` is for pools beyond that.
+    """
+    distinct = materialize(without_spare_copies(candidates, k))
+    return search_pools(seekers, distinct, k, tile_rows=tile_rows)
+
+
+def search_pools(
     seekers: DataFrame,
     candidates: DataFrame,
     k: int,
     pool: Sequence[str] = ("pool",),
     tile_rows: int = MAX_TILE_ROWS,
 ) -> DataFrame:
-    """The ``k`` most similar candidates of every seeker, ties going to the lower id.
-
-    Memory per task is bounded and only ``k`` rows per seeker leave a tile, but the arithmetic
-    grows with seekers × candidates. ``approximate_neighbours`` is for pools beyond that.
-    """
+    """Each seeker's best ``k`` among all candidates that share its ``pool`` columns."""
     hits = search_tiles(
         seekers,
         candidates,
         pool,
-        lambda wanted, offered: _best_in_tile(wanted, offered, k),
+        lambda wanted, offered: best_in_tile(wanted, offered, k),
         "id bigint, neighbour bigint, similarity double",
         tile_rows,
     )

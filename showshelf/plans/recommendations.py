@@ -7,11 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showshelf.functions.display import display_name
+from showshelf.functions.display import one_decimal
 from showshelf.functions.text import null_if_empty
 from showshelf.functions.titles import series_key
 from showshelf.operators.joins import attach
 from showshelf.operators.neighbours import exact_neighbours
+from showshelf.operators.ranking import top_k
 from showshelf.runtime import materialize
 
 RECOMMENDATIONS = 6
@@ -19,6 +20,8 @@ RECOMMENDATIONS = 6
 # The age ratings that family-safe mode recommends.
 FAMILY_RATINGS = ("G", "PG")
 
+VECTOR_CHANGES = ("new", "changed", "withdrawn")
+
 Search = Callable[[DataFrame, DataFrame, int], DataFrame]
 
 
@@ -74,9 +77,76 @@ def family_safe_titles(
     )
 
 
+def requested_recommendations(
+    requested: DataFrame, descriptions: DataFrame, vectors: DataFrame
+) -> DataFrame:
+    """The exact recommendations of each requested ``anime_id``, or one row that says why not."""
+    wanted = requested.select("anime_id").distinct()
+    outcome = """CASE WHEN described IS NULL THEN 'unknown' WHEN encoded IS NULL THEN 'no_vector'
+                      WHEN position IS NULL THEN 'no_candidates' ELSE 'found' END AS outcome"""
+    return (
+        wanted.join(descriptions.selectExpr("anime_id", "true AS described"), "anime_id", "left")
+        .join(vectors.selectExpr("anime_id", "true AS encoded"), "anime_id", "left")
+        .join(similar_titles(descriptions, vectors, requested=wanted), "anime_id", "left")
+        .selectExpr("anime_id", outcome, "position", "similar_id", "similarity")
+    )
+
+
 def recommendation_cards(similar: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """Recommendations with the name, poster and score that their cards show."""
+    """Recommendations with the ``label``, poster and ``score_text`` that their cards show.
+
+    The label is the English title unless that is empty; either text is empty if nothing is known.
+    """
     cards = descriptions.select(
-        F.expr("anime_id AS similar_id"), display_name().alias("display_name"), "image_url", "score"
+        F.expr("anime_id AS similar_id"),
+        F.expr("coalesce(nullif(title_english, ''), title, '') AS label"),
+        "image_url",
+        F.coalesce(F.concat(F.lit("⭐ "), one_decimal("score")), F.lit("")).alias("score_text"),
     )
     return attach(similar, cards, ["similar_id"])
+
+
+def vector_changes(vectors: DataFrame, updates: DataFrame) -> DataFrame:
+    """``anime_id``, ``embedding`` and ``change`` of each title whose last update matters."""
+    last = updates.groupBy("anime_id").agg(F.expr("max_by(embedding, update_id) AS embedding"))
+    change = "CASE WHEN held IS NULL THEN 'new' ELSE nvl2(embedding, 'changed', 'withdrawn') END"
+    return (
+        last.join(vectors.selectExpr("anime_id", "embedding AS held"), "anime_id", "left")
+        .where("NOT embedding <=> held")
+        .selectExpr("anime_id", "embedding", f"{change} AS change")
+    )
+
+
+def apply_changes(vectors: DataFrame, changes: DataFrame) -> DataFrame:
+    """The vectors after ``vector_changes``, with the new and changed ones marked ``is_fresh``."""
+    kept = vectors.join(changes, "anime_id", "left_anti")
+    fresh = changes.where("embedding IS NOT NULL")
+    return kept.selectExpr("anime_id", "embedding", "false AS is_fresh").union(
+        fresh.selectExpr("anime_id", "embedding", "true")
+    )
+
+
+def stale_titles(similar: DataFrame, changes: DataFrame) -> DataFrame:
+    """The titles that need a full search: their own vector is fresh, or a pick's has changed."""
+    picks = changes.selectExpr("anime_id AS similar_id")
+    affected = attach(similar, picks, ["similar_id"], "left_semi").select("anime_id")
+    titles = affected.union(changes.select("anime_id")).distinct()
+    return titles.join(changes.where("embedding IS NULL"), "anime_id", "left_anti")
+
+
+def refreshed_titles(
+    descriptions: DataFrame, vectors: DataFrame, similar: DataFrame, stale: DataFrame
+) -> DataFrame:
+    """``similar_titles`` of the updated ``vectors``, given the earlier result ``similar``.
+
+    A title that is not ``stale`` still holds its best unchanged candidates, so it is compared with
+    the fresh vectors only.
+    """
+    settled = vectors.select("anime_id").join(stale, "anime_id", "left_anti")
+    offers = (
+        similar.join(settled, "anime_id", "left_semi")
+        .union(similar_titles(descriptions, vectors, eligible=F.col("is_fresh"), requested=settled))
+        .union(similar_titles(descriptions, vectors, requested=stale))
+    )
+    order = [F.desc("similarity"), "similar_id"]
+    return top_k(offers, ["anime_id"], order, RECOMMENDATIONS)

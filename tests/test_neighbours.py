@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from showshelf.jobs.recommend import RecommendationStore
+from showshelf.operators import cell_index
 from showshelf.operators.cell_index import approximate_neighbours
 from showshelf.operators.neighbours import exact_neighbours
 from showshelf.plans.recommendations import similar_titles
@@ -13,6 +15,7 @@ from showshelf.queries.statements import statement
 from showshelf.runtime import small_frame
 from tests.builders import staging, table
 from tests.comparison import assert_same_rows, run_sql, sorted_rows, values
+from tests.faults import stopped_while_writing
 
 K = 4
 RESULT = ("id", "position", "neighbour", "similarity")
@@ -70,7 +73,7 @@ def test_exact_search_equals_brute_force(spark, points, tile_rows):
 
 def test_approximate_search_is_true_complete_and_repeatable(spark, points):
     def search(rows):
-        return values(approximate_neighbours(rows, rows, K, exact_up_to=50), *RESULT)
+        return values(approximate_neighbours(rows, rows, K), *RESULT)
 
     found, ranked = search(frame(spark, points)), all_similarities(points)
     assert [row[:2] for row in found] == [row[:2] for row in best(ranked)]
@@ -80,27 +83,42 @@ def test_approximate_search_is_true_complete_and_repeatable(spark, points):
     assert search(frame(spark, points[::-1]).repartition(7)) == found
 
 
-def test_seekers_with_too_few_candidates_nearby_are_searched_exactly(spark, points):
+def test_seekers_with_too_few_candidates_nearby_try_more_cells(spark, points):
     cliques = [(n, "one", f"series {n % 2 or n}", points[n % 2][3]) for n in range(60)]
     rows = frame(spark, cliques)
-    found = approximate_neighbours(rows, rows, K, recall=0.1, exact_up_to=10)
+    found = approximate_neighbours(rows, rows, K, recall=0.1)
     assert values(found, *RESULT) == best(all_similarities(cliques))
 
 
-def test_indexed_recommendations_reach_their_recall_on_the_sample(spark, sample_dir):
+@pytest.mark.parametrize("broken", [False, True])
+def test_recall_on_the_sample_depends_on_the_index(spark, sample_dir, monkeypatch, broken):
+    if broken:
+        monkeypatch.setattr(cell_index, "_probes_needed", lambda *_: 1)
     found = values(recommendations.similar_titles_approx(spark, sample_dir))
     exact = sorted_rows(run_sql(sample_dir, statement("similar_titles")))
     assert len(found) == len(exact)
-    assert recall(found, exact) >= 0.9
-
-
-def test_cards_describe_the_recommended_title(spark, sample_dir):
-    expected = f"""
-        SELECT picks.*, display_name, image_url, score
-        FROM ({statement("similar_titles")}) picks
-        JOIN ({statement("staged_titles")}) titles ON titles.anime_id = similar_id"""
-    cards = recommendations.recommendation_cards(spark, sample_dir)
-    assert_same_rows(cards, run_sql(sample_dir, expected))
+    assert (recall(found, exact) < 0.9) == broken
+
+
+def test_a_refresh_equals_a_full_search_but_spares_most_titles(spark, warehouse, points):
+    titles = [{"anime_id": n, "title": f"t{n}", "embedding": points[n][3]} for n in range(200)]
+    descriptions = staging(spark, descriptions=titles).descriptions
+    sent = [(199, points[500][3]), (5, None), (5, points[8][3]), (11, None), (14, points[14][3])]
+    log = [{"update_id": n, "anime_id": each, "embedding": v} for n, (each, v) in enumerate(sent)]
+    updates = table(spark, "vector_updates", log * 2)
+    vectors = table(spark, "title_vectors", titles[:199])
+    before = RecommendationStore.build(warehouse, descriptions, vectors)
+    with stopped_while_writing("vectors"):
+        before.refresh(descriptions, updates)
+    assert RecommendationStore(warehouse).commit == before.commit
+
+    after = before.refresh(descriptions, updates)
+    final = {title["anime_id"]: title["embedding"] for title in titles[:199]} | dict(sent)
+    assert values(after.vectors) == sorted(item for item in final.items() if item[1])
+    assert_same_rows(after.similar.read(), similar_titles(descriptions, after.vectors))
+    assert [after.commit[fact] for fact in ("new", "changed", "withdrawn")] == [1, 1, 1]
+    assert 2 < after.commit["searched"] < 30
+    assert after.refresh(descriptions, updates).commit == after.commit
 
 
 @pytest.mark.parametrize(("apart", "offered"), [(False, [3]), (True, [2, 3])])

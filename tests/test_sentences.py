@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from showshelf.jobs.recommend import SENTENCE_MODEL, embed_titles
-from tests.builders import staging
+from showshelf.queries.recommendations import SENTENCE_MODEL, title_sentence_embeddings
+from tests.builders import write_inputs
 from tests.comparison import values
 
 pytest.importorskip("onnxruntime")
@@ -45,24 +45,25 @@ def lookup_model(vectors: np.ndarray) -> bytes:
     return message((1, 8), (7, graph), (8, message((2, 13))))
 
 
-def test_whole_texts_are_pooled_into_unit_vectors(spark, warehouse, configure, tmp_path):
+def test_whole_texts_are_pooled_into_unit_vectors(spark, monkeypatch, tmp_path):
     vocabulary = {word: number for number, word in enumerate(WORDS)}
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(vocabulary, "unknown"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     tokenizer.save(str(tmp_path / "tokenizer.json"))
     (tmp_path / "model.onnx").write_bytes(lookup_model(np.eye(len(WORDS))))
-    configure({SENTENCE_MODEL: str(tmp_path)})
+    monkeypatch.setenv(SENTENCE_MODEL, str(tmp_path))
 
     synopses = ["lantern", "lantern " * 900 + "harbour " * 1200, None]
     titles = [{"anime_id": number, "synopsis": text} for number, text in enumerate(synopses)]
-    assert values(embed_titles(warehouse, staging(spark, descriptions=titles).descriptions)) == [
-        (0, [0, 1, 0], "pretrained"),
-        (1, pytest.approx([0, 0.6, 0.8]), "pretrained"),
-        (2, [0, 0, 0], "pretrained"),
+    folder = write_inputs(tmp_path / "inputs", {"raw_descriptions": titles})
+    assert values(title_sentence_embeddings(spark, folder)) == [
+        (0, [0, 1, 0]),
+        (1, pytest.approx([0, 0.6, 0.8])),
+        (2, [0, 0, 0]),
     ]
 
 
-def test_vectors_learned_from_the_catalogue_say_so(spark, warehouse):
-    titles = [{"anime_id": number, "synopsis": word} for number, word in enumerate(WORDS)]
-    vectors = embed_titles(warehouse, staging(spark, descriptions=titles).descriptions)
-    assert values(vectors, "encoder") == [("catalogue_topics",)] * 3
+def test_nothing_stands_in_for_a_missing_model(spark, monkeypatch, sample_dir):
+    monkeypatch.delenv(SENTENCE_MODEL, raising=False)
+    with pytest.raises(FileNotFoundError, match=SENTENCE_MODEL):
+        title_sentence_embeddings(spark, sample_dir)
