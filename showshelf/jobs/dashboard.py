@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showshelf.functions.titles import EPISODIC_TYPES
+from showshelf.functions.titles import EPISODIC_TYPES, LEADING_GENRES, LEADING_THEMES
 from showshelf.jobs.marts import derive_table
+from showshelf.jobs.snapshot import Snapshot, reachable_marts
 from showshelf.operators.joins import stack
 from showshelf.plans import pages
+from showshelf.plans.recommendations import recommendation_cards, similar_titles
 from showshelf.plans.staging import Staging
 from showshelf.runtime import for_each
 from showshelf.sources.warehouse import Warehouse
@@ -22,18 +25,47 @@ _log = logging.getLogger(__name__)
 _SHOWN_AS_IS = ("title_japanese", "status", "image_url")
 
 
-def _described(rows: DataFrame, staged: Staging) -> DataFrame:
-    return rows.join(staged.descriptions.select("anime_id"), "anime_id")
-
-
-DATASETS: dict[str, Callable[[Staging], DataFrame]] = {
-    "header": lambda staged: pages.headers(staged.descriptions, carry=_SHOWN_AS_IS),
-    "scorecards": lambda staged: pages.scorecards(derive_table("int_anime_base", staged)),
-    "characters": lambda staged: _described(pages.character_grid(staged.characters), staged),
-    "engagement": lambda staged: pages.engagement_bars(staged.descriptions, staged.statistics),
-    "timeline": lambda staged: pages.episode_timeline(staged.descriptions, staged.episodes),
-    "filler": lambda staged: pages.filler_breakdown(staged.descriptions, staged.episodes),
-    "histogram": lambda staged: pages.score_histogram(staged.descriptions, staged.episodes),
+@dataclass(frozen=True)
+class PageSources:
+    """What pages are made of: tables like the staged ones, and the ``wide`` title mart."""
+
+    descriptions: DataFrame
+    statistics: DataFrame
+    characters: DataFrame
+    episodes: DataFrame
+    wide: DataFrame
+
+    @classmethod
+    def of_staging(cls, staged: Staging) -> PageSources:
+        """Straight from the raw tables."""
+        wide = derive_table("int_anime_base", staged)
+        return cls(staged.descriptions, staged.statistics, staged.characters, staged.episodes, wide)
+
+    @classmethod
+    def of_marts(cls, marts: Mapping[str, DataFrame]) -> PageSources:
+        """From the three marts alone, which hold all the tags that a page shows."""
+        wide = marts["mart_anime"]
+        tags = {
+            f"{tag}s": F.concat_ws(", ", *(f"{tag}_{place + 1}" for place in range(count)))
+            for tag, count in (("genre", LEADING_GENRES), ("theme", LEADING_THEMES))
+        }
+        episodes = marts["mart_episodes"].withColumnRenamed("episode_title", "title")
+        return cls(wide.withColumns(tags), wide, marts["mart_characters"], episodes, wide)
+
+
+def _described(rows: DataFrame, given: PageSources) -> DataFrame:
+    return rows.join(given.descriptions.select("anime_id"), "anime_id")
+
+
+DATASETS: dict[str, Callable[[PageSources], DataFrame]] = {
+    "header": lambda given: pages.headers(given.descriptions, carry=_SHOWN_AS_IS),
+    "scorecards": lambda given: pages.scorecards(given.wide),
+    "labels": lambda given: pages.labels(given.wide, given.episodes),
+    "characters": lambda given: _described(pages.character_grid(given.characters), given),
+    "engagement": lambda given: pages.engagement_bars(given.descriptions, given.statistics),
+    "timeline": lambda given: pages.episode_timeline(given.descriptions, given.episodes),
+    "filler": lambda given: pages.filler_breakdown(given.descriptions, given.episodes),
+    "histogram": lambda given: pages.score_histogram(given.descriptions, given.episodes),
 }
 
 # The counts of the summary: each with its dataset and what a row of it adds.
@@ -47,10 +79,12 @@ _COUNTS = {
 
 
 class Publication:
-    """The seven datasets of a warehouse's latest complete publication."""
+    """The datasets of a warehouse's latest complete publication."""
 
     def __init__(self, warehouse: Warehouse):
-        self._datasets = Warehouse(warehouse.spark, warehouse.commits("dashboard").latest().folder)
+        commit = warehouse.commits("dashboard").latest()
+        self._names = list(commit.facts)
+        self._datasets = Warehouse(warehouse.spark, commit.folder)
 
     def dataset(self, name: str) -> DataFrame:
         """One dataset for all titles."""
@@ -58,7 +92,7 @@ class Publication:
 
     def page(self, anime_id: int) -> dict[str, DataFrame]:
         """All datasets for one title, each read from one folder of its table."""
-        return {name: self._datasets.title_table(name).lookup(anime_id) for name in DATASETS}
+        return {name: self._datasets.title_table(name).lookup(anime_id) for name in self._names}
 
     def summary(self) -> DataFrame:
         """Per title, how much was published, counted from the stored datasets."""
@@ -71,19 +105,65 @@ class Publication:
         titles = self.dataset("header").select("anime_id", "display_name", episodic)
         return titles.join(counts, "anime_id", "left").fillna(0, list(_COUNTS))
 
+    def whole_pages(self) -> DataFrame:
+        """Per title, the main texts, counts and lists of a publication that has cards."""
+        lists = {
+            "character_names": "cast_list.display_name",
+            "card_ids": "card_list.similar_id",
+            "card_labels": "card_list.label",
+            "card_scores": "card_list.score_text",
+        }
+        sections = (
+            self.dataset("header").drop("display_name"),
+            self.dataset("scorecards"),
+            self.dataset("labels"),
+            self._in_order("characters", "cast_list", "display_name"),
+            self._in_order("cards", "card_list", "similar_id", "label", "score_text"),
+        )
+        page = self.summary()
+        for section in sections:
+            page = page.join(section, "anime_id", "left")
+        filled = {name: F.coalesce(source, F.array()) for name, source in lists.items()}
+        return page.withColumns(filled).select(
+            *("anime_id", "display_name", "start_badge", "chips", "score_text", "completion_text"),
+            *("best_episode_text", "character_names", "engagement_bars", "timeline_points"),
+            *("filler_slices", "average_text", "card_ids", "card_labels", "card_scores"),
+        )
+
+    def _in_order(self, dataset: str, name: str, *columns: str) -> DataFrame:
+        """A dataset with a few positions per title, as one list per title."""
+        entries = F.sort_array(F.collect_list(F.struct("position", *columns)))
+        return self.dataset(dataset).groupBy("anime_id").agg(entries.alias(name))
+
 
 def publish_dashboard(
-    warehouse: Warehouse, staging: Staging, buckets: int | None = None
+    target: Warehouse,
+    sources: PageSources,
+    similar: DataFrame | None = None,
+    buckets: int | None = None,
 ) -> Publication:
-    """Write all seven datasets; readers switch to them together, once the last is complete."""
+    """Write all datasets, and ``cards`` if recommendations are given.
+
+    Readers switch to them together, once the last is complete.
+    """
+    makers = dict(DATASETS)
+    if similar is not None:
+        makers["cards"] = lambda given: recommendation_cards(similar, given.descriptions)
 
     def write(folder: str) -> dict[str, int]:
-        datasets = Warehouse(warehouse.spark, folder)
+        datasets = Warehouse(target.spark, folder)
 
         def store(name: str) -> int:
-            return datasets.title_table(name).replace(DATASETS[name](staging), buckets)["rows"]
+            return datasets.title_table(name).replace(makers[name](sources), buckets)["rows"]
+
+        return for_each(target.spark, makers, store)
+
+    _log.info("dashboard rows published: %s", target.commits("dashboard").add(write).facts)
+    return Publication(target)
 
-        return for_each(warehouse.spark, DATASETS, store)
 
-    _log.info("dashboard rows published: %s", warehouse.commits("dashboard").add(write).facts)
-    return Publication(warehouse)
+def publish_from_snapshot(target: Warehouse, snapshot: Snapshot, vectors: DataFrame) -> Publication:
+    """Publish pages with exact recommendation cards, reading only a snapshot and the vectors."""
+    _, marts = reachable_marts(None, snapshot)
+    sources = PageSources.of_marts(marts)
+    return publish_dashboard(target, sources, similar_titles(sources.descriptions, vectors))

@@ -1,35 +1,61 @@
-"""A copy of the marts that can be read when the warehouse cannot."""
+"""A copy of the marts that can be read when the warehouse cannot, and how far the two differ."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from showshelf.jobs.marts import MARTS
 from showshelf.operators.joins import stack
+from showshelf.plans.mart_reads import CHANGE_TYPES, Request, changed_titles, requested_titles
 from showshelf.runtime import for_each
+from showshelf.sources.commits import measured
+from showshelf.sources.folders import Folder
 from showshelf.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
 
-def export_snapshot(read_mart: Callable[[str], DataFrame], snapshot: Warehouse) -> dict[str, int]:
-    """Replace the three marts in ``snapshot``, table by table; return the rows written to each.
+class Snapshot:
+    """A folder with one subfolder of plain, unpartitioned Parquet per table, for any reader."""
 
-    The copies are plain, unpartitioned Parquet that refers to nothing outside its folder.
-    """
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = str(root).rstrip("/")
+
+    def exists(self) -> bool:
+        """Whether the folder holds a snapshot."""
+        return any(Folder(self.spark, self.root).names(f"{MARTS[0]}/*.parquet"))
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of one table."""
+        if not Folder(self.spark, self.root).has(name):
+            raise FileNotFoundError(f"the snapshot {self.root} has no {name}")
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
+    def replace(self, name: str, rows: DataFrame) -> int:
+        """Make ``rows`` all that the table's subfolder holds, and return their number."""
+        observed, written = measured(rows)
+        Folder(self.spark, self.root).swap_in(name, observed.write.parquet)
+        return written.get["rows"]
 
-    def copy(name: str) -> int:
-        commit = snapshot.table(name).replace(read_mart(name))
-        _log.info("%s: %d rows copied to %s/rows", name, commit["rows"], commit.folder)
-        return commit["rows"]
 
-    return for_each(snapshot.spark, MARTS, copy)
+Store = Warehouse | Snapshot
 
 
-def describe_snapshot(snapshot: Warehouse) -> DataFrame:
+def export_snapshot(read_mart: Callable[[str], DataFrame], snapshot: Snapshot) -> dict[str, int]:
+    """Replace the three marts in ``snapshot``, table by table; return the rows written to each."""
+    written = for_each(snapshot.spark, MARTS, lambda name: snapshot.replace(name, read_mart(name)))
+    _log.info("rows copied to %s: %s", snapshot.root, written)
+    return written
+
+
+def describe_snapshot(snapshot: Snapshot) -> DataFrame:
     """Per table, as read back: rows, distinct titles, and rows without a title name."""
 
     def sizes(name: str) -> DataFrame:
@@ -41,4 +67,47 @@ def describe_snapshot(snapshot: Warehouse) -> DataFrame:
             f"count(*) - count({title}) AS unnamed_rows",
         )
 
-    return stack(map(sizes, MARTS))
+    return stack(for_each(snapshot.spark, MARTS, sizes).values())
+
+
+def reachable_marts(
+    warehouse: Warehouse | None, snapshot: Snapshot | None
+) -> tuple[str, dict[str, DataFrame]]:
+    """The name of the first store from which all three marts can be opened, and those marts."""
+    for backend, store in (("warehouse", warehouse), ("snapshot", snapshot)):
+        try:
+            if store is not None:
+                return backend, {name: store.read(name) for name in MARTS}
+        except (OSError, Py4JJavaError, PySparkException) as error:
+            _log.warning("the %s cannot be read: %s", backend, str(error).partition("\n")[0])
+    raise FileNotFoundError("neither the warehouse nor the snapshot has the marts")
+
+
+def read_titles(
+    warehouse: Warehouse | None, snapshot: Snapshot | None, requests: Sequence[Request]
+) -> DataFrame:
+    """Answer the requests from the warehouse, or else from the snapshot; ``backend`` says which."""
+    backend, marts = reachable_marts(warehouse, snapshot)
+    return requested_titles(marts, requests).select(F.lit(backend).alias("backend"), "*")
+
+
+def report_drift(old: Store, new: Store, reports: Warehouse) -> DataFrame:
+    """Replace and return table ``mart_drift``: per mart, the titles whose rows differ.
+
+    Its commit counts the added, removed and changed titles of each mart.
+    """
+    drift = stack(
+        changed_titles(old.read(name), new.read(name), by_column=name == "mart_anime").select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name in MARTS
+    )
+    counts = {
+        f"{name}_{change}": f"count_if(table_name = '{name}' AND change_type = '{change}')"
+        for name in MARTS
+        for change in CHANGE_TYPES
+    }
+    table = reports.table("mart_drift")
+    commit = table.replace(drift, measures=counts)
+    _log.info("titles that differ: %s", {name: commit[name] for name in counts})
+    return table.rows_of(commit)

@@ -39,7 +39,7 @@ def publish_staging(
 
 
 def register_views(warehouse: Warehouse) -> None:
-    """Make every layer that a warehouse or snapshot holds a view of the session."""
+    """Make every layer that a warehouse holds a view of the session."""
     raw = {f"raw_{entity}": entity for entity in ENTITIES}
     for name in ("dim_anime", *raw, *INTERMEDIATE, *MARTS):
         if warehouse.table(name).exists():

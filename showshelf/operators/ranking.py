@@ -88,6 +88,22 @@ def _shifts(placed: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def number_in_blocks(
+    rows: DataFrame, group: Sequence[str], block: Column, order: Order, name: str = "position"
+) -> DataFrame:
+    """``number_rows`` for groups that fall into small blocks, without its sort and checkpoint.
+
+    ``block`` must rise with ``order``, and neither it nor a group column may be null. A task
+    numbers one block, or adds up the block sizes of one group.
+    """
+    blocked, key = rows.withColumn("_block", block), [*group, "_block"]
+    so_far = F.sum("count").over(Window.partitionBy(*group).orderBy("_block"))
+    offsets = blocked.groupBy(key).count().select(*key, (so_far - F.col("count")).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    numbered = blocked.join(offsets, key).withColumn(name, F.col("_offset") + place)
+    return numbered.drop("_block", "_offset")
+
+
 def rank_descending(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
     """Add 1 plus the number of the group's rows with a higher ``value``; ties share a rank."""
     numbered = number_rows(rows, group, [F.desc(value)], name)

@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showshelf.functions import display
-from showshelf.functions.numbers import percentage
+from showshelf.functions.numbers import percentage, rounded_mean
 from showshelf.functions.times import utc_date
 from showshelf.functions.titles import FINISHED, is_episodic, leading_genres, leading_themes
 from showshelf.operators.joins import attach
-from showshelf.operators.ranking import number_rows, top_k
+from showshelf.operators.ranking import number_in_blocks, top_k
 from showshelf.plans.marts import episode_counts
 from showshelf.schemas import STATUS_COUNTS
 
 GRID_SIZE = 12
 HISTOGRAM_BINS = 15
 
+# A long series is numbered in runs of 1,024 episode ids, with the unnumbered episodes last.
+_EPISODE_BLOCK = f"coalesce(shiftright(episode_id, 10), {1 << 62})"
+
 # The labels of the engagement bars, in the order of STATUS_COUNTS.
 _STATUS_LABELS = ("Watching", "Completed", "On Hold", "Dropped", "Plan to Watch")
 
@@ -60,6 +63,22 @@ def scorecards(wide_titles: DataFrame) -> DataFrame:
     )
 
 
+def labels(wide_titles: DataFrame, episodes: DataFrame) -> DataFrame:
+    """The texts of the completion card and the histogram's average line; null without either."""
+    means = (
+        episodes.where("score > 0")
+        .groupBy("anime_id")
+        .agg(display.two_decimals(rounded_mean("score", 2)).alias("mean"))
+    )
+    ended = "coalesce(completed, 0) + coalesce(dropped, 0)"
+    share = display.one_decimal(f"if({ended} > 0, coalesce(completed, 0) / ({ended}) * 100, NULL)")
+    return wide_titles.join(means, "anime_id", "left").select(
+        "anime_id",
+        F.when(F.col("status") == FINISHED, F.concat(share, F.lit("%"))).alias("completion_text"),
+        F.when(is_episodic(), F.expr("'Avg: ' || mean")).alias("average_text"),
+    )
+
+
 def character_grid(characters: DataFrame, size: int = GRID_SIZE) -> DataFrame:
     """Each title's first characters by id, with their names in reading order."""
     order = [F.asc_nulls_last(column) for column in ("character_id", "name", "image_url")]
@@ -91,8 +110,8 @@ def episode_timeline(descriptions: DataFrame, episodes: DataFrame) -> DataFrame:
         "anime_id", "is_filler", "episode_id", "title AS episode_title", "score"
     )
     order = [F.asc_nulls_last(column) for column in ("episode_id", "score", "episode_title")]
-    numbered = number_rows(_of_series(points, descriptions), ["anime_id", "is_filler"], order)
-    return numbered.selectExpr(
+    numbered = number_in_blocks(points, ["anime_id", "is_filler"], F.expr(_EPISODE_BLOCK), order)
+    return _of_series(numbered, descriptions).selectExpr(
         "anime_id",
         "if(is_filler, 'Filler', 'Canon') AS trace",
         "position",
