@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from showshelf.functions.numbers import percentage
 from showshelf.functions.times import utc_date
 from showshelf.functions.titles import UNTAGGED
+from showshelf.operators.joins import stack
 from showshelf.operators.ranking import top_k
 from showshelf.schemas import AUDIENCE_COUNTS
 
@@ -31,21 +32,36 @@ def latest_polls(polls: DataFrame) -> DataFrame:
     return latest.selectExpr("anime_id", *of_poll, "first_polled_at", "peak_watching")
 
 
-def daily_genre_totals(distinct_polls: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """Per UTC day and first genre: polls, titles, and the sums of the titles' closing polls."""
+def closing_polls(distinct_polls: DataFrame) -> DataFrame:
+    """Per title and UTC day: its ``polls``, and ``watching`` and ``total`` of the last of them."""
     closing = distinct_polls.groupBy("anime_id", utc_date("polled_at").alias("poll_date")).agg(
         F.expr("count(*) AS polls"), F.expr(f"max({_in_poll_order('watching', 'total')}) AS poll")
     )
+    return closing.select("anime_id", "poll_date", "polls", "poll.watching", "poll.total")
+
+
+def with_first_genre(rows: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Add the ``genre`` that a title names first."""
     genres = descriptions.selectExpr("anime_id", "nullif(split_part(genres, ', ', 1), '') AS genre")
-    return (
-        closing.join(genres, "anime_id", "left")
-        .groupBy("poll_date", F.expr(f"coalesce(genre, '{UNTAGGED}') AS genre"))
-        .agg(
-            F.expr("sum(polls) AS polls"),
-            F.expr("count(*) AS titles"),
-            F.expr("coalesce(sum(poll.watching), 0) AS watching"),
-            F.expr("coalesce(sum(poll.total), 0) AS total_users"),
-        )
+    return rows.join(genres, "anime_id", "left").fillna({"genre": UNTAGGED})
+
+
+def corrected_genre_totals(totals: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Totals per day and genre after the closing polls ``old`` have given way to ``new``."""
+    changes = stack([totals, genre_shares(old, -1), genre_shares(new)])
+    sums = (F.sum(column).alias(column) for column in changes.columns[2:])
+    return changes.groupBy("poll_date", "genre").agg(*sums).where("titles > 0")
+
+
+def genre_shares(closings: DataFrame, sign: int = 1) -> DataFrame:
+    """What each closing poll adds to the totals of its day and genre."""
+    return closings.selectExpr(
+        "poll_date",
+        "genre",
+        f"{sign} * polls AS polls",
+        f"bigint({sign}) AS titles",
+        f"{sign} * coalesce(watching, 0) AS watching",
+        f"{sign} * coalesce(total, 0) AS total_users",
     )
 
 

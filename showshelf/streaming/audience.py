@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from showshelf.functions.times import utc_date
-from showshelf.plans.polls import daily_genre_totals, latest_polls
+from showshelf.plans.polls import (
+    closing_polls,
+    corrected_genre_totals,
+    genre_shares,
+    latest_polls,
+    with_first_genre,
+)
+from showshelf.runtime import materialize
 from showshelf.sources.warehouse import Warehouse
-from showshelf.streaming.runner import keep_aggregate, keep_daily_summary
+from showshelf.streaming.runner import keep_aggregate, start, touched_by
 
 
 def track_latest_statistics(
@@ -26,15 +32,25 @@ def track_daily_engagement(
 ) -> StreamingQuery:
     """Keep ``daily_engagement``: per UTC day and first genre, the sums of titles' closing polls.
 
-    A late poll can displace a closing poll, which a running sum could not take back, so its day
-    is summed again.
+    Streaming state knows the poll ids and each title's closing poll per day, and passes on those
+    that change. Table ``closing_polls`` says what they had added to the totals before, so a batch
+    reads only its own days and titles, however long the history.
     """
-    events = polls.select("anime_id", "poll_id", "polled_at", "watching", "total")
-    return keep_daily_summary(
-        warehouse,
-        "daily_engagement",
-        events.withColumn("day", utc_date("polled_at")),
-        lambda distinct_polls: daily_genre_totals(distinct_polls, descriptions),
-        ["poll_date"],
-        every,
-    )
+    totals, closings = warehouse.table("daily_engagement"), warehouse.table("closing_polls")
+    key = ["poll_date", "anime_id"]
+
+    def store(batch: DataFrame, tag: str) -> None:
+        changes = materialize(batch)
+        days, titles = (touched_by(changes, column) for column in key)
+        new = with_first_genre(changes, descriptions.where(titles))
+        old, held = new.limit(0), genre_shares(new).limit(0)
+        if closings.exists():
+            old = closings.read(keys=days & titles).join(changes, key, "left_semi")
+            held = totals.read(keys=days)
+        # The totals go first: a replay that must write them still finds the old closing polls.
+        totals.upsert(corrected_genre_totals(held, old, new), ["poll_date"], tag=tag)
+        closings.upsert(new.sortWithinPartitions(*key), key, tag=tag)
+
+    counted = polls.select("anime_id", "poll_id", "polled_at", "watching", "total")
+    changing = closing_polls(counted.dropDuplicates(["poll_id"]))
+    return start(warehouse, "daily_engagement", changing, store, every)

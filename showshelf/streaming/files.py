@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showshelf.operators.joins import stack
-from showshelf.plans.landed import of_entity, parse_mixed_files, raw_rows
+from showshelf.plans.landed import of_entity, parse_mixed_files, raw_rows, with_fault
 from showshelf.runtime import cached, for_each
 from showshelf.schemas import ENTITIES
 from showshelf.sources.warehouse import Warehouse
@@ -19,8 +19,8 @@ def load_arriving_files(
 ) -> StreamingQuery:
     """Append each file once: to ``arrived_files``, and to ``raw_ENTITY`` or ``quarantine/files``.
 
-    Raw rows carry the ``path`` they came from. This takes the place of the daily job's full
-    reload, so the two must not write to the same warehouse.
+    This takes the place of the daily job's full reload and gives the same tables, so the two must
+    not write to the same warehouse.
     """
 
     def store(batch: DataFrame, tag: str) -> None:
@@ -28,11 +28,8 @@ def load_arriving_files(
         with cached(parsed.withColumn("content", F.expr("if(is_sound, NULL, content)"))) as lean:
             additions = {
                 "arrived_files": lean.select("path", "entity", "anime_id", "landed_at", "is_sound"),
-                "quarantine/files": lean.where("NOT is_sound").select(batch.columns),
-                **{
-                    f"raw_{entity}": raw_rows(of_entity(lean, entity), entity, carry=["path"])
-                    for entity in ENTITIES
-                },
+                "quarantine/files": with_fault(lean.where("NOT is_sound").select(batch.columns)),
+                **{f"raw_{each}": raw_rows(of_entity(lean, each), each) for each in ENTITIES},
             }
             for_each(
                 warehouse.spark,
@@ -45,10 +42,13 @@ def load_arriving_files(
 
 def file_outcomes(warehouse: Warehouse) -> DataFrame:
     """Per arrived file: whether it was loaded or quarantined, and the raw rows stored for it."""
-    stored = stack(warehouse.read(f"raw_{entity}").select("path") for entity in ENTITIES)
+    stored = stack(
+        warehouse.read(f"raw_{entity}").select(F.lit(entity).alias("entity"), "anime_id")
+        for entity in ENTITIES
+    )
     return (
         warehouse.read("arrived_files")
-        .join(stored.groupBy("path").count(), "path", "left")
+        .join(stored.groupBy(stored.columns).count(), stored.columns, "left")
         .selectExpr(
             "path",
             "entity",

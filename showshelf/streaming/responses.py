@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from showshelf.functions.times import utc_date
 from showshelf.operators.documents import with_document
 from showshelf.operators.joins import attach
 from showshelf.operators.ranking import first_rows
 from showshelf.plans.responses import REQUEST, SUCCEEDED, hourly_health
-from showshelf.runtime import cached
+from showshelf.runtime import cached, store
 from showshelf.sources.warehouse import Warehouse
-from showshelf.streaming.runner import keep_daily_summary, start
+from showshelf.streaming.runner import keep_aggregate, start, touched_by
 
 
 def keep_usable_responses(
@@ -22,21 +21,25 @@ def keep_usable_responses(
 
     Usable means status 200 and a JSON object with non-null ``data``; other bodies with status 200
     go to ``quarantine/responses``. Titles that are landed already are ignored. Each batch is
-    compared with the stored ids, so no body is ever held as streaming state.
+    compared with the stored ids of its own titles, so no body is ever held as streaming state.
+    Those ids are kept sorted by title, which lets the scans skip the rest of the history.
     """
     chosen = warehouse.table("chosen_responses")
     quarantine = warehouse.table("quarantine/responses")
     landed = landed_files.select("entity", "anime_id")
+    if every:
+        landed = store(landed.sort("anime_id"))
 
-    def improving(offered: DataFrame) -> DataFrame:
+    def improving(offered: DataFrame, titles: Column) -> DataFrame:
         if not chosen.exists():
             return offered
-        held = chosen.read().selectExpr(*REQUEST, "response_id AS held_id")
+        held = chosen.read(keys=titles).selectExpr(*REQUEST, "response_id AS held_id")
         compared = attach(offered, held, REQUEST)
         return compared.where("held_id IS NULL OR response_id < held_id").drop("held_id")
 
-    def store(batch: DataFrame, tag: str) -> None:
-        wanted = attach(batch, landed, ["entity", "anime_id"], "left_anti")
+    def store_batch(batch: DataFrame, tag: str) -> None:
+        titles = touched_by(batch, "anime_id")
+        wanted = attach(batch, landed.where(titles), ["entity", "anime_id"], "left_anti")
         sorted_out = with_document(wanted, "body", "struct<data string>").selectExpr(
             *REQUEST, "response_id", "fetched_at", "body", "document.data IS NOT NULL AS usable"
         )
@@ -44,9 +47,10 @@ def keep_usable_responses(
             unusable = first_rows(sorted_out.where("NOT usable"), ["response_id"], ["fetched_at"])
             quarantine.upsert(unusable.drop("usable"), ["response_id"], tag=tag)
             best = first_rows(sorted_out.where("usable"), REQUEST, ["response_id"])
-            chosen.upsert(improving(best.drop("usable")), REQUEST, tag=tag)
+            better = improving(best.drop("usable"), titles)
+            chosen.upsert(better.sortWithinPartitions(*REQUEST), REQUEST, tag=tag)
 
-    return start(warehouse, "chosen_responses", responses.where(SUCCEEDED), store, every)
+    return start(warehouse, "chosen_responses", responses.where(SUCCEEDED), store_batch, every)
 
 
 def chosen_responses(warehouse: Warehouse) -> DataFrame:
@@ -59,14 +63,9 @@ def monitor_fetches(
 ) -> StreamingQuery:
     """Keep ``fetch_health``: responses per UTC hour and entity, split by how they ended.
 
-    A redelivered response counts once and a late one in its own hour, however late.
+    A redelivered response counts once and a late one in its own hour, however late. Streaming
+    state knows the response ids and the counts, so a batch reads nothing that was stored before.
     """
     events = responses.select("response_id", "entity", "attempt", "http_status", "fetched_at")
-    return keep_daily_summary(
-        warehouse,
-        "fetch_health",
-        events.withColumn("day", utc_date("fetched_at")),
-        hourly_health,
-        ["hour_start"],
-        every,
-    )
+    health = hourly_health(events.dropDuplicates(["response_id"]))
+    return keep_aggregate(warehouse, "fetch_health", health, ["hour_start", "entity"], every)

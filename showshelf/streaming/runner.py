@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from showshelf.sources.commits import measured
 from showshelf.sources.warehouse import Warehouse
 
+# So many values can be listed in a filter that Parquet checks against its page statistics.
+_LISTED_VALUES = 200
+
 
 def start(
     warehouse: Warehouse,
@@ -65,29 +68,12 @@ def keep_aggregate(
     return start(warehouse, name, aggregate, store, every)
 
 
-def keep_daily_summary(
-    warehouse: Warehouse,
-    name: str,
-    events: DataFrame,
-    summarize: Callable[[DataFrame], DataFrame],
-    key: Sequence[str],
-    every: str | None = None,
-) -> StreamingQuery:
-    """Keep table ``name`` equal to ``summarize`` of the distinct ``events``, however late they are.
+def touched_by(batch: DataFrame, column: str) -> Column:
+    """A condition for the batch's values of a column, by which scans of stored rows can skip.
 
-    Each event has a date ``day``, and no ``key`` of the summary may span two days. Removing
-    repeats in streaming state would either remember every event for ever or, with a watermark,
-    drop late ones. Instead events are appended to ``events/NAME``, a folder per day, and a batch
-    summarises again just the days that it touched. A replayed batch only appends more repeats.
+    A few values are listed, and many are covered by their range.
     """
-    log = warehouse.path(f"events/{name}")
-
-    def store(batch: DataFrame, tag: str) -> None:
-        days = {"days": "collect_set(string(day))"}
-        by_day, written = measured(batch.hint("rebalance", "day"), days)
-        by_day.write.parquet(log, mode="append", partitionBy="day")
-        folders = [f"{log}/day={day}" for day in written.get["days"]]
-        touched = warehouse.spark.read.schema(batch.drop("day").schema).parquet(*folders)
-        warehouse.table(name).upsert(summarize(touched.distinct()), key, tag=tag)
-
-    return start(warehouse, name, events, store, every)
+    values = [value for (value,) in batch.select(column).distinct().take(_LISTED_VALUES + 1)]
+    if len(values) <= _LISTED_VALUES:
+        return F.col(column).isin(values)
+    return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())

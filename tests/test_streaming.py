@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,10 +13,11 @@ from showshelf.schemas import ENTITIES
 from showshelf.session import STATE_ON_DISK
 from showshelf.sources.inputs import Inputs
 from showshelf.sources.landing import read_document_files
+from showshelf.sources.tables import Table
 from showshelf.streaming import audience, episodes, files, responses
 from tests.awkward import awkward_tables
-from tests.builders import NOON, arrow_table, write_inputs
-from tests.comparison import assert_same_rows, run_sql, values
+from tests.builders import NOON, arrow_table, response, write_inputs
+from tests.comparison import assert_same_rows, plan_of, run_sql, values
 from tests.faults import stopped_while_writing
 
 
@@ -95,9 +98,9 @@ def test_usable_responses(feed, warehouse, whole):
 def test_arriving_files_end_up_as_a_full_load_would(feed, warehouse, whole):
     feed(files.load_arriving_files, "landed_files", dies_in="raw_episodes")
     for entity in ENTITIES:
-        loaded = warehouse.read(f"raw_{entity}").drop("path")
-        assert_same_rows(loaded, stated(whole, f"load_{entity}"))
-    malformed = f"SELECT * EXCLUDE (doc) FROM ({statement('landed_documents')}) WHERE doc IS NULL"
+        assert_same_rows(warehouse.read(f"raw_{entity}"), stated(whole, f"load_{entity}"))
+    malformed = f"""SELECT * EXCLUDE (doc), 'syntax' AS fault
+                    FROM ({statement("landed_documents")}) WHERE doc IS NULL"""
     assert_same_rows(warehouse.read("quarantine/files"), run_sql(whole.folder, malformed))
 
 
@@ -133,6 +136,44 @@ def test_a_late_poll_rewrites_only_its_own_day(deliver, warehouse, whole):
     assert warehouse.commits("daily_engagement").latest()["rows"] == 1
 
 
+@pytest.mark.parametrize("stream", ["engagement", "health", "responses"])
+def test_a_small_batch_reads_only_its_own_share_of_the_history(
+    deliver, warehouse, whole, monkeypatch, stream
+):
+    job, name, *static = {
+        "engagement": (
+            audience.track_daily_engagement,
+            "statistics_feed",
+            Staging(whole.read).descriptions.limit(0),
+        ),
+        "health": (responses.monitor_fetches, "api_responses"),
+        "responses": (responses.keep_usable_responses, "api_responses", whole.read("landed_files")),
+    }[stream]
+
+    def event(number):
+        when = NOON.replace(day=1 + number % 5)
+        reply = response(number, "statistics", 1000 + number % 500, {"data": {}}, fetched_at=when)
+        return {**reply, "poll_id": number, "polled_at": when}
+
+    def run(numbers):
+        job(warehouse, deliver(name, map(event, numbers)), *static).awaitTermination()
+
+    def counted(*args, **options):
+        rows = read(*args, **options)
+        plan = plan_of(rows)
+        scans = len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE))
+        assert len(re.findall(r"PushedFilters: .*EqualTo", plan)) == scans
+        rows_read.append(rows.count())
+        return rows
+
+    run(range(1000))
+    run(range(1000, 2000))
+    rows_read, read = [], Table.read
+    monkeypatch.setattr(Table, "read", counted)
+    run([2000])
+    assert rows_read == {"engagement": [1, 1], "health": [], "responses": [1]}[stream]
+
+
 def test_a_folder_of_documents_can_be_streamed(spark, warehouse, tmp_path):
     zone = tmp_path / "zone" / "characters"
     zone.mkdir(parents=True)
