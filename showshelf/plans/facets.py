@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showshelf.functions.titles import by_popularity, leading_genres, leading_themes, studio_pieces
-from showshelf.operators.joins import attach
+from showshelf.operators.joins import attach, stack
 from showshelf.operators.ranking import number_rows
 
 # Each facet with its column in a filter state, the most selective facet first.
 FACETS = {"studio": "studios", "theme": "themes", "genre": "genres", "type": "anime_types"}
 
-# The anchor of a state without picks, which matches every title.
-_UNRESTRICTED = "struct('all' AS anchor, array('') AS values)"
+# A state without picks matches every title. It meets them on so many made-up values, not on one.
+_SALTS = 64
 
 
 def _title_values(descriptions: DataFrame) -> DataFrame:
@@ -64,18 +64,24 @@ def _matches(titles: DataFrame, picks: DataFrame) -> DataFrame:
     *anchor*, so a state sees only titles that pass that facet. If they share several of its
     values, only the meeting on the lowest counts.
     """
-    every_anchor = F.array(*(_anchor("has", facet) for facet in FACETS), F.expr(_UNRESTRICTED))
+    salt = F.pmod(F.hash(*titles.columns), _SALTS).cast("string")
+    own_salt, every_salt = (
+        F.struct(F.lit("any").alias("anchor"), salts.alias("values"))
+        for salts in (F.array(salt), F.sequence(F.lit(0), F.lit(_SALTS - 1)).cast("array<string>"))
+    )
+    every_anchor = F.array(*(_anchor("has", facet) for facet in FACETS), own_salt)
     offered = titles.withColumn("offered", F.explode(every_anchor)).selectExpr(
         "*", "offered.anchor", "explode(offered.values) AS met_on"
     )
     restricted = (F.when(F.size(f"wants.{facet}") > 0, _anchor("wants", facet)) for facet in FACETS)
-    asked = picks.withColumn("asked", F.coalesce(*restricted, F.expr(_UNRESTRICTED))).selectExpr(
+    asked = picks.withColumn("asked", F.coalesce(*restricted, every_salt)).selectExpr(
         "*", "asked.anchor", "explode(asked.values) AS met_on"
     )
     met = attach(offered, asked, ["anchor", "met_on"], "inner")
     for facet in FACETS:
         met = met.where(f"size(wants.{facet}) = 0 OR arrays_overlap(has.{facet}, wants.{facet})")
-    return met.where("met_on = array_min(array_intersect(offered.values, asked.values))")
+    lowest = "array_min(array_intersect(offered.values, asked.values))"
+    return met.where(f"size(offered.values) = 1 OR met_on = {lowest}")
 
 
 def facet_values(descriptions: DataFrame) -> DataFrame:
@@ -93,16 +99,29 @@ def filter_titles(descriptions: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def facet_options(descriptions: DataFrame, states: DataFrame) -> DataFrame:
-    """What each facet of each state offers: its values under the other three, and its own picks."""
+    """What each facet of each state offers: its values under the other three, and its own picks.
+
+    Titles with the same values and states with the same picks are matched only once. Where the
+    other three facets have no picks, the facet's distinct values answer without any matching.
+    """
     picks = _picks(states)
     in_other_facets = (
         F.expr(f"if(facet = '{facet}', array(), wants.{facet}) AS {facet}") for facet in FACETS
     )
     per_facet = picks.withColumn("facet", F.explode(F.lit(list(FACETS))))
     relaxed = per_facet.withColumn("wants", F.struct(*in_other_facets))
-    reachable = _matches(_title_values(descriptions), relaxed).select(
-        "state_id", "facet", F.explode(_by_facet("has")[F.col("facet")]).alias("value")
+    profiles = _title_values(descriptions).select("has").distinct()
+    selections = relaxed.select("facet", "wants").distinct()
+    is_restricted = F.expr(" OR ".join(f"size(wants.{facet}) > 0" for facet in FACETS))
+    narrowed = _matches(profiles, selections.where(is_restricted)).select(
+        "facet", "wants", F.explode(_by_facet("has")[F.col("facet")]).alias("value")
+    )
+    every_value = _long(profiles, "has").distinct()
+    per_state = (
+        attach(narrowed.distinct(), relaxed, ["facet", "wants"], "inner"),
+        attach(every_value, relaxed.where(~is_restricted), ["facet"], "inner"),
     )
+    reachable = stack(per_state).select("state_id", "facet", "value")
     options = (
         reachable.withColumn("is_selected", F.lit(False))
         .union(_long(picks, "wants", "state_id").withColumn("is_selected", F.lit(True)))

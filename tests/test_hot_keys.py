@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from showshelf.plans import catalogue, episodes, marts, pages
+from showshelf.plans import catalogue, episodes, facets, marts, pages
 from showshelf.plans.payloads import landed_records
 from showshelf.plans.staging import stage
-from tests.builders import staging
+from tests.builders import staging, table
 from tests.comparison import largest_partition
 
 LENGTH = 20_000
@@ -67,3 +67,14 @@ def test_landing_its_pages(staged, numbers):
     records = landed_records("episodes", responses, staged.descriptions.select("anime_id"))
     assert records.count() == LENGTH
     assert largest_partition(records) < LENGTH / 2
+
+
+def test_a_state_without_picks_meets_the_titles_in_many_tasks(spark, numbers, monkeypatch):
+    titles = numbers.selectExpr(
+        *(f"id AS {name}" for name in ("anime_id", "popularity_rank")),
+        *(f"string(id) AS {name}" for name in ("studios", "themes", "genres", "anime_type")),
+    )
+    monkeypatch.setattr(facets, "number_rows", lambda matches, *_: matches)
+    matches = facets.filter_titles(titles, table(spark, "filter_states", [{"state_id": 1}]))
+    assert matches.count() == LENGTH
+    assert largest_partition(matches) < LENGTH / 2
