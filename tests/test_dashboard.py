@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
-from showshelf.jobs.dashboard import Publication, publish_dashboard
+from showshelf.jobs.dashboard import PageSources, Publication, publish_dashboard
+from showshelf.jobs.synopses import index_synopses, search_synopses
 from showshelf.plans import catalogue, episodes, facets, pages, search
 from tests.builders import staging, table
 from tests.comparison import values
@@ -62,6 +65,19 @@ def test_search_ignores_case_and_has_no_wildcards(spark):
     ]
 
 
+def test_rare_words_and_short_synopses_rank_first(spark, warehouse):
+    synopses = ["Owl, owl; fox", "fox", "a FOX", "...", None]
+    titles = [{"anime_id": n, "synopsis": text} for n, text in enumerate(synopses)]
+    index_synopses(warehouse, staging(spark, descriptions=titles).descriptions)
+    hits = search_synopses(warehouse, states(spark, {"search_text": "fox OWL fox"}, {}))
+    owl, fox = math.log(1 + 2.5 / 1.5), math.log(1 + 0.5 / 3.5)
+    assert values(hits) == [
+        (1, 0, 2, round(owl * 4.4 / 3.65 + fox * 2.2 / 2.65, 6), 1),
+        (1, 1, 1, round(fox * 2.2 / 1.75, 6), 2),
+        (1, 2, 1, round(fox, 6), 3),
+    ]
+
+
 def test_a_title_without_a_poster_leaves_a_gap(spark):
     posters = ["a", None, "", "d"]
     titles = [{"anime_id": n, "popularity": n, "image_url": url} for n, url in enumerate(posters)]
@@ -91,7 +107,10 @@ def test_gaps_doubts_and_canon_end_a_filler_run(spark):
 
 
 def test_readers_switch_to_a_publication_only_once_it_is_whole(spark, warehouse):
-    publish_dashboard(warehouse, staging(spark, descriptions=[{"anime_id": 9}]))
+    def publish(staged):
+        return publish_dashboard(warehouse, PageSources.of_staging(staged))
+
+    publish(staging(spark, descriptions=[{"anime_id": 9}]))
     newer = staging(
         spark,
         descriptions=TITLES,
@@ -100,10 +119,10 @@ def test_readers_switch_to_a_publication_only_once_it_is_whole(spark, warehouse)
         episodes=[{"anime_id": 1, "score": 7.0, "filler": flag} for flag in (True, False, None)],
     )
     with stopped_while_writing("timeline"):
-        publish_dashboard(warehouse, newer)
+        publish(newer)
     assert values(Publication(warehouse).dataset("header"), "anime_id") == [(9,)]
 
-    publication = publish_dashboard(warehouse, newer)
+    publication = publish(newer)
     assert values(publication.summary().drop("display_name")) == [
         (1, True, 12, 5, 3, 2, 2),
         (2, False, 0, 0, 0, 0, 0),
