@@ -7,27 +7,37 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from showshelf.jobs import housekeeping, incremental
 from showshelf.jobs.checks import DataQualityError
 from showshelf.jobs.daily import LAYERS, DailyRun, UnfinishedInputError
-from showshelf.jobs.dashboard import Publication, publish_dashboard
+from showshelf.jobs.dashboard import PageSources, Publication, publish_dashboard
 from showshelf.jobs.evolve import load_evolving
 from showshelf.jobs.ingest import Ingest
-from showshelf.jobs.recommend import embed_titles, publish_recommendations
-from showshelf.jobs.snapshot import export_snapshot
+from showshelf.jobs.recommend import RecommendationStore, embed_titles, publish_recommendations
+from showshelf.jobs.snapshot import (
+    Snapshot,
+    export_snapshot,
+    reachable_marts,
+    read_titles,
+    report_drift,
+)
 from showshelf.jobs.staging import register_views
+from showshelf.jobs.synopses import index_synopses, search_synopses
 from showshelf.jobs.title_list import build_title_lists
 from showshelf.models.genres import learn_genres
 from showshelf.models.scores import learn_scores
+from showshelf.models.topics import learn_text_vectors
 from showshelf.operators.cell_index import approximate_neighbours
-from showshelf.operators.neighbours import exact_neighbours
-from showshelf.plans.recommendations import recommendation_cards, similar_titles
+from showshelf.plans.mart_reads import Request
+from showshelf.plans.recommendations import requested_recommendations, similar_titles
 from showshelf.plans.staging import Staging
+from showshelf.plans.terms import feature_texts
 from showshelf.queries.registry import QUERIES
+from showshelf.runtime import small_frame
 from showshelf.schemas import ENTITIES
 from showshelf.session import STATE_ON_DISK, build_session
 from showshelf.sources.inputs import Inputs
@@ -81,7 +91,8 @@ def daily(spark: SparkSession, args: Namespace) -> None:
         name=args.run,
         strict=args.strict,
         keys_per_title=args.keys_per_title,
-        valid_from=None if args.max_age is None else midnight - timedelta(days=args.max_age),
+        retention_days=args.max_age,
+        now=midnight,
     )
     _log.info("if this stops, resume it with --run %s", run.name)
     run.execute(args.layers)
@@ -112,20 +123,58 @@ def housekeep(spark: SparkSession, args: Namespace) -> None:
         housekeeping.compact_landing_zone(warehouse, earlier)
 
 
+def _stores(spark: SparkSession, args: Namespace) -> tuple[Warehouse, Snapshot | None]:
+    return Warehouse(spark, args.warehouse), args.snapshot and Snapshot(spark, args.snapshot)
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Store every title's dashboard page."""
-    warehouse = Warehouse(spark, args.warehouse)
-    publish_dashboard(warehouse, Staging(warehouse.read))
+    """Store every title's dashboard page, with cards for the stored recommendations if any.
+
+    The pages come from the warehouse's marts or, if it has none, from the snapshot.
+    """
+    warehouse, fallback = _stores(spark, args)
+    _, marts = reachable_marts(warehouse, fallback)
+    has_cards = warehouse.table("similar_titles").exists()
+    picks = warehouse.title_table("similar_titles").read() if has_cards else None
+    publish_dashboard(warehouse, PageSources.of_marts(marts), picks)
+
+
+def _titles_and_vectors(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    warehouse, fallback = _stores(spark, args)
+    _, marts = reachable_marts(warehouse, fallback)
+    described = PageSources.of_marts(marts).descriptions
+    if args.vectors:
+        return described, spark.read.parquet(args.vectors)
+    if args.model:
+        return described, embed_titles(warehouse, described, args.model)
+    return described, learn_text_vectors(warehouse, feature_texts(described))
 
 
 def recommend(spark: SparkSession, args: Namespace) -> None:
-    """Store six recommendations per title, from supplied vectors or from the titles' texts."""
-    warehouse = Warehouse(spark, args.warehouse)
-    titles = Staging(warehouse.read).descriptions
-    vectors = spark.read.parquet(args.vectors) if args.vectors else embed_titles(warehouse, titles)
-    search = exact_neighbours if args.exact else approximate_neighbours
-    similar = similar_titles(titles, vectors, search=search)
-    publish_recommendations(warehouse, recommendation_cards(similar, titles))
+    """Store six recommendations per title, from supplied vectors or from the titles' texts.
+
+    The search is exact unless --approximate is given.
+    """
+    warehouse, inputs = Warehouse(spark, args.warehouse), _titles_and_vectors(spark, args)
+    if args.approximate:
+        picks = similar_titles(*inputs, search=approximate_neighbours)
+    else:
+        picks = RecommendationStore.build(warehouse, *inputs).similar.read()
+    publish_recommendations(warehouse, picks)
+
+
+def update_vectors(spark: SparkSession, args: Namespace) -> None:
+    """Apply vector_updates to the exact recommendations, searching again only where needed."""
+    warehouse, updates = Warehouse(spark, args.warehouse), Inputs(spark, args.inputs)
+    before = RecommendationStore(warehouse)
+    after = before.refresh(warehouse.read("mart_anime"), updates.read("vector_updates"))
+    publish_recommendations(warehouse, after.similar.read())
+
+
+def similar(spark: SparkSession, args: Namespace) -> None:
+    """Show the exact recommendations of some titles, without any stored ones."""
+    requested = small_frame(spark, zip(args.anime_ids), "anime_id bigint")
+    _deliver(requested_recommendations(requested, *_titles_and_vectors(spark, args)), args)
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -138,7 +187,28 @@ def train(spark: SparkSession, args: Namespace) -> None:
 
 def snapshot(spark: SparkSession, args: Namespace) -> None:
     """Copy the three marts to a folder that can be read without the warehouse."""
-    export_snapshot(Warehouse(spark, args.warehouse).read, Warehouse(spark, args.folder))
+    export_snapshot(Warehouse(spark, args.warehouse).read, Snapshot(spark, args.folder))
+
+
+def drift(spark: SparkSession, args: Namespace) -> None:
+    """List the titles whose rows in a snapshot differ from those in the warehouse's marts."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _deliver(report_drift(Snapshot(spark, args.folder), warehouse, warehouse), args)
+
+
+def titles(spark: SparkSession, args: Namespace) -> None:
+    """List titles of some years and a first genre by audience, from the warehouse or snapshot."""
+    request = Request(1, args.first_year, args.last_year, args.genre)
+    _deliver(read_titles(*_stores(spark, args), [request]).sort("position"), args)
+
+
+def search(spark: SparkSession, args: Namespace) -> None:
+    """Find titles by words of their synopsis; the index is built if it is missing."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.reindex or not warehouse.table("synopsis_index").exists():
+        index_synopses(warehouse, warehouse.read("mart_anime"))
+    asked = small_frame(spark, [(1, args.text)], "state_id bigint, search_text string")
+    _deliver(search_synopses(warehouse, asked).drop("state_id").sort("position"), args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -173,12 +243,8 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def page(spark: SparkSession, args: Namespace) -> None:
-    """Show the published page of one title, with its recommendations if there are any."""
-    warehouse = Warehouse(spark, args.warehouse)
-    sections = Publication(warehouse).page(args.anime_id)
-    if warehouse.table("similar_titles").exists():
-        sections["similar"] = warehouse.title_table("similar_titles").lookup(args.anime_id)
-    for name, rows in sections.items():
+    """Show the published page of one title."""
+    for name, rows in Publication(Warehouse(spark, args.warehouse)).page(args.anime_id).items():
         print(name)
         rows.show(args.rows, truncate=60)
 
@@ -192,7 +258,11 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Answer a question in Spark SQL over the tables of a warehouse or snapshot."""
-    register_views(Warehouse(spark, args.warehouse))
+    if (copy := Snapshot(spark, args.warehouse)).exists():
+        for name, rows in reachable_marts(None, copy)[1].items():
+            rows.createOrReplaceTempView(name)
+    else:
+        register_views(Warehouse(spark, args.warehouse))
     _deliver(spark.sql(args.statement), args)
 
 
@@ -214,19 +284,29 @@ _ARGUMENTS = {
     "--keys-per-title": dict(action="store_true", help="let child ids repeat across titles"),
     "--max-age": dict(type=int, metavar="DAYS", help="treat older landed files as gone"),
     "--vectors": dict(help="Parquet table of anime_id and embedding"),
-    "--exact": dict(action="store_true", help="compare all titles of a type, however many"),
+    "--model": dict(help="folder with a pretrained model.onnx and tokenizer.json"),
+    "--approximate": dict(action="store_true", help="search an index instead of all pairs"),
+    "--snapshot": dict(help="snapshot to read if the warehouse's marts cannot be"),
+    "--first-year": dict(type=int),
+    "--last-year": dict(type=int),
+    "--genre": dict(help="the first genre, exactly"),
+    "--reindex": dict(action="store_true", help="index the current synopses first"),
     "--every": dict(help="keep running at an interval such as '1 minute'"),
     "--output": dict(help="new folder for the whole result as Parquet"),
     "--rows": dict(type=int, default=20, help="rows to print"),
     "anime_id": dict(type=int),
-    "folder": dict(help="where the snapshot goes"),
+    "anime_ids": dict(type=int, nargs="+"),
+    "folder": dict(help="the snapshot's folder"),
     "name": dict(choices=QUERIES, metavar="NAME"),
     "statement": dict(help="SQL over dim_anime and the raw_, stg_, int_ and mart_ tables"),
     "stream": dict(choices=_STREAMS),
     "table": dict(help="name of a table in the warehouse"),
+    "text": dict(help="words to look for"),
 }
 
 _LANDED = ("--inputs", "--warehouse", "--documents", "--archived")
+_STORES = ("--warehouse", "--snapshot")
+_SHOWN = ("--output", "--rows")
 _CHECKED = ("--strict", "--keys-per-title")
 
 _COMMANDS = {
@@ -235,15 +315,20 @@ _COMMANDS = {
     refresh: (*_LANDED, "--strict"),
     evolve: (*_LANDED, "--strict"),
     housekeep: _LANDED,
-    publish: ("--warehouse",),
-    recommend: ("--warehouse", "--vectors", "--exact"),
+    recommend: (*_STORES, "--vectors", "--model", "--approximate"),
+    update_vectors: ("--inputs", "--warehouse"),
+    publish: _STORES,
     train: ("--warehouse",),
     snapshot: ("folder", "--warehouse"),
+    drift: ("folder", "--warehouse", *_SHOWN),
     stream: ("stream", *_LANDED, "--every"),
     compact: ("table", "--warehouse"),
     page: ("anime_id", "--warehouse", "--rows"),
-    sql: ("statement", "--warehouse", "--output", "--rows"),
-    query: ("name", "--inputs", "--output", "--rows"),
+    titles: (*_STORES, "--first-year", "--last-year", "--genre", *_SHOWN),
+    similar: ("anime_ids", *_STORES, "--vectors", "--model", *_SHOWN),
+    search: ("text", "--warehouse", "--reindex", *_SHOWN),
+    sql: ("statement", "--warehouse", *_SHOWN),
+    query: ("name", "--inputs", *_SHOWN),
 }
 
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from showshelf.jobs.marts import derive_table
+from showshelf.jobs.snapshot import Snapshot, export_snapshot
 from showshelf.plans.staging import Staging
+from showshelf.runtime import scratch_folder
 from showshelf.sources.inputs import Inputs
 
 
@@ -16,3 +19,10 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def staged(spark: SparkSession, data_dir: str) -> Staging:
     """The staging layer over the folder's raw tables."""
     return Staging(Inputs(spark, data_dir).read)
+
+
+def exported(spark: SparkSession, data_dir: str) -> Snapshot:
+    """A snapshot, in scratch space, of the marts of the folder's raw tables."""
+    staging, snapshot = staged(spark, data_dir), Snapshot(spark, scratch_folder(spark))
+    export_snapshot(lambda mart: derive_table(mart, staging), snapshot)
+    return snapshot

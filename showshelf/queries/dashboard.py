@@ -4,19 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showshelf.jobs.dashboard import publish_dashboard
+from showshelf.jobs.dashboard import PageSources, publish_dashboard, publish_from_snapshot
 from showshelf.jobs.marts import derive_table
+from showshelf.jobs.synopses import index_synopses, search_synopses
 from showshelf.plans import catalogue, facets, pages, search
-from showshelf.queries.common import read, staged
+from showshelf.queries.common import exported, read, staged
 from showshelf.sources.warehouse import Warehouse
 
 
 def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the seven datasets of every title's page, laid out for reading one title.
+    """Store the datasets of every title's page, laid out for reading one title.
 
     One row per title counts what was published for it, as read back.
     """
-    return publish_dashboard(Warehouse.scratch(spark), staged(spark, data_dir)).summary()
+    sources = PageSources.of_staging(staged(spark, data_dir))
+    return publish_dashboard(Warehouse.scratch(spark), sources).summary()
+
+
+def dashboard_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a snapshot, then publish every title's page and cards from it and the vectors alone.
+
+    One row per title shows its texts, counts and cards, as read back.
+    """
+    snapshot, vectors = exported(spark, data_dir), read(spark, data_dir, "title_vectors")
+    return publish_from_snapshot(Warehouse.scratch(spark), snapshot, vectors).whole_pages()
 
 
 def catalogue_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +89,16 @@ def episode_and_character_search(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def synopsis_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the words of all synopses, then rank titles by BM25 for every saved search text.
+
+    This finds a title by its plot, whatever the order and case of the words.
+    """
+    warehouse = Warehouse.scratch(spark)
+    index_synopses(warehouse, staged(spark, data_dir).descriptions)
+    return search_synopses(warehouse, read(spark, data_dir, "filter_states"))
+
+
 def title_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the top of every title's page: name, badges, tag chips and a cleaned synopsis."""
     return pages.headers(staged(spark, data_dir).descriptions)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showshelf.jobs.recommend import embed_titles, publish_recommendations
+from showshelf.jobs.recommend import RecommendationStore, embed_titles, publish_recommendations
 from showshelf.models import features
 from showshelf.models.clusters import cluster_titles
 from showshelf.models.genres import learn_genres
@@ -19,8 +19,8 @@ from showshelf.queries.common import read, staged
 from showshelf.runtime import materialize
 from showshelf.sources.warehouse import Warehouse
 
-# A media type with fewer titles would leave the cells of an index nearly empty.
-_SMALLEST_INDEXED_TYPE = 512
+# The environment variable that names a folder with a pretrained model.onnx and tokenizer.json.
+SENTENCE_MODEL = "SHOWSHELF_SENTENCE_MODEL"
 
 
 def series_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +50,10 @@ def title_text_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_sentence_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each title's text with the sentence model that the session is set up with.
-
-    Without one, vectors are learned from the catalogue; ``encoder`` says which were made.
-    """
-    return embed_titles(Warehouse.scratch(spark), staged(spark, data_dir).descriptions)
+    """Encode each title's text with the pretrained model that SHOWSHELF_SENTENCE_MODEL names."""
+    if not (folder := os.environ.get(SENTENCE_MODEL)):
+        raise FileNotFoundError(f"set {SENTENCE_MODEL} to the folder of a sentence model")
+    return embed_titles(Warehouse.scratch(spark), staged(spark, data_dir).descriptions, folder)
 
 
 def title_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +85,33 @@ def similar_titles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     About 95% of them are the exact ones, and every similarity is true.
     """
-    indexed = partial(approximate_neighbours, exact_up_to=_SMALLEST_INDEXED_TYPE)
-    similar = recommendations.similar_titles(*_titles_and_vectors(spark, data_dir), search=indexed)
+    descriptions, vectors = _titles_and_vectors(spark, data_dir)
+    similar = recommendations.similar_titles(descriptions, vectors, search=approximate_neighbours)
     return publish_recommendations(Warehouse.scratch(spark), similar)
 
 
+def requested_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search exactly for the tracked titles only, and say why a title gets no recommendation.
+
+    The work grows with the catalogue times the requests, so a few titles are served in one scan.
+    """
+    requested = read(spark, data_dir, "tracked_titles")
+    descriptions, vectors = _titles_and_vectors(spark, data_dir)
+    return recommendations.requested_recommendations(requested, descriptions, vectors)
+
+
+def recommendation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the exact recommendations, then bring them up to date with the encoder's updates.
+
+    Only titles whose own vector or whose picks have changed are searched again in full. Returns all
+    recommendations with each pick's earlier place.
+    """
+    descriptions, vectors = _titles_and_vectors(spark, data_dir)
+    before = RecommendationStore.build(Warehouse.scratch(spark), descriptions, vectors)
+    after = before.refresh(descriptions, read(spark, data_dir, "vector_updates"))
+    return after.compared_with(before)
+
+
 def similar_titles_family_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend six similar titles for every title, chosen among those rated G or PG only."""
     return recommendations.family_safe_titles(*_titles_and_vectors(spark, data_dir))
@@ -99,7 +120,8 @@ def similar_titles_family_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_titles_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store six similar titles per title from descriptions alone, with no supplied vectors.
 
-    The text model is learned from the catalogue and stored with the vectors that it gives.
+    The text model is learned from the catalogue and stored with the vectors that it gives. They are
+    searched through the approximate index, at every size.
     """
     warehouse, descriptions = Warehouse.scratch(spark), staged(spark, data_dir).descriptions
     vectors = learn_text_vectors(warehouse, terms.feature_texts(descriptions))
@@ -108,10 +130,9 @@ def similar_titles_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every title's six recommendations the name, poster and score that their cards show."""
-    descriptions, vectors = _titles_and_vectors(spark, data_dir)
-    similar = recommendations.similar_titles(descriptions, vectors, search=approximate_neighbours)
-    return recommendations.recommendation_cards(similar, descriptions)
+    """Give the stored exact recommendations the label, poster and score that their cards show."""
+    descriptions = staged(spark, data_dir).descriptions
+    return recommendations.recommendation_cards(similar_titles(spark, data_dir), descriptions)
 
 
 def shared_character_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showshelf.jobs import incremental
 from showshelf.jobs.daily import DailyRun
-from showshelf.jobs.marts import build_and_check, build_table, derive_table, store_by_year
-from showshelf.jobs.snapshot import describe_snapshot, export_snapshot
+from showshelf.jobs.load import load_entity
+from showshelf.jobs.marts import MARTS, build_and_check, build_table, store_by_year
+from showshelf.jobs.snapshot import Snapshot, describe_snapshot, read_titles, report_drift
 from showshelf.jobs.staging import publish_staging
+from showshelf.operators.joins import stack
 from showshelf.plans import marts
-from showshelf.plans.staging import invalid_airing_times
-from showshelf.queries.common import read, staged
+from showshelf.plans.landed import RETENTION_DAYS
+from showshelf.plans.mart_reads import Request
+from showshelf.plans.staging import Staging, invalid_airing_times
+from showshelf.queries.common import exported, read, staged
+from showshelf.runtime import for_each
+from showshelf.schemas import ENTITIES
 from showshelf.sources.warehouse import Warehouse
 
+_TYPICAL_REQUESTS = (
+    Request(1),
+    Request(2, first_year=2000, last_year=2014),
+    Request(3, genre="Comedy"),
+    Request(4, first_year=2015, genre="Action"),
+)
+
 
 def stage_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the four typed staging views and return that of the descriptions.
@@ -88,6 +103,30 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.titles()
 
 
+def daily_run_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job with files of 90 days or more counting as gone, so that they are renewed.
+
+    Age is measured from the latest landing. Returns the title mart, with each title's numbers of
+    expired and of renewed files.
+    """
+    tracked, responses, refetched, files = (
+        read(spark, data_dir, table)
+        for table in ("tracked_titles", "api_responses", "refetch_responses", "landed_files")
+    )
+    (micros,) = files.selectExpr("coalesce(max(unix_micros(landed_at)), 0)").first()
+    run = DailyRun(
+        Warehouse.scratch(spark),
+        tracked,
+        responses.union(refetched),
+        files,
+        retention_days=RETENTION_DAYS,
+        now=datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros),
+    )
+    run.execute()
+    expiries = run.expiries()
+    return run.titles().join(expiries, "anime_id", "left").fillna(0, expiries.columns)
+
+
 def daily_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job up to the raw tables, then resume it as a restarted application would.
 
@@ -108,9 +147,37 @@ def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per table sizes up the copy as read back.
     """
-    staging, snapshot = staged(spark, data_dir), Warehouse.scratch(spark)
-    export_snapshot(lambda mart: derive_table(mart, staging), snapshot)
-    return describe_snapshot(snapshot)
+    return describe_snapshot(exported(spark, data_dir))
+
+
+def _loaded_marts(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse, files = Warehouse.scratch(spark), read(spark, data_dir, "landed_files")
+    for_each(spark, ENTITIES, lambda entity: load_entity(warehouse, entity, files))
+    for_each(spark, MARTS, lambda mart: build_table(warehouse, mart, Staging(warehouse.read)))
+    return warehouse
+
+
+def _both_stores(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Snapshot]:
+    """A warehouse loaded from the landed files, and an older snapshot made from the raw tables."""
+    stores = for_each(spark, (_loaded_marts, exported), lambda make: make(spark, data_dir))
+    return stores[_loaded_marts], stores[exported]
+
+
+def mart_reads_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List titles by years and genre from the warehouse, then again when only the snapshot is left.
+
+    The reader finds out by itself which store it can reach, and ``backend`` names it.
+    """
+    warehouse, snapshot = _both_stores(spark, data_dir)
+    gone = Warehouse(spark, warehouse.path("gone"))
+    answers = (read_titles(first, snapshot, _TYPICAL_REQUESTS) for first in (warehouse, gone))
+    return stack(answers)
+
+
+def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, per mart and title, what readers of the snapshot miss against freshly loaded marts."""
+    warehouse, snapshot = _both_stores(spark, data_dir)
+    return report_drift(snapshot, warehouse, Warehouse.scratch(spark))
 
 
 def upsert_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:

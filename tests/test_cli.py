@@ -29,8 +29,10 @@ def test_a_day_in_the_warehouse(showshelf, inputs, warehouse, tmp_path, capsys):
     stored, sources = ("--warehouse", warehouse.root), ("--inputs", inputs)
     for command in ("title-lists", "daily", "refresh", "housekeep"):
         assert showshelf(command, *sources, *stored) == 0
+    vectors = ("--vectors", f"{inputs}/title_vectors.parquet")
+    assert showshelf("recommend", *stored, *vectors) == 0
+    assert showshelf("update-vectors", *sources, *stored) == 0
     assert showshelf("publish", *stored) == 0
-    assert showshelf("recommend", *stored, "--vectors", f"{inputs}/title_vectors.parquet") == 0
     assert showshelf("snapshot", tmp_path / "copy", *stored) == 0
 
     question = "SELECT anime_id, title, total_episodes FROM mart_anime"
@@ -38,7 +40,16 @@ def test_a_day_in_the_warehouse(showshelf, inputs, warehouse, tmp_path, capsys):
     assert showshelf("sql", question, "--warehouse", tmp_path / "copy", "--output", answer) == 0
     expected = run_sql(inputs, f"WITH mart_anime AS ({statement('daily_run')}) {question}")
     assert_same_rows(pq.read_table(answer), expected)
-    assert "display_name" in warehouse.title_table("similar_titles").read().columns
+
+    fallback = ("--warehouse", tmp_path / "gone", "--snapshot", tmp_path / "copy")
+    for command, shown in (
+        (("titles", *fallback, "--first-year", 1900), "snapshot"),
+        (("similar", 999, *fallback, *vectors), "unknown"),
+        (("search", "stop", *stored), "relevance"),
+        (("drift", tmp_path / "copy", *stored), "change_type"),
+    ):
+        assert showshelf(*command) == 0
+        assert shown in capsys.readouterr().out
 
     assert showshelf("sql", "SELECT is_filler FROM stg_episodes", *stored) == 0
     assert "true" in capsys.readouterr().out
@@ -60,7 +71,7 @@ def test_the_daily_job_can_live_on_what_other_commands_stored(showshelf, warehou
     for command in ("title-lists", "daily --layers title_list", "housekeep", "stream responses"):
         assert showshelf(*command.split(), *options) == 0
 
-    lists = warehouse.commits("title_lists").latest().folder
+    lists = warehouse.path("title_lists")
     options = ("--inputs", tmp_path / "none", "--warehouse", warehouse.root, "--title-csv", lists)
     layers = ("--layers", "title_list", "landing", "raw")
     assert showshelf("daily", *options, "--archived", "--streamed", *layers) == 0

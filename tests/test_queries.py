@@ -13,7 +13,8 @@ from tests.builders import write_inputs
 from tests.comparison import assert_same_rows, run_sql
 
 STATED = [name for name in QUERIES if has_statement(name)]
-OPEN_ENDED = [name for name in QUERIES if not has_statement(name)]
+NEEDS_A_MODEL = ["title_sentence_embeddings"]
+OPEN_ENDED = [name for name in QUERIES if name not in STATED + NEEDS_A_MODEL]
 
 
 @pytest.fixture(scope="module")
