@@ -94,7 +94,7 @@ def estimate_jaccard(
 
 
 def band_width(threshold: float, miss: float) -> int:
-    """The most registers per band at which a pair at the threshold shares none with chance ``miss``."""
+    """The most registers per band that miss a pair at the threshold with chance ``miss``."""
     widths = range(1, BUCKETS + 1)
     safe = (width for width in widths if (1 - threshold**width) ** (BUCKETS // width) <= miss)
     return max(safe, default=1)

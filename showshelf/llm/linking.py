@@ -42,7 +42,7 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, test: PairTest)
     sampled = (F.col("chunks") > 1) & (_lot(F.col("chunks") * _SAMPLE_DIVISOR) == 0)
     visits = F.when(sampled, _all_of("chunks")).otherwise(F.array("chunk"))
     first_pass = materialize(
-        chunked.select("group", "node", "load", "chunks", sampled.alias("sampled"), visits.alias("to"))
+        chunked.withColumns({"sampled": sampled, "to": visits})
         .join(payloads, "node")
         .withColumn("to", F.explode("to"))
         .groupBy("group", "to")

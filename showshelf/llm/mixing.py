@@ -3,7 +3,8 @@
 Documents fall into cells, one for each combination of levels such as source, language and topic.
 Iterative proportional fitting (Deming and Stephan, 1940) scales the cells, one dimension at a time,
 until the expected tokens of every level meet its target. A cell's scale is the probability with
-which its documents are drawn. It counts as at most 1 during the fit, so no document is needed twice.
+which its documents are drawn. It counts as at most 1 during the fit, so no document is needed
+twice.
 
 Everything here is a built-in DataFrame function.
 """
@@ -36,8 +37,8 @@ _EXPECTED = "tokens * least(scale, 1)"
 class Mixture:
     """A fitted mixture.
 
-    ``cells`` has ``levels`` (one string per dimension), ``tokens`` and ``probability``. ``gap`` is the
-    largest relative distance of any level's expected tokens from its target. ``few_cells`` says
+    ``cells`` has ``levels`` (one string per dimension), ``tokens`` and ``probability``. ``gap`` is
+    the largest relative distance of any level's expected tokens from its target. ``few_cells`` says
     that the cells were counted and fit into one task.
     """
 
@@ -147,7 +148,7 @@ def _levels(dimensions: Sequence[str]) -> Column:
 def _margins(
     cells: DataFrame, dimensions: Sequence[str], targets: Targets, exponent: float
 ) -> DataFrame:
-    """Per ``axis`` and ``level``: the ``tokens`` that it has and the ``weight`` that it should have."""
+    """Per ``axis`` and ``level``: the ``tokens`` that it has and its wanted ``weight``."""
     weight = F.pow("tokens", exponent)
     for axis, name in enumerate(dimensions):
         if name in targets:

@@ -49,8 +49,8 @@ def near_duplicate_groups(
     the chance ``miss``. A task compares about ``chunk`` documents with as many others.
 
     Each row gives ``doc_id``, ``n_shingles``, ``component_id`` (the group's lowest id) and ``kept``
-    (it is that document). A null or blank text is linked with nothing. Rows that share an id are one
-    document, and a row without an id is kept and has no component.
+    (it is that document). A null or blank text is linked with nothing. Rows that share an id are
+    one document, and a row without an id is kept and has no component.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketched = store(texts.mapInArrow(partial(_sketch_batches, width=width), _SKETCHES))

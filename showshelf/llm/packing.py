@@ -25,9 +25,10 @@ from showshelf.runtime import store
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
-    ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is
-    an error. Among pieces of equal length the ids decide, so the result is repeatable. Repeated
-    rows are packed as separate pieces. Only the histogram, of at most ``capacity`` rows, is collected.
+    ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length
+    is an error. Among pieces of equal length the ids decide, so the result is repeatable. Repeated
+    rows are packed as separate pieces. Only the histogram, of at most ``capacity`` rows, is
+    collected.
     """
     row, position = spare_name(pieces, "piece_row"), spare_name(pieces, "turn")
     stored = store(pieces.withColumn(row, F.monotonically_increasing_id()))
@@ -51,7 +52,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, its ``length``, and the ``pieces`` in their order."""
+    """One row per sequence: its ``token_ids``, its ``length``, and its ``pieces`` in order."""
     described = ("offset", "doc_id", "piece", "length")
     parts = F.sort_array(F.collect_list(F.struct(*described, "token_ids")))
     return (

@@ -46,10 +46,10 @@ def weak_examples(
 
 
 def fit_field(examples: DataFrame, sample_rows: int = 2000) -> SkipChainField:
-    """Train on ``text`` and its ``spans`` (``kind``, ``start``, ``end``); pattern matches count too.
+    """Train on ``text`` and its ``spans`` (``kind``, ``start``, ``end``).
 
-    At most ``sample_rows`` examples, chosen by the hash of their text, are collected for this.
-    Without any, the field adds nothing to the patterns.
+    Pattern matches label themselves. At most ``sample_rows`` examples, chosen by the hash of their
+    text, are collected for this. Without any, the field adds nothing to the patterns.
     """
     chosen = examples.select("text", "spans").orderBy(F.xxhash64("text")).limit(sample_rows)
     texts, spans = (column.combine_chunks() for column in chosen.toArrow().columns)
@@ -64,7 +64,7 @@ def fit_field(examples: DataFrame, sample_rows: int = 2000) -> SkipChainField:
 
 
 def find_personal_data(docs: DataFrame, field: SkipChainField, least: float = 0.8) -> DataFrame:
-    """Add ``spans``: the ``kind``, ``start``, ``end`` and ``by_pattern`` of what each whole text holds.
+    """Add ``spans``: the ``kind``, ``start``, ``end`` and ``by_pattern`` of a whole text's data.
 
     Positions count code points and ends are exclusive. Spans are ordered by start and then by kind.
     Every pattern match is there, even where matches of two kinds overlap. Outside them the field

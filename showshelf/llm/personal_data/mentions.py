@@ -19,7 +19,7 @@ LABELS = 1 + len(KINDS)
 # An edge joins a mention to the token beside it, or to the next equal or similar one.
 ADJACENT, REPEATED, SIMILAR = EDGE_TYPES = range(3)
 
-# The earlier and the later ends of each type's edges. No mention is twice at the same end of a type.
+# The earlier and later ends of each type's edges. No mention is twice at the same end of a type.
 Edges = list[tuple[np.ndarray, np.ndarray]]
 
 _OTHER, _LOWER, _UPPER, _DIGIT, _JOINER = range(5)
@@ -38,9 +38,9 @@ class Mentions:
     mention if it has a capital, a digit or a joiner, or follows ``:`` or ``=``. Plain lower-case
     words are always outside; they act on the field as the context features of their neighbours.
 
-    Mention ``i`` covers ``starts[i]`` to ``ends[i]`` of the texts joined by line breaks, lies in text
-    ``rows[i]``, and has the hashed ``features[i]``. ``patterns`` holds the texts' pattern matches, and
-    ``matched[i]`` the label that they give the mention.
+    Mention ``i`` covers ``starts[i]`` to ``ends[i]`` of the texts joined by line breaks, lies in
+    text ``rows[i]``, and has the hashed ``features[i]``. ``patterns`` holds the texts' pattern
+    matches, and ``matched[i]`` the label that they give the mention.
     """
 
     def __init__(self, texts: pa.Array):

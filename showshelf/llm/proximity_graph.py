@@ -17,7 +17,7 @@ _LEAST_ENTRIES = 16
 
 
 class ProximityGraph:
-    """Distinct ``points``, their out-``edges`` padded with ``NO_EDGE``, and where searches start."""
+    """Distinct ``points``, their ``edges`` padded with ``NO_EDGE``, and where searches start."""
 
     def __init__(self, points: np.ndarray, edges: np.ndarray, entries: np.ndarray):
         self.edges, self.entries = edges, entries

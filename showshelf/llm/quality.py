@@ -110,7 +110,7 @@ def _dictionaries(texts: Sequence[list[bytes]], size: int) -> tuple[bytes, ...]:
 
 
 def _saving_under(dictionaries: Sequence[bytes]) -> Callable[[Sequence[bytes]], np.ndarray]:
-    """A function for the bytes that the good dictionary saves over the bad one, and texts' sizes."""
+    """A function for what the good dictionary saves over the bad one, and the texts' sizes."""
     bad, good = (
         zstandard.ZstdCompressor(
             _LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False

@@ -34,7 +34,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write eight shards of equal bytes, clustered by source, language and length, and list them."""
+    """Write and list eight shards of equal bytes, clustered by source, language and length."""
     dimensions = ["source", "lang", "n_chars"]
     size = F.zeroifnull(F.octet_length("text")).cast("bigint") + 1
     folder = scratch_folder(spark)

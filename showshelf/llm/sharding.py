@@ -132,7 +132,7 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def files_in_box(spark: SparkSession, folder: str, box: Mapping[str, tuple[Any, Any]]) -> DataFrame:
-    """The manifest's rows for the files that may hold values within a closed range per dimension."""
+    """The manifest of the files that may hold values within a closed range per dimension."""
     files = spark.read.parquet(f"{folder}/manifest")
     for name, (low, high) in box.items():
         files = files.where((F.col("highest")[name] >= low) & (F.col("lowest")[name] <= high))

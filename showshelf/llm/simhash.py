@@ -79,9 +79,9 @@ def hamming_neighbours(
 ) -> DataFrame:
     """All other fingerprints within ``radius`` bits of each distinct non-null ``fingerprint``.
 
-    Gives ``fingerprint``, its number of ``copies`` in ``prints``, and ``neighbours``: an array of the
-    same two fields. A fingerprint may have several rows, or none; together they name each of its
-    neighbours exactly once. Copies are counted, never paired.
+    Gives ``fingerprint``, its number of ``copies`` in ``prints``, and ``neighbours``: an array of
+    the same two fields. A fingerprint may have several rows, or none; together they name each of
+    its neighbours exactly once. Copies are counted, never paired.
 
     There is a table for each choice of ``blocks - radius`` blocks; more blocks give more tables
     with longer keys. A bucket of more than ``chunk`` fingerprints is compared chunk by chunk in
@@ -120,7 +120,7 @@ def hamming_neighbours(
 
 
 def count_near(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
-    """Add ``n_near``: the other rows whose ``fingerprint`` is within ``radius`` bits; 0 for null."""
+    """Add ``n_near``: the other rows with a ``fingerprint`` within ``radius`` bits; 0 for null."""
     copies = prints.select("fingerprint").dropna().selectExpr("fingerprint", "1L AS rows")
     near = hamming_neighbours(prints, radius, blocks).selectExpr(
         "fingerprint", "aggregate(neighbours.copies, 0L, (a, b) -> a + b) AS rows"

@@ -52,7 +52,7 @@ class Words:
         return [text[start : start + size].decode(errors="replace") for start, size in spans]
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct words' hashes in ascending order, a position of each, and each word's entry."""
+        """The distinct words' ascending hashes, a position of each, and each word's entry."""
         hashes, entries = np.unique(self.hashes(), return_inverse=True)
         positions = np.empty(len(hashes), np.int64)
         positions[entries] = np.arange(len(entries))

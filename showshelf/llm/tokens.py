@@ -34,14 +34,14 @@ def token_pieces(
     """Encode each whole text, append ``end_id``, and cut what exceeds ``length`` ids into pieces.
 
     Gives only ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before the piece),
-    ``length`` and ``token_ids`` (little-endian unsigned 32-bit numbers). A null or empty text is one
-    piece holding ``end_id``; a repeated row gives its pieces again.
+    ``length`` and ``token_ids`` (little-endian unsigned 32-bit numbers). A null or empty text is
+    one piece holding ``end_id``; a repeated row gives its pieces again.
 
     ``tokenizer_path`` is a ``tokenizers`` JSON file, which executors need not have. Set
     ``word_by_word`` if the tokenizer drops white space and never merges across it: each distinct
     word is then encoded once per worker, which gives the same ids several times faster.
     """
-    # A reused worker keeps the value of a broadcast, and with it the encoder that a task left there.
+    # A reused worker keeps the value of a broadcast, and so the encoder that a task left there.
     shared = docs.sparkSession.sparkContext.broadcast(
         {"definition": Path(tokenizer_path).read_text(encoding="utf-8")}
     )

@@ -39,7 +39,8 @@ def test_a_known_word_outranks_its_character_n_grams(spark, languages):
 
 
 def test_unseen_words_back_off_to_ever_shorter_n_grams(spark, languages):
-    assert predictions(spark, languages, ["anything", "qübq", "qöq", "т"]) == ["en", "de", "de", "ru"]
+    unseen = ["anything", "qübq", "qöq", "т"]
+    assert predictions(spark, languages, unseen) == ["en", "de", "de", "ru"]
 
 
 def test_the_end_of_a_long_text_counts(spark, languages):

@@ -38,7 +38,7 @@ FRAGMENTS = [*"0 1 . . - @ _ + ( é 😀 a.b @c.d 255. 256. 0000007. 0000000 +1"
 
 def is_valid(kind, match):
     digits = [int(digit) for digit in re.findall("[0-9]", match)][::-1]
-    luhn = sum(digit if at % 2 == 0 else 2 * digit - 9 * (digit > 4) for at, digit in enumerate(digits))
+    luhn = sum(digits[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])
     if kind == "ip":
         return all(int(part) <= 255 for part in match.split("."))
     if kind == "card":
