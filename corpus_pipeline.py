@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that
-its predecessor kept. Its result is written as Parquet and read again as the next stage's ``docs``,
-so a lost executor never costs more than a part of one stage. All stages but the last return the
-columns of their input.
+A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all
+that its predecessor kept. Its result is written as Parquet and read again as the next stage's
+``docs``, so a lost executor never costs more than a part of one stage. All stages but the last
+return the columns of their input.
 """
 
 from __future__ import annotations
