@@ -5,11 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from showshelf.llm.arrays import find_sorted
 from showshelf.runtime import materialize
 
+# The bits of the filter behind ``maybe_among``; with its index it takes at most 16 MB.
+_FILTER_BITS = 1 << 26
+
 
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
@@ -38,6 +44,31 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
+def maybe_among(keys: DataFrame, column: str) -> Column:
+    """A condition that every value of ``column`` in ``keys`` meets, and few other values do.
+
+    It thins out the large side of a join before the shuffle. The filter is a bitmap of fixed size;
+    too many keys fill it, and then it merely lets everything pass.
+    """
+    bit = F.pmod(F.xxhash64(column), _FILTER_BITS)
+    bitmap = (
+        keys.select(bit.alias("bit"))
+        .groupBy(F.expr("bit div 64 AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS mask"))
+        .toArrow()
+        .sort_by("word")
+    )
+    used, masks = bitmap["word"].to_numpy(), np.append(bitmap["mask"].to_numpy(), 0)
+
+    @F.arrow_udf("boolean")
+    def is_set(bits: pa.Array) -> pa.Array:
+        word, place = np.divmod(bits.to_numpy(), 64)
+        return pa.array(masks[find_sorted(used, word)] >> place & 1 == 1)
+
+    # The mark keeps the optimiser from copying the condition to the other side of the join.
+    return is_set.asNondeterministic()(bit)
+
+
 def total_before(rows: DataFrame, order: Sequence[str], amount: Column, name: str) -> DataFrame:
     """Add the sum of a whole-number ``amount`` over all rows that sort before each row.
 

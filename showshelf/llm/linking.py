@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showshelf.llm.frames import maybe_among
 from showshelf.operators.joins import attach
 from showshelf.runtime import materialize
 
@@ -36,27 +37,29 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, test: PairTest)
     ``members`` has ``group``, ``node`` and ``load``, the share of a chunk that the node takes up.
     ``payloads`` has ``node`` and whatever ``test`` reads.
     """
+    members = materialize(members)
     chunked = materialize(
-        attach(members, _parts(members, "chunks"), ["group"]).withColumn("chunk", _lot("chunks"))
+        attach(members, _parts(members, "chunks"), ["group"])
+        .withColumn("chunk", _lot("chunks"))
+        .join(payloads.where(maybe_among(members, "node")), "node")
     )
     sampled = (F.col("chunks") > 1) & (_lot(F.col("chunks") * _SAMPLE_DIVISOR) == 0)
     visits = F.when(sampled, _all_of("chunks")).otherwise(F.array("chunk"))
     first_pass = materialize(
         chunked.withColumns({"sampled": sampled, "to": visits})
-        .join(payloads, "node")
         .withColumn("to", F.explode("to"))
         .groupBy("group", "to")
         .applyInArrow(
             lambda block: _link_chunk(block, test),
-            "group bigint, node bigint, load double, chunks bigint, leader bigint, settled boolean",
+            "group bigint, node bigint, leader bigint, settled boolean",
         )
     )
     edges = first_pass.selectExpr("node AS a", "leader AS b")
-    unsettled = first_pass.where("NOT settled").select("group", "node", "load", "chunks")
+    unsettled = first_pass.where("NOT settled")
     if unsettled.isEmpty():
         return edges
     return edges.union(
-        _tiles(unsettled.distinct(), chunked, payloads)
+        _tiles(materialize(chunked.join(unsettled, ["group", "node"], "left_semi")), chunked)
         .groupBy("group", "row", "column")
         .applyInArrow(lambda block: _link_tile(block, test), "a bigint, b bigint")
     )
@@ -75,21 +78,16 @@ def _all_of(parts: str) -> Column:
     return F.sequence(F.lit(0).cast("bigint"), F.col(parts) - 1)
 
 
-def _tiles(unsettled: DataFrame, chunked: DataFrame, payloads: DataFrame) -> DataFrame:
+def _tiles(unsettled: DataFrame, chunked: DataFrame) -> DataFrame:
     """A grid per group, with chunks of unsettled members as rows and all chunks as columns."""
     heights = _parts(unsettled, "rows")
-    seekers = attach(unsettled, heights, ["group"], "inner").select(
-        "group",
-        "node",
-        F.lit(True).alias("seeks"),
-        F.array(_lot("rows")).alias("row"),
-        _all_of("chunks").alias("column"),
+    seekers = attach(unsettled, heights, ["group"], "inner").withColumns(
+        {"seeks": F.lit(True), "row": _lot("rows"), "column": F.explode(_all_of("chunks"))}
     )
-    sought = attach(chunked, heights, ["group"], "inner").select(
-        "group", "node", F.lit(False), _all_of("rows"), F.array("chunk")
+    sought = attach(chunked, heights, ["group"], "inner").withColumns(
+        {"seeks": F.lit(False), "row": F.explode(_all_of("rows")), "column": F.col("chunk")}
     )
-    placed = seekers.union(sought).join(payloads, "node")
-    return placed.withColumn("row", F.explode("row")).withColumn("column", F.explode("column"))
+    return seekers.unionByName(sought)
 
 
 def _link_chunk(block: pa.Table, test: PairTest) -> pa.Table:
@@ -102,7 +100,7 @@ def _link_chunk(block: pa.Table, test: PairTest) -> pa.Table:
         # Judged on the sample alone, so that every chunk picks the same component.
         within = _leaders(len(sample), *np.nonzero(linked[np.ix_(sample, sample)]))
         settled = leaders == leaders[sample[np.bincount(within).argmax()]]
-    kept = {name: block[name] for name in ("group", "node", "load", "chunks")}
+    kept = {name: block[name] for name in ("group", "node")}
     return pa.table({**kept, "leader": block["node"].take(leaders), "settled": settled})
 
 

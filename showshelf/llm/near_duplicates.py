@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showshelf.llm import arrays, hyperminhash
+from showshelf.llm.frames import maybe_among
 from showshelf.llm.linking import link_within_groups
 from showshelf.llm.texts import portions
 from showshelf.operators.components import connected_components
@@ -127,14 +128,15 @@ def _shared_buckets(nodes: DataFrame, band_width: int) -> DataFrame:
         for band in range(hyperminhash.BUCKETS // band_width)
     )
     entries = nodes.selectExpr(f"explode(array({keys})) AS group", "node")
-    distinct = (
+    distinct = materialize(
         entries.groupBy("group")
         .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
         .where("size > 1")
         .groupBy("size", "members")
         .agg(F.min("group").alias("group"))
+        .select("group")
     )
-    return attach(entries, distinct.select("group"), ["group"], "inner")
+    return attach(entries.where(maybe_among(distinct, "group")), distinct, ["group"], "inner")
 
 
 def _estimates_pass(

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from showshelf.llm import arrays
-from showshelf.llm.frames import total_before
+from showshelf.llm.frames import maybe_among, total_before
 from showshelf.llm.sampling import labelled_sample
 from showshelf.llm.texts import folded_words, portions
 from tests.comparison import values
@@ -52,6 +52,13 @@ def test_totals_run_across_partitions(spark, as_if_large):
     assert values(totals, "id", "before") == [(n, sum(m % 7 for m in range(n))) for n in range(200)]
 
 
+def test_the_join_filter_passes_all_keys_and_few_others(spark):
+    rows = spark.range(20_000)
+    passed = rows.where(maybe_among(rows.where("id % 10 = 0"), "id"))
+    assert passed.where("id % 10 = 0").count() == 2000
+    assert passed.count() < 2010
+
+
 def test_a_sample_is_bounded_balanced_and_repeatable(spark):
     rows = [(n, prose(n, 10), "common") for n in range(900)]
     rows += [(900 + n, prose(n, 50), "wordy") for n in range(40)]
