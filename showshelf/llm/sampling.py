@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showshelf.llm.frames import uniform
-from showshelf.operators.joins import attach
+from showshelf.runtime import materialize
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, text_bytes: int) -> DataFrame:
@@ -15,31 +15,45 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, text_bytes: i
     ``labels`` has ``doc_id`` and ``label``. The sample has at most ``rows`` whole texts and at most
     ``text_bytes`` bytes, in equal shares for each label; a label whose share holds no text at all
     gets its shortest. Null ids, null labels and empty texts are left out. The ids are drawn
-    first, so only the chosen texts are shuffled.
+    first, so only the chosen texts are shuffled, and no window sees more than a few times ``rows``
+    narrow rows.
     """
-    labelled = labels.select("doc_id", "label").dropna().distinct()
-    sizes = labelled.groupBy("label").count()
+    labelled = labels.select("doc_id", "label").dropna()
+    sizes = materialize(labelled.groupBy("label").count())
     label_count = max(sizes.count(), 1)
-    row_share, byte_share = max(rows // label_count, 1), text_bytes // label_count
+    if label_count > rows:
+        raise ValueError(f"a sample of {rows} rows cannot cover {label_count} labels")
+    row_share, byte_share = rows // label_count, text_bytes // label_count
 
     by_label = Window.partitionBy("label")
+    # A draw times its label's count is about the draw's rank within the label.
+    expected_turn, spare_turns = F.col("draw") * F.col("count"), 2 * row_share + 30
     chosen = (
-        attach(labelled.withColumn("draw", uniform("doc_id")), sizes, ["label"])
-        .where(F.col("draw") * F.col("count") < 2 * row_share + 30)
+        labelled.withColumn("draw", uniform("doc_id"))
+        .join(F.broadcast(sizes), "label")
+        .where(expected_turn < spare_turns)
+        .distinct()
+        .orderBy(expected_turn)
+        .limit(spare_turns * label_count)
         .withColumn("turn", F.row_number().over(by_label.orderBy("draw", "doc_id")))
         .where(F.col("turn") <= row_share)
     )
-    size = F.octet_length("text")
-    fits = size <= byte_share
-    used = F.sum(F.when(fits, size)).over(by_label.orderBy("turn", "text"))
-    shortest = F.row_number().over(by_label.orderBy(size, "text")) == 1
-    return (
+    texts = materialize(
         docs.select("doc_id", "text")
-        .where(size > 0)
+        .where("text != ''")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("label", "text")
         .agg(F.min("turn").alias("turn"))
+        .selectExpr("*", "octet_length(text) AS size", "xxhash64(label, text) AS key")
+    )
+    fits = F.col("size") <= byte_share
+    used = F.sum(F.when(fits, F.col("size"))).over(by_label.orderBy("turn", "key"))
+    shortest = F.row_number().over(by_label.orderBy("size", "key")) == 1
+    taken = (
+        texts.drop("text")
+        .orderBy("turn", "key")
+        .limit(row_share * label_count)
         .withColumn("taken", F.when(fits, used <= byte_share).otherwise(shortest))
         .where("taken")
-        .select("label", "text")
     )
+    return texts.join(F.broadcast(taken), "key", "left_semi").select("label", "text")
