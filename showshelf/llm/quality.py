@@ -22,7 +22,21 @@ from showshelf.llm.texts import portions
 
 BAD, GOOD = 0, 1
 
-_LEVEL = 3
+# A match far back in a large dictionary pays for its offset only from about six bytes on.
+_COMPRESSION = {
+    "strategy": zstandard.STRATEGY_DFAST,
+    "min_match": 6,
+    "window_log": 21,
+    "hash_log": 18,
+    "chain_log": 18,
+    "search_log": 1,
+}
+
+# The dictionary trainer gives up after a long stretch without anything new, as one repetitive text
+# can be. It therefore gets the texts in distinct, shuffled pieces of this size.
+_PIECE_BYTES = 1024
+_LEAST_PIECES = 16
+
 _CALIBRATION_FOLDS = 4
 
 # Every text counts as if so many bytes of typical text were added, so that a few words, which say
@@ -100,23 +114,30 @@ def _dictionaries(texts: Sequence[list[bytes]], size: int) -> tuple[bytes, ...]:
     """
     joined = [b"".join(of_class) for of_class in texts]
     least = min(map(len, joined))
-    if min(map(len, texts)) < 10 or least < 8192:
+    if least < _LEAST_PIECES * _PIECE_BYTES:
         return tuple(content[: min(size, least)] for content in joined)
-    size = min(size, least // 2)
-    return tuple(
-        zstandard.train_dictionary(size, of_class, k=256, d=8, level=_LEVEL).as_bytes()
-        for of_class in texts
-    )
+    return tuple(_trained(content, min(size, least // 2)) for content in joined)
+
+
+def _trained(content: bytes, size: int) -> bytes:
+    """A dictionary for the content; plain pieces fill whatever room the trainer leaves."""
+    distinct = {content[at : at + _PIECE_BYTES] for at in range(0, len(content), _PIECE_BYTES)}
+    pieces, trained = sorted(sorted(distinct), key=zlib.crc32), b""
+    if len(pieces) >= _LEAST_PIECES:
+        trained = zstandard.train_dictionary(size, pieces, k=256, d=8).as_bytes()
+    return b"".join([trained, *pieces])[:size]
+
+
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+    dictionary = zstandard.ZstdCompressionDict(content)
+    dictionary.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
 def _saving_under(dictionaries: Sequence[bytes]) -> Callable[[Sequence[bytes]], np.ndarray]:
     """A function for what the good dictionary saves over the bad one, and the texts' sizes."""
-    bad, good = (
-        zstandard.ZstdCompressor(
-            _LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False
-        ).compress
-        for content in dictionaries
-    )
+    bad, good = (_compressor(content).compress for content in dictionaries)
     return lambda texts: np.array(
         [[len(bad(text)) - len(good(text)) for text in texts], list(map(len, texts))], float
     )

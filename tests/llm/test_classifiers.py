@@ -95,12 +95,20 @@ def test_without_both_classes_every_text_scores_the_prior(spark, marks, score):
     assert score_quality(docs.limit(0), model).isEmpty()
 
 
-def test_one_label_of_each_class_is_enough(spark):
-    docs = numbered(spark, ["a", "b", "a" * 9000])
+@pytest.mark.parametrize("length", [1, 40_000])
+def test_one_label_of_each_class_is_enough(spark, length):
+    docs = numbered(spark, ["a" * length, "b" * length, "a" * 9000])
     scored = score_quality(docs, fit_quality(docs, labels(spark, [(0, 0), (1, 1)])))
     assert all(0 <= score <= 1 for (score,) in values(scored, "score"))
 
 
+def test_a_long_repetitive_text_does_not_stunt_its_dictionary(spark):
+    texts = [f"spam{n} " * 15_000 for n in range(6)] + [prose(n, 400) for n in range(194)]
+    marks = labels(spark, [(n, int(n >= 100)) for n in range(200)])
+    model = fit_quality(numbered(spark, texts), marks, dictionary_bytes=100_000)
+    assert min(map(len, model.dictionaries)) > 90_000
+
+
 def test_held_out_quality_of_the_sample(spark, sample_dir):
     scored = queries.quality_scores(spark, sample_dir).where("held_out")
     both = scored.join(read_table(spark, sample_dir, "labels"), "doc_id").toPandas()
