@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,18 +21,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, text_bytes: i
     narrow rows.
     """
     labelled = labels.select("doc_id", "label").dropna()
-    sizes = materialize(labelled.groupBy("label").count())
-    label_count = max(sizes.count(), 1)
-    if label_count > rows:
-        raise ValueError(f"a sample of {rows} rows cannot cover {label_count} labels")
+    sizes = labelled.groupBy("label").count().orderBy("label").take(rows + 1)
+    if len(sizes) > rows:
+        raise ValueError(f"a sample of {rows} rows cannot cover all labels")
+    label_count = max(len(sizes), 1)
+    size_of = F.create_map(*map(F.lit, chain.from_iterable(sizes)))
+    label_size = size_of[F.col("label")] if sizes else F.lit(0)
     row_share, byte_share = rows // label_count, text_bytes // label_count
 
     by_label = Window.partitionBy("label")
     # A draw times its label's count is about the draw's rank within the label.
-    expected_turn, spare_turns = F.col("draw") * F.col("count"), 2 * row_share + 30
+    expected_turn, spare_turns = F.col("draw") * label_size, 2 * row_share + 30
     chosen = (
         labelled.withColumn("draw", uniform("doc_id"))
-        .join(F.broadcast(sizes), "label")
         .where(expected_turn < spare_turns)
         .distinct()
         .orderBy(expected_turn)
