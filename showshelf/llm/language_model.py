@@ -8,7 +8,9 @@ The model grows with the corpus, so no task ever holds all of it:
 3. Each shard adds up the counts and answers every block in the order in which it asked.
 4. Each block builds the part of the backoff automaton that it can reach, and traverses it.
 
-Keys travel sorted, as differences in varints, and answers carry no keys at all.
+Keys travel sorted, as the steps between them. The low bytes of a step are random and go as they
+are; the small rest shares a varint with the count, which is nearly always 0 or 1. Answers carry
+no keys at all.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from showshelf.llm.automaton import BackoffAutomaton, Tape
 from showshelf.llm.texts import Words, portions
 from showshelf.runtime import materialize
 
-_REQUESTS = "size int, shard int, block bigint, keys binary, counts binary"
+_REQUESTS = "size int, shard int, block bigint, low binary, high binary, counts binary"
 _ANSWERS = "block bigint, size int, shard int, counts binary"
 _SCORES = (
     "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, score double,"
@@ -39,6 +41,11 @@ _SCORES = (
 _SPARE_KEY_BITS = 20
 _LEAST_KEY_BITS = 46
 
+_LOW_BYTES = 3
+
+# Stands for any count of this or more, which is then listed apart.
+_LISTED = 2
+
 
 @dataclass(frozen=True)
 class _Layout:
@@ -143,17 +150,37 @@ def _requests(block: pa.Table, layout: _Layout) -> pa.Table:
             "size": np.full(len(shards), size, np.int32),
             "shard": shards.astype(np.int32),
             "block": pa.repeat(block["block"][0], len(shards)),
-            "keys": arrays.pack_varints(steps, bounds),
-            "counts": arrays.pack_varints(grams.counts(counted), bounds),
+            **_pack(steps, grams.counts(counted).view(np.uint64), bounds),
         }
         tables.append(pa.table(columns))
     return pa.concat_tables(tables)
 
 
+def _pack(steps: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    low = steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_LOW_BYTES]
+    high = (steps >> 8 * _LOW_BYTES) * (_LISTED + 1) + np.minimum(counts, _LISTED)
+    listed = counts >= _LISTED
+    return {
+        "low": arrays.binary_array(low.ravel(), bounds * _LOW_BYTES),
+        "high": arrays.pack_varints(high, bounds),
+        "counts": arrays.pack_varints(counts[listed], arrays.bounds_of(listed)[bounds]),
+    }
+
+
+def _unpack(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The steps, counts and bounds of all rows that ``_pack`` made."""
+    folded, bounds = arrays.unpack_varints(requests["high"].combine_chunks())
+    high, counts = np.divmod(folded, _LISTED + 1)
+    counts[counts == _LISTED], _ = arrays.unpack_varints(requests["counts"].combine_chunks())
+    low, _ = arrays.raw_bytes(requests["low"].combine_chunks())
+    steps = (high << 8 * _LOW_BYTES).astype("<u8")
+    steps.view(np.uint8).reshape(-1, 8)[:, :_LOW_BYTES] = low.reshape(-1, _LOW_BYTES)
+    return steps, counts, bounds
+
+
 def _answers(requests: pa.Table) -> pa.Table:
     """The requests to one shard, with the corpus's counts in place of each block's own."""
-    steps, bounds = arrays.unpack_varints(requests["keys"].combine_chunks())
-    counts, _ = arrays.unpack_varints(requests["counts"].combine_chunks())
+    steps, counts, bounds = _unpack(requests)
     running = np.cumsum(steps)
     keys = running - np.repeat((running - steps)[bounds[:-1]], np.diff(bounds))
     _, entries = np.unique(keys, return_inverse=True)
