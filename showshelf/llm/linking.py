@@ -58,8 +58,9 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, test: PairTest)
     unsettled = first_pass.where("NOT settled")
     if unsettled.isEmpty():
         return edges
+    large = chunked.where("chunks > 1")
     return edges.union(
-        _tiles(materialize(chunked.join(unsettled, ["group", "node"], "left_semi")), chunked)
+        _tiles(materialize(large.join(unsettled, ["group", "node"], "left_semi")), large)
         .groupBy("group", "row", "column")
         .applyInArrow(lambda block: _link_tile(block, test), "a bigint, b bigint")
     )

@@ -33,6 +33,7 @@ _SKETCHES = "doc_id bigint, n_shingles bigint, digest binary, sketch binary"
 # A text with more shingles than this takes up the room of several in a chunk.
 _USUAL_SHINGLES = 2048
 _MATRIX_CELLS = 1 << 22
+_SALTS = 256
 
 
 def near_duplicate_groups(
@@ -56,21 +57,17 @@ def near_duplicate_groups(
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketched = store(texts.mapInArrow(partial(_sketch_batches, width=width), _SKETCHES))
     linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = materialize(
-        attach(linkable.select("doc_id", "digest"), firsts, ["digest"])
-        .where("doc_id != first")
-        .select("doc_id", "digest", "first")
-    )
-    nodes = (
-        linkable.join(copies, ["doc_id", "digest"], "anti")
-        .dropDuplicates(["doc_id", "digest"])
-        .selectExpr("doc_id AS node", "sketch")
+    nodes = store(
+        linkable.groupBy("digest").agg(
+            F.min("doc_id").alias("node"),
+            *(F.any_value(name).alias(name) for name in ("n_shingles", "sketch")),
+        )
     )
+    copies = attach(linkable.select("doc_id", "digest"), nodes.select("digest", "node"), ["digest"])
 
     buckets = _shared_buckets(nodes, hyperminhash.band_width(threshold, miss))
     plausible = partial(_estimates_pass, least=hyperminhash.least_estimate(threshold, miss))
-    sketches = linkable.selectExpr("doc_id AS node", "n_shingles", "sketch")
+    sketches = nodes.drop("digest")
     clusters = connected_components(
         link_within_groups(buckets.withColumn("load", F.lit(1 / chunk)), sketches, plausible)
     )
@@ -80,10 +77,8 @@ def near_duplicate_groups(
     similar = partial(_sets_pass, threshold=Fraction(threshold).limit_denominator(), width=width)
     links = link_within_groups(candidates, texts.selectExpr("doc_id AS node", "text"), similar)
 
-    groups = connected_components(links.union(copies.select("doc_id", "first")))
-    lowest = groups.groupBy("component").agg(F.min("node").alias("lowest"))
-    named = attach(groups, lowest, ["component"]).selectExpr("node AS doc_id", "lowest")
-    return sketched.join(named, "doc_id", "left").selectExpr(
+    groups = connected_components(links.union(copies.select("doc_id", "node")))
+    return sketched.join(_lowest_ids(groups), "doc_id", "left").selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(lowest, doc_id) AS component_id",
@@ -101,6 +96,17 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     return kept.dropDuplicates(["doc_id", "text"])
 
 
+def _lowest_ids(groups: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the ``lowest`` of its component; a salt spreads large components."""
+    salted = groups.withColumn("salt", F.pmod(F.xxhash64("node"), _SALTS))
+    lowest = (
+        salted.groupBy("component", "salt")
+        .agg(F.min("node").alias("lowest"))
+        .withColumn("lowest", F.expr("min(lowest) OVER (PARTITION BY component)"))
+    )
+    return attach(salted, lowest, ["component", "salt"]).selectExpr("node AS doc_id", "lowest")
+
+
 def _sketch_batches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in portions(batch["text"]):
