@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showshelf.operators.joins import attach
-from showshelf.runtime import materialize
+from showshelf.runtime import materialize, store
 
 # A task contracts only what it sees, so partitions with fewer edges than this are combined.
 _EDGES_PER_TASK = 50_000
@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = 2_000_000) -> Da
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops, direction or repeats."""
     ends = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ends.distinct())
+    return store(ends.distinct())
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

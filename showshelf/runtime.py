@@ -47,7 +47,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as compressed Parquet, for wide rows that are read in part."""
+    """Like ``materialize``, but as compressed Parquet, for wide rows that are read in part.
+
+    Loops that join their state with itself need this form too. A checkpoint inherits its plan's
+    estimated size and a join multiplies estimates, so the number's digits would multiply with each
+    turn until planning stalls. Files have a true size.
+    """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(folder, compression="zstd")

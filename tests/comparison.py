@@ -74,3 +74,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
                 for value in wanted
             )
             assert got == close, f"{got} != {wanted}"
+
+
+def estimated_bits(rows: DataFrame) -> int:
+    """The length in bits of the number that Spark takes for the rows' size."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)).bit_length()

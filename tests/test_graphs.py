@@ -12,7 +12,7 @@ from showshelf.operators.components import connected_components
 from showshelf.operators.overlap import top_overlaps
 from showshelf.operators.pagerank import undirected_pagerank
 from showshelf.runtime import small_frame
-from tests.comparison import values
+from tests.comparison import estimated_bits, values
 
 
 @pytest.mark.parametrize("edges_at_once", [2_000_000, 40])
@@ -22,8 +22,9 @@ def test_components_of_a_long_chain_a_star_and_odd_edges(spark, edges_at_once):
     odd = [(-5, 2**62), (2**62, -5), (-5, 2**62), (7000, 7000), (None, 8000)]
     edges = small_frame(spark, [*zip(chain, chain[1:]), *star, *odd], "a bigint, b bigint")
 
-    members = defaultdict(list)
-    for node, component in values(connected_components(edges, edges_at_once), "node", "component"):
+    labels, members = connected_components(edges, edges_at_once), defaultdict(list)
+    assert estimated_bits(labels) < 200
+    for node, component in values(labels, "node", "component"):
         members[component].append(node)
     assert sorted(members.values()) == [[-5, 2**62], [*range(400)], [*range(1000, 1200)]]
 
