@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from showshelf.llm.frames import spare_name, uniform, words
 from showshelf.operators.joins import attach
-from showshelf.runtime import materialize
+from showshelf.runtime import materialize, store
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ Targets = Mapping[str, Mapping[str, float]]
 
 # Keeps the scale of a cell finite while a target that cannot be met pulls it up.
 _LARGEST_SCALE = 1e9
-_SWEEPS_PER_JOB = 4
+_SWEEPS_PER_CHECK = 4
 _EXPECTED = "tokens * least(scale, 1)"
 
 
@@ -93,7 +93,7 @@ def fit_mixture(
     few = count <= cells_per_task
 
     def settle(rows: DataFrame) -> DataFrame:
-        return materialize(rows).coalesce(1) if few else materialize(rows)
+        return materialize(rows).coalesce(1) if few else store(rows)
 
     cells = cells.coalesce(1) if few else cells
     margins = settle(_margins(cells, dimensions, targets or {}, exponent))
@@ -110,12 +110,14 @@ def fit_mixture(
         cells.withColumn("scale", F.when(kept_whole, _LARGEST_SCALE).otherwise(token_share))
     )
 
-    gap, per_job = float("inf"), _SWEEPS_PER_JOB if few else 1
-    for _ in range(0, max_sweeps, per_job):
-        for axis in [*axes] * per_job:
+    gap = float("inf")
+    for sweep in range(1, max_sweeps + 1):
+        for axis in axes:
             cells = _rake(cells, axis, few)
-        cells = settle(cells)
-        if (gap := _gap(cells, axes)) <= tolerance:
+        due = sweep % _SWEEPS_PER_CHECK == 0 or sweep == max_sweeps
+        if due or not few:
+            cells = settle(cells)
+        if due and (gap := _gap(cells, axes)) <= tolerance:
             break
     else:
         log.warning("after %d sweeps a level is still %.1f%% off its target", max_sweeps, 100 * gap)

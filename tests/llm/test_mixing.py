@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from showshelf.llm import curation, queries
 from showshelf.llm.mixing import draw_mixture, fit_mixture
 from showshelf.runtime import small_frame
-from tests.comparison import plan_of, values
+from tests.comparison import estimated_bits, plan_of, values
 from tests.llm.corpora import ODD_TEXTS, documents, with_clutter
 
 AXES = ["source", "lang"]
@@ -37,10 +37,21 @@ def test_probabilities_equal_classical_raking(spark, cells_per_task):
     docs = table(spark, TOKENS)
     mixture = fit_mixture(docs, AXES, "size", 0.2, TARGETS, cells_per_task=cells_per_task)
     assert mixture.gap <= 1e-3
+    assert estimated_bits(mixture.cells) < 64
     drawn = [chance for _, chance in values(draw_mixture(docs, mixture), "doc_id", "probability")]
     assert drawn == pytest.approx((raked / TOKENS).ravel(), rel=5e-3)
 
 
+@pytest.mark.parametrize("stop", [{"tolerance": 0.5}, {"max_sweeps": 1}])
+def test_the_fit_ends_on_the_same_sweep_in_one_task_and_in_many(spark, stop):
+    docs = table(spark, TOKENS)
+    together, apart = (
+        probabilities(fit_mixture(docs, AXES, "size", 0.2, TARGETS, cells_per_task=cells, **stop))
+        for cells in (100, 2)
+    )
+    assert together == pytest.approx(apart, rel=1e-12)
+
+
 def test_a_level_that_runs_out_is_kept_whole_and_others_make_up_for_it(spark):
     targets = {"source": {"0": 1, "2": 1}, "lang": {"0": 2, "1": 1}}
     mixture = fit_mixture(table(spark, TOKENS), AXES, "size", 600 / 1700, targets)
