@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from showshelf.llm.frames import spare_name, total_before
 from showshelf.runtime import for_each, materialize
@@ -158,20 +159,27 @@ def _step_function(
 ) -> Column:
     """An expression that maps a struct ``key`` to the whole part of a ``level`` that rises with it.
 
-    The first key of each level becomes a literal. The expression is applied to ``argument``, by
-    default the key itself.
+    The first key of each level becomes a literal, and a binary search among them finds the level
+    of ``argument``, by default the key itself.
     """
     firsts = rows.groupBy(F.floor(level).cast("int").alias("level")).agg(F.min(key).alias("key"))
     fields = firsts.schema["key"].dataType.fields
     steps = sorted(firsts.collect())
     if not steps:
         return F.lit(0)
-    columns = (
-        F.lit([step["key"][field.name] for step in steps])
-        .cast(f"array<{field.dataType.simpleString()}>")
-        .alias(field.name)
+    columns = {
+        field.name: F.lit([step["key"][field.name] for step in steps]).cast(
+            ArrayType(field.dataType)
+        )
         for field in fields
-    )
+    }
     argument = key if argument is None else argument
-    reached = F.size(F.filter(F.arrays_zip(*columns), lambda first: first <= argument))
-    return F.lit([step["level"] for step in steps])[F.greatest(reached - 1, F.lit(0))]
+
+    def advance(at: Column, stride: Column) -> Column:
+        # The fields stay apart: Spark folds an array of literals, but would zip them for each row.
+        probe = F.least(at + stride, F.lit(len(steps) - 1))
+        first = F.struct(*(values[probe].alias(name) for name, values in columns.items()))
+        return F.when(first <= argument, probe).otherwise(at)
+
+    strides = F.lit([1 << power for power in reversed(range(len(steps).bit_length()))])
+    return F.lit([step["level"] for step in steps])[F.aggregate(strides, F.lit(0), advance)]

@@ -43,6 +43,16 @@ def test_files_can_be_pruned_by_either_of_two_skewed_dimensions(spark, tmp_path)
     assert rows.where("x <= 100 AND y BETWEEN 20 AND 30").count() == 5 * 11
 
 
+@pytest.mark.parametrize("distinct", [1, 2, 5, 16, 100])
+def test_values_are_quantised_by_the_middle_of_their_ranks(spark, distinct):
+    rows = spark.range(distinct).selectExpr("id AS doc_id", "nullif(id * id, 0) AS x")
+    assigned = assign_shards(rows, ["x"], 3, F.lit(1), bits=4)
+    middles = [(n + 0.5) / distinct for n in range(distinct)]
+    assert values(assigned, "doc_id", "curve_index", "shard") == [
+        (n, int(16 * middle), int(3 * middle)) for n, middle in enumerate(middles)
+    ]
+
+
 def test_odd_rows_and_one_crowded_cell_make_the_round_trip(spark, tmp_path, as_if_large):
     rows = [(n, "same", "en", "hot") for n in range(10, 200)] + list(enumerate(ODD_TEXTS))
     rows += [rows[0], (None, "no id", "fr", "it's")]
