@@ -63,7 +63,7 @@ def near_duplicate_groups(
             *(F.any_value(name).alias(name) for name in ("n_shingles", "sketch")),
         )
     )
-    copies = attach(linkable.select("doc_id", "digest"), nodes.select("digest", "node"), ["digest"])
+    copies = _lowest_ids(linkable.selectExpr("doc_id AS node", "digest AS component"))
 
     buckets = _shared_buckets(nodes, hyperminhash.band_width(threshold, miss))
     plausible = partial(_estimates_pass, least=hyperminhash.least_estimate(threshold, miss))
@@ -77,7 +77,7 @@ def near_duplicate_groups(
     similar = partial(_sets_pass, threshold=Fraction(threshold).limit_denominator(), width=width)
     links = link_within_groups(candidates, texts.selectExpr("doc_id AS node", "text"), similar)
 
-    groups = connected_components(links.union(copies.select("doc_id", "node")))
+    groups = connected_components(links.union(copies))
     return sketched.join(_lowest_ids(groups), "doc_id", "left").selectExpr(
         "doc_id",
         "n_shingles",

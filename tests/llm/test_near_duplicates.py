@@ -84,6 +84,12 @@ def test_groups_equal_those_of_all_pairs(spark, chunk):
     assert values(groups) == all_pairs_groups(texts, 80)
 
 
+def test_thousands_of_exact_copies_form_one_group_without_broadcasts(spark, as_if_large):
+    texts = [prose(n % 3 and n, 8) for n in range(6000)]
+    groups = near_duplicate_groups(numbered(spark, texts))
+    assert values(groups, "doc_id", "component_id") == [(n, n % 3 and n) for n in range(6000)]
+
+
 def test_dropping_keeps_one_of_each_with_all_its_columns(spark):
     rows = [(5, prose(1)), (5, prose(1)), (6, prose(1).upper()), (7, None), (8, None), (None, "a")]
     docs = with_clutter(documents(spark, rows), "kept", "node", "group")
