@@ -3,6 +3,7 @@
 One dictionary is built from good texts and one from bad ones. A text shrinks more under the
 dictionary of its own kind. The difference of the two compressed sizes, per byte of text, is turned
 into a probability by isotonic regression, fitted on texts that the dictionaries have not seen.
+Texts are compressed a few kilobytes at a time, so every part of a long one weighs the same.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,9 @@ _COMPRESSION = {
     "search_log": 1,
 }
 
+# As a frame grows its own history displaces the dictionary, which is out of reach past the window.
+_FRAME_BYTES = 2048
+
 # The dictionary trainer gives up after a long stretch without anything new, as one repetitive text
 # can be. It therefore gets the texts in distinct, shuffled pieces of this size.
 _PIECE_BYTES = 1024
@@ -138,9 +143,18 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 def _saving_under(dictionaries: Sequence[bytes]) -> Callable[[Sequence[bytes]], np.ndarray]:
     """A function for what the good dictionary saves over the bad one, and the texts' sizes."""
     bad, good = (_compressor(content).compress for content in dictionaries)
-    return lambda texts: np.array(
-        [[len(bad(text)) - len(good(text)) for text in texts], list(map(len, texts))], float
-    )
+
+    def saving(text: bytes) -> int:
+        return sum(len(bad(frame)) - len(good(frame)) for frame in _frames(text))
+
+    return lambda texts: np.array([list(map(saving, texts)), list(map(len, texts))], float)
+
+
+def _frames(text: bytes) -> Iterator[bytes]:
+    """The whole text in the fewest consecutive parts that fit a frame, all of about one size."""
+    count = max(-(-len(text) // _FRAME_BYTES), 1)
+    cuts = (len(text) * part // count for part in range(count + 1))
+    return (text[start:end] for start, end in pairwise(cuts))
 
 
 def _per_byte(saved: np.ndarray, sizes: np.ndarray, typical: float) -> np.ndarray:

@@ -87,6 +87,30 @@ def test_quality_is_learned_from_few_or_many_labels(spark, examples):
     assert plan_of(scored.where("score > 0.5")).count(") ArrowEvalPython") == 1
 
 
+def test_every_part_of_a_text_of_many_megabytes_counts(spark, sample_dir):
+    docs, marks = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    model = fit_quality(docs, marks.where("doc_id % 5 > 0"))
+    held_out = values(docs.join(marks.where("doc_id % 5 = 0"), "doc_id"), "quality", "text")
+
+    def long_text(quality, mebibytes):
+        text = "\n".join(text for label, text in held_out if label == quality)
+        return (text * ((mebibytes << 20) // len(text) + 1))[: mebibytes << 20]
+
+    clean, dirty, clean_end = long_text(1, 8), long_text(0, 8), long_text(1, 2)
+    unseen = [clean, dirty, clean_end + dirty, dirty + clean_end, long_text(0, 2) + clean]
+    scored = values(score_quality(numbered(spark, unseen), model), "doc_id", "score")
+    good, bad, bad_tail, bad_head, good_tail = (score for _, score in scored)
+    assert bad < bad_tail < 0.3 < 0.7 < good_tail < good
+    assert bad_tail == pytest.approx(bad_head, abs=0.01)
+
+
+def test_the_savings_of_long_examples_do_not_fade_in_calibration(spark):
+    dirty = (" ".join(map(junk, range(n * 1000, n * 1000 + 1000))) for n in range(8))
+    texts = [*dirty, *(prose(n, 90_000, 200) for n in range(8))]
+    model = fit_quality(numbered(spark, texts), labels(spark, [(n, n // 8) for n in range(16)]))
+    assert model.savings[1] < -0.02 < 0.02 < model.savings[-2]
+
+
 @pytest.mark.parametrize(("marks", "score"), [([], 0.5), ([(0, 1), (1, 1)], 0.75)])
 def test_without_both_classes_every_text_scores_the_prior(spark, marks, score):
     docs = numbered(spark, ["a", "b"])
