@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showshelf.llm.personal_data.mentions import OUTSIDE, Mentions
+from showshelf.llm.personal_data.mentions import OUTSIDE, Mentions, Tokens
 from showshelf.llm.personal_data.patterns import KINDS, Span
 from showshelf.llm.personal_data.skip_chain import SkipChainField
 from showshelf.llm.personal_data.weak_labels import plant_entities
@@ -53,14 +53,14 @@ def fit_field(examples: DataFrame, sample_rows: int = 2000) -> SkipChainField:
     """
     chosen = examples.select("text", "spans").orderBy(F.xxhash64("text")).limit(sample_rows)
     texts, spans = (column.combine_chunks() for column in chosen.toArrow().columns)
-    mentions = Mentions(texts)
-    annotated = mentions.labels(
+    tokens = Tokens(texts)
+    annotated = tokens.labels(
         {
             row: [Span(span["kind"], span["start"], span["end"]) for span in of_text or []]
             for row, of_text in enumerate(spans.to_pylist())
         }
     )
-    return SkipChainField.fit(mentions, np.where(annotated, annotated, mentions.matched))
+    return SkipChainField.fit(tokens, np.where(annotated, annotated, tokens.matched))
 
 
 def find_personal_data(docs: DataFrame, field: SkipChainField, least: float = 0.8) -> DataFrame:
@@ -95,10 +95,9 @@ def redact_personal_data(docs: DataFrame, field: SkipChainField, least: float =
 
 def _findings(texts: pa.Array, field: SkipChainField, least: float) -> Iterator[list[_Finding]]:
     for part in portions(texts, _PORTION_BYTES):
-        mentions = Mentions(texts[part])
-        found = {
-            row: [(*span, True) for span in spans] for row, spans in mentions.patterns.items()
-        }
+        tokens = Tokens(texts[part])
+        mentions = field.mentions(tokens)
+        found = {row: [(*span, True) for span in spans] for row, spans in tokens.patterns.items()}
         for row, span in _labelled_spans(mentions, field.marginals(mentions), least):
             found.setdefault(row, []).append((*span, False))
         for row in range(part.stop - part.start):

@@ -30,17 +30,18 @@ _SPACE = ord(" ")
 # Tokens are similar if they start with the same so many characters, whatever their case.
 _STEM = 5
 
+# Stems that a text uses this often or more share a feature, so the longest texts have a known one.
+_MANY_USES = 8
 
-class Mentions:
-    """The variables of the random field over some texts.
 
-    A token is a run of letters and digits, with single joiners such as dots between them. It is a
-    mention if it has a capital, a digit or a joiner, or follows ``:`` or ``=``. Plain lower-case
-    words are always outside; they act on the field as the context features of their neighbours.
+class Tokens:
+    """The runs of letters and digits in some texts, with single joiners such as dots between them.
 
-    Mention ``i`` covers ``starts[i]`` to ``ends[i]`` of the texts joined by line breaks, lies in
-    text ``rows[i]``, and has the hashed ``features[i]``. ``patterns`` holds the texts' pattern
-    matches, and ``matched[i]`` the label that they give the mention.
+    Token ``i`` covers ``starts[i]`` to ``ends[i]`` of the texts joined by line breaks and lies in
+    text ``rows[i]``, where all tokens with its stem have the hash ``families[i]``. It is ``plain``
+    if it has no capital, digit or joiner, and ``hinted`` if it is not plain, follows ``:`` or
+    ``=``, or is one of the two tokens after a cue word. ``patterns`` holds the texts' pattern
+    matches, and ``matched[i]`` the label that they give the token.
     """
 
     def __init__(self, texts: pa.Array):
@@ -48,38 +49,33 @@ class Mentions:
         self.patterns = pattern_spans(texts)
         self.text_starts = 1 + arrays.bounds_of(pc.utf8_length(texts).to_numpy() + 1)
         joined = "\n".join(["", *texts.to_pylist(), ""])
-        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        classes, folded = _classify(codes)
+        self.codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        classes, self._folded = _classify(self.codes)
 
         solid = (classes != _OTHER) & (classes != _JOINER)
         inside = solid | (classes == _JOINER) & np.roll(solid, 1) & np.roll(solid, -1)
-        starts, ends = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T
-        marked = np.flatnonzero(inside & (classes != _LOWER))
-        chosen = np.isin(_sign(codes, starts - 1, -1), _VALUE_SIGNS)
-        chosen[np.searchsorted(starts, marked, side="right") - 1] = True
-        tokens = np.flatnonzero(chosen)
-
-        self.starts, self.ends = starts[tokens], ends[tokens]
-        self.rows = np.searchsorted(self.text_starts, self.starts, side="right") - 1
+        starts, ends = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T.copy()
+        self.classes, self.starts, self.ends = classes, starts, ends
+        self.rows = arrays.owners_of(np.searchsorted(starts, self.text_starts))
         self.matched = self.labels(self.patterns)
+        stems = _stems(self._folded, starts, ends - starts)
+        self.families = arrays.combine(stems, self.rows.astype(np.uint64))
+        self._sorted_families = np.sort(self.families)
 
-        def word(offset: int, longest: int | None = None) -> np.ndarray:
-            """The hash of a token near each mention, or 0 where its text has none."""
-            at = np.clip(tokens + offset, 0, len(starts) - 1)
-            sizes = np.clip(ends[at] - starts[at], 0, longest)
-            there = (at == tokens + offset) & (starts[at] >= self.text_starts[self.rows])
-            there &= starts[at] < self.text_starts[self.rows + 1]
-            return arrays.hash_spans(folded.view(np.uint8), 4 * starts[at], 4 * sizes) * there
-
-        self._words = word(0)
-        self._families = arrays.combine(word(0, _STEM), self.rows.astype(np.uint64))
-        self.features = self._features(codes, classes, word(-1), word(-2), word(1))
+        marked = np.flatnonzero(inside & (classes != _LOWER))
+        self.plain = np.ones(len(self), bool)
+        self.plain[np.searchsorted(starts, marked, side="right") - 1] = False
+        self.hinted = ~self.plain | np.isin(_sign(self.codes, starts - 1, -1), _VALUE_SIGNS)
+        cues = np.flatnonzero(np.isin(stems, _cue_stems()))
+        cues = cues[_cue_label(self.words(cues)) != OUTSIDE]
+        for offset in (1, 2):
+            self.hinted[cues[self._has_near(cues, offset)] + offset] = True
 
     def __len__(self) -> int:
         return len(self.starts)
 
     def labels(self, spans: Mapping[int, Iterable[Span]]) -> np.ndarray:
-        """Each mention's label, given the spans of each text by its number."""
+        """Each token's label, given the spans of each text by its number."""
         labels = np.full(len(self), OUTSIDE)
         for row, of_text in spans.items():
             for kind, start, end in of_text:
@@ -88,6 +84,56 @@ class Mentions:
                 labels[first:last] = 1 + KINDS.index(kind)
         return labels
 
+    def words(self, at: np.ndarray, offset: int = 0) -> np.ndarray:
+        """The hash of a token near each of some tokens, or 0 where its text has none."""
+        there = self._has_near(at, offset)
+        starts, ends = self.starts[at + offset * there], self.ends[at + offset * there]
+        folded = self._folded.view(np.uint8)
+        return arrays.hash_spans(folded, 4 * starts, 4 * (ends - starts)) * there
+
+    def uses(self, at: np.ndarray) -> np.ndarray:
+        """How often the stem of each of some tokens occurs in its text."""
+        first = np.searchsorted(self._sorted_families, self.families[at])
+        return np.searchsorted(self._sorted_families, self.families[at], side="right") - first
+
+    def around(self, at: np.ndarray) -> np.ndarray:
+        """A mask of some tokens, their neighbours, and all in the text with the stem of either."""
+        near = np.concatenate([at[self._has_near(at, offset)] + offset for offset in (-1, 0, 1)])
+        return pc.is_in(self.families, pa.array(self.families[near])).to_numpy(False)
+
+    def common_words(self, chosen: np.ndarray) -> np.ndarray:
+        """The ascending hashes of the words that are plain and chosen in more than one text."""
+        at = np.flatnonzero(self.plain & chosen)
+        return _in_several_texts(self.words(at), self.rows[at])
+
+    def _has_near(self, at: np.ndarray, offset: int) -> np.ndarray:
+        near = np.clip(at + offset, 0, len(self) - 1)
+        return (near == at + offset) & (self.rows[near] == self.rows[at])
+
+
+class Mentions:
+    """The variables of the random field: the tokens that a mask has ``chosen``.
+
+    Mention ``i`` is token ``at[i]``, whose ``starts``, ``ends``, ``rows`` and ``matched`` it
+    shares, and has the hashed ``features[i]``. Where no capital sets a name apart, the features
+    tell it from ordinary text by its absence from the ``common_words``.
+    """
+
+    def __init__(self, tokens: Tokens, chosen: np.ndarray, common_words: np.ndarray):
+        self.at = at = np.flatnonzero(chosen)
+        self.starts, self.ends = tokens.starts[at], tokens.ends[at]
+        self.rows, self.matched = tokens.rows[at], tokens.matched[at]
+        self.text_starts = tokens.text_starts
+        self._words, self._families = tokens.words(at), tokens.families[at]
+        self.features = self._features(tokens, common_words)
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def common_features(self) -> np.ndarray:
+        """The ascending features that occur in more than one text."""
+        return _in_several_texts(self.features.ravel(), self.rows.repeat(self.features.shape[1]))
+
     def edges(self, anchors: np.ndarray) -> Edges:
         """The edges along which the evidence of some mentions, given as a mask, may spread.
 
@@ -105,17 +151,21 @@ class Mentions:
         same = self._words[first] == self._words[second]
         return [(beside, beside + 1), (first[same], second[same]), (first[~same], second[~same])]
 
-    def _features(self, codes: np.ndarray, classes: np.ndarray, *context: np.ndarray) -> np.ndarray:
-        previous, earlier, following = context
+    def _features(self, tokens: Tokens, common: np.ndarray) -> np.ndarray:
+        ordinary = tokens.plain[self.at] & (arrays.find_sorted(common, self._words) >= 0)
+        codes, classes = tokens.codes, tokens.classes
+        previous, earlier, following = (tokens.words(self.at, offset) for offset in (-1, -2, 1))
         sizes = self.ends - self.starts
         characters, bounds = classes[arrays.ranges(self.starts, sizes)], arrays.bounds_of(sizes)
-        shape = classes[self.starts].astype(np.int64)
+        shape = 2 * classes[self.starts].astype(np.int64) + ordinary
         for character_class in (_LOWER, _UPPER, _DIGIT, _JOINER):
             count = arrays.segment_sums(characters == character_class, bounds)
             shape = 3 * shape + np.minimum(count, 2)
         before, after = _sign(codes, self.starts - 1, -1), _sign(codes, self.ends, 1)
-        _, family, uses = np.unique(self._families, return_inverse=True, return_counts=True)
         cue, earlier_cue = _cue_label(previous), _cue_label(earlier)
+        last = np.maximum(self.at - 1, 0)
+        after_ordinary = tokens.plain[last] & (arrays.find_sorted(common, previous) >= 0)
+        after_unusual = (self.starts - tokens.ends[last] == 1) & ~after_ordinary
         # Each template is taken together with the shape, which says what characters a token has.
         templates = (
             (),
@@ -124,12 +174,13 @@ class Mentions:
             (before,),
             (after,),
             (self._words,),
-            (np.log2(uses[family]),),
+            (np.log2(np.minimum(tokens.uses(self.at), _MANY_USES)),),
             (previous,),
             (following,),
             (cue,),
             (cue, before),
             (earlier_cue, before),
+            (earlier_cue, after_unusual),
         )
         features = np.empty((len(self), len(templates)), np.uint64)
         for number, parts in enumerate(templates):
@@ -161,6 +212,26 @@ def _sign(codes: np.ndarray, at: np.ndarray, direction: int) -> np.ndarray:
     return np.where(codes[at] == _SPACE, codes.take(at + direction, mode="clip"), codes[at])
 
 
+def _in_several_texts(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    _, first, entries = np.unique(hashes, return_index=True, return_inverse=True)
+    return np.unique(hashes[rows != rows[first[entries]]])
+
+
+def _stems(folded: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The hash of the first characters of each span of code points."""
+    stems = np.zeros(len(starts), np.uint64)
+    for place in range(_STEM):
+        stems = arrays.combine(stems, folded.take(starts + place, mode="clip") * (place < sizes))
+    return stems
+
+
+def _cue_stems() -> np.ndarray:
+    cues = [cue for of_kind in CUE_WORDS.values() for cue in of_kind]
+    sizes = np.array(list(map(len, cues)))
+    codes = np.frombuffer("".join(cues).encode("utf-32-le"), np.uint32)
+    return _stems(codes, arrays.bounds_of(sizes)[:-1], sizes)
+
+
 def _cue_label(words: np.ndarray) -> np.ndarray:
     """The label that each hashed word announces, if any."""
     labels = np.full(len(words), OUTSIDE)

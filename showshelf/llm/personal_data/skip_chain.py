@@ -16,7 +16,14 @@ from dataclasses import dataclass
 import numpy as np
 
 from showshelf.llm import arrays
-from showshelf.llm.personal_data.mentions import EDGE_TYPES, LABELS, OUTSIDE, Edges, Mentions
+from showshelf.llm.personal_data.mentions import (
+    EDGE_TYPES,
+    LABELS,
+    OUTSIDE,
+    Edges,
+    Mentions,
+    Tokens,
+)
 
 # A message that changes by less than this in log space is not passed on.
 _SETTLED = 0.02
@@ -30,27 +37,37 @@ _OUTSIDE_PRIOR = 4.0
 
 @dataclass(frozen=True)
 class SkipChainField:
-    """Ascending ``features``, a row of label ``weights`` for each, and a matrix per edge type."""
+    """Ascending ``features``, a row of label ``weights`` for each, and a matrix per edge type.
+
+    ``common_words`` are the hashes of the lower-case words that several training texts use.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     couplings: np.ndarray
+    common_words: np.ndarray
 
     @classmethod
     def fit(
-        cls, mentions: Mentions, labels: np.ndarray, steps: int = 60, decay: float = 0.3
+        cls, tokens: Tokens, labels: np.ndarray, steps: int = 60, decay: float = 0.3
     ) -> SkipChainField:
-        """Raise the likelihood of the labels by AdaGrad; features that occur once are left out."""
-        features, uses = np.unique(mentions.features, return_counts=True)
-        features = features[uses > 1]
+        """Raise the likelihood of the labels by AdaGrad.
+
+        Features of a single text are left out, or a repeated name would be learned by heart.
+        """
+        common_words = tokens.common_words(labels == OUTSIDE)
+        chosen = tokens.hinted | tokens.around(np.flatnonzero(labels))
+        mentions = Mentions(tokens, chosen, common_words)
+        features = mentions.common_features()
         field = cls(
             features,
             np.zeros((len(features), LABELS), np.float32),
             np.zeros((len(EDGE_TYPES), LABELS, LABELS), np.float32),
+            common_words,
         )
         rows = arrays.find_sorted(features, mentions.features)
         users, used = np.nonzero(rows >= 0)[0], rows[rows >= 0]
-        truth = np.eye(LABELS, dtype=np.float32)[:, labels]
+        truth = np.eye(LABELS, dtype=np.float32)[:, labels[mentions.at]]
         parameters = (field.weights, field.couplings)
         squares = [np.ones_like(values) for values in parameters]
         for _ in range(steps):
@@ -67,17 +84,26 @@ class SkipChainField:
                 values += gradient / np.sqrt(square)
         return field
 
+    def mentions(self, tokens: Tokens) -> Mentions:
+        """The hinted tokens that start edges, and all that those may reach, in whatever case."""
+        hinted = Mentions(tokens, tokens.hinted, self.common_words)
+        anchors = _anchors(self._scores(arrays.find_sorted(self.features, hinted.features)))
+        return Mentions(tokens, tokens.around(hinted.at[anchors]), self.common_words)
+
     def marginals(self, mentions: Mentions) -> np.ndarray:
         """The probability of each label (rows) for each mention (columns)."""
         rows = arrays.find_sorted(self.features, mentions.features)
         return self._propagate(mentions, rows).marginals()
 
-    def _propagate(self, mentions: Mentions, rows: np.ndarray) -> Propagation:
+    def _scores(self, rows: np.ndarray) -> np.ndarray:
         padded = np.vstack([self.weights, np.zeros(LABELS, np.float32)])
         scores = np.ascontiguousarray(sum(padded[template] for template in rows.T).T)
         scores[OUTSIDE] += _OUTSIDE_PRIOR
-        anchors = _softmax(scores)[OUTSIDE] <= 1 - _ANCHOR
-        return Propagation(scores, mentions.edges(anchors), self.couplings)
+        return scores
+
+    def _propagate(self, mentions: Mentions, rows: np.ndarray) -> Propagation:
+        scores = self._scores(rows)
+        return Propagation(scores, mentions.edges(_anchors(scores)), self.couplings)
 
 
 class Propagation:
@@ -128,6 +154,10 @@ class Propagation:
         return np.array(counts)
 
 
+def _anchors(scores: np.ndarray) -> np.ndarray:
+    return _softmax(scores)[OUTSIDE] <= 1 - _ANCHOR
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(np.maximum(scores - scores.max(axis=0), -30))
     return odds / odds.sum(axis=0)

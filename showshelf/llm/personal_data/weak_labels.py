@@ -3,7 +3,8 @@
 Pattern matches label themselves. Everything else is taught by writing made-up entities into the
 corpus's own texts: once after a cue, and again on their own, where only a skip edge can tell them
 from the made-up decoys that are written in likewise. A text's own cue words are taken out first,
-because the entities after them have no label and would teach the opposite.
+because the entities after them have no label and would teach the opposite. Some names are written in
+lower case, and one cue stands before ordinary words, so that not all that follows a cue is taken.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections import Counter
 from collections.abc import Iterator
 
 from showshelf.llm.personal_data.patterns import CUE_WORDS, Span
@@ -29,6 +31,7 @@ _NUMBER_FORMS = {
 }
 
 _ENTITIES_PER_TEXT = 3
+_LOWER_CASE_NAMES = 0.35
 _CUES = [(kind, cue) for kind, cues in CUE_WORDS.items() for cue in cues]
 _ANY_CUE = re.compile(rf"\b({'|'.join(cue for _, cue in _CUES)})\b", re.IGNORECASE)
 
@@ -42,6 +45,7 @@ def plant_entities(text: str) -> tuple[str, list[Span]]:
     text = _ANY_CUE.sub("", text)
     gaps = [0, *(match.end() for match in re.finditer("(?<=[^0-9)])[ \n]", text))]
     phrases = [phrase for _ in range(_ENTITIES_PER_TEXT) for phrase in _phrases(chance)]
+    phrases += _idle_cues(text, chance)
     chance.shuffle(phrases)
     planted, spans, copied = "", [], 0
     for gap, phrase in zip(sorted(chance.choices(gaps, k=len(phrases))), phrases):
@@ -56,16 +60,33 @@ def plant_entities(text: str) -> tuple[str, list[Span]]:
 
 def _phrases(chance: random.Random) -> Iterator[_Phrase]:
     """An announced entity, its later uses, and as many uses of a decoy of the same form."""
-    kind, cue = chance.choice(_CUES)
-    cue = chance.choice([cue, cue.capitalize()]) + chance.choice(_CONNECTORS[kind])
+    kind, cue = _cue(chance)
+
+    def written(value: str) -> str:
+        return value.lower() if kind == "name" and chance.random() < _LOWER_CASE_NAMES else value
+
     entity, decoy = _value(kind, chance), _value(kind, chance)
     first_name = f"{_value(kind, chance)} " if kind == "name" and chance.random() < 0.5 else ""
-    yield [(cue, None), (first_name + entity, kind), ('"' * cue.count('"'), None)]
+    yield [(cue, None), (written(first_name + entity), kind), ('"' * cue.count('"'), None)]
     for _ in range(chance.choice([0, 1, 1, 2])):
         inflected = kind == "name" and len(entity) > 4 and chance.random() < 0.3
-        yield [(entity + "s" * inflected, kind)]
+        yield [(written(entity + "s" * inflected), kind)]
     for _ in range(chance.choice([1, 1, 2])):
-        yield [(decoy, None)]
+        yield [(written(decoy), None)]
+
+
+def _idle_cues(text: str, chance: random.Random) -> Iterator[_Phrase]:
+    """A cue that announces nothing: it is followed by lower-case words that the text repeats."""
+    uses = Counter(word for word in text.split() if word.isalpha() and word == word.lower())
+    if repeated := [word for word, count in uses.items() if count > 1]:
+        _, cue = _cue(chance)
+        yield [(cue + " ".join(chance.choices(repeated, k=2)) + '"' * cue.count('"'), None)]
+
+
+def _cue(chance: random.Random) -> tuple[str, str]:
+    """A kind of entity, and a cue word for it with its connector."""
+    kind, cue = chance.choice(_CUES)
+    return kind, chance.choice([cue, cue.capitalize()]) + chance.choice(_CONNECTORS[kind])
 
 
 def _value(kind: str, chance: random.Random) -> str:

@@ -106,6 +106,17 @@ def test_evidence_reaches_distant_mentions_of_the_same_document_only(spark, fiel
     ]
 
 
+def test_a_repeat_in_lower_case_is_found_in_the_same_document_only(spark, field):
+    far = " and so on" * 5000
+    texts = [f"ask Dr. Velloso{far} if velloso is in", "see if velloso is in"]
+    assert redacted(spark, field, texts) == [f"ask Dr. [NAME]{far} if [NAME] is in", texts[1]]
+
+
+def test_a_cued_name_needs_no_capital_and_common_words_stay(spark, field):
+    texts = ["dear velloso, welcome", "dear ולוסו, welcome", "the author of the", "dear", "velloso"]
+    assert redacted(spark, field, texts) == ["dear [NAME], welcome"] * 2 + texts[2:]
+
+
 def test_overlapping_matches_stay_and_share_a_placeholder(spark, field):
     text = "😀 é +4222 2222 2222 24 or a.b@10.0.0.1"
     docs = with_clutter(documents(spark, [(None, text)] * 2), "spans")
