@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showshelf.operators.blocks import search_blocks
 from showshelf.operators.ranking import top_k
 from showshelf.operators.tiles import MAX_TILE_ROWS, search_tiles
 from showshelf.operators.vectors import to_matrix, unit_rows
@@ -74,6 +75,15 @@ def _largest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(picks), np.column_stack(values)
 
 
+def _best_hits(hits: pa.Table, k: int) -> pa.Table:
+    """Each seeker's first ``k`` hits by similarity, then by id."""
+    order = [("id", "ascending"), ("similarity", "descending"), ("neighbour", "ascending")]
+    hits = hits.sort_by(order)
+    ids, kept = hits["id"].to_numpy(), np.ones(hits.num_rows, dtype=bool)
+    kept[k:] = ids[k:] != ids[:-k]
+    return hits.filter(kept)
+
+
 def without_spare_copies(candidates: DataFrame, k: int) -> DataFrame:
     """Leave out the copies of a vector that can be in nobody's top ``k``.
 
@@ -90,11 +100,20 @@ def exact_neighbours(
 ) -> DataFrame:
     """The ``k`` most similar candidates of every seeker, ties going to the lower id.
 
-    Memory per task is bounded and only ``k`` rows per seeker leave a tile, but the arithmetic
-    grows with seekers × distinct candidates. ``approximate_neighbours`` is for pools beyond that.
+    Memory per task is bounded, no vector is copied per tile and only ``k`` rows per seeker leave a
+    task, but the arithmetic grows with seekers × distinct candidates. ``approximate_neighbours``
+    is for pools beyond that.
     """
     distinct = materialize(without_spare_copies(candidates, k))
-    return search_pools(seekers, distinct, k, tile_rows=tile_rows)
+    hits = search_blocks(
+        seekers,
+        distinct,
+        lambda wanted, offered: best_in_tile(wanted, offered, k),
+        lambda found: _best_hits(found, k),
+        "id bigint, neighbour bigint, similarity double",
+        tile_rows,
+    )
+    return top_k(hits, ["id"], [F.desc("similarity"), "neighbour"], k)
 
 
 def search_pools(

@@ -16,6 +16,7 @@ from showshelf.runtime import small_frame
 from tests.builders import staging, table
 from tests.comparison import assert_same_rows, run_sql, sorted_rows, values
 from tests.faults import stopped_while_writing
+from tests.traffic import shuffled_bytes
 
 K = 4
 RESULT = ("id", "position", "neighbour", "similarity")
@@ -71,6 +72,26 @@ def test_exact_search_equals_brute_force(spark, points, tile_rows):
     assert values(found, *RESULT) == best(all_similarities(points))
 
 
+def scattered(count):
+    """Distinct vectors of 1 KiB each, in one pool."""
+    vectors = np.random.default_rng(2).normal(size=(count, 256)).tolist()
+    return [(each, "one", f"series {each}", vector) for each, vector in enumerate(vectors)]
+
+
+def test_exact_search_shuffles_in_proportion_to_its_input(spark):
+    def shuffled(count):
+        rows = frame(spark, scattered(count))
+        return shuffled_bytes(spark, lambda: exact_neighbours(rows, rows, K, tile_rows=100))
+
+    assert shuffled(800) < 4.4 * shuffled(200)
+
+
+def test_exact_search_merges_several_runs_of_candidates(spark, points):
+    rows = frame(spark, points)
+    found = exact_neighbours(rows.where("id < 60"), rows, K, tile_rows=30)
+    assert values(found, *RESULT) == [row for row in best(all_similarities(points)) if row[0] < 60]
+
+
 def test_approximate_search_is_true_complete_and_repeatable(spark, points):
     def search(rows):
         return values(approximate_neighbours(rows, rows, K), *RESULT)
