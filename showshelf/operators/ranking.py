@@ -89,16 +89,25 @@ def _shifts(placed: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def number_in_blocks(
-    rows: DataFrame, group: Sequence[str], block: Column, order: Order, name: str = "position"
+    rows: DataFrame,
+    group: Sequence[str],
+    block: Column,
+    order: Order,
+    name: str = "position",
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """``number_rows`` for groups that fall into small blocks, without its sort and checkpoint.
 
     ``block`` must rise with ``order``, and neither it nor a group column may be null. A task
-    numbers one block, or adds up the block sizes of one group.
+    numbers one block, or adds up the block sizes of one group. ``only`` has some of the group
+    columns and lists the groups to keep; it is joined to the blocks, so the rows move just once.
     """
     blocked, key = rows.withColumn("_block", block), [*group, "_block"]
     so_far = F.sum("count").over(Window.partitionBy(*group).orderBy("_block"))
-    offsets = blocked.groupBy(key).count().select(*key, (so_far - F.col("count")).alias("_offset"))
+    sizes = blocked.groupBy(key).count()
+    if only is not None:
+        sizes = attach(sizes, only, only.columns, "left_semi")
+    offsets = sizes.select(*key, (so_far - F.col("count")).alias("_offset"))
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     numbered = blocked.join(offsets, key).withColumn(name, F.col("_offset") + place)
     return numbered.drop("_block", "_offset")

@@ -26,9 +26,12 @@ _EPISODE_BLOCK = f"coalesce(shiftright(episode_id, 10), {1 << 62})"
 _STATUS_LABELS = ("Watching", "Completed", "On Hold", "Dropped", "Plan to Watch")
 
 
+def _series(descriptions: DataFrame) -> DataFrame:
+    return descriptions.where(is_episodic()).select("anime_id")
+
+
 def _of_series(rows: DataFrame, descriptions: DataFrame) -> DataFrame:
-    series = descriptions.where(is_episodic()).select("anime_id")
-    return attach(rows, series, ["anime_id"], "left_semi")
+    return attach(rows, _series(descriptions), ["anime_id"], "left_semi")
 
 
 def headers(descriptions: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -110,8 +113,8 @@ def episode_timeline(descriptions: DataFrame, episodes: DataFrame) -> DataFrame:
         "anime_id", "is_filler", "episode_id", "title AS episode_title", "score"
     )
     order = [F.asc_nulls_last(column) for column in ("episode_id", "score", "episode_title")]
-    numbered = number_in_blocks(points, ["anime_id", "is_filler"], F.expr(_EPISODE_BLOCK), order)
-    return _of_series(numbered, descriptions).selectExpr(
+    line, block = ["anime_id", "is_filler"], F.expr(_EPISODE_BLOCK)
+    return number_in_blocks(points, line, block, order, only=_series(descriptions)).selectExpr(
         "anime_id",
         "if(is_filler, 'Filler', 'Canon') AS trace",
         "position",

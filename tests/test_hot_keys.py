@@ -9,6 +9,7 @@ from showshelf.plans.payloads import landed_records
 from showshelf.plans.staging import stage
 from tests.builders import staging, table
 from tests.comparison import largest_partition
+from tests.traffic import shuffled_bytes
 
 LENGTH = 20_000
 
@@ -48,6 +49,12 @@ def test_episode_plans(staged, series, plan):
     assert largest_partition(plan(staged, series)) < LENGTH / 2
 
 
+def test_the_timeline_shuffles_its_episodes_once(spark, staged, series):
+    once = shuffled_bytes(spark, lambda: series.repartition("episode_id"))
+    timeline = shuffled_bytes(spark, lambda: pages.episode_timeline(staged.descriptions, series))
+    assert timeline < 1.5 * once
+
+
 def test_joining_an_upserted_table_on_its_key(staged, series, warehouse):
     stored = warehouse.table("episodes")
     stored.replace(series)
