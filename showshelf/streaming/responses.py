@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showshelf.operators.documents import with_document
@@ -13,6 +14,9 @@ from showshelf.runtime import cached, store
 from showshelf.sources.warehouse import Warehouse
 from showshelf.streaming.runner import keep_aggregate, start, touched_by
 
+# The responses of one title are spread over so many join keys.
+_SALTS = 1024
+
 
 def keep_usable_responses(
     warehouse: Warehouse, responses: DataFrame, landed_files: DataFrame, every: str | None = None
@@ -39,7 +43,7 @@ def keep_usable_responses(
 
     def store_batch(batch: DataFrame, tag: str) -> None:
         titles = touched_by(batch, "anime_id")
-        wanted = attach(batch, landed.where(titles), ["entity", "anime_id"], "left_anti")
+        wanted = _not_landed(batch, landed.where(titles))
         sorted_out = with_document(wanted, "body", "struct<data string>").selectExpr(
             *REQUEST, "response_id", "fetched_at", "body", "document.data IS NOT NULL AS usable"
         )
@@ -53,6 +57,18 @@ def keep_usable_responses(
     return start(warehouse, "chosen_responses", responses.where(SUCCEEDED), store_batch, every)
 
 
+def _not_landed(responses: DataFrame, landed: DataFrame) -> DataFrame:
+    """The responses whose entity and title are not ``landed``, spread evenly over the tasks.
+
+    Spark does not split the hot keys of a join whose result is cached, so the bodies are joined on
+    a salted key. Only the salts in use, without bodies, are looked up by title.
+    """
+    title = ["entity", "anime_id"]
+    salted = responses.withColumn("_salt", F.pmod(F.xxhash64("response_id", "page"), _SALTS))
+    ignored = attach(salted.select(*title, "_salt").distinct(), landed, title, "left_semi")
+    return attach(salted, ignored, [*title, "_salt"], "left_anti").drop("_salt")
+
+
 def chosen_responses(warehouse: Warehouse) -> DataFrame:
     """What ``keep_usable_responses`` has kept, as a response log that the daily job can land."""
     return warehouse.read("chosen_responses").selectExpr("*", "200 AS http_status")

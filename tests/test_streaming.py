@@ -17,7 +17,7 @@ from showshelf.sources.tables import Table
 from showshelf.streaming import audience, episodes, files, responses
 from tests.awkward import awkward_tables
 from tests.builders import NOON, arrow_table, response, write_inputs
-from tests.comparison import assert_same_rows, plan_of, run_sql, values
+from tests.comparison import assert_same_rows, largest_partition, plan_of, run_sql, values
 from tests.faults import stopped_while_writing
 
 
@@ -95,6 +95,25 @@ def test_usable_responses(feed, warehouse, whole):
     assert len(quarantined) == len(set(quarantined)) > 0
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_bodies_of_one_title_are_parsed_by_many_tasks(spark, deliver, warehouse, monkeypatch):
+    cached, largest = responses.cached, []
+
+    def measure_and_cache(rows):
+        largest.append(largest_partition(rows))
+        return cached(rows)
+
+    monkeypatch.setattr(responses, "cached", measure_and_cache)
+    # These responses are made up for the test.
+    endless = [response(page, "episodes", 1, {"data": []}, page=page) for page in range(1000)]
+    known = [response(1000 + page, "episodes", 2, {"data": []}, page=page) for page in range(50)]
+    landed = spark.sql("SELECT 'episodes' AS entity, 2L AS anime_id")
+    stream = deliver("api_responses", endless + known)
+    responses.keep_usable_responses(warehouse, stream, landed).awaitTermination()
+    assert values(warehouse.read("chosen_responses"), "response_id") == [(n,) for n in range(1000)]
+    assert max(largest) < len(endless) / 2
+
+
 def test_arriving_files_end_up_as_a_full_load_would(feed, warehouse, whole):
     feed(files.load_arriving_files, "landed_files", dies_in="raw_episodes")
     for entity in ENTITIES:
