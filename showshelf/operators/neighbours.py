@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from showshelf.operators.blocks import search_blocks
 from showshelf.operators.ranking import top_k
+from showshelf.operators.screening import SEEKERS_AT_ONCE, Screen
 from showshelf.operators.tiles import MAX_TILE_ROWS, search_tiles
 from showshelf.operators.vectors import to_matrix, unit_rows
 from showshelf.runtime import materialize
@@ -75,6 +76,42 @@ def _largest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(picks), np.column_stack(values)
 
 
+def contenders_in_tile(seekers: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """A few hits per seeker, among which are those of ``best_in_tile``.
+
+    Every pair is scored in single precision, and only those that may win again in double.
+    """
+    if not seekers.num_rows or not Screen.pays_off(candidates.num_rows, k):
+        return best_in_tile(seekers, candidates, k)
+    families = pc.unique(candidates["family"])
+    seeker_rows, own_family, wanted = _by_family(seekers, families)
+    candidate_rows, candidate_family, offered = _by_family(candidates, families)
+    if not offered.size or not Screen.pays_off(len(offered), k):
+        return best_in_tile(seekers, candidates.take(candidate_rows), k)
+    seeker_ids = seekers["id"].to_numpy()[seeker_rows]
+    candidate_ids = candidates["id"].to_numpy()[candidate_rows]
+
+    screen, hits, tied = Screen(offered, candidate_family), [], np.zeros(seekers.num_rows, bool)
+    for start in range(0, len(wanted), SEEKERS_AT_ONCE):
+        part = slice(start, start + SEEKERS_AT_ONCE)
+        who, picks, undecided = screen.shortlist(wanted[part], own_family[part], k, 1 / _MILLION)
+        millionths = np.rint(np.einsum("ij,ij->i", wanted[part][who] * _MILLION, offered[picks]))
+        similarity = millionths.astype(np.int64) / _MILLION
+        columns = [seeker_ids[part][who], candidate_ids[picks], similarity]
+        hits.append(pa.table(columns, schema=_HITS))
+        tied[seeker_rows[part][undecided]] = True
+    return pa.concat_tables([*hits, best_in_tile(seekers.filter(tied), candidates, k)])
+
+
+def _by_family(side: pa.Table, families: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places, family numbers and unit vectors of the rows with a finite vector, by family."""
+    numbers = pc.index_in(side["family"], families).fill_null(-1).to_numpy()
+    vectors = unit_rows(to_matrix(side["vector"]))
+    finite = np.flatnonzero(np.isfinite(vectors).all(axis=1))
+    places = finite[np.argsort(numbers[finite], kind="stable")]
+    return places, numbers[places], vectors[places]
+
+
 def _best_hits(hits: pa.Table, k: int) -> pa.Table:
     """Each seeker's first ``k`` hits by similarity, then by id."""
     order = [("id", "ascending"), ("similarity", "descending"), ("neighbour", "ascending")]
@@ -108,7 +145,7 @@ def exact_neighbours(
     hits = search_blocks(
         seekers,
         distinct,
-        lambda wanted, offered: best_in_tile(wanted, offered, k),
+        lambda wanted, offered: contenders_in_tile(wanted, offered, k),
         lambda found: _best_hits(found, k),
         "id bigint, neighbour bigint, similarity double",
         tile_rows,

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from showshelf.jobs.recommend import RecommendationStore
-from showshelf.operators import cell_index
+from showshelf.operators import cell_index, neighbours
 from showshelf.operators.cell_index import approximate_neighbours
 from showshelf.operators.neighbours import exact_neighbours
 from showshelf.plans.recommendations import similar_titles
@@ -92,6 +93,40 @@ def test_exact_search_merges_several_runs_of_candidates(spark, points):
     assert values(found, *RESULT) == [row for row in best(all_similarities(points)) if row[0] < 60]
 
 
+def tile(vectors, families):
+    ids = np.random.default_rng(3).permutation(len(vectors))
+    return pa.table({"id": ids, "family": families, "vector": list(vectors.astype(np.float32))})
+
+
+@pytest.mark.parametrize("spread", [1, 1e-2, 1e-3, 0])
+@pytest.mark.parametrize("family_size", [1, 7, 1500, 2001])
+def test_screening_loses_no_neighbour_however_close_the_ties(spread, family_size):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(40, 24))[rng.integers(40, size=2003)]
+    vectors += spread * rng.normal(size=vectors.shape)
+    vectors[::100] = 0
+    rows = tile(vectors, [f"series {each // family_size}" for each in range(2003)])
+    screened, plain = (
+        neighbours._best_hits(search(rows, rows, K), K)
+        for search in (neighbours.contenders_in_tile, neighbours.best_in_tile)
+    )
+    assert screened.equals(plain)
+
+
+def test_only_tied_seekers_meet_every_candidate_in_double_precision(monkeypatch):
+    vectors = np.random.default_rng(5).normal(size=(2000, 24))
+    vectors[:3] = 0
+    rows, largest, swept = tile(vectors, list(map(str, range(2000)))), neighbours._largest, []
+
+    def count_and_pick(scores, k):
+        swept.append(len(scores))
+        return largest(scores, k)
+
+    monkeypatch.setattr(neighbours, "_largest", count_and_pick)
+    assert neighbours.contenders_in_tile(rows, rows, K).num_rows < 2 * K * len(vectors)
+    assert sum(swept) == 3
+
+
 def test_approximate_search_is_true_complete_and_repeatable(spark, points):
     def search(rows):
         return values(approximate_neighbours(rows, rows, K), *RESULT)
