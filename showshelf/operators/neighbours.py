@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showshelf.operators.blocks import search_blocks
+from showshelf.operators.joins import attach
 from showshelf.operators.ranking import top_k
 from showshelf.operators.screening import SEEKERS_AT_ONCE, Screen
 from showshelf.operators.tiles import MAX_TILE_ROWS, search_tiles
 from showshelf.operators.vectors import to_matrix, unit_rows
-from showshelf.runtime import materialize
+from showshelf.runtime import store
 
 _MILLION = 1e6
 _SCORES_AT_ONCE = 1 << 20
@@ -125,11 +126,16 @@ def without_spare_copies(candidates: DataFrame, k: int) -> DataFrame:
     """Leave out the copies of a vector that can be in nobody's top ``k``.
 
     Copies tie and go by id. With ``k`` kept per family, the first ``2k`` hold ``k`` for any
-    seeker, whichever family it has to pass over. The hash only makes the copies cheap to sort.
+    seeker, whichever family it has to pass over. Hashes are counted first, so that only the vectors
+    that may have more than ``k`` copies are sorted and compared.
     """
-    hashed, copies = candidates.withColumn("_hash", F.hash("vector")), ["_hash", "pool", "vector"]
-    per_family = top_k(hashed, [*copies, "family"], ["id"], k).drop("position")
-    return top_k(per_family, copies, ["id"], 2 * k).drop("position", "_hash")
+    hashed = candidates.withColumn("_hash", F.xxhash64("pool", "vector"))
+    frequent = store(hashed.groupBy("_hash").count().where(f"count > {k}").select("_hash"))
+    rare, copied = (attach(hashed, frequent, ["_hash"], how) for how in ("left_anti", "left_semi"))
+    copies = ["_hash", "pool", "vector"]
+    per_family = top_k(copied, [*copies, "family"], ["id"], k).drop("position")
+    needed = top_k(per_family, copies, ["id"], 2 * k).drop("position")
+    return rare.unionByName(needed).drop("_hash")
 
 
 def exact_neighbours(
@@ -141,10 +147,9 @@ def exact_neighbours(
     task, but the arithmetic grows with seekers × distinct candidates. ``approximate_neighbours``
     is for pools beyond that.
     """
-    distinct = materialize(without_spare_copies(candidates, k))
     hits = search_blocks(
         seekers,
-        distinct,
+        without_spare_copies(candidates, k),
         lambda wanted, offered: contenders_in_tile(wanted, offered, k),
         lambda found: _best_hits(found, k),
         "id bigint, neighbour bigint, similarity double",

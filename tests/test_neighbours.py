@@ -87,6 +87,14 @@ def test_exact_search_shuffles_in_proportion_to_its_input(spark):
     assert shuffled(800) < 4.4 * shuffled(200)
 
 
+def test_vectors_without_copies_are_not_shuffled_to_find_copies(spark):
+    distinct = scattered(800)
+    copies = [(800 + each, "one", f"copy {each}", distinct[0][3]) for each in range(30)]
+    rows = frame(spark, distinct + copies)
+    assert neighbours.without_spare_copies(rows, K).count() == 800 + 2 * K - 1
+    assert shuffled_bytes(spark, lambda: neighbours.without_spare_copies(rows, K)) < 800 * 1024 / 4
+
+
 def test_exact_search_merges_several_runs_of_candidates(spark, points):
     rows = frame(spark, points)
     found = exact_neighbours(rows.where("id < 60"), rows, K, tile_rows=30)
